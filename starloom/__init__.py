@@ -1,7 +1,8 @@
 """Layered analytics tables on Spark: CSV files to bronze, silver and a gold star schema."""
 
+from starloom.operators.merge_rule import MergeRule, Replace
 from starloom.operators.quality import RuleViolation
-from starloom.operators.upsert import MergeRule, upsert
+from starloom.operators.upsert import MergeResult, upsert
 from starloom.plans.bronze import SourceSpec
 from starloom.plans.business import BusinessSpec
 from starloom.plans.dimension import DimensionSpec, load_dimension
@@ -20,9 +21,11 @@ __all__ = [
     "FactSpec",
     "Lakehouse",
     "Link",
+    "MergeResult",
     "MergeRule",
     "MergeTable",
     "Model",
+    "Replace",
     "RuleViolation",
     "SilverSpec",
     "SourceSpec",

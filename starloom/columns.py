@@ -2,6 +2,7 @@
 
 # Bronze: where a row came from, and the fields that did not fit the frozen schema.
 LINE_ID = "line_id"
+SOURCE_FILE = "source_file"
 LANDED_AT = "landed_at"
 LOAD_RUN = "load_run"
 RESCUED_DATA = "rescued_data"
@@ -18,3 +19,6 @@ ARRIVAL_ORDER = (LANDED_AT, LINE_ID)
 
 # Kept in silver for tracing and ordering, but no attributes of a member.
 LINEAGE = (LINE_ID, LANDED_AT, LOAD_RUN)
+
+# Kept in bronze only.
+BRONZE_ONLY = (SOURCE_FILE, RESCUED_DATA)

@@ -11,16 +11,7 @@ _JSON_WHITE_SPACE = " \t\r\n"
 
 def json_member(name: Column, value: Column) -> Column:
     """The text ``"name":"value"``, escaped."""
-    braced = F.to_json(F.create_map(name, value))
-    return F.substring(braced, 2, F.length(braced) - 2)
-
-
-def json_object(members: Column) -> Column:
-    """An object of the non-null ``json_member`` texts in an array, null if there are none.
-
-    Unlike a map, this keeps both values where a name comes twice.
-    """
-    return F.nullif(F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}")), F.lit("{}"))
+    return F.btrim(F.to_json(F.create_map(name, value)), F.lit("{}"))
 
 
 def members_of(text: Column) -> Column:

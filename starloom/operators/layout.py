@@ -1,0 +1,42 @@
+"""Arranging rows across tasks and files, so that no value gathers in one of them."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.names import named
+
+_COPIES_PER_CHUNK = 10_000
+
+
+def repeated(rows: DataFrame, times: Column, most: int) -> DataFrame:
+    """Each row as often as ``times`` says, which is ``most`` at the most.
+
+    A row with very many copies is first cut into chunks that go to different tasks.
+    """
+    counted = rows.withColumn("_times", times.cast("bigint")).where("_times > 0")
+    if most > _COPIES_PER_CHUNK:
+        chunks = F.explode(F.sequence("_times", F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
+        tasks = min(most // _COPIES_PER_CHUNK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        counted = counted.withColumn("_times", chunks)
+        counted = counted.repartition(tasks, *map(named, counted.columns))
+    if most > 1:
+        copies = F.sequence(F.lit(1), F.least("_times", F.lit(_COPIES_PER_CHUNK)))
+        counted = counted.withColumn("_times", F.explode(copies))
+    return counted.drop("_times")
+
+
+def clustered(
+    rows: DataFrame, by: Sequence[str], spread: str, files: int | None = None
+) -> DataFrame:
+    """The rows in sorted ranges of the ``by`` columns, without the ``spread`` column.
+
+    That column divides equal rows among several ranges. Unless a number of ``files`` is given,
+    Spark sizes the ranges itself.
+    """
+    order = [named(name) for name in (*by, spread)]
+    ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
+    return ranges.sortWithinPartitions(*order).drop(spread)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,58 +10,64 @@ from pyspark.sql import functions as F
 from starloom.columns import RESCUED_DATA
 from starloom.functions.casts import is_blank
 from starloom.functions.csv_fields import header_names, split_fields
-from starloom.functions.json_members import json_member, json_object
-from starloom.functions.names import named
+from starloom.functions.json_members import json_member
 
+# Header names, which match case-sensitively and in any order, mapped to their text columns.
+FrozenSchema = Mapping[str, str]
 
-def parse_records(
-    lines: DataFrame, files: DataFrame, on: str, schema: Mapping[str, str], keep: list[str]
-) -> DataFrame:
-    """One record per non-blank ``line_text``, read by the ``header_text`` of its file.
 
-    ``schema`` maps header names, which match case-sensitively and in any order, to text columns.
-    Empty and absent fields are null. Every other non-empty field goes into the JSON object
-    ``rescued_data``: under its header name or, if it has no name of its own, as ``_c`` and its
-    position. The result starts with the ``keep`` columns of either input.
-    """
+def with_layout(files: DataFrame, schema: FrozenSchema) -> DataFrame:
+    """Work out once per ``header_text`` which field goes where, for ``to_records``."""
     names = F.col("_names")
-    layouts = files.withColumn("_names", header_names(F.col("header_text"))).withColumns(
-        {
-            "_positions": F.array(*[F.array_position(names, name) - 1 for name in schema]),
-            "_rescue_names": _rescue_names(names, list(schema)),
-        }
-    )
-    layouts = layouts.withColumn("_drifted", F.exists("_rescue_names", F.isnotnull))
+    positions = [(F.array_position(names, name) - 1).cast("int") for name in schema]
+    layout = {
+        "_width": F.size(names),
+        "_positions": F.array(*positions),
+        "_unfit": _unfit_fields(names, list(schema)),
+    }
+    return files.withColumn("_names", header_names(F.col("header_text"))).withColumns(layout)
+
 
-    records = lines.where(~is_blank(F.col("line_text"))).join(layouts, on)
-    records = records.withColumn("_fields", split_fields(F.col("line_text")))
+def to_records(lines: DataFrame, schema: FrozenSchema, keep: Sequence[Column | str]) -> DataFrame:
+    """One record per non-blank ``line_text`` of lines that are joined to their file's layout.
+
+    Empty and absent fields are null. Every other field outside the schema goes into the JSON
+    object ``rescued_data``: under its header name or, if it has no name of its own, as ``_c`` and
+    its position. The result starts with the ``keep`` columns.
+    """
+    count = F.size("_fields")
+    beyond_header = F.transform(F.sequence("_width", count - 1), _unnamed_field)
+    unfit = F.when(count > F.col("_width"), F.concat("_unfit", beyond_header))
+    members = F.transform(unfit.otherwise(F.col("_unfit")), _rescued_member)
     values = [
-        F.nullif(F.get("_fields", F.col("_positions")[index].cast("int")), F.lit("")).alias(column)
+        F.nullif(F.get("_fields", F.col("_positions")[index]), F.lit("")).alias(column)
         for index, column in enumerate(schema.values())
     ]
-    has_surplus = F.col("_drifted") | (F.size("_fields") > F.size("_rescue_names"))
-    rescued = F.when(has_surplus, json_object(F.transform("_fields", _rescued_member)))
-    return records.select(*map(named, keep), *values, rescued.alias(RESCUED_DATA))
+    rescued = F.when(F.col("_members") != "", F.concat(F.lit("{"), "_members", F.lit("}")))
+    return (
+        lines.where(~is_blank(F.col("line_text")))
+        .withColumn("_fields", split_fields(F.col("line_text")))
+        .withColumn("_members", F.array_join(members, ","))
+        .select(*keep, *values, rescued.alias(RESCUED_DATA))
+    )
 
 
-def _positional_name(position: Column) -> Column:
-    return F.concat(F.lit("_c"), position.cast("string"))
+def _unnamed_field(position: Column) -> Column:
+    name = F.concat(F.lit("_c"), position.cast("string"))
+    return F.struct(position.alias("position"), name.alias("name"))
 
 
-def _rescue_names(names: Column, loaded: list[str]) -> Column:
-    """For each header position, the name its field is rescued under; null if it is loaded."""
+def _unfit_fields(names: Column, loaded: list[str]) -> Column:
+    """The ``position`` and ``name`` of each header field that is rescued instead of loaded."""
 
-    def rescue_name(name: Column, position: Column) -> Column:
-        repeated = F.array_position(names, name) <= position
-        return (
-            F.when(repeated | (name == ""), _positional_name(position))
-            .when(~name.isin(loaded), name)
-        )
+    def unfit(name: Column, position: Column) -> Column:
+        has_no_name = (name == "") | (F.array_position(names, name) <= position)
+        field = F.struct(position.alias("position"), name.alias("name"))
+        return F.when(has_no_name, _unnamed_field(position)).when(~name.isin(loaded), field)
 
-    return F.transform(names, rescue_name)
+    return F.array_compact(F.transform(names, unfit))
 
 
-def _rescued_member(value: Column, position: Column) -> Column:
-    in_header = position < F.size("_rescue_names")
-    name = F.when(in_header, F.get("_rescue_names", position)).otherwise(_positional_name(position))
-    return F.when(name.isNotNull() & (value != ""), json_member(name, value))
+def _rescued_member(field: Column) -> Column:
+    value = F.get("_fields", field["position"])
+    return F.when(value != "", json_member(field["name"], value))

@@ -1,79 +1,62 @@
-"""Conditional upsert: update the stored rows that a source row beats, insert the unknown keys."""
+"""Conditional upsert: replace the stored rows that a source row beats, insert the unknown keys.
+
+The source is computed once, into a draft. A join of key and sequence columns then finds the
+matches, and only files with a row to replace are rewritten, without those rows. Every further
+join is against the matches, which are few in an ordinary load. If all source rows go in as they
+are, the draft itself becomes part of the table.
+"""
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named
 from starloom.operators.latest import latest
-from starloom.operators.lookup import splittable_match
+from starloom.operators.layout import clustered, repeated
+from starloom.operators.merge_rule import MergeRule
 from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import scratch_folder, stage_and_measure
 from starloom.sources.tables import Contents, MergeTable
 
-ALWAYS = "true"
-NEVER = "false"
+# More matches than this are too many for Spark to broadcast, so the rows that remain of the
+# rewritten files get shuffled. They are then clustered again, or old rows would never settle.
+RECLUSTER_ABOVE_MATCHES = 1_000_000
 
+Completion = Callable[[DataFrame], DataFrame]
 
-@dataclass(frozen=True)
-class MergeRule:
-    """How source rows meet stored rows. SQL refers to the two as ``source`` and ``stored``.
-
-    Attributes:
-        keys: Columns that must be equal for a match.
-        sequence: Columns that order a key's versions. A source row replaces each matching stored
-            row that is strictly less in them, so late and replayed rows change nothing.
-        replace_when: An SQL condition to use instead, such as ``ALWAYS`` or ``NEVER``.
-        on_update: SQL for the columns that do not simply take the source's value in an update.
-        nulls_match: Whether two nulls in a key column are equal.
-    """
 
-    keys: tuple[str, ...]
-    sequence: tuple[str, ...] = ()
-    replace_when: str | None = None
-    on_update: Mapping[str, str] = field(default_factory=dict)
-    nulls_match: bool = False
-
-    def __post_init__(self) -> None:
-        if not self.keys:
-            raise ValueError("a merge needs at least one key column")
-        if not self.sequence and self.replace_when is None:
-            raise ValueError("a merge needs sequence columns or a replace_when condition")
-
-    def matches(self) -> Column:
-        return splittable_match(
-            [named(key, "stored") for key in self.keys],
-            [named(key, "source") for key in self.keys],
-            self.nulls_match,
-        )
-
-    def replaces(self) -> Column:
-        if self.replace_when is not None:
-            return F.expr(self.replace_when)
-        source = F.struct(*[named(name, "source") for name in self.sequence])
-        return source > F.struct(*[named(name, "stored") for name in self.sequence])
+@dataclass(frozen=True)
+class MergeResult:
+    """What became of the source's keys. It is true if the table has changed."""
 
+    inserted: int = 0
+    updated: int = 0
+    ignored: int = 0
 
-def updated_rows(stored: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """Every stored row once, replaced where the rule says so. A key stored twice stays twice."""
-    offered = source.withColumn("_replaces", F.lit(True)).alias("source")
-    joined = stored.alias("stored").join(offered, rule.matches() & rule.replaces(), "left")
+    def __bool__(self) -> bool:
+        return self.inserted + self.updated > 0
 
-    def value(name: str) -> Column:
-        new = F.expr(rule.on_update[name]) if name in rule.on_update else named(name, "source")
-        return F.when(F.col("_replaces"), new).otherwise(named(name, "stored")).alias(name)
 
-    return joined.select(*map(value, stored.columns))
+@dataclass(frozen=True)
+class _Matches:
+    """The source keys that are stored already.
 
+    ``rows`` has their key and sequence columns, the number of stored ``_copies`` that each
+    replaces, and the rule's ``on_update`` values as ``_update``. ``files`` hold those copies.
+    """
 
-def unmatched_rows(stored: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The source rows whose key is not stored."""
-    return source.alias("source").join(stored.alias("stored"), rule.matches(), "left_anti")
+    rows: DataFrame
+    files: list[str]
+    updated: int
+    ignored: int
+    most_copies: int
 
 
 def upsert(
@@ -82,16 +65,13 @@ def upsert(
     rule: MergeRule,
     *,
     unique: bool = False,
-    on_insert: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> bool:
-    """Merge source rows into a table, creating it if need be. Say whether anything was written.
-
-    Only the key and sequence columns of the whole table are read. Files that hold a row to
-    replace are rewritten, new keys go to new files, and all other files stay as they are.
+    on_insert: Completion | None = None,
+) -> MergeResult:
+    """Merge source rows into a table, creating it if need be. A key stored twice stays twice.
 
     Args:
         unique: The caller's promise that the source has one row per key, which saves a shuffle.
-            Otherwise each key's latest row counts.
+            Otherwise each key's greatest row by the rule's sequence counts.
         on_insert: Completes the rows that are about to be inserted, for instance with new keys.
     """
     base = table.contents() if table.exists() else None
@@ -99,26 +79,37 @@ def upsert(
         source = _in_stored_types(source, base)
     if not unique:
         source = latest(source, rule.keys, rule.sequence)
-    if base is None:
-        table.replace(on_insert(source))
-        return True
-    if not base.files:
-        table.swap(base, [], on_insert(source))
-        return True
+    if base is None or not base.parts:
+        return _fill(table, base, source if on_insert is None else on_insert(source))
+
+    seen = Observation()
+    draft = table.draft(source.observe(seen, *_size_and_key_range(rule)))
+    if seen.get["rows"] == 0:
+        draft.discard()
+        return MergeResult()
 
     with scratch_folder(table.path.spark) as scratch:
-        source, measured = stage_and_measure(source, scratch, rows=F.count("*"))
-        if measured["rows"] == 0:
-            return False
-        known_keys, files = _find_matches(base, source, rule, scratch)
-        inserts = unmatched_rows(known_keys, source, rule)
-        if not files and inserts.isEmpty():
-            return False
-        rows = on_insert(inserts).select(*map(named, base.schema.names))
-        if files:
-            rows = rows.unionByName(updated_rows(base.read(files), source, rule))
-        table.swap(base, files, rows)
-    return True
+        offered = draft.read()
+        matches = _find_matches(base, offered, rule, _within(seen.get, rule), scratch)
+        inserted = seen.get["rows"] - matches.updated - matches.ignored
+        result = MergeResult(inserted, matches.updated, matches.ignored)
+
+        pieces = [_remaining_rows(base, matches, rule)] if matches.files else []
+        goes_in_whole = on_insert is None and not rule.on_update and not matches.ignored
+        if matches.most_copies > goes_in_whole:
+            pieces.append(_updated_rows(offered, matches, rule, copies_written=int(goes_in_whole)))
+        if inserted and not goes_in_whole:
+            new_rows = _join_matches(offered, matches.rows, rule, "left_anti")
+            pieces.append(new_rows if on_insert is None else on_insert(new_rows))
+
+        drafts = [table.draft(_together(pieces, base))] if pieces else []
+        if goes_in_whole:
+            drafts.append(draft)
+        else:
+            draft.discard()
+    if drafts:
+        table.swap(base, matches.files, *drafts)
+    return result
 
 
 def _in_stored_types(source: DataFrame, base: Contents) -> DataFrame:
@@ -131,22 +122,104 @@ def _in_stored_types(source: DataFrame, base: Contents) -> DataFrame:
     return source.withColumns(differing) if differing else source
 
 
+def _fill(table: MergeTable, base: Contents | None, rows: DataFrame) -> MergeResult:
+    seen = Observation()
+    rows = rows.observe(seen, F.count("*").alias("rows"))
+    if base is None:
+        table.replace(rows)
+    else:
+        draft = table.draft(rows)
+        if seen.get["rows"]:
+            table.swap(base, [], draft)
+        else:
+            draft.discard()
+    return MergeResult(inserted=seen.get["rows"])
+
+
+def _size_and_key_range(rule: MergeRule) -> list[Column]:
+    key = named(rule.keys[0])
+    return [F.count("*").alias("rows"), F.min(key).alias("least"), F.max(key).alias("greatest")]
+
+
+def _within(seen: Mapping[str, Any], rule: MergeRule) -> Column:
+    """A filter that lets the scan skip stored files whose first keys lie outside the source's."""
+    bounds = seen["least"], seen["greatest"]
+    # Other values might not come back from Python exactly as Spark holds them.
+    if not all(isinstance(bound, int | str) and str(bound).isascii() for bound in bounds):
+        return F.lit(True)
+    key = named(rule.keys[0])
+    return key.between(*bounds) | key.isNull() if rule.nulls_match else key.between(*bounds)
+
+
+def _with_file(stored: DataFrame) -> DataFrame:
+    """A checksum stands for the file in joins. Two equal ones only cost a needless rewrite."""
+    return stored.withColumn("_file", F.crc32(F.col("_metadata.file_name")))
+
+
 def _find_matches(
-    base: Contents, source: DataFrame, rule: MergeRule, scratch: StoragePath
-) -> tuple[DataFrame, list[str]]:
-    """The source's keys that are stored already, and the files with a row to replace."""
-    # A checksum stands for the file in the join. Two equal ones only cost a needless rewrite.
-    stored = base.read().withColumn("_file", F.crc32(F.col("_metadata.file_name")))
-    matches = (
+    base: Contents, offered: DataFrame, rule: MergeRule, candidates: Column, scratch: StoragePath
+) -> _Matches:
+    stored = _with_file(base.read()).where(candidates)
+    identity = list(dict.fromkeys([*rule.keys, *rule.sequence]))
+    outcomes = {"_file": F.col("_file")}
+    totals = [F.count("_file").alias("_copies")]
+    if rule.on_update:
+        outcomes["_update"] = F.struct([F.expr(sql).alias(n) for n, sql in rule.on_update.items()])
+        totals.append(F.max("_update").alias("_update"))
+
+    touched = Observation()
+    per_key = (
         stored.alias("stored")
-        .join(source.alias("source"), rule.matches())
+        .join(offered.alias("source"), rule.matches())
         .select(
-            *[named(key, "stored") for key in rule.keys],
-            F.when(rule.replaces(), F.col("_file")).alias("_file"),
+            *[named(name, "source") for name in identity],
+            *[F.when(rule.replaces(), value).alias(name) for name, value in outcomes.items()],
         )
-        .distinct()
+        .observe(touched, F.collect_set("_file").alias("files"))
+        .groupBy(*map(named, identity))
+        .agg(*totals)
     )
-    matches, measured = stage_and_measure(matches, scratch, files=F.collect_set("_file"))
-    touched = set(measured["files"])
-    files = [file for file in base.files if zlib.crc32(file.rpartition("/")[2].encode()) in touched]
-    return matches.drop("_file"), files
+    rows, counts = stage_and_measure(
+        per_key,
+        scratch,
+        updated=F.count_if(F.col("_copies") > 0),
+        ignored=F.count_if(F.col("_copies") == 0),
+        most_copies=F.zeroifnull(F.max("_copies")),
+    )
+    if rule.on_update and counts["most_copies"] > 1:
+        raise ValueError(f"{base.path} holds a key twice, so it is unclear which values to keep")
+    checksums = set(touched.get["files"]) if counts["updated"] else set()
+    names = {file: file.rpartition("/")[2].encode() for file in base.files()} if checksums else {}
+    files = [file for file, name in names.items() if zlib.crc32(name) in checksums]
+    return _Matches(rows, files, **counts)
+
+
+def _remaining_rows(base: Contents, matches: _Matches, rule: MergeRule) -> DataFrame:
+    stored = _with_file(base.read(matches.files)).alias("stored")
+    winners = matches.rows.where("_copies > 0").alias("source")
+    rows = stored.join(winners, rule.matches() & rule.replaces(), "left_anti")
+    if matches.updated + matches.ignored > RECLUSTER_ABOVE_MATCHES:
+        return clustered(rows, [*rule.sequence, *rule.keys], "_file", len(matches.files))
+    return rows
+
+
+def _updated_rows(
+    offered: DataFrame, matches: _Matches, rule: MergeRule, copies_written: int
+) -> DataFrame:
+    """Each source row once for every stored copy that it replaces, less those written already."""
+    lacking = F.col("_copies") - copies_written
+    rows = _join_matches(offered, matches.rows.where(lacking > 0), rule, "inner").select(
+        *[named(name, "source") for name in offered.columns if name not in rule.on_update],
+        *[named(name, "_update") for name in rule.on_update],
+        "_copies",
+    )
+    return repeated(rows, lacking, most=matches.most_copies - copies_written)
+
+
+def _join_matches(offered: DataFrame, matches: DataFrame, rule: MergeRule, how: str) -> DataFrame:
+    return offered.alias("source").join(matches.alias("stored"), rule.matches(), how)
+
+
+def _together(pieces: list[DataFrame], base: Contents) -> DataFrame:
+    columns = [named(name) for name in base.schema.names]
+    return reduce(DataFrame.union, [piece.select(*columns) for piece in pieces])

@@ -7,18 +7,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from starloom.columns import LANDED_AT, LINE_ID, LINEAGE, LOAD_RUN, RESCUED_DATA
+from pyspark.sql.types import StructType
+
+from starloom.columns import (
+    BRONZE_ONLY,
+    LANDED_AT,
+    LINE_ID,
+    LINEAGE,
+    LOAD_RUN,
+    RESCUED_DATA,
+    SOURCE_FILE,
+)
 from starloom.functions.csv_fields import header_names
 from starloom.functions.names import named
-from starloom.operators.records import parse_records
+from starloom.operators.records import FrozenSchema, to_records, with_layout
 from starloom.sources import landing
 from starloom.sources.paths import StoragePath
+from starloom.sources.scratch import scratch_folder, stage_and_measure
 from starloom.sources.tables import AppendTable
 from starloom.streaming.runner import drain
 
 _FROZEN_SCHEMA_FILE = "_frozen_schema.json"
-_ACCOUNT_ROW = "file string, source_name string, load_run int, filled int, rescued boolean"
+_ORIGIN = {LINE_ID: "long", SOURCE_FILE: "string", LANDED_AT: "timestamp_ntz", LOAD_RUN: "integer"}
+_ACCOUNT_ROW = "source_file string, source_name string, load_run int, filled int, rescued boolean"
 
 
 @dataclass(frozen=True)
@@ -26,56 +37,42 @@ class SourceSpec:
     """A sender of CSV files.
 
     Attributes:
-        columns: The header names to load. If None, they are all names in the files that the first
-            run with any files sees. Either way they are stored then, and never change.
+        columns: The header names to load. If None, they are all names in the first batch of
+            files. Either way they are stored with the table, and never change.
         landed_at: SQL for the time a file arrived, over its URI ``file`` and its ``modified_at``.
-        max_batch_files: The most files in one batch. It bounds the headers that are broadcast.
+        max_batch_files: The most files in one batch, which is the work that a stop can cost.
+            With None, one batch takes all files that are waiting.
     """
 
     name: str
     columns: tuple[str, ...] | None = None
     landed_at: str = "modified_at"
-    max_batch_files: int = 10_000
+    max_batch_files: int | None = 100_000
 
 
 def ingest(
     folder: StoragePath, bronze: AppendTable, source: SourceSpec, run: int | None = None
 ) -> None:
-    """Append the files that no earlier run has loaded, then stop.
+    """Append the files that no earlier run has loaded, then stop. No line is shuffled.
 
-    Each file is read once and nothing is shuffled. Rows get ``line_id``, ``landed_at``,
-    ``rescued_data`` and, as ``load_run``, the caller's number for this run.
+    Rows get a ``line_id`` that rises with the order of loading, their ``source_file`` and its
+    ``landed_at``, ``rescued_data`` and, as ``load_run``, the caller's number for this run.
     """
-    spark = folder.spark
     folder.make_folder()
-    schema = frozen_schema(bronze) or _freeze_schema(folder, bronze, source)
-    if not schema:
-        return
-
-    def records(files: list[str]) -> DataFrame:
-        lines = landing.read_lines(spark, files).withColumns(
-            {
-                LANDED_AT: F.expr(source.landed_at).cast("timestamp_ntz"),
-                LOAD_RUN: F.lit(run).cast("int"),
-            }
-        )
-        headers = F.broadcast(landing.read_headers(spark, files))
-        return parse_records(lines, headers, "file", schema, keep=list(LINEAGE))
+    if source.columns is not None:
+        _freeze(bronze, source.columns)
 
     def load(batch: DataFrame, number: int) -> None:
-        files = [row.file for row in batch.collect()]
-        if files:
-            bronze.append(records(files), number)
+        if not bronze.has_batch(number):
+            _load_batch(landing.with_rows(batch), number, bronze, source, run)
 
-    drain(landing.new_files(folder, source.max_batch_files), bronze.checkpoint, load)
-    if not bronze.exists():
-        bronze.create(records([]).schema)
+    drain(landing.new_lines(folder, source.max_batch_files), bronze.checkpoint, load)
 
 
-def frozen_schema(bronze: AppendTable) -> dict[str, str]:
-    """The header names that a bronze table loads, each with its column. Empty until frozen."""
+def frozen_schema(bronze: AppendTable) -> FrozenSchema | None:
+    """The header names that a bronze table loads, each with its column. None until frozen."""
     stored = bronze.path / _FROZEN_SCHEMA_FILE
-    return stored.read_json() if stored.exists() else {}
+    return stored.read_json() if stored.exists() else None
 
 
 def file_account(spark: SparkSession, tables: Mapping[str, AppendTable]) -> DataFrame:
@@ -83,30 +80,67 @@ def file_account(spark: SparkSession, tables: Mapping[str, AppendTable]) -> Data
     rows = spark.createDataFrame([], _ACCOUNT_ROW).limit(0)
     for source, bronze in tables.items():
         if bronze.exists():
-            values = F.array(*map(named, frozen_schema(bronze).values()))
-            filled, rescued = F.size(F.array_compact(values)), F.isnotnull(RESCUED_DATA)
-            file = F.col(LINE_ID)["file"]
-            rows = rows.union(bronze.read().select(file, F.lit(source), LOAD_RUN, filled, rescued))
-    return rows.groupBy("file", "source_name", LOAD_RUN).agg(
+            values = [named(column) for column in frozen_schema(bronze).values()]
+            filled = sum((value.isNotNull().cast("int") for value in values), F.lit(0))
+            columns = [SOURCE_FILE, F.lit(source), LOAD_RUN, filled, F.isnotnull(RESCUED_DATA)]
+            rows = rows.union(bronze.read().select(*columns))
+    return rows.groupBy(SOURCE_FILE, "source_name", LOAD_RUN).agg(
         F.count("*").alias("bronze_rows"),
         F.sum("filled").alias("filled_values"),
         F.count_if("rescued").alias("rescued_rows"),
     )
 
 
-def _freeze_schema(folder: StoragePath, bronze: AppendTable, source: SourceSpec) -> dict[str, str]:
-    schema = _column_names(source.columns or _names_in_headers(folder))
-    if schema:
-        (bronze.path / _FROZEN_SCHEMA_FILE).create_json(schema)
-    return schema
-
-
-def _names_in_headers(folder: StoragePath) -> list[str]:
-    """The distinct names in the headers of all files, in the order they first appear."""
-    headers = landing.read_headers(folder.spark, landing.list_files(folder))
+def _load_batch(
+    lines: DataFrame, number: int, bronze: AppendTable, source: SourceSpec, run: int | None
+) -> None:
+    """The blocks are staged, so Spark knows their size and broadcasts them only if they fit."""
+    with scratch_folder(bronze.path.spark) as scratch:
+        blocks = landing.summarise_blocks(lines)
+        blocks = blocks.withColumn(LANDED_AT, F.expr(source.landed_at).cast("timestamp_ntz"))
+        blocks, counted = stage_and_measure(blocks, scratch, lines=F.zeroifnull(F.sum("lines")))
+        first_id = _reserve_line_ids(bronze, number, counted["lines"])
+        if counted["lines"] == 0:
+            return
+        if frozen_schema(bronze) is None:
+            _freeze(bronze, _names_in_headers(blocks))
+
+        schema = frozen_schema(bronze)
+        body = lines.join(with_layout(blocks, schema), landing.BLOCK)
+        body = body.where(~F.col("row").eqNullSafe(F.col("header_row")))
+        origin = [
+            (F.col("row") + F.col("shift") + first_id).alias(LINE_ID),
+            F.col("file").alias(SOURCE_FILE),
+            LANDED_AT,
+            F.lit(run).cast("int").alias(LOAD_RUN),
+        ]
+        bronze.append(to_records(body, schema, keep=origin), number)
+
+
+def _reserve_line_ids(bronze: AppendTable, batch: int, lines: int) -> int:
+    """The first line id of a batch. A batch that comes again gets the same ids."""
+    own, previous = (bronze.path / f"_next_line_id/{number}.json" for number in (batch, batch - 1))
+    first_id = previous.read_json() if batch > 0 else 0
+    if not own.exists():
+        own.create_json(first_id + lines)
+    return first_id
+
+
+def _freeze(bronze: AppendTable, names: Iterable[str]) -> None:
+    if frozen_schema(bronze) is None:
+        (bronze.path / _FROZEN_SCHEMA_FILE).create_json(_column_names(names))
+    texts = dict.fromkeys([*frozen_schema(bronze).values(), RESCUED_DATA], "string")
+    table_schema = StructType()
+    for column, kind in {**_ORIGIN, **texts}.items():
+        table_schema.add(column, kind)
+    bronze.create(table_schema)
+
+
+def _names_in_headers(blocks: DataFrame) -> list[str]:
+    """The distinct names in the headers, in the order they first appear."""
     names = F.posexplode(header_names(F.col("header_text"))).alias("position", "name")
     first_seen = (
-        headers.select("file", names)
+        blocks.select("file", names)
         .where(F.col("name") != "")
         .groupBy("name")
         .agg(F.min(F.struct("file", "position")).alias("place"))
@@ -116,7 +150,7 @@ def _names_in_headers(folder: StoragePath) -> list[str]:
 
 def _column_names(names: Iterable[str]) -> dict[str, str]:
     """Spark ignores case in column names and headers do not, so a clashing name gets a number."""
-    taken = {*LINEAGE, RESCUED_DATA}
+    taken = {*LINEAGE, *BRONZE_ONLY}
     columns = {}
     for name in names:
         column, number = name, 1

@@ -15,7 +15,8 @@ from starloom.functions.times import moment, utc_now
 from starloom.operators.keys import with_dense_keys
 from starloom.operators.latest import latest
 from starloom.operators.lookup import look_up
-from starloom.operators.upsert import NEVER, MergeRule, upsert
+from starloom.operators.merge_rule import MergeRule, Replace
+from starloom.operators.upsert import MergeResult, upsert
 from starloom.operators.watermark import BEFORE_ANY_LOAD, ResumePoint, newer_than, resume_point
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import MergeTable
@@ -57,8 +58,8 @@ def load_dimension(
     clock: datetime | None = None,
     since: datetime | None = None,
     unique: bool = False,
-) -> bool:
-    """Create the dimension or merge the changes into it. Say whether anything was written.
+) -> MergeResult:
+    """Create the dimension or merge the changes into it.
 
     A known member takes a newer row's values and keeps its key and ``created_at``. New members
     are numbered in the order of their ids, after the highest stored key.
@@ -91,7 +92,7 @@ def add_placeholders(
     blanks = {name: F.lit(None).cast(kind) for name, kind in stored.dtypes if name not in filled}
     members = ids.select(*spec.keys).dropna().distinct()
     members = members.withColumns({**blanks, spec.stamp: moment(BEFORE_ANY_LOAD)})
-    _merge_members(members, target, spec, MergeRule(spec.keys, replace_when=NEVER), point, clock)
+    _merge_members(members, target, spec, MergeRule(spec.keys, replace=Replace.NEVER), point, clock)
     return target.read().where(F.col(spec.surrogate_key) > point.highest_key)
 
 
@@ -125,7 +126,7 @@ def _merge_members(
     rule: MergeRule,
     point: ResumePoint,
     clock: datetime | None,
-) -> bool:
+) -> MergeResult:
     now = moment(clock or utc_now())
     audited = members.withColumns({CREATED_AT: now, UPDATED_AT: now})
     with scratch_folder(target.path.spark) as scratch:

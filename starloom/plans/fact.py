@@ -12,7 +12,8 @@ from starloom.columns import STAMP
 from starloom.functions.names import named
 from starloom.operators.latest import latest
 from starloom.operators.lookup import look_up
-from starloom.operators.upsert import MergeRule, upsert
+from starloom.operators.merge_rule import MergeRule
+from starloom.operators.upsert import MergeResult, upsert
 from starloom.operators.watermark import BEFORE_ANY_LOAD, newer_than, resume_point
 from starloom.plans.dimension import DimensionSpec
 from starloom.sources.tables import MergeTable
@@ -97,8 +98,8 @@ def with_attributes(
 
 def merge_facts(
     changes: DataFrame, dimensions: Dimensions, target: MergeTable, spec: FactSpec
-) -> bool:
-    """Upsert the latest change per key. Say whether anything was written.
+) -> MergeResult:
+    """Upsert the latest change per key.
 
     Against stored rows, the stamp decides, then those tie-break columns that the table keeps.
     """
@@ -115,10 +116,10 @@ def load_fact(
     target: MergeTable,
     spec: FactSpec,
     since: datetime | None = None,
-) -> bool:
+) -> MergeResult:
     """Create the fact table or merge the rows past its watermark into it.
 
-    With ``since``, rows stamped after that time load instead. Says whether anything was written.
+    With ``since``, rows stamped after that time load instead.
     """
     if since is None and target.exists():
         since = resume_point(target.read(), spec.stamp).watermark

@@ -11,11 +11,12 @@ from typing import Literal
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.columns import ARRIVAL_ORDER, LANDED_AT, RESCUED_DATA, STAMP
+from starloom.columns import ARRIVAL_ORDER, BRONZE_ONLY, LANDED_AT, STAMP
 from starloom.functions.times import moment, utc_now
 from starloom.operators import quality
 from starloom.operators.casting import typed
-from starloom.operators.upsert import MergeRule, upsert
+from starloom.operators.merge_rule import MergeRule
+from starloom.operators.upsert import upsert
 from starloom.sources.tables import AppendTable, MergeTable
 from starloom.streaming.runner import drain
 
@@ -53,7 +54,7 @@ def stamped(rows: DataFrame, clock: SilverClock = None) -> DataFrame:
 
 def silver_rows(bronze: DataFrame, spec: SilverSpec, clock: SilverClock = None) -> DataFrame:
     """The bronze rows that keep the rules, typed and stamped. Works on tables and on streams."""
-    checked = quality.accepted(bronze, spec.rules).drop(RESCUED_DATA)
+    checked = quality.accepted(bronze, spec.rules).drop(*BRONZE_ONLY)
     return stamped(typed(checked, spec.types, spec.strict_types), clock)
 
 

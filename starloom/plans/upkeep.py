@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from starloom.functions.names import named
 from starloom.functions.times import moment
 from starloom.operators.latest import latest
+from starloom.operators.layout import clustered
 from starloom.operators.lookup import look_up
 from starloom.operators.watermark import resume_point
 from starloom.plans.fact import Dimensions, FactSpec, Link
-from starloom.sources.tables import MergeTable
+from starloom.sources.tables import Contents, MergeTable
 
 
 def judge_keys(facts: DataFrame, members: DataFrame, link: Link) -> DataFrame:
@@ -66,7 +67,7 @@ def repair_keys(target: MergeTable, dimensions: Dimensions, spec: FactSpec) -> D
         repaired_keys = F.col("repaired_keys") + differs.cast("int")
         rows = rows.withColumns({link.key: F.col("_right_key"), "repaired_keys": repaired_keys})
         rows = rows.drop("_right_key")
-    return target.swap(base, base.files, rows)
+    return _rewrite(target, base, rows)
 
 
 def remove_duplicates(target: MergeTable, spec: FactSpec) -> DataFrame:
@@ -76,17 +77,18 @@ def remove_duplicates(target: MergeTable, spec: FactSpec) -> DataFrame:
     """
     base = target.contents()
     kept = latest(base.read(), spec.keys, [spec.stamp], removed_rows=F.count("*") - 1)
-    return target.swap(base, base.files, kept)
+    return _rewrite(target, base, kept)
 
 
-def compact(target: MergeTable, cluster_by: Sequence[str]) -> None:
+def compact(target: MergeTable, cluster_by: Sequence[str], files: int | None = None) -> None:
     """Rewrite a table into evenly sized files that each hold one range of ``cluster_by``.
 
     Clustered by time, old rows lie in files that later upserts have no reason to touch.
     """
     base = target.contents()
-    rows = base.read().repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-    target.swap(base, base.files, rows)
+    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+    rows = clustered(base.read().withColumn("_place", place), cluster_by, "_place", files)
+    _rewrite(target, base, rows)
 
 
 def preview_merge(source: DataFrame, stored: DataFrame, spec: FactSpec) -> DataFrame:
@@ -124,3 +126,10 @@ def preview_merge(source: DataFrame, stored: DataFrame, spec: FactSpec) -> DataF
         "stored_rows",
         (action.isin("insert", "update") & hidden).alias("behind_watermark"),
     )
+
+
+def _rewrite(target: MergeTable, base: Contents, rows: DataFrame) -> DataFrame:
+    """Make the rows the table's, and return them as written, with any columns it does not keep."""
+    draft = target.draft(rows)
+    target.swap(base, base.files(), draft)
+    return draft.read()

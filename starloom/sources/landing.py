@@ -1,65 +1,64 @@
-"""Landing folders: CSV files that senders drop, each with its own header."""
+"""Landing folders: CSV files that senders drop, each with its own header.
 
-from __future__ import annotations
+Spark's CSV reader assigns fields by position, so it misreads a file whose header is reordered.
+The files are therefore read as plain lines. Spark cuts large files into blocks for its tasks, and
+a summary with one row per block tells every task the header and the numbers of its lines.
+"""
 
-from collections.abc import Sequence
-from urllib.parse import unquote
+from __future__ import annotations
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.columns import LINE_ID
-from starloom.session import side_by_side
 from starloom.sources.paths import StoragePath
 from starloom.sources.tables import FILE_STREAM_OPTIONS
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
-# Spark's CSV reader assigns fields by position, so it misreads a reordered header. Here it only
-# skips headers and blank lines: with no quote and a separator of control characters that no text
-# holds, every line arrives whole.
-_WHOLE_LINES = {"header": "true", "sep": "\x1f\x1e\x1d\x1c", "quote": "", "escape": ""}
-
+BLOCK = ["file", "block"]
 
-def list_files(folder: StoragePath) -> list[str]:
-    """The URIs of all files in a landing folder, at any depth."""
-    reader = folder.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    return sorted(reader.load(folder.pattern).inputFiles())
 
+def new_lines(folder: StoragePath, max_batch_files: int | None = None) -> DataFrame:
+    """A stream of the lines of newly landed files, at any depth and compressed or not.
 
-def new_files(folder: StoragePath, max_files: int) -> DataFrame:
-    """A stream of the URIs (``file``) of newly landed files. It opens none of them."""
-    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(maxFilesPerTrigger=max_files, **FILE_STREAM_OPTIONS)
-    return reader.load(folder.pattern).select(F.col("_metadata.file_path").alias("file"))
-
+    Beside ``line_text`` stand its ``file``, that file's ``modified_at`` in UTC, and its ``block``.
+    """
+    reader = folder.spark.readStream.options(**FILE_STREAM_OPTIONS)
+    if max_batch_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_batch_files)
+    since_epoch = F.unix_micros("_metadata.file_modification_time")
+    modified_at = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+    return reader.text(folder.pattern).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        modified_at.alias("modified_at"),
+        F.col("value").alias("line_text"),
+    )
 
-def read_headers(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """``file`` and ``header_text`` of each file.
 
-    One line is fetched per file, where a Spark scan would read all the data a second time.
-    """
-    headers = side_by_side(spark, lambda uri: StoragePath(spark, unquote(uri)).first_line(), files)
-    columns = {"file": pa.array(files, pa.string()), "header_text": pa.array(headers, pa.string())}
-    return spark.createDataFrame(pa.table(columns))
+def with_rows(batch: DataFrame) -> DataFrame:
+    """Add ``row``, which counts up within a block. Every scan of one batch gives the same rows."""
+    return batch.withColumn("row", F.monotonically_increasing_id())
 
 
-def read_lines(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """``file``, ``modified_at``, ``line_id`` and ``line_text`` of every line after a header.
+def summarise_blocks(lines: DataFrame) -> DataFrame:
+    """For each block: its ``lines``, its file's ``header_text``, and its ``header_row``, if any.
 
-    Large files are split across tasks. ``line_id`` is a struct that sorts by file, then by
-    position in the file.
+    A line's ``row`` plus the block's ``shift`` numbers the batch's lines from 0, file by file.
     """
-    paths = [StoragePath(spark, unquote(uri)).pattern for uri in files]
-    lines = spark.read.schema("line_text string").options(**_WHOLE_LINES).csv(paths)
-    file = F.col("_metadata.file_path").alias("file")
-    block = F.col("_metadata.file_block_start").alias("block")
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    modified_at = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return lines.select(
-        file,
-        modified_at.alias("modified_at"),
-        F.struct(file, block, F.monotonically_increasing_id().alias("row")).alias(LINE_ID),
-        "line_text",
+    blocks = lines.groupBy(*BLOCK, "modified_at").agg(
+        F.count("*").alias("lines"),
+        F.min("row").alias("first_row"),
+        F.min_by("line_text", "row").alias("first_line"),
+    )
+    # The window sees one row per block, which is about a hundred megabytes of a large file.
+    so_far = Window.orderBy(*BLOCK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts_file = F.col("block") == 0
+    header = F.last(F.when(starts_file, F.col("first_line")), ignorenulls=True)
+    lines_before = F.sum("lines").over(so_far) - F.col("lines")
+    return blocks.select(
+        *BLOCK,
+        "modified_at",
+        "lines",
+        header.over(so_far).alias("header_text"),
+        F.when(starts_file, F.col("first_row")).alias("header_row"),
+        (lines_before - F.col("first_row")).alias("shift"),
     )

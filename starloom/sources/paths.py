@@ -18,12 +18,19 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: str | PathLike | StoragePath) -> None:
         self.spark = spark
         self._text = str(path).rstrip("/")
+        self._parent: StoragePath | None = None
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self._text}/{name}")
+        child = StoragePath(self.spark, f"{self._text}/{name}")
+        child._parent = self
+        return child
+
+    @property
+    def name(self) -> str:
+        return self._text.rpartition("/")[2]
 
     @property
     def pattern(self) -> str:
@@ -55,57 +62,52 @@ class StoragePath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
-    def first_line(self) -> str:
-        """The first line that is not blank, decompressed if the file name says so."""
-        stream = self._file_system.open(self._path)
-        with closing(stream):
-            codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
-            codec = codecs(self._settings).getCodec(self._path)
-            plain = stream if codec is None else codec.createInputStream(stream)
-            characters = self._java("java.io.InputStreamReader")(plain, "UTF-8")
-            with closing(self._java("java.io.BufferedReader")(characters)) as reader:
-                return next((line for line in iter(reader.readLine, None) if line.strip()), "")
-
     def read_json(self) -> Any:
-        return json.loads(self.first_line())
+        with closing(self._file_system.open(self._path)) as stream:
+            return json.loads(stream.readAllBytes())
 
     def create_json(self, value: Any) -> None:
-        """Write a new one-line JSON file, which appears complete or not at all."""
-        draft = StoragePath(self.spark, f"{self._text.rpartition('/')[0]}/_{uuid4().hex}")
+        """Write a new JSON file, which appears complete or not at all."""
+        folder = self._parent or StoragePath(self.spark, self._text.rpartition("/")[0])
+        draft = folder / f"_{uuid4().hex}"
         with closing(self._file_system.create(draft._path, False)) as stream:
             stream.write(json.dumps(value).encode())
         draft.rename_to(self)
 
-    @cached_property
-    def _settings(self) -> Any:
-        return self.spark._jsparkSession.sessionState().newHadoopConf()
-
     @cached_property
     def _path(self) -> Any:
         return self._java("org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
     def _file_system(self) -> Any:
-        return self._path.getFileSystem(self._settings)
+        if self._parent is not None:
+            return self._parent._file_system
+        return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)
 
 
 class OwnFolder(StoragePath):
-    """A new folder with a random name: the only kind of path that the library ever removes.
+    """A folder with a new random name: the only kind of path that the library ever removes.
 
-    It goes at the end of a ``with`` block, or else when the application ends.
+    Used in a ``with`` block, it is removed at the block's end.
     """
 
-    def __init__(self, parent: StoragePath) -> None:
-        super().__init__(parent.spark, parent / f"starloom-{uuid4().hex}")
-        self.make_folder()
-        self._file_system.deleteOnExit(self._path)
+    def __init__(self, parent: StoragePath, prefix: str) -> None:
+        super().__init__(parent.spark, parent / f"{prefix}-{uuid4().hex}")
+        self._parent = parent
 
     def __enter__(self) -> OwnFolder:
         return self
 
     def __exit__(self, *failure: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
+
+    def remove_when_application_ends(self) -> None:
+        self.make_folder()
+        self._file_system.deleteOnExit(self._path)

@@ -14,13 +14,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new folder inside the shared folder that the session names."""
+    """A new folder in the shared one that the session names. It goes when the application ends."""
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         shared = f"file://{tempfile.gettempdir()}"
-    return OwnFolder(StoragePath(spark, shared))
+    folder = OwnFolder(StoragePath(spark, shared), "starloom")
+    folder.remove_when_application_ends()
+    return folder
 
 
 def stage(rows: DataFrame, scratch: StoragePath) -> DataFrame:

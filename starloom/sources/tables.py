@@ -1,24 +1,38 @@
 """Parquet tables that a stopped job cannot leave half written.
 
-Both kinds write to a new folder first and make it visible with one rename. Neither deletes or
-overwrites a file. A table has one writer at a time.
+Spark writes rows to a new folder, and one rename makes them visible. No stored file is ever
+deleted or overwritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from starloom.sources.paths import StoragePath
+from starloom.sources.paths import OwnFolder, StoragePath
 
 # Left to its default, a file stream silently skips files a week older than the newest one.
 FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
+class Draft:
+    """Rows that are written, but not yet part of a table."""
+
+    def __init__(self, rows: DataFrame, parent: StoragePath) -> None:
+        self.folder = OwnFolder(parent, "rows")
+        self.schema = rows.schema
+        rows.write.parquet(str(self.folder))
+
+    def read(self) -> DataFrame:
+        return self.folder.spark.read.schema(self.schema).parquet(self.folder.pattern)
+
+    def discard(self) -> None:
+        self.folder.remove()
+
+
 class AppendTable:
     """A table that only grows, by one folder per batch. It can be read as a stream."""
 
@@ -31,6 +45,8 @@ class AppendTable:
         return self._schema_file.exists()
 
     def schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
         return StructType.fromJson(self._schema_file.read_json())
 
     def version(self) -> int:
@@ -44,18 +60,25 @@ class AppendTable:
         else:
             self._schema_file.create_json(schema.jsonValue())
 
+    def has_batch(self, batch: int) -> bool:
+        return self._folder_of(batch).exists()
+
     def append(self, rows: DataFrame, batch: int) -> bool:
         """Add a batch, unless that number is stored already. Say whether it was added."""
-        folder = self.path / f"batch-{batch:010d}"
-        if folder.exists():
+        if self.has_batch(batch):
             return False
-        self.create(rows.schema)
-        draft = self.path / "_drafts" / uuid4().hex
-        rows.write.parquet(str(draft))
-        draft.rename_to(folder)
+        self.publish(self.draft(rows), batch)
         return True
 
+    def draft(self, rows: DataFrame) -> Draft:
+        return Draft(rows, self.path / "_drafts")
+
+    def publish(self, draft: Draft, batch: int) -> None:
+        self.create(draft.schema)
+        draft.folder.rename_to(self._folder_of(batch))
+
     def read(self) -> DataFrame:
+        """The rows as they are now. Later batches do not affect the result."""
         reader = self.path.spark.read.schema(self.schema())
         return reader.parquet(self.path.pattern, recursiveFileLookup=True)
 
@@ -66,25 +89,39 @@ class AppendTable:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(self.path.pattern)
 
+    def _folder_of(self, batch: int) -> StoragePath:
+        return self.path / f"batch-{batch:010d}"
+
 
 @dataclass(frozen=True)
 class Contents:
-    """The files that make up a ``MergeTable`` at one version."""
+    """What a ``MergeTable`` holds at one version.
+
+    ``parts`` are whole folders, and the remaining files of folders that have lost some.
+    """
 
     path: StoragePath
     version: int
     schema: StructType
-    files: tuple[str, ...]
+    parts: tuple[str, ...]
     note: str | None
 
     def read(self, files: Iterable[str] | None = None) -> DataFrame:
-        """The rows of all files, or of the given ones."""
-        paths = [(self.path / file).pattern for file in (self.files if files is None else files)]
+        """All rows, or those of the given files."""
+        paths = [(self.path / part).pattern for part in (self.parts if files is None else files)]
         return self.path.spark.read.schema(self.schema).parquet(*paths)
 
+    def files(self) -> list[str]:
+        return [file for part in self.parts for file in _files_of(self.path, part)]
+
+    def parts_without(self, files: Collection[str]) -> list[str]:
+        cut = {file.partition("/")[0] for file in files}.intersection(self.parts)
+        in_cut_folders = [file for folder in cut for file in _files_of(self.path, folder)]
+        return sorted({*self.parts, *in_cut_folders}.difference(cut, files))
+
 
 class MergeTable:
-    """A table whose rows can change: Parquet files, and a list that says which are current.
+    """A table whose rows can change: Parquet folders, and a list that says which are current.
 
     A change writes new files and then the next list, so it costs only the files it touches.
     """
@@ -108,7 +145,7 @@ class MergeTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         listed = self._list_file(version).read_json()
         schema = StructType.fromJson(listed["schema"])
-        return Contents(self.path, version, schema, tuple(listed["files"]), listed["note"])
+        return Contents(self.path, version, schema, tuple(listed["parts"]), listed["note"])
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later changes to the table do not affect the result."""
@@ -119,52 +156,49 @@ class MergeTable:
         if self.exists():
             _require_columns(self.contents().schema, schema, self.path)
         else:
-            self._publish(1, schema, [])
+            self._write_list(1, schema, [])
+
+    def draft(self, rows: DataFrame) -> Draft:
+        return Draft(rows, self.path)
 
     def replace(self, rows: DataFrame, note: str | None = None) -> None:
         """Make these rows the whole table, creating it if need be."""
         version = self.version()
-        self._publish(version + 1, rows.schema, self.write_files(rows), note)
+        self._write_list(version + 1, rows.schema, [self.draft(rows).folder.name], note)
 
-    def swap(self, base: Contents, old_files: Collection[str], rows: DataFrame) -> DataFrame:
-        """Put rows in the place of some files. Fails if the table has changed since ``base``.
+    def swap(self, base: Contents, old_files: Collection[str], *drafts: Draft) -> None:
+        """Put drafts in the place of some files. Fails if the table has changed since ``base``.
 
-        Returns the rows as written. Further columns come back with them, but the table keeps
-        its own.
+        Drafts may have further columns; the table keeps its own.
         """
-        _require_columns(base.schema, rows.schema, self.path)
-        new_files = self.write_files(rows)
-        kept_files = sorted(set(base.files).difference(old_files))
-        self._publish(base.version + 1, base.schema, kept_files + new_files)
-        return Contents(self.path, base.version + 1, rows.schema, tuple(new_files), None).read()
-
-    def write_files(self, rows: DataFrame) -> list[str]:
-        """Write rows to new files, which no reader sees until a list names them."""
-        folder = f"rows-{uuid4().hex}"
-        rows.write.parquet(str(self.path / folder))
-        return self._files_in(folder)
+        for draft in drafts:
+            _require_columns(base.schema, draft.schema, self.path)
+        parts = base.parts_without(old_files) + [draft.folder.name for draft in drafts]
+        self._write_list(base.version + 1, base.schema, parts, base.note)
 
     def unused_files(self) -> list[str]:
         """Files of earlier versions and of stopped runs, for the site's retention job.
 
         Ask while no load is running: the files of an unfinished load are not in use yet.
         """
-        stored = {file for folder in self.path.names() for file in self._files_in(folder)}
-        return [str(self.path / file) for file in sorted(stored.difference(self.contents().files))]
-
-    def _files_in(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in (self.path / folder).names()]
+        stored = {file for folder in self.path.names() for file in _files_of(self.path, folder)}
+        unused = stored.difference(self.contents().files())
+        return [str(self.path / file) for file in sorted(unused)]
 
     def _list_file(self, version: int) -> StoragePath:
         return self._lists / f"{version:010d}.json"
 
-    def _publish(
-        self, version: int, schema: StructType, files: list[str], note: str | None = None
+    def _write_list(
+        self, version: int, schema: StructType, parts: list[str], note: str | None = None
     ) -> None:
-        listed = {"schema": schema.jsonValue(), "files": files, "note": note}
+        listed = {"schema": schema.jsonValue(), "parts": parts, "note": note}
         self._list_file(version).create_json(listed)
 
 
+def _files_of(table: StoragePath, part: str) -> list[str]:
+    return [part] if "/" in part else [f"{part}/{name}" for name in (table / part).names()]
+
+
 def _require_columns(stored: StructType, given: StructType, path: StoragePath) -> None:
     offered = {field.simpleString() for field in given}
     lacking = [field.simpleString() for field in stored if field.simpleString() not in offered]

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.upsert import NEVER, MergeRule, upsert
+from starloom.operators.merge_rule import MergeRule, Replace
+from starloom.operators.upsert import upsert
 from starloom.sources.tables import MergeTable
 from starloom.streaming.runner import drain
 
@@ -39,7 +40,7 @@ def append_unseen(records: DataFrame, target: MergeTable) -> None:
 
     The target is its own memory, so nothing expires; no stored file is ever rewritten.
     """
-    rule = MergeRule(tuple(records.columns), replace_when=NEVER, nulls_match=True)
+    rule = MergeRule(tuple(records.columns), replace=Replace.NEVER, nulls_match=True)
 
     def append(batch: DataFrame, _: int) -> None:
         upsert(target, batch.distinct(), rule, unique=True)

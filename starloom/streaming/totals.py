@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.names import named, quoted
 from starloom.operators.lookup import splittable_match
-from starloom.operators.upsert import MergeRule, upsert
+from starloom.operators.merge_rule import MergeRule
+from starloom.operators.upsert import upsert
 from starloom.sources.scratch import scratch_folder, stage
 from starloom.sources.tables import MergeTable
 from starloom.streaming.runner import drain

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.times import moment
 from starloom.operators.lookup import look_up
-from starloom.operators.upsert import MergeRule, upsert
+from starloom.operators.merge_rule import MergeRule, Replace
+from starloom.operators.upsert import upsert
 from starloom.sources.scratch import scratch_folder, stage_and_measure
 from starloom.sources.tables import MergeTable
 from starloom.streaming.runner import drain
@@ -45,9 +46,7 @@ def wait_for_members(
     expired once the members' stream has passed its deadline. Until then it is waiting.
     """
     member_events = members.select(spec.member_id, F.col(spec.time).alias("arrived_at")).dropna()
-    first_arrival = MergeRule(
-        (spec.member_id,), replace_when="source.arrived_at < stored.arrived_at"
-    )
+    first_arrival = MergeRule((spec.member_id,), ("arrived_at",), Replace.IF_LESS)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         is_member = F.col("arrived_at").isNotNull()
@@ -77,8 +76,7 @@ def expire_waiting(outcomes: MergeTable, spec: WaitSpec) -> None:
 
 
 def _revision(spec: WaitSpec) -> MergeRule:
-    differs = "source.outcome <> stored.outcome OR NOT source.released_at <=> stored.released_at"
-    return MergeRule((spec.row_id,), replace_when=differs)
+    return MergeRule((spec.row_id,), ("outcome", "released_at"), Replace.IF_DIFFERENT)
 
 
 def _open_to_revision(outcomes: DataFrame, arrived: DataFrame, spec: WaitSpec) -> DataFrame:
