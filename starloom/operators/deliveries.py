@@ -53,20 +53,26 @@ def tie_conflicts(bronze: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 
 def delivery_statistics(bronze: DataFrame, source: str, key: str) -> DataFrame:
     """For each delivery of each ``source``: its size, reloaded rows, new keys and the gap before."""
-    per_key = bronze.groupBy(source, key, LANDED_AT).agg(
-        F.count("*").alias("rows"), F.count_distinct(LINE_ID).alias("lines")
+    delivery = [source, LANDED_AT]
+    # Neighbouring line ids share one word of 64 bits, so counting them shuffles few rows.
+    line_bit = F.expr(f"shiftleft(1L, CAST({LINE_ID} & 63 AS INT))")
+    lines = (
+        bronze.groupBy(*delivery, F.shiftright(LINE_ID, 6))
+        .agg(F.count("*").alias("rows"), F.bit_count(F.bit_or(line_bit)).alias("lines"))
+        .groupBy(*delivery)
+        .agg(F.sum("rows").alias("rows"), F.sum("lines").alias("lines"))
     )
-    first_delivery = F.min(LANDED_AT).over(Window.partitionBy(source, key))
-    is_new = F.when(F.col(key).isNotNull(), F.col(LANDED_AT) == first_delivery)
+    keyed = bronze.where(F.col(key).isNotNull())
+    ids = keyed.groupBy(*delivery).agg(F.count_distinct(key).alias("ids"))
+    first_seen = keyed.groupBy(source, key).agg(F.min(LANDED_AT).alias(LANDED_AT))
+    new_ids = first_seen.groupBy(*delivery).agg(F.count("*").alias("new_ids"))
     previous = F.lag(LANDED_AT).over(Window.partitionBy(source).orderBy(LANDED_AT))
-    return (
-        per_key.withColumn("is_new", is_new)
-        .groupBy(source, LANDED_AT)
-        .agg(
-            F.sum("rows").alias("delivered_rows"),
-            F.sum(F.col("rows") - F.col("lines")).alias("reloaded_rows"),
-            F.count_if(F.col("is_new")).alias("new_ids"),
-            F.count_if(~F.col("is_new")).alias("known_ids"),
-        )
-        .withColumn("gap_hours", hours_between(previous, F.col(LANDED_AT)))
+    counts = lines.join(ids, delivery, "left").join(new_ids, delivery, "left").fillna(0)
+    return counts.select(
+        *delivery,
+        F.col("rows").alias("delivered_rows"),
+        (F.col("rows") - F.col("lines")).alias("reloaded_rows"),
+        "new_ids",
+        (F.col("ids") - F.col("new_ids")).alias("known_ids"),
+        hours_between(previous, F.col(LANDED_AT)).alias("gap_hours"),
     )

@@ -80,7 +80,7 @@ def upsert(
     if not unique:
         source = latest(source, rule.keys, rule.sequence)
     if base is None or not base.parts:
-        return _fill(table, base, source if on_insert is None else on_insert(source))
+        return insert(table, source if on_insert is None else on_insert(source))
 
     seen = Observation()
     draft = table.draft(source.observe(seen, *_size_and_key_range(rule)))
@@ -112,6 +112,21 @@ def upsert(
     return result
 
 
+def insert(table: MergeTable, rows: DataFrame) -> MergeResult:
+    """Add rows to a table without looking for matches, creating it if need be."""
+    seen = Observation()
+    rows = rows.observe(seen, F.count("*").alias("rows"))
+    if table.exists():
+        base, draft = table.contents(), table.draft(rows)
+        if seen.get["rows"]:
+            table.swap(base, [], draft)
+        else:
+            draft.discard()
+    else:
+        table.replace(rows)
+    return MergeResult(inserted=seen.get["rows"])
+
+
 def _in_stored_types(source: DataFrame, base: Contents) -> DataFrame:
     given = dict(source.dtypes)
     differing = {
@@ -122,20 +137,6 @@ def _in_stored_types(source: DataFrame, base: Contents) -> DataFrame:
     return source.withColumns(differing) if differing else source
 
 
-def _fill(table: MergeTable, base: Contents | None, rows: DataFrame) -> MergeResult:
-    seen = Observation()
-    rows = rows.observe(seen, F.count("*").alias("rows"))
-    if base is None:
-        table.replace(rows)
-    else:
-        draft = table.draft(rows)
-        if seen.get["rows"]:
-            table.swap(base, [], draft)
-        else:
-            draft.discard()
-    return MergeResult(inserted=seen.get["rows"])
-
-
 def _size_and_key_range(rule: MergeRule) -> list[Column]:
     key = named(rule.keys[0])
     return [F.count("*").alias("rows"), F.min(key).alias("least"), F.max(key).alias("greatest")]

@@ -82,6 +82,10 @@ class AppendTable:
         reader = self.path.spark.read.schema(self.schema())
         return reader.parquet(self.path.pattern, recursiveFileLookup=True)
 
+    def read_batches(self, batches: Iterable[int]) -> DataFrame:
+        folders = [self._folder_of(batch).pattern for batch in batches]
+        return self.path.spark.read.schema(self.schema()).parquet(*folders)
+
     def read_stream(self, max_batch_bytes: int | None = None) -> DataFrame:
         """The table as a stream. Without a limit, one batch takes everything that is waiting."""
         reader = self.path.spark.readStream.schema(self.schema()).options(**FILE_STREAM_OPTIONS)

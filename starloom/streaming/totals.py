@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.names import named, quoted
-from starloom.operators.lookup import splittable_match
-from starloom.operators.merge_rule import MergeRule
-from starloom.operators.upsert import upsert
-from starloom.sources.scratch import scratch_folder, stage
-from starloom.sources.tables import MergeTable
+from starloom.functions.exact_sums import exponent_of, from_units, to_units
+from starloom.operators.latest import latest
+from starloom.sources.tables import AppendTable, MergeTable
 from starloom.streaming.runner import drain
 
 
@@ -21,53 +17,84 @@ from starloom.streaming.runner import drain
 class TotalsSpec:
     """Count each of ``keys`` once, by its greatest row in ``sequence``, in one of ``groups``.
 
-    ``measures`` maps the names of the totals to SQL aggregates.
+    The totals table has that count as ``count_as``, and as ``sum_as`` the sum of ``amount``, a
+    column of finite doubles.
     """
 
     keys: tuple[str, ...]
     sequence: tuple[str, ...]
     groups: tuple[str, ...]
-    measures: Mapping[str, str]
+    amount: str
+    count_as: str
+    sum_as: str
+
+    @property
+    def columns(self) -> tuple[str, ...]:
+        """The columns of the totals that readers want. One more holds the sums' exact form."""
+        return (*self.groups, self.count_as, self.sum_as)
 
 
 def maintain_totals(
-    changes: DataFrame, current: MergeTable, totals: MergeTable, spec: TotalsSpec
+    changes: DataFrame, versions: AppendTable, totals: MergeTable, spec: TotalsSpec
 ) -> None:
-    """After each batch, recompute the groups that a key has entered or left.
+    """After each batch, add its rows to the totals and take out the rows that have lost to others.
 
-    Recomputing instead of adding and subtracting keeps rounding errors from piling up and works
-    for any aggregate. ``current`` notes in each row which batch wrote it and which group it left,
-    so a batch that was stopped between the two tables finds the same groups again.
+    ``versions`` keeps one row per key and batch and is never rewritten. The totals note the last
+    batch they hold, so a batch that comes again is not counted twice. Rows without a key do not
+    count.
     """
-    stored_group = ", ".join(f"stored.{quoted(name)}" for name in spec.groups)
-    rule = MergeRule(spec.keys, spec.sequence, on_update={"left_group": f"struct({stored_group})"})
-    group = F.struct(*spec.groups)
+    needed = dict.fromkeys([*spec.keys, *spec.sequence, *spec.groups, spec.amount])
+    changes = changes.select(*needed).dropna(subset=list(spec.keys))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        notes = {"left_group": group, "written_by": F.lit(number).cast("bigint")}
-        upsert(current, batch.withColumns(notes), rule)
-        rows = current.read()
-        written = rows.where(F.col("written_by") == number)
-        touched = written.select(F.inline(F.array(group, "left_group"))).distinct()
-        with scratch_folder(totals.path.spark) as scratch:
-            touched = stage(touched, scratch)
-            unchanged = _filter_groups(totals.read(), touched, "left_anti")
-            recomputed = _totals_of(_filter_groups(rows, touched, "left_semi"), spec)
-            totals.replace(unchanged.unionByName(recomputed).hint("rebalance"))
-
-    totals.create(_totals_of(changes, spec).schema)
+        stored = totals.contents()
+        if stored.note == f"batch {number}":
+            return
+        versions.append(latest(batch, spec.keys, spec.sequence), number)
+        new = versions.read_batches([number])
+        moves = _moves(new, spec, sign=1)
+        if number > 0:
+            losers = _losers(new, versions.read_batches(range(number)), spec)
+            so_far = stored.read().select(*spec.groups, F.inline("_exact"))
+            moves = moves.unionByName(_moves(losers, spec, sign=-1)).unionByName(so_far)
+        totals.replace(_add_up(moves, spec), note=f"batch {number}")
+
+    totals.create(_add_up(_moves(changes, spec, sign=1), spec).schema)
     drain(changes, totals.checkpoint, apply_batch)
 
 
-def _totals_of(rows: DataFrame, spec: TotalsSpec) -> DataFrame:
-    measures = [F.expr(aggregate).alias(name) for name, aggregate in spec.measures.items()]
-    return rows.groupBy(*spec.groups).agg(*measures)
+def _losers(new: DataFrame, earlier: DataFrame, spec: TotalsSpec) -> DataFrame:
+    """For each key that came before: the lesser of its new row and the row that counted so far."""
+    version = F.struct(*[name for name in new.columns if name not in spec.keys])
+    return (
+        earlier.select(*spec.keys, version.alias("_earlier"))
+        .join(new.select(*spec.keys, version.alias("_new")), list(spec.keys))
+        .groupBy(*spec.keys)
+        .agg(F.least(F.max("_earlier"), F.max("_new")).alias("_loser"))
+        .select(*spec.keys, "_loser.*")
+    )
+
+
+def _moves(rows: DataFrame, spec: TotalsSpec, sign: int) -> DataFrame:
+    amount = F.col(spec.amount) * sign
+    return rows.withColumn("_exponent", exponent_of(amount)).select(
+        *spec.groups,
+        "_exponent",
+        F.lit(sign).cast("bigint").alias("_rows"),
+        to_units(amount, F.col("_exponent")).alias("_units"),
+    )
 
 
-def _filter_groups(rows: DataFrame, groups: DataFrame, how: str) -> DataFrame:
-    same_group = splittable_match(
-        [named(name, "rows") for name in groups.columns],
-        [named(name, "groups") for name in groups.columns],
-        nulls_match=True,
+def _add_up(moves: DataFrame, spec: TotalsSpec) -> DataFrame:
+    # A group has one row per exponent here, and doubles have fewer than 300 of those.
+    return (
+        moves.groupBy(*spec.groups, "_exponent")
+        .agg(F.sum("_rows").alias("_rows"), F.sum("_units").alias("_units"))
+        .where(F.col("_rows") > 0)
+        .groupBy(*spec.groups)
+        .agg(
+            F.sum("_rows").alias(spec.count_as),
+            F.sum(from_units(F.col("_units"), F.col("_exponent"))).alias(spec.sum_as),
+            F.collect_list(F.struct("_exponent", "_rows", "_units")).alias("_exact"),
+        )
     )
-    return rows.alias("rows").join(groups.alias("groups"), same_group, how)

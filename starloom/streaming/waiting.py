@@ -17,7 +17,7 @@ from starloom.functions.times import moment
 from starloom.operators.lookup import look_up
 from starloom.operators.merge_rule import MergeRule, Replace
 from starloom.operators.upsert import upsert
-from starloom.sources.scratch import scratch_folder, stage_and_measure
+from starloom.operators.watermark import resume_point
 from starloom.sources.tables import MergeTable
 from starloom.streaming.runner import drain
 
@@ -26,6 +26,8 @@ WAITED = "waited"
 WAITING = "waiting"
 EXPIRED = "expired"
 
+_VERDICT = ("outcome", "released_at")
+
 
 @dataclass(frozen=True)
 class WaitSpec:
@@ -43,7 +45,7 @@ def wait_for_members(
     """Store every row with its ``outcome`` and the time it was ``released_at``.
 
     A row is ready if its member was there first, has waited if the member came in time, and has
-    expired once the members' stream has passed its deadline. Until then it is waiting.
+    expired once other members have arrived after its deadline. Until then it is waiting.
     """
     member_events = members.select(spec.member_id, F.col(spec.time).alias("arrived_at")).dropna()
     first_arrival = MergeRule((spec.member_id,), ("arrived_at",), Replace.IF_LESS)
@@ -52,18 +54,17 @@ def wait_for_members(
         is_member = F.col("arrived_at").isNotNull()
         arrived = batch.where(is_member).groupBy(spec.member_id)
         arrived = arrived.agg(F.min("arrived_at").alias("arrived_at"))
-        with scratch_folder(outcomes.path.spark) as scratch:
-            newest = F.max("arrived_at").cast("string")
-            arrived, seen = stage_and_measure(arrived, scratch, newest=newest)
-            upsert(arrivals, arrived, first_arrival, unique=True)
-
-            undecided = batch.where(~is_member).select(*rows.columns)
-            if outcomes.exists():
-                reopened = _open_to_revision(outcomes.read(), arrived, spec)
-                undecided = undecided.unionByName(reopened.select(*rows.columns))
-            now = datetime.fromisoformat(seen["newest"]) if seen["newest"] else datetime.min
-            judged = _judge(undecided.distinct(), arrivals.read(), now, spec)
-            upsert(outcomes, judged, _revision(spec), unique=True)
+        upsert(arrivals, arrived, first_arrival, unique=True)
+        known = arrivals.read()
+        now = resume_point(known, "arrived_at").watermark
+
+        judged = _judge(batch.where(~is_member).select(*rows.columns), known, now, spec)
+        held = judged.where(F.col("outcome") != READY)
+        if outcomes.exists():
+            held = held.unionByName(_revised(outcomes.read(), known, now, spec))
+        # Ready rows are final and by far the most. In files of their own, no revision moves them.
+        for part in (held, judged.where(F.col("outcome") == READY)):
+            upsert(outcomes, part.distinct(), _revision(spec), unique=True)
 
     events = rows.unionByName(member_events, allowMissingColumns=True)
     drain(events, outcomes.checkpoint, apply_batch)
@@ -76,13 +77,14 @@ def expire_waiting(outcomes: MergeTable, spec: WaitSpec) -> None:
 
 
 def _revision(spec: WaitSpec) -> MergeRule:
-    return MergeRule((spec.row_id,), ("outcome", "released_at"), Replace.IF_DIFFERENT)
+    return MergeRule((spec.row_id,), _VERDICT, Replace.IF_DIFFERENT)
 
 
-def _open_to_revision(outcomes: DataFrame, arrived: DataFrame, spec: WaitSpec) -> DataFrame:
-    not_ready = outcomes.where(F.col("outcome") != READY)
-    with_news = look_up(not_ready, arrived, [spec.member_id], ["arrived_at"])
-    return with_news.where((F.col("outcome") == WAITING) | F.col("arrived_at").isNotNull())
+def _revised(outcomes: DataFrame, arrivals: DataFrame, now: datetime, spec: WaitSpec) -> DataFrame:
+    """The stored rows whose outcome or release time is no longer what it was."""
+    verdict = F.struct(*_VERDICT)
+    held = outcomes.where(F.col("outcome") != READY).withColumn("_before", verdict).drop(*_VERDICT)
+    return _judge(held, arrivals, now, spec).where(verdict != F.col("_before")).drop("_before")
 
 
 def _judge(rows: DataFrame, arrivals: DataFrame, now: datetime, spec: WaitSpec) -> DataFrame:

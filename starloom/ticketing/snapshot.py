@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.columns import ARRIVAL_ORDER, LANDED_AT, LOAD_RUN
+from starloom.columns import ARRIVAL_ORDER, LANDED_AT, LOAD_RUN, SOURCE_FILE
 from starloom.operators.casting import typed
 from starloom.operators.latest import latest
 from starloom.operators.quality import accepted
@@ -19,6 +19,7 @@ from starloom.plans.lakehouse import Lakehouse, Model
 from starloom.plans.silver import AS_LANDED, silver_rows
 from starloom.session import side_by_side
 from starloom.sources.scratch import scratch_folder
+from starloom.sources.tables import Draft
 from starloom.ticketing.model import DIMENSIONS, IDS, SILVER, TICKETING
 
 # The sales year is backfilled in up to three runs, cut at these times, and closed by a gold load.
@@ -37,6 +38,8 @@ class Snapshot:
 
     It holds the bronze tables as ``bronze_<source>``, the gold tables as the last load left them
     as ``prior_<table>``, and files yet to be loaded as ``landing_files`` and ``landing_lines``.
+
+    The root folder of a ticketing lakehouse serves as well, for its bronze and gold tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -46,7 +49,7 @@ class Snapshot:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            self._tables[name] = self._read(name)
         return self._tables[name]
 
     def bronze(self, source: str) -> DataFrame:
@@ -87,12 +90,26 @@ class Snapshot:
         self, lakehouse: Lakehouse, sources: Sequence[str], cuts: Sequence[datetime]
     ) -> Iterator[int]:
         """Restore bronze tables one period at a time, yielding the run's number after each."""
-        periods = {source: time_slices(self.bronze(source), LANDED_AT, cuts) for source in sources}
-        for run in range(1, len(cuts) + 2):
+        periods = {
+            (source, run): rows.withColumn(LOAD_RUN, F.lit(run))
+            for source in sources
+            for run, rows in enumerate(time_slices(self.bronze(source), LANDED_AT, cuts), 1)
+        }
 
-            def restore(source: str, run: int = run) -> None:
-                rows = periods[source][run - 1].withColumn(LOAD_RUN, F.lit(run))
-                lakehouse.bronze(source).append(rows, run)
+        def prepare(period: tuple[str, int]) -> Draft:
+            return lakehouse.bronze(period[0]).draft(periods[period])
 
-            side_by_side(self.spark, restore, sources)
+        drafts = dict(zip(periods, side_by_side(self.spark, prepare, periods)))
+        for run in range(1, len(cuts) + 2):
+            for source in sources:
+                lakehouse.bronze(source).publish(drafts[source, run], run)
             yield run
+
+    def _read(self, name: str) -> DataFrame:
+        live = Lakehouse(self.spark, self.folder, TICKETING)
+        layer, _, table = name.partition("_")
+        if layer == "bronze" and live.bronze(table).exists():
+            return live.bronze(table).read().drop(SOURCE_FILE, LOAD_RUN)
+        if layer == "prior" and live.gold(table).exists():
+            return live.gold(table).read()
+        return self.spark.read.parquet((live.root / f"{name}.parquet").pattern)

@@ -15,7 +15,8 @@ from starloom.operators.quality import accepted
 from starloom.plans.fact import stream_into_fact
 from starloom.plans.lakehouse import Lakehouse
 from starloom.plans.silver import AS_LANDED, silver_rows
-from starloom.streaming.changes import append_unseen
+from starloom.sources.tables import AppendTable
+from starloom.streaming.dedup import append_unseen
 from starloom.streaming.totals import TotalsSpec, maintain_totals
 from starloom.streaming.waiting import WaitSpec, expire_waiting, wait_for_members
 from starloom.ticketing.model import COLUMNS, FACT_BOOKINGS, SILVER
@@ -30,7 +31,9 @@ DAILY_REVENUE = TotalsSpec(
     keys=("booking_id",),
     sequence=ARRIVAL_ORDER,
     groups=("airport_id", "booking_date"),
-    measures={"bookings": "count(*)", "revenue": "sum(amount)"},
+    amount="amount",
+    count_as="bookings",
+    sum_as="revenue",
 )
 
 WAIT_FOR_PASSENGER = WaitSpec(LINE_ID, "passenger_id", LANDED_AT, patience=timedelta(days=7))
@@ -51,11 +54,11 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Keep revenue per airport and sales day current, moving it when a booking is amended."""
     snapshot = Snapshot(spark, folder)
     lakehouse = snapshot.lakehouse()
-    current, totals = lakehouse.silver("current_bookings"), lakehouse.gold("daily_revenue")
-    needed = [*DAILY_REVENUE.keys, *DAILY_REVENUE.sequence, *DAILY_REVENUE.groups, "amount"]
+    versions = AppendTable(lakehouse.root / "silver" / "booking_versions")
+    totals = lakehouse.gold("daily_revenue")
     for _ in snapshot.backfill(lakehouse, ["bookings"], BATCH_CUTS):
-        maintain_totals(_typed_bookings(lakehouse).select(*needed), current, totals, DAILY_REVENUE)
-    return totals.read()
+        maintain_totals(_typed_bookings(lakehouse), versions, totals, DAILY_REVENUE)
+    return totals.read().select(*DAILY_REVENUE.columns)
 
 
 def stream_booking_dedup(spark: SparkSession, folder: str) -> DataFrame:
