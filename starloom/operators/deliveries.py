@@ -52,7 +52,7 @@ def tie_conflicts(bronze: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 
 
 def delivery_statistics(bronze: DataFrame, source: str, key: str) -> DataFrame:
-    """For each delivery of each ``source``: its size, reloaded rows, new keys and the gap before."""
+    """For each delivery of each ``source``: its size, reloaded rows, new keys and last gap."""
     delivery = [source, LANDED_AT]
     # Neighbouring line ids share one word of 64 bits, so counting them shuffles few rows.
     line_bit = F.expr(f"shiftleft(1L, CAST({LINE_ID} & 63 AS INT))")

@@ -2,39 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import look_up
 from starloom.sources.paths import StoragePath
-from starloom.sources.scratch import stage, stage_and_measure
+from starloom.sources.scratch import stage_and_measure
 
 
 def connected_components(links: DataFrame, scratch: StoragePath) -> DataFrame:
-    """For each ``node`` of the links ``(a, b)``, a ``component`` shared by all that it reaches.
+    """Each ``node`` of the links ``(a, b)`` with the ``least`` that it reaches, unless it is that.
 
-    This is randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into its
-    neighbour with the least hash, which shrinks the graph by a constant factor. A chain of any
-    length takes a logarithmic number of steps, and no node's neighbours are ever gathered.
+    Links point to their lesser end. In every step, a node's link to its least neighbour jumps on
+    to that neighbour's least, and its other links are handed over to the least neighbour (hooking
+    and pointer jumping; see Liu and Tarjan, 2019). Chains shrink by a factor each time, the links
+    never become more, and no node's neighbours are ever gathered.
     """
-    merges: list[DataFrame] = []
+    links = _pointing_down(links.withColumn("moved", F.lit(True)))
     while True:
-        links = links.where(F.col("a") != F.col("b"))
-        links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        links, measured = stage_and_measure(links.distinct(), scratch, rows=F.count("*"))
-        if measured["rows"] == 0:
-            break
-        lesser_end = F.least(_ranked("a", seed=len(merges)), _ranked("b", seed=len(merges)))
-        ends = links.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("into"))
-        merged = ends.groupBy("node").agg(F.min("into")["node"].alias("component"))
-        merges.append(stage(merged, scratch))
-        for end in ("a", "b"):
-            links = _relabel(links, end, merges[-1])
-
-    components = links.toDF("node", "component")
-    for merged in reversed(merges):
-        components = _relabel(merged, "component", components)
-    return components
+        links, measured = stage_and_measure(links, scratch, moved=F.count_if("moved"))
+        if measured["moved"] == 0:
+            return links.select("node", F.col("lesser").alias("least"))
+        least = links.groupBy("node").agg(F.min("lesser").alias("least"))
+        ends = look_up(links, least, ["node"], ["least"], sample=links)
+        ends = look_up(ends, least, {"lesser": "node"}, {"onward": "least"}, sample=links)
+        handed_over = F.col("lesser") != F.col("least")
+        moved = ends.select(
+            F.when(handed_over, F.col("least")).otherwise(F.col("node")).alias("a"),
+            F.coalesce("onward", "lesser").alias("b"),
+            (handed_over | F.isnotnull("onward")).alias("moved"),
+        )
+        links = _pointing_down(moved)
 
 
 def shortest_trips(legs: DataFrame, scratch: StoragePath) -> DataFrame:
@@ -61,13 +59,12 @@ def shortest_trips(legs: DataFrame, scratch: StoragePath) -> DataFrame:
     return known
 
 
-def _ranked(end: str, seed: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
-
-
-def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    found = look_up(rows, merged, {column: "node"}, {"_merged_into": "component"})
-    return found.withColumn(column, F.coalesce("_merged_into", column)).drop("_merged_into")
+def _pointing_down(links: DataFrame) -> DataFrame:
+    return (
+        links.where(F.col("a") != F.col("b"))
+        .groupBy(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("lesser"))
+        .agg(F.max("moved").alias("moved"))
+    )
 
 
 def _extend(trips: DataFrame, onward: DataFrame) -> DataFrame:

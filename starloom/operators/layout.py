@@ -20,7 +20,7 @@ def repeated(rows: DataFrame, times: Column, most: int) -> DataFrame:
     counted = rows.withColumn("_times", times.cast("bigint")).where("_times > 0")
     if most > _COPIES_PER_CHUNK:
         chunks = F.explode(F.sequence("_times", F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
-        tasks = min(most // _COPIES_PER_CHUNK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
         counted = counted.withColumn("_times", chunks)
         counted = counted.repartition(tasks, *map(named, counted.columns))
     if most > 1:

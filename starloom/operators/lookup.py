@@ -2,54 +2,57 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named
+from starloom.operators import skew
 
 # Names on the rows' side mapped to names on the members' side, or a list where they are the same.
 ColumnPairs = Mapping[str, str] | Sequence[str]
 
 
-def pairs(columns: ColumnPairs) -> dict[str, str]:
-    return dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
-
-
-def splittable_match(
-    left: Sequence[Column], right: Sequence[Column], nulls_match: bool = False
-) -> Column:
-    """An equi-join condition under which adaptive execution can split the rows of a hot key.
-
-    Spark splits a skewed partition only if both sides come straight from the join's own shuffle
-    and no later step relies on it. That is not so next to an aggregate on the join key, the usual
-    case here. Matching on the keys' hash as well gives the join a partitioning of its own, and
-    lets its sort compare numbers instead of ids with a long common prefix.
-    """
-    condition = F.xxhash64(*left) == F.xxhash64(*right)
-    for one, other in zip(left, right, strict=True):
-        condition &= one.eqNullSafe(other) if nulls_match else one == other
-    return condition
-
-
 def look_up(
-    rows: DataFrame, members: DataFrame, on: ColumnPairs, take: ColumnPairs, how: str = "left"
+    rows: DataFrame,
+    members: DataFrame,
+    on: ColumnPairs,
+    take: ColumnPairs,
+    how: str = "left",
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``take`` columns of the member that matches each row in all ``on`` columns.
 
     ``members`` has one row per key. A null or unknown id gives nulls, or with ``how="inner"``
-    drops the row. Spark broadcasts the members only if they are small, by its own measure;
-    otherwise the join shuffles, and hot ids are split across tasks.
+    drops the row. Spark broadcasts the members only if they are within its size limit; otherwise
+    the join shuffles, and the rows of hot ids are divided among tasks.
+
+    Args:
+        sample: A table that is cheap to scan and has about the same ids as the rows, such as the
+            one they come from. If the join has to shuffle, the hot ids in it are salted.
     """
-    on, take = pairs(on), pairs(take)
-    row_ids = rows.select(*map(named, on))
+    on, take = _pairs(on), _pairs(take)
+    members = members.select(*map(named, dict.fromkeys([*on.values(), *take.values()])))
     # Equal ids hash alike only if they have the same type.
-    id_types = row_ids.union(members.select(*map(named, on.values()))).schema
-    condition = splittable_match(
-        [named(name, "rows").cast(field.dataType) for name, field in zip(on, id_types)],
-        [named(name, "members").cast(field.dataType) for name, field in zip(on.values(), id_types)],
-    )
+    common = rows.select(*map(named, on)).union(members.select(*map(named, on.values()))).schema
+
+    def ids(names: Iterable[str], side: str | None = None) -> list[Column]:
+        return [named(name, side).cast(field.dataType) for name, field in zip(names, common)]
+
+    row_ids, member_ids = ids(on, "rows"), ids(on.values(), "members")
+    if sample is not None and not sample.isStreaming and not skew.fits_broadcast(members):
+        hot = skew.hot_hashes(sample, ids(on))
+        rows = skew.with_one_salt(rows, F.xxhash64(*ids(on)).isin(hot))
+        members = skew.with_every_salt(members, F.xxhash64(*ids(on.values())).isin(hot))
+        row_ids.append(named("_salt", "rows"))
+        member_ids.append(named("_salt", "members"))
+
+    condition = skew.splittable_match(row_ids, member_ids)
     joined = rows.alias("rows").join(members.alias("members"), condition, how)
     taken = [named(source, "members").alias(name) for name, source in take.items()]
-    return joined.select("rows.*", *taken)
+    return joined.select("rows.*", *taken).drop("_salt")
+
+
+def _pairs(columns: ColumnPairs) -> dict[str, str]:
+    return dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}

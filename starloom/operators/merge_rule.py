@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named, quoted
-from starloom.operators.lookup import splittable_match
+from starloom.operators.skew import splittable_match
 
 
 class Replace(Enum):

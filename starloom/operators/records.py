@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starloom.columns import RESCUED_DATA
 from starloom.functions.casts import is_blank
 from starloom.functions.csv_fields import header_names, split_fields
-from starloom.functions.json_members import json_member
+from starloom.functions.json_members import json_member, members_of
+from starloom.functions.names import named
 
 # Header names, which match case-sensitively and in any order, mapped to their text columns.
 FrozenSchema = Mapping[str, str]
@@ -52,6 +53,17 @@ def to_records(lines: DataFrame, schema: FrozenSchema, keep: Sequence[Column | s
     )
 
 
+def with_recovered(records: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """Fill the nulls of each column in ``fields`` from its rescued field, adding new columns."""
+    if not fields:
+        return records
+    values = {column: F.col("_rescued")[field] for column, field in fields.items()}
+    for column in set(fields).intersection(records.columns):
+        values[column] = F.coalesce(named(column), values[column])
+    parsed = records.withColumn("_rescued", members_of(F.col(RESCUED_DATA)))
+    return parsed.withColumns(values).drop("_rescued")
+
+
 def _unnamed_field(position: Column) -> Column:
     name = F.concat(F.lit("_c"), position.cast("string"))
     return F.struct(position.alias("position"), name.alias("name"))

@@ -31,11 +31,14 @@ class Link:
         ids: The fact's columns that hold the natural key, if they are named differently.
         role: The fact's column for the surrogate key, if it is named differently. One dimension
             can be linked in several roles.
+        infer_members: Whether a lakehouse first adds placeholders for the members that new facts
+            name and the dimension lacks. Otherwise such facts get a null key.
     """
 
     dimension: DimensionSpec
     ids: tuple[str, ...] | None = None
     role: str | None = None
+    infer_members: bool = False
 
     @property
     def on(self) -> dict[str, str]:
@@ -76,24 +79,30 @@ class FactSpec:
 
 def fact_rows(source: DataFrame, dimensions: Dimensions, spec: FactSpec) -> DataFrame:
     """Every source row once, with a surrogate key per link; null where the member is unknown."""
-    rows = source.select(*map(named, spec.columns))
-    for link in spec.links:
-        members = dimensions[link.dimension.name]
-        rows = look_up(rows, members, link.on, {link.key: link.dimension.surrogate_key})
-    return rows
+    return _with_keys(source, dimensions, spec, sample=source)
 
 
 def with_attributes(
     facts: DataFrame, dimensions: Dimensions, spec: FactSpec, attributes: Collection[str]
 ) -> DataFrame:
     """Add the named columns of the facts' members, null unless key and id both fit a member."""
+    rows = facts
     for link in spec.links:
         members = dimensions[link.dimension.name]
         take = [name for name in attributes if name in members.columns]
         if take:
             on = {link.key: link.dimension.surrogate_key, **link.on}
-            facts = look_up(facts, members, on, take)
-    return facts
+            rows = look_up(rows, members, on, take, sample=facts)
+    return rows
+
+
+def pending_rows(
+    source: DataFrame, target: MergeTable, spec: FactSpec, since: datetime | None = None
+) -> DataFrame:
+    """The source rows stamped after the target's watermark, or after ``since`` if it is given."""
+    if since is None and target.exists():
+        since = resume_point(target.read(), spec.stamp).watermark
+    return newer_than(source, since or BEFORE_ANY_LOAD, spec.stamp)
 
 
 def merge_facts(
@@ -105,7 +114,7 @@ def merge_facts(
     """
     order = (spec.stamp, *spec.tie_break)
     needed = changes.select(*map(named, dict.fromkeys([*spec.columns, *order])))
-    rows = fact_rows(latest(needed, spec.keys, order), dimensions, spec)
+    rows = _with_keys(latest(needed, spec.keys, order), dimensions, spec, sample=changes)
     rule = MergeRule(spec.keys, tuple(name for name in order if name in spec.columns))
     return upsert(target, rows, rule, unique=True)
 
@@ -121,10 +130,7 @@ def load_fact(
 
     With ``since``, rows stamped after that time load instead.
     """
-    if since is None and target.exists():
-        since = resume_point(target.read(), spec.stamp).watermark
-    changes = newer_than(source, since or BEFORE_ANY_LOAD, spec.stamp)
-    return merge_facts(changes, dimensions, target, spec)
+    return merge_facts(pending_rows(source, target, spec, since), dimensions, target, spec)
 
 
 def stream_into_fact(
@@ -133,3 +139,13 @@ def stream_into_fact(
     """Merge every new batch of a stream. There is no watermark, so late deliveries count too."""
     target.create(fact_rows(changes, dimensions, spec).schema)
     drain(changes, target.checkpoint, lambda batch, _: merge_facts(batch, dimensions, target, spec))
+
+
+def _with_keys(
+    rows: DataFrame, dimensions: Dimensions, spec: FactSpec, sample: DataFrame
+) -> DataFrame:
+    rows = rows.select(*map(named, spec.columns))
+    for link in spec.links:
+        key = {link.key: link.dimension.surrogate_key}
+        rows = look_up(rows, dimensions[link.dimension.name], link.on, key, sample=sample)
+    return rows

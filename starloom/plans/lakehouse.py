@@ -10,11 +10,13 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.names import named
 from starloom.functions.times import utc_now
+from starloom.operators.upsert import MergeResult
 from starloom.plans.bronze import SourceSpec, ingest
 from starloom.plans.business import BusinessSpec, refresh_business
-from starloom.plans.dimension import DimensionSpec, load_dimension
-from starloom.plans.fact import Dimensions, FactSpec, load_fact
+from starloom.plans.dimension import DimensionSpec, add_placeholders, load_dimension
+from starloom.plans.fact import Dimensions, FactSpec, load_fact, pending_rows
 from starloom.plans.silver import (
     AS_LANDED,
     SilverClock,
@@ -47,6 +49,14 @@ class Model:
         _require_known("dimension", linked, self.dimensions)
 
 
+@dataclass(frozen=True)
+class RunReport:
+    """How many rows broke each rule of each silver table, and what each gold load did."""
+
+    rule_failures: dict[str, dict[str, int]]
+    gold: dict[str, MergeResult]
+
+
 class Lakehouse:
     """The folders ``landing``, ``bronze``, ``silver``, ``rejected`` and ``gold`` of a model.
 
@@ -78,16 +88,34 @@ class Lakehouse:
         return MergeTable(self.root / "gold" / name)
 
     def dimensions(self) -> Dimensions:
-        return {spec.name: self.gold(spec.name).read() for spec in self.model.dimensions}
+        """The rows of every dimension that exists."""
+        tables = {spec.name: self.gold(spec.name) for spec in self.model.dimensions}
+        return {name: table.read() for name, table in tables.items() if table.exists()}
+
+    def tables(self) -> dict[str, AppendTable | MergeTable]:
+        """Every table that exists. Outside gold, its name starts with its layer's."""
+        model = self.model
+        tables = {f"bronze_{spec.name}": self.bronze(spec.name) for spec in model.sources}
+        for spec in (*model.silver, *model.business):
+            tables[f"silver_{spec.name}"] = self.silver(spec.name)
+            tables[f"rejected_{spec.name}"] = self.rejected(spec.name)
+        for spec in (*model.dimensions, *model.facts):
+            tables[spec.name] = self.gold(spec.name)
+        return {name: table for name, table in tables.items() if table.exists()}
+
+    def create_folders(self) -> None:
+        """Make the landing folders, so that senders can deliver before the first run."""
+        for spec in self.model.sources:
+            self.landing(spec.name).make_folder()
 
     def run(
         self, clock: SilverClock = None, set_aside: Collection[str] = (), run: int | None = None
-    ) -> None:
+    ) -> RunReport:
         """Carry everything that has landed through bronze and silver into gold."""
         clock = clock or utc_now()
         self.ingest(run=run)
-        self.update_silver(clock, set_aside)
-        self.load_gold(None if clock == AS_LANDED else clock)
+        rule_failures = self.update_silver(clock, set_aside)
+        return RunReport(rule_failures, self.load_gold(None if clock == AS_LANDED else clock))
 
     def ingest(self, sources: Collection[str] | None = None, run: int | None = None) -> None:
         """Load the new files of the named sources, or of all, creating their folders."""
@@ -113,7 +141,7 @@ class Lakehouse:
         def update(spec: SilverSpec) -> tuple[str, dict[str, int]]:
             job = upsert_into_silver if spec.keys else append_to_silver
             rejected = self.rejected(spec.name) if spec.name in set_aside else None
-            stream = self.bronze(spec.name).read_stream()
+            stream = self.bronze(spec.name).read_stream(spec.max_batch_bytes)
             failures = job(stream, self.silver(spec.name), spec, clock, rejected)
             log.info("silver %s is up to date; rows that broke a rule: %s", spec.name, failures)
             return spec.name, failures
@@ -126,14 +154,16 @@ class Lakehouse:
                 refresh_business(inputs, self.silver(spec.name), spec)
         return report
 
-    def load_gold(self, clock: datetime | None = None, since: datetime | None = None) -> None:
+    def load_gold(
+        self, clock: datetime | None = None, since: datetime | None = None
+    ) -> dict[str, MergeResult]:
         """Load the dimensions, then the facts, each from its own watermark or from ``since``."""
         sources = {spec.source for spec in (*self.model.dimensions, *self.model.facts)}
         _require_known("silver table", sources, self.model.silver)
         tables = {name: self.silver(name) for name in sources}
         silver = {name: table.read() for name, table in tables.items() if table.exists()}
         unique_by = {spec.name: spec.keys for spec in self.model.silver}
-        self.load_gold_from(silver, clock, since, unique_by)
+        return self.load_gold_from(silver, clock, since, unique_by)
 
     def load_gold_from(
         self,
@@ -141,7 +171,7 @@ class Lakehouse:
         clock: datetime | None = None,
         since: datetime | None = None,
         unique_by: Mapping[str, tuple[str, ...]] | None = None,
-    ) -> None:
+    ) -> dict[str, MergeResult]:
         """Like ``load_gold``, from silver rows that are kept elsewhere.
 
         A table waits until its source and its dimensions exist. ``unique_by`` gives the keys by
@@ -149,35 +179,45 @@ class Lakehouse:
         """
         clock = clock or utc_now()
 
-        def dimension(spec: DimensionSpec) -> None:
+        def dimension(spec: DimensionSpec) -> tuple[str, MergeResult]:
+            source, target = silver[spec.source], self.gold(spec.name)
             unique = (unique_by or {}).get(spec.source) == spec.keys
-            target = self.gold(spec.name)
-            written = load_dimension(silver[spec.source], target, spec, clock, since, unique)
-            log.info("gold %s: %s", spec.name, "loaded" if written else "nothing new")
-
-        def fact(spec: FactSpec) -> None:
-            linked = {link.dimension.name: self.gold(link.dimension.name) for link in spec.links}
-            if all(table.exists() for table in linked.values()):
-                members = {name: table.read() for name, table in linked.items()}
-                written = load_fact(silver[spec.source], members, self.gold(spec.name), spec, since)
-                log.info("gold %s: %s", spec.name, "loaded" if written else "nothing new")
-
-        for job, specs in ((dimension, self.model.dimensions), (fact, self.model.facts)):
-            side_by_side(self.spark, job, [spec for spec in specs if spec.source in silver])
-
-    def register_views(self) -> list[str]:
-        """Offer the tables as they are now to ``spark.sql``, and return the views' names."""
-        model = self.model
-        tables = {f"bronze_{spec.name}": self.bronze(spec.name) for spec in model.sources}
-        for spec in (*model.silver, *model.business):
-            tables[f"silver_{spec.name}"] = self.silver(spec.name)
-            tables[f"rejected_{spec.name}"] = self.rejected(spec.name)
-        for spec in (*model.dimensions, *model.facts):
-            tables[spec.name] = self.gold(spec.name)
-        views = [name for name, table in tables.items() if table.exists()]
-        for name in views:
-            tables[name].read().createOrReplaceTempView(name)
-        return views
+            return spec.name, load_dimension(source, target, spec, clock, since, unique)
+
+        def fact(spec: FactSpec) -> tuple[str, MergeResult]:
+            source, target = silver[spec.source], self.gold(spec.name)
+            return spec.name, load_fact(source, self.dimensions(), target, spec, since)
+
+        dimensions = [spec for spec in self.model.dimensions if spec.source in silver]
+        results = dict(side_by_side(self.spark, dimension, dimensions))
+        facts = [
+            spec
+            for spec in self.model.facts
+            if spec.source in silver
+            and all(self.gold(link.dimension.name).exists() for link in spec.links)
+        ]
+        # One after the other, since several facts or roles can share a dimension.
+        for spec in facts:
+            self._infer_members(silver[spec.source], spec, clock, since)
+        results.update(side_by_side(self.spark, fact, facts))
+        log.info("gold is up to date: %s", results)
+        return results
+
+    def register_views(self) -> None:
+        """Offer the ``tables`` as they are now to ``spark.sql``."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
+    def _infer_members(
+        self, source: DataFrame, spec: FactSpec, clock: datetime, since: datetime | None
+    ) -> None:
+        links = [link for link in spec.links if link.infer_members]
+        if not links:
+            return
+        pending = pending_rows(source, self.gold(spec.name), spec, since)
+        for link in links:
+            ids = pending.select(*[named(name).alias(key) for name, key in link.on.items()])
+            add_placeholders(ids, self.gold(link.dimension.name), link.dimension, clock)
 
 
 def _require_known(kind: str, names: Collection[str], specs: tuple) -> None:

@@ -16,6 +16,7 @@ from starloom.functions.times import moment, utc_now
 from starloom.operators import quality
 from starloom.operators.casting import typed
 from starloom.operators.merge_rule import MergeRule
+from starloom.operators.records import with_recovered
 from starloom.operators.upsert import upsert
 from starloom.sources.tables import AppendTable, MergeTable
 from starloom.streaming.runner import drain
@@ -35,8 +36,11 @@ class SilverSpec:
         keys: With keys, the table holds the current row per key, and a row that breaks a rule
             fails the update. Without, every row is appended, and such a row is dropped.
         types: The SQL types of the columns that do not stay text.
-        rules: Named SQL conditions on the bronze row.
+        rules: Named SQL conditions on the bronze row as it was sent.
         strict_types: Whether unreadable text fails the update instead of becoming null.
+        recovered: Columns, old or new, each with the rescued field that fills its nulls.
+        max_batch_bytes: How much of bronze a lakehouse takes in one batch. The default is all
+            that is waiting, which suits keyed tables best, as each batch rewrites files.
     """
 
     name: str
@@ -44,6 +48,8 @@ class SilverSpec:
     types: Mapping[str, str] = field(default_factory=dict)
     rules: quality.Rules = field(default_factory=dict)
     strict_types: bool = False
+    recovered: Mapping[str, str] = field(default_factory=dict)
+    max_batch_bytes: int | None = None
 
 
 def stamped(rows: DataFrame, clock: SilverClock = None) -> DataFrame:
@@ -54,8 +60,8 @@ def stamped(rows: DataFrame, clock: SilverClock = None) -> DataFrame:
 
 def silver_rows(bronze: DataFrame, spec: SilverSpec, clock: SilverClock = None) -> DataFrame:
     """The bronze rows that keep the rules, typed and stamped. Works on tables and on streams."""
-    checked = quality.accepted(bronze, spec.rules).drop(*BRONZE_ONLY)
-    return stamped(typed(checked, spec.types, spec.strict_types), clock)
+    checked = with_recovered(quality.accepted(bronze, spec.rules), spec.recovered)
+    return stamped(typed(checked.drop(*BRONZE_ONLY), spec.types, spec.strict_types), clock)
 
 
 def append_to_silver(

@@ -26,8 +26,9 @@ def judge_keys(facts: DataFrame, members: DataFrame, link: Link) -> DataFrame:
     ``no_id``, has an ``unknown_id``, or is ``repairable`` because its member has arrived since.
     """
     surrogate_key = link.dimension.surrogate_key
-    judged = look_up(facts, members, link.on, {"_right_key": surrogate_key})
-    judged = look_up(judged, members, {link.key: surrogate_key}, {"_found_key": surrogate_key})
+    judged = facts
+    for found, on in {"_right_key": link.on, "_found_key": {link.key: surrogate_key}}.items():
+        judged = look_up(judged, members, on, {found: surrogate_key}, sample=facts)
     key = named(link.key)
     lacks_id = reduce(operator.or_, [named(name).isNull() for name in link.on])
     verdict = (
@@ -59,10 +60,11 @@ def repair_keys(target: MergeTable, dimensions: Dimensions, spec: FactSpec) -> D
     with the number of keys that changed in ``repaired_keys``.
     """
     base = target.contents()
-    rows = base.read().withColumn("repaired_keys", F.lit(0))
+    facts = base.read()
+    rows = facts.withColumn("repaired_keys", F.lit(0))
     for link in spec.links:
-        members = dimensions[link.dimension.name]
-        rows = look_up(rows, members, link.on, {"_right_key": link.dimension.surrogate_key})
+        right_key = {"_right_key": link.dimension.surrogate_key}
+        rows = look_up(rows, dimensions[link.dimension.name], link.on, right_key, sample=facts)
         differs = ~F.col("_right_key").eqNullSafe(named(link.key))
         repaired_keys = F.col("repaired_keys") + differs.cast("int")
         rows = rows.withColumns({link.key: F.col("_right_key"), "repaired_keys": repaired_keys})

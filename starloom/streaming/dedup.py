@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named
-from starloom.operators.lookup import splittable_match
+from starloom.operators.skew import splittable_match
 from starloom.operators.upsert import insert
 from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import scratch_folder, stage

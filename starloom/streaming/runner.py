@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from starloom.sources.paths import StoragePath
 
+# PySpark sets foreachBatch up when it is first used, and not safely for several threads at once.
+_FIRST_USE = Lock()
+
 
 def drain(
     stream: DataFrame, checkpoint: StoragePath, apply_batch: Callable[[DataFrame, int], object]
@@ -27,13 +31,9 @@ def drain(
             errors.append(error)
             raise
 
-    query = (
-        stream.writeStream.outputMode("append")
-        .foreachBatch(apply_and_remember_error)
-        .option("checkpointLocation", str(checkpoint))
-        .trigger(availableNow=True)
-        .start()
-    )
+    with _FIRST_USE:
+        writer = stream.writeStream.outputMode("append").foreachBatch(apply_and_remember_error)
+    query = writer.option("checkpointLocation", str(checkpoint)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     except StreamingQueryException:

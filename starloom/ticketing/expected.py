@@ -20,5 +20,8 @@ def statement_file(job: Callable) -> Path:
 
 def expected_sql(job: Callable) -> str:
     """The job's statement with the shared terms, as one query."""
-    terms, statement = (file.read_text("utf-8") for file in (_TERMS, statement_file(job)))
-    return f"{terms}SELECT * FROM (\n{statement})"
+    return with_terms(statement_file(job).read_text("utf-8"))
+
+
+def with_terms(statement: str) -> str:
+    return f"{_TERMS.read_text('utf-8')}SELECT * FROM (\n{statement})"

@@ -102,8 +102,9 @@ def dim_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
     target = snapshot.lakehouse(DIM_PASSENGERS).gold(DIM_PASSENGERS.name)
     on_record = snapshot.bronze("passengers").select("passenger_id").distinct()
     bookings = snapshot.valid("bookings")
+    found = {"on_record": "passenger_id"}
     waiting = (
-        look_up(bookings, on_record, ["passenger_id"], {"on_record": "passenger_id"})
+        look_up(bookings, on_record, ["passenger_id"], found, sample=bookings)
         .where(F.isnull("on_record"))
         .groupBy("passenger_id")
         .agg(

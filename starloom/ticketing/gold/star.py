@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.columns import CREATED_AT, LANDED_AT, LOAD_RUN
+from starloom.columns import CREATED_AT, LANDED_AT, LOAD_RUN, STAMP
 from starloom.functions.times import moment
 from starloom.operators.lookup import look_up
-from starloom.operators.watermark import time_slices
+from starloom.operators.stack import stack
+from starloom.operators.upsert import MergeResult
+from starloom.operators.watermark import BEFORE_ANY_LOAD, time_slices
 from starloom.plans.dimension import DimensionSpec, load_dimension
 from starloom.plans.fact import FactSpec, Link, with_attributes
 from starloom.plans.lakehouse import Model
 from starloom.plans.silver import AS_LANDED, stamped
 from starloom.ticketing.model import (
+    DIM_PASSENGERS,
     DIMENSIONS,
     FACT_BOOKINGS,
     LABELS,
@@ -28,6 +31,7 @@ from starloom.ticketing.snapshot import (
     CLOSING_CLOCK,
     DECEMBER,
     MID_YEAR,
+    MISSED_SINCE,
     RUN_CLOCKS,
     YEAR_END,
     Snapshot,
@@ -73,6 +77,50 @@ def gold_star_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     return with_attributes(facts, lakehouse.dimensions(), FACT_BOOKINGS, LABELS.values())
 
 
+def gold_backdated_load_report(
+    spark: SparkSession, folder: str, since: datetime = MISSED_SINCE
+) -> DataFrame:
+    """Refresh the whole stored star from an earlier time, and account for each table's load.
+
+    ``ignored`` counts the ids whose stored rows were current already.
+    """
+    snapshot = Snapshot(spark, folder)
+    lakehouse = snapshot.lakehouse(*DIMENSIONS, FACT_BOOKINGS)
+    silver = {source: snapshot.silver(source) for source in SILVER}
+
+    def account(table: str, result: MergeResult) -> DataFrame:
+        ids = [F.lit(count).cast("bigint").alias(name) for name, count in asdict(result).items()]
+        stored = lakehouse.gold(table).read()
+        return stored.agg(*ids, F.count("*").alias("stored_rows"), F.max(STAMP).alias("watermark"))
+
+    results = lakehouse.load_gold_from(silver, CLOSING_CLOCK, since)
+    return stack("table_name", {table: account(table, result) for table, result in results.items()})
+
+
+def star_with_inferred_passengers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load bookings and passengers in two runs, so that no booking is left without a key.
+
+    A booking that comes before its passenger gets the key of a placeholder, which the passenger's
+    record later fills in. ``is_placeholder`` marks the passengers who are still unknown.
+    """
+    snapshot = Snapshot(spark, folder)
+    spec = replace(FACT_BOOKINGS, links=(Link(DIM_PASSENGERS, infer_members=True),))
+    lakehouse = snapshot.lakehouse(model=Model(dimensions=(DIM_PASSENGERS,), facts=(spec,)))
+    bookings, passengers = (
+        time_slices(snapshot.silver(source), STAMP, [MID_YEAR])
+        for source in ("bookings", "passengers")
+    )
+    for run, clock in enumerate((MID_YEAR, YEAR_END)):
+        lakehouse.load_gold_from({"bookings": bookings[run], "passengers": passengers[run]}, clock)
+
+    members = lakehouse.gold(DIM_PASSENGERS.name).read()
+    members = members.withColumn("is_placeholder", F.col(STAMP) == moment(BEFORE_ANY_LOAD))
+    facts = lakehouse.gold(spec.name).read()
+    facts = facts.select("booking_id", "passenger_id", DIM_PASSENGERS.surrogate_key)
+    attributes = ["full_name", "is_placeholder"]
+    return with_attributes(facts, {DIM_PASSENGERS.name: members}, spec, attributes)
+
+
 def bronze_to_star_scheduled_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Carry the year from bronze through silver into a new star in three runs.
 
@@ -120,5 +168,6 @@ def route_dim_composite_lookup(spark: SparkSession, folder: str) -> DataFrame:
     route = F.struct(DIM_ROUTES.surrogate_key, *ROUTE, route_run)
     routes = target.read().withColumn("route", route)
     flights = look_up(snapshot.current("flights", *ROUTE), routes, ROUTE, ["route"])
-    bookings = look_up(snapshot.current("bookings", "flight_id"), flights, ["flight_id"], ["route"])
+    bookings, sent = snapshot.current("bookings", "flight_id"), snapshot.bronze("bookings")
+    bookings = look_up(bookings, flights, ["flight_id"], ["route"], sample=sent)
     return bookings.select("booking_id", "flight_id", "route.*")

@@ -11,7 +11,13 @@ from starloom.operators.stack import stack
 from starloom.operators.watermark import resume_point
 from starloom.plans.dimension import DimensionSpec
 from starloom.plans.fact import FactSpec, Link
-from starloom.plans.upkeep import judge_keys, preview_merge, remove_duplicates, repair_keys
+from starloom.plans.upkeep import (
+    compact,
+    judge_keys,
+    preview_merge,
+    remove_duplicates,
+    repair_keys,
+)
 from starloom.session import side_by_side
 from starloom.ticketing.model import DIMENSIONS, FACT_BOOKINGS, IDS
 from starloom.ticketing.snapshot import Snapshot
@@ -49,7 +55,7 @@ def fact_merge_preview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the stored facts, and their money, by what is right or wrong with each of their keys."""
+    """Count the stored facts, and their money, by what is right or wrong with each key."""
     snapshot = Snapshot(spark, folder)
 
     def verdicts(link: Link) -> DataFrame:
@@ -78,3 +84,10 @@ def fact_dedup_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     """Restore one row per booking in the stored fact table, so that merges are unambiguous."""
     target = Snapshot(spark, folder).lakehouse(FACT_BOOKINGS).gold(FACT_BOOKINGS.name)
     return remove_duplicates(target, FACT_BOOKINGS)
+
+
+def fact_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the stored fact table in order of sales days, so that reports skip other days."""
+    target = Snapshot(spark, folder).lakehouse(FACT_BOOKINGS).gold(FACT_BOOKINGS.name)
+    compact(target, cluster_by=["booking_date"])
+    return target.read()

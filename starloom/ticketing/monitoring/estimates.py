@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.columns import LANDED_AT
-from starloom.operators.lookup import look_up
 from starloom.operators.sketches import (
     distinct_sketch,
     frequent_values,
     merged_estimate,
     profile_columns,
 )
+from starloom.operators.skew import HOT_SHARE
 from starloom.operators.stack import stack
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import AppendTable
 from starloom.ticketing.model import COLUMNS, IDS, MEMBER_SOURCES
 from starloom.ticketing.snapshot import Snapshot
 
-# An id with this share of the booking rows unbalances a shuffled join.
-HOT_SHARE = 0.01
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -45,7 +43,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     priced = snapshot.current("bookings", "flight_id", "amount").dropna(subset=["amount"])
     per_airline = (
-        look_up(priced, snapshot.current("flights", "airline"), ["flight_id"], ["airline"])
+        snapshot.with_flight(priced, "airline")
         .groupBy("airline")
         .agg(
             F.count("*").alias("bookings"),

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import look_up
-from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import scratch_folder, stage, stage_and_measure
+from starloom.ticketing.model import ATTRIBUTES
 from starloom.ticketing.snapshot import Snapshot
 
 FOURTH_QUARTER = date(2024, 10, 1)
@@ -35,24 +35,34 @@ def fare_estimate_model(
     This is a ridge regression of the price's logarithm on airline, lead time, season and the price
     levels of route and airports. Estimates stay within the range of the prices learnt from.
     """
-    scratch = scratch_folder(spark)
+    snapshot, scratch = Snapshot(spark, folder), scratch_folder(spark)
+    bookings = snapshot.current("bookings", "flight_id", "amount", "booking_date")
     is_past = F.col("booking_date") < F.lit(cutoff)
     log_fare = F.when(is_past & (F.col("amount") > 0), F.log("amount"))
     sales, learnt = stage_and_measure(
-        _sales(Snapshot(spark, folder)).withColumn("log_fare", log_fare),
+        snapshot.with_flight(bookings, *ATTRIBUTES["flights"], how="inner").drop("flight_id"),
         scratch,
-        least=F.min("log_fare"),
-        mean=F.avg("log_fare"),
-        greatest=F.max("log_fare"),
+        least=F.min(log_fare),
+        mean=F.avg(log_fare),
+        greatest=F.max(log_fare),
     )
+    sales = _with_categories(sales)
+    future = sales.where(~is_past)
     if learnt["least"] == learnt["greatest"]:
-        sales = sales.withColumn("prediction", F.lit(learnt["least"]).cast("double"))
+        future = future.withColumn("prediction", F.lit(learnt["least"]).cast("double"))
     else:
-        sales = _with_fare_features(sales, learnt["mean"], scratch)
-        regression = LinearRegression(labelCol="log_fare", solver="normal", regParam=1e-3)
-        sales = regression.fit(sales.dropna(subset=["log_fare"])).transform(sales)
+        # Sales with equal features count as one weighted example, which gives the same fit.
+        examples = (
+            sales.where(log_fare.isNotNull())
+            .groupBy(*_CATEGORIES, "origin", "destination")
+            .agg(F.avg(log_fare).alias("label"), F.count("*").alias("sales"))
+        )
+        examples = _with_city_pair(stage(examples, scratch))
+        levels = stage(_price_levels(examples, learnt["mean"]), scratch)
+        regression = LinearRegression(weightCol="sales", solver="normal", regParam=1e-3)
+        model = regression.fit(_with_fare_features(examples, levels))
+        future = model.transform(_with_fare_features(_with_city_pair(future), levels))
     bounded = F.least(F.greatest("prediction", F.lit(learnt["least"])), F.lit(learnt["greatest"]))
-    future = sales.where(~is_past)
     return future.select("booking_id", "amount", F.exp(bounded).alias("predicted_amount"))
 
 
@@ -95,26 +105,33 @@ def repeat_booking_model(
     return scored.select("passenger_id", "history_bookings", "booked_again", "score")
 
 
-def _sales(snapshot: Snapshot) -> DataFrame:
-    """The current, dated bookings of known flights, with the categories that bear on a price."""
-    flight = ["airline", "origin", "destination", "flight_date"]
-    bookings = snapshot.current("bookings", "flight_id", "amount", "booking_date")
-    sales = look_up(bookings, snapshot.current("flights", *flight), ["flight_id"], flight, "inner")
-    categories = {
-        "city_pair": F.array_sort(F.array("origin", "destination")),
-        "lead_band": F.floor(3 * F.log1p(F.datediff("flight_date", "booking_date"))),
-        "flight_month": F.month("flight_date"),
-        "flight_weekday": F.weekday("flight_date"),
-    }
-    sales = sales.withColumns({name: value.cast("string") for name, value in categories.items()})
-    return sales.dropna(subset=["booking_date"]).drop("flight_id", "flight_date")
-
-
-def _with_fare_features(sales: DataFrame, mean_log_fare: float, scratch: StoragePath) -> DataFrame:
+def _with_categories(sales: DataFrame) -> DataFrame:
+    return sales.withColumns(
+        {
+            "lead_band": F.floor(3 * F.log1p(F.datediff("flight_date", "booking_date"))),
+            "flight_month": F.month("flight_date"),
+            "flight_weekday": F.weekday("flight_date"),
+        }
+    )
+
+
+def _with_city_pair(sales: DataFrame) -> DataFrame:
+    """Both directions of a route cost about the same."""
+    ends = F.array(F.least("origin", "destination"), F.greatest("origin", "destination"))
+    return sales.withColumn("city_pair", ends.cast("string"))
+
+
+def _price_levels(examples: DataFrame, mean_log_fare: float) -> DataFrame:
     """Places are too many for a coefficient each, so each enters as its mean price level."""
-    paid = sales.dropna(subset=["log_fare"]).unpivot("log_fare", list(_PLACES), "kind", "place")
-    level = F.sum(F.col("log_fare") - mean_log_fare) / (F.count("*") + _PRIOR_BOOKINGS)
-    levels = stage(paid.groupBy("kind", "place").agg(level.alias("level")), scratch)
+    surplus = F.sum((F.col("label") - mean_log_fare) * F.col("sales"))
+    return (
+        examples.unpivot(["label", "sales"], list(_PLACES), "kind", "place")
+        .groupBy("kind", "place")
+        .agg((surplus / (F.sum("sales") + _PRIOR_BOOKINGS)).alias("level"))
+    )
+
+
+def _with_fare_features(sales: DataFrame, levels: DataFrame) -> DataFrame:
     for kind in _PLACES:
         of_kind = levels.where(F.col("kind") == kind)
         sales = look_up(sales, of_kind, {kind: "place"}, {f"{kind}_level": "level"})
@@ -122,8 +139,12 @@ def _with_fare_features(sales: DataFrame, mean_log_fare: float, scratch: Storage
     sales = sales.fillna(0.0, ["origin_level", "destination_level"])
     airports_level = (F.col("origin_level") + F.col("destination_level")) / 2
     sales = sales.withColumn("city_pair_level", F.coalesce("city_pair_level", airports_level))
-    inputs = [*_CATEGORIES, *[f"{kind}_level" for kind in _PLACES]]
-    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=_FARE_FEATURES)
+    hasher = FeatureHasher(
+        inputCols=[*_CATEGORIES, *[f"{kind}_level" for kind in _PLACES]],
+        categoricalCols=list(_CATEGORIES),
+        outputCol="features",
+        numFeatures=_FARE_FEATURES,
+    )
     return hasher.transform(sales)
 
 

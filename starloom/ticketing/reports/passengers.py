@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.graph import connected_components
 from starloom.operators.lookup import look_up
+from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import scratch_folder, stage
 from starloom.ticketing.snapshot import Snapshot
 
@@ -24,7 +25,7 @@ def passenger_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     bookings = snapshot.current("bookings", "passenger_id", "flight_id", "amount", "booking_date")
     per_airline = (
-        look_up(bookings, snapshot.current("flights", "airline"), ["flight_id"], ["airline"])
+        snapshot.with_flight(bookings, "airline")
         .groupBy("passenger_id", "airline")
         .agg(
             F.count("*").alias("bookings"),
@@ -70,34 +71,35 @@ def passenger_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """
     accounts = Snapshot(spark, folder).valid("passengers")
     scratch = scratch_folder(spark)
-    linked = stage(connected_components(_shared_contacts(accounts), scratch), scratch)
-    clusters = linked.groupBy("component").agg(
-        F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
-    )
-    cluster = ["cluster_id", "cluster_size"]
-    members = look_up(linked, clusters, ["component"], cluster)
-    ids = accounts.select("passenger_id").distinct()
-    return look_up(ids, members, {"passenger_id": "node"}, cluster).withColumns(
-        {
-            "cluster_id": F.coalesce("cluster_id", "passenger_id"),
-            "cluster_size": F.coalesce("cluster_size", F.lit(1)),
-        }
+    linked = connected_components(_links(accounts, scratch), scratch)
+    sizes = linked.groupBy("least").agg((F.count("*") + 1).alias("size"))
+    members = look_up(linked, sizes, ["least"], ["size"], sample=linked)
+    members = members.unionByName(sizes.withColumn("node", F.col("least")))
+    everyone = accounts.select(F.col("passenger_id").alias("node")).distinct()
+    return everyone.join(members, "node", "left").select(
+        F.col("node").alias("passenger_id"),
+        F.coalesce("least", "node").alias("cluster_id"),
+        F.coalesce("size", F.lit(1)).alias("cluster_size"),
     )
 
 
-def _shared_contacts(accounts: DataFrame) -> DataFrame:
+def _links(accounts: DataFrame, scratch: StoragePath) -> DataFrame:
     """Link each holder of an email or phone to its least holder, instead of to all the others."""
     normalised = accounts.select(
         "passenger_id",
         F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase).alias("email"),
-        F.regexp_replace("phone", "[^0-9]", "").alias("phone"),
+        F.regexp_replace("phone", "[^0-9]+", "").alias("phone"),
     )
-    contacts = normalised.unpivot("passenger_id", None, "kind", "value")
-    contacts = contacts.where(F.col("value") != "").distinct()
-    personal = (
-        contacts.groupBy("kind", "value")
-        .agg(F.count("*").alias("holders"), F.min("passenger_id").alias("least_holder"))
-        .where(F.col("holders").between(2, PLACEHOLDER_ACCOUNTS))
+    contact = ["kind", "value"]
+    held = normalised.unpivot("passenger_id", None, *contact).where(F.col("value") != "")
+    # Most contacts have one holder. Setting those aside first leaves few to count exactly.
+    shared = (
+        held.groupBy(*contact)
+        .agg(F.min("passenger_id").alias("least"), F.max("passenger_id").alias("greatest"))
+        .where(F.col("least") != F.col("greatest"))
     )
-    links = look_up(contacts, personal, ["kind", "value"], {"b": "least_holder"}, "inner")
-    return links.select(F.col("passenger_id").alias("a"), "b")
+    holders = look_up(held, stage(shared, scratch), contact, ["least"], how="inner", sample=held)
+    holders = stage(holders.distinct(), scratch)
+    personal = holders.groupBy(*contact).count().where(F.col("count") <= PLACEHOLDER_ACCOUNTS)
+    links = look_up(holders, personal, contact, [], how="inner", sample=holders)
+    return links.select(F.col("passenger_id").alias("a"), F.col("least").alias("b"))

@@ -18,7 +18,7 @@ def revenue_by_airline_month(spark: SparkSession, folder: str) -> DataFrame:
     snapshot = Snapshot(spark, folder)
     bookings = snapshot.current("bookings", "passenger_id", "flight_id", "amount", "booking_date")
     return (
-        look_up(bookings, snapshot.current("flights", "airline"), ["flight_id"], ["airline"])
+        snapshot.with_flight(bookings, "airline")
         .groupBy("airline", F.trunc("booking_date", "month").alias("booking_month"))
         .agg(
             F.count("*").alias("bookings"),
@@ -82,8 +82,9 @@ def booking_lead_time_curve(spark: SparkSession, folder: str) -> DataFrame:
     band = F.when(lead.isNull(), "unknown")
     for first_day, name in LEAD_BANDS.items():
         band = band.when(lead >= first_day, name)
+    key = DIM_FLIGHTS.surrogate_key
     per_band = (
-        look_up(facts, flights, [DIM_FLIGHTS.surrogate_key], ["airline", "flight_date"], "inner")
+        look_up(facts, flights, [key], ["airline", "flight_date"], how="inner", sample=facts)
         .groupBy("airline", band.otherwise("after").alias("lead_band"))
         .agg(F.count("*").alias("fact_rows"), F.avg("amount").alias("average_amount"))
     )

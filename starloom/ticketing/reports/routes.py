@@ -17,8 +17,9 @@ def top_routes_per_airline(spark: SparkSession, folder: str, top: int = 5) -> Da
     snapshot = Snapshot(spark, folder)
     key, route = DIM_FLIGHTS.surrogate_key, ["airline", "origin", "destination"]
     flights = snapshot.stored(DIM_FLIGHTS).dropna(subset=route)
+    facts = snapshot.stored(FACT_BOOKINGS)
     per_route = (
-        look_up(snapshot.stored(FACT_BOOKINGS), flights, [key], route, "inner")
+        look_up(facts, flights, [key], route, how="inner", sample=facts)
         .groupBy(*route)
         .agg(
             F.count_distinct("booking_id").alias("bookings"),

@@ -33,12 +33,12 @@ def silver_business_materialized(spark: SparkSession, folder: str) -> DataFrame:
 def business_join_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Count the bookings and the money that miss the business table, by which member they lack."""
     snapshot = Snapshot(spark, folder)
-    bookings = snapshot.silver("bookings")
+    bookings = silver = snapshot.silver("bookings")
     statuses = []
     for source in MEMBER_SOURCES:
         key = IDS[source]
         known_ids = snapshot.bronze(source).select(key).distinct()
-        bookings = look_up(bookings, known_ids, [key], {f"known_{key}": key})
+        bookings = look_up(bookings, known_ids, [key], {f"known_{key}": key}, sample=silver)
         status = (
             F.when(F.col(key).isNull(), "null")
             .when(F.col(f"known_{key}").isNull(), "unknown")
@@ -61,14 +61,14 @@ def business_table_refresh_changes(spark: SparkSession, folder: str) -> DataFram
     """
     snapshot = Snapshot(spark, folder)
     last_refresh = moment(DECEMBER)
-    lines = snapshot.valid("bookings")
+    lines = valid = snapshot.valid("bookings")
     unblocked = restamped = F.lit(False)
     for spec in DIMENSIONS:
         label, first, last = LABELS[spec.name], f"{spec.source}_first", f"{spec.source}_last"
         versions = snapshot.valid(spec.source).select(*spec.keys, *ARRIVAL_ORDER, label)
         members = latest(versions, spec.keys, ARRIVAL_ORDER, first_landed_at=F.min(LANDED_AT))
         take = {label: label, first: "first_landed_at", last: LANDED_AT}
-        lines = look_up(lines, members, spec.keys, take, how="inner")
+        lines = look_up(lines, members, spec.keys, take, how="inner", sample=valid)
         unblocked |= F.col(first) >= last_refresh
         restamped |= F.col(last) >= last_refresh
     change_type = (

@@ -1,12 +1,13 @@
-"""Earlier versions of members, which the keyed silver tables overwrite but bronze still holds."""
+"""Earlier versions of rows, which the keyed tables overwrite but bronze still holds."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.columns import LANDED_AT
+from starloom.columns import ARRIVAL_ORDER, LANDED_AT
 from starloom.operators.history import version_history, with_member_as_of
+from starloom.operators.latest import latest
 from starloom.ticketing.model import ATTRIBUTES
 from starloom.ticketing.snapshot import Snapshot
 
@@ -31,3 +32,29 @@ def booking_flight_as_of(spark: SparkSession, folder: str) -> DataFrame:
         F.col("current.flight_date").alias("current_flight_date"),
         F.datediff("current.flight_date", "known.flight_date").alias("days_moved"),
     )
+
+
+def booking_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each booking as it was first sold with what amendments have made of it.
+
+    By its current amount it is ``active``, ``cancelled`` (zero), ``refunded`` (negative) or
+    ``unpriced``.
+    """
+    columns = [*ARRIVAL_ORDER, "flight_id", "amount"]
+    versions = Snapshot(spark, folder).silver("bookings").select("booking_id", *columns)
+    amount = F.col("amount")
+    status = (
+        F.when(amount > 0, "active")
+        .when(amount == 0, "cancelled")
+        .when(amount < 0, "refunded")
+        .otherwise("unpriced")
+    )
+    return latest(versions, ["booking_id"], ARRIVAL_ORDER, sold=F.min(F.struct(*columns))).select(
+        "booking_id",
+        status.alias("status"),
+        F.col("sold")[LANDED_AT].alias("first_landed_at"),
+        F.col(LANDED_AT).alias("last_landed_at"),
+        F.col("sold.amount").alias("first_amount"),
+        amount.alias("current_amount"),
+        (~F.col("flight_id").eqNullSafe(F.col("sold.flight_id"))).alias("flight_changed"),
+    )

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.columns import LINE_ID, LINEAGE, RESCUED_DATA, STAMP
-from starloom.functions.json_members import members_of
+from starloom.columns import LINE_ID, LINEAGE, STAMP
 from starloom.functions.times import moment
 from starloom.operators.quality import RuleViolation
 from starloom.operators.stack import stack
@@ -67,19 +67,9 @@ def bronze_rescue_recovery(spark: SparkSession, folder: str) -> DataFrame:
     that was loaded twice counts once.
     """
     snapshot = Snapshot(spark, folder)
-    rescued = F.col("rescued")
-    widened = (
-        snapshot.bronze("bookings")
-        .withColumn("rescued", members_of(F.col(RESCUED_DATA)))
-        .withColumns(
-            {
-                "amount": F.coalesce("amount", rescued["Amount"]),
-                "amount_was_missing": F.col("amount").isNull(),
-                "channel": rescued["channel"],
-            }
-        )
-    )
-    rows = silver_rows(widened, SILVER["bookings"], AS_LANDED).select(
+    spec = replace(SILVER["bookings"], recovered={"amount": "Amount", "channel": "channel"})
+    bronze = snapshot.bronze("bookings").withColumn("amount_was_missing", F.isnull("amount"))
+    rows = silver_rows(bronze, spec, AS_LANDED).select(
         LINE_ID,
         "booking_id",
         "amount",
@@ -100,7 +90,7 @@ def _current_members(snapshot: Snapshot, source: str) -> DataFrame:
         try:
             lakehouse.update_silver(AS_LANDED)
         except RuleViolation as violation:
-            log.warning("run %d of %s failed (%s); setting those rows aside", run, source, violation)
+            log.warning("run %d of %s failed (%s); setting the rows aside", run, source, violation)
             lakehouse.update_silver(AS_LANDED, set_aside=[source])
     return lakehouse.silver(source).read().drop(*LINEAGE)
 

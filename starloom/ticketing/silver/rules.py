@@ -8,14 +8,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.columns import LANDED_AT
+from starloom.columns import ARRIVAL_ORDER, LANDED_AT, LINE_ID
 from starloom.operators import quality
 from starloom.operators.casting import unreadable_values
+from starloom.operators.latest import latest
+from starloom.operators.lookup import look_up
 from starloom.operators.stack import stack
 from starloom.plans.silver import SilverSpec
 from starloom.session import side_by_side
 from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import scratch_folder, stage
+from starloom.sources.tables import AppendTable
 from starloom.ticketing.model import MEMBER_SOURCES, SILVER
 from starloom.ticketing.snapshot import Snapshot
 
@@ -35,16 +38,44 @@ def booking_quarantine(
     spark: SparkSession, folder: str, rules: quality.Rules = BOOKING_RULES
 ) -> DataFrame:
     """Store accepted and rejected booking rows apart; return the rejected, raw, with reasons."""
+    bronze, tables = Snapshot(spark, folder).bronze("bookings"), scratch_folder(spark)
+    verdicts = {"accepted": quality.accepted, "rejected": quality.rejected}
+
+    def store(verdict: str) -> None:
+        AppendTable(tables / verdict).append(verdicts[verdict](bronze, rules), batch=0)
+
+    side_by_side(spark, store, verdicts)
+    return AppendTable(tables / "rejected").read()
+
+
+def booking_rejection_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Say what dropping each rejected booking line costs, to correct those that matter first.
+
+    A line is ``untraceable`` without a booking id, ``booking_lost`` if its booking has no valid
+    row, ``amendment_lost`` if it is later than all valid ones, and else ``superseded``. The
+    passenger of the booking's current row is suggested for the missing one.
+    """
     snapshot = Snapshot(spark, folder)
-    lakehouse = snapshot.lakehouse()
-    bronze = snapshot.bronze("bookings")
-    quarantine = lakehouse.rejected("bookings")
-    rows_for = {
-        lakehouse.bronze("bookings"): quality.accepted(bronze, rules),
-        quarantine: quality.rejected(bronze, rules),
-    }
-    side_by_side(spark, lambda table: table.append(rows_for[table], batch=0), rows_for)
-    return quarantine.read()
+    rejected = quality.rejected(snapshot.bronze("bookings"), BOOKING_RULES)
+    lines = rejected.select(LINE_ID, "booking_id", LANDED_AT).distinct()
+    lines = stage(lines, scratch_folder(spark))
+
+    valid = snapshot.valid("bookings").select("booking_id", "passenger_id", *ARRIVAL_ORDER)
+    affected = lines.select("booking_id").distinct()
+    versions = look_up(valid, affected, ["booking_id"], [], how="inner", sample=valid)
+    arrival = F.struct(*ARRIVAL_ORDER)
+    current = latest(versions, ["booking_id"], ARRIVAL_ORDER).withColumn("arrival", arrival)
+    impact = (
+        F.when(F.isnull("booking_id"), "untraceable")
+        .when(F.isnull("arrival"), "booking_lost")
+        .when(arrival > F.col("arrival"), "amendment_lost")
+        .otherwise("superseded")
+    )
+    return look_up(lines, current, ["booking_id"], ["arrival", "passenger_id"]).select(
+        *lines.columns,
+        impact.alias("impact"),
+        F.col("passenger_id").alias("suggested_passenger_id"),
+    )
 
 
 def strict_typing_failures(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starloom.columns import ARRIVAL_ORDER, LANDED_AT, LOAD_RUN, SOURCE_FILE
 from starloom.operators.casting import typed
 from starloom.operators.latest import latest
+from starloom.operators.lookup import look_up
 from starloom.operators.quality import accepted
 from starloom.operators.watermark import time_slices
 from starloom.plans.dimension import DimensionSpec
@@ -70,6 +71,11 @@ class Snapshot:
         types = {name: kind for name, kind in SILVER[source].types.items() if name in columns}
         return typed(latest(versions, [IDS[source]], ARRIVAL_ORDER).select(*wanted), types)
 
+    def with_flight(self, bookings: DataFrame, *columns: str, how: str = "left") -> DataFrame:
+        """Add columns of each booking's current flight."""
+        flights, sent = self.current("flights", *columns), self.bronze("bookings")
+        return look_up(bookings, flights, ["flight_id"], columns, how, sample=sent)
+
     def stored(self, spec: DimensionSpec | FactSpec) -> DataFrame:
         return self.table(f"prior_{spec.name}")
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from starloom import StoragePath, get_session
+from starloom import MergeTable, StoragePath, get_session
+from tests.ticketing.odd_snapshot import write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -17,7 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -33,7 +34,38 @@ def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def snapshots(samples: Path, tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
+    """The smallest sample snapshot, one full of odd rows, and one without any rows."""
+    return {
+        "sample": samples / "sf0.001",
+        "odd": write_snapshot(tmp_path_factory.mktemp("odd"), size=400),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty"), size=0),
+    }
+
+
 @pytest.fixture
 def folder(spark: SparkSession, tmp_path: Path) -> StoragePath:
     """An empty folder."""
     return StoragePath(spark, tmp_path)
+
+
+@pytest.fixture
+def table(folder: StoragePath) -> MergeTable:
+    """A table that does not exist yet."""
+    return MergeTable(folder / "table")
+
+
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Changes settings of the session for one test."""
+    before = {}
+
+    def change(settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)

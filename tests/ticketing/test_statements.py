@@ -2,15 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from starloom.ticketing.expected import statement_file
 from starloom.ticketing.jobs import all_jobs
 from tests.compare import assert_matches_statement
 
-STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_file(job).exists()}
+JOBS = all_jobs()
+STATED = [name for name, job in JOBS.items() if statement_file(job).exists()]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, snapshots) -> Iterator[dict[tuple[str, str], Future]]:
+    """Starts the selected comparisons a few at a time, as one small job leaves most cores idle."""
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(test.callspec.params["job"], test.callspec.params["snapshot"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (job, name): pool.submit(assert_matches_statement, spark, JOBS[job], snapshots[name])
+        for job, name in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("snapshot", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("job", STATED)
+def test_job_returns_what_its_statement_says(comparisons, job, snapshot):
+    comparisons[job, snapshot].result()
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_on_the_sample_snapshot(spark, samples, name):
-    assert_matches_statement(spark, STATED_JOBS[name], samples / "sf0.001")
+def test_only_estimates_and_models_lack_a_statement():
+    for name in JOBS.keys() - STATED:
+        assert name.startswith("approx_") or name.endswith("_model")
