@@ -69,6 +69,11 @@ def unused(lakehouse: Lakehouse, _: argparse.Namespace) -> object:
     return [file for table in tables for file in table.unused_files()]
 
 
+def publish(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
+    """Create or refresh a view of every table in the session's catalog."""
+    lakehouse.publish(options.schema)
+
+
 def sql(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
     """Show the first rows of a query over the tables."""
     lakehouse.register_views()
@@ -78,6 +83,7 @@ def sql(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _ARGUMENTS = {
     "table": {"help": "the name of a gold table"},
+    "schema": {"help": "the catalog's schema for the views"},
     "query": {"help": "Spark SQL over bronze_*, silver_*, rejected_* and the gold tables"},
     "--sources": {"nargs": "+", "metavar": "NAME", "help": "only these sources"},
     "--run": {"type": int, "help": "a number for this run, stored with its rows"},
@@ -102,6 +108,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     repair: (),
     compact: ("table", "--by", "--files"),
     unused: (),
+    publish: ("schema",),
     sql: ("query",),
 }
 

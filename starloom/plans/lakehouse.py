@@ -10,7 +10,7 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.functions.names import named
+from starloom.functions.names import named, quoted
 from starloom.functions.times import utc_now
 from starloom.operators.upsert import MergeResult
 from starloom.plans.bronze import SourceSpec, ingest
@@ -208,6 +208,13 @@ class Lakehouse:
         for name, table in self.tables().items():
             table.read().createOrReplaceTempView(name)
 
+    def publish(self, schema: str) -> None:
+        """Offer the ``tables`` to all users of the catalog, as views. Repeat it after each load."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+        for name, table in self.tables().items():
+            view = f"{quoted(schema)}.{quoted(name)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {table.as_sql()}")
+
     def _infer_members(
         self, source: DataFrame, spec: FactSpec, clock: datetime, since: datetime | None
     ) -> None:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from starloom.functions.names import quoted
 from starloom.sources.paths import OwnFolder, StoragePath
 
 # Left to its default, a file stream silently skips files a week older than the newest one.
@@ -93,6 +94,10 @@ class AppendTable:
             reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
         return reader.parquet(self.path.pattern)
 
+    def as_sql(self) -> str:
+        """A query that reads the table, later batches included, without this library."""
+        return _query_over(self.path, ["batch-*"] if self.version() else [], self.schema())
+
     def _folder_of(self, batch: int) -> StoragePath:
         return self.path / f"batch-{batch:010d}"
 
@@ -155,6 +160,11 @@ class MergeTable:
         """The rows as they are now. Later changes to the table do not affect the result."""
         return self.contents().read()
 
+    def as_sql(self) -> str:
+        """A query that reads the rows as they are now, without this library."""
+        contents = self.contents()
+        return _query_over(self.path, contents.parts, contents.schema)
+
     def create(self, schema: StructType) -> None:
         """Create the empty table, or check the columns of the one that is there."""
         if self.exists():
@@ -203,6 +213,13 @@ def _files_of(table: StoragePath, part: str) -> list[str]:
     return [part] if "/" in part else [f"{part}/{name}" for name in (table / part).names()]
 
 
+def _query_over(table: StoragePath, parts: Collection[str], schema: StructType) -> str:
+    if not parts:
+        return f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema.toNullable().toDDL()}>>))"
+    files = table.pattern + "/{" + ",".join(parts) + "}"
+    return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(files)}"
+
+
 def _require_columns(stored: StructType, given: StructType, path: StoragePath) -> None:
     offered = {field.simpleString() for field in given}
     lacking = [field.simpleString() for field in stored if field.simpleString() not in offered]

@@ -20,6 +20,8 @@ from starloom.ticketing.model import COLUMNS, IDS, MEMBER_SOURCES
 from starloom.ticketing.snapshot import Snapshot
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# A quantile's rank is off by at most one in so many amounts.
+_ACCURACY = 2000
 
 
 def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +50,7 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         .agg(
             F.count("*").alias("bookings"),
             F.min("amount").alias("min_amount"),
-            F.percentile_approx("amount", list(QUANTILES.values())).alias("quantiles"),
+            F.percentile_approx("amount", list(QUANTILES.values()), _ACCURACY).alias("quantiles"),
             F.max("amount").alias("max_amount"),
         )
     )

@@ -21,7 +21,7 @@ from starloom.plans.silver import AS_LANDED, silver_rows
 from starloom.session import side_by_side
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import Draft
-from starloom.ticketing.model import DIMENSIONS, IDS, SILVER, TICKETING
+from starloom.ticketing.model import COLUMNS, DIMENSIONS, IDS, SILVER, TICKETING
 
 # The sales year is backfilled in up to three runs, cut at these times, and closed by a gold load.
 MID_YEAR = datetime(2024, 7, 1)
@@ -34,6 +34,25 @@ CLOSING_CLOCK = datetime(2025, 1, 1, 6)
 MISSED_SINCE = datetime(2024, 1, 15)
 
 
+def _texts(source: str) -> str:
+    return ", ".join(f"{name} string" for name in COLUMNS[source])
+
+
+# Knowing a table's columns saves the Spark job that would find them out.
+_ARRIVAL = "rescued_data string, landed_at timestamp_ntz"
+_AUDIT = "ingested_at_silver timestamp_ntz, created_at timestamp_ntz, updated_at timestamp_ntz"
+_SCHEMAS = {
+    **{f"bronze_{name}": f"line_id bigint, {_texts(name)}, {_ARRIVAL}" for name in COLUMNS},
+    "prior_dim_airports": f"dim_airport_key bigint, {_texts('airports')}, {_AUDIT}",
+    "prior_dim_passengers": f"dim_passenger_key bigint, {_texts('passengers')}, {_AUDIT}",
+    "prior_dim_flights": f"""dim_flight_key bigint, flight_id string, airline string, origin string,
+        destination string, flight_date date, {_AUDIT}""",
+    "prior_fact_bookings": """booking_id string, amount double, booking_date date,
+        ingested_at_silver timestamp_ntz, airport_id string, flight_id string, passenger_id string,
+        dim_passenger_key bigint, dim_flight_key bigint, dim_airport_key bigint""",
+}
+
+
 class Snapshot:
     """A folder with one ``<table>.parquet`` file or folder per table.
 
@@ -113,9 +132,11 @@ class Snapshot:
 
     def _read(self, name: str) -> DataFrame:
         live = Lakehouse(self.spark, self.folder, TICKETING)
-        layer, _, table = name.partition("_")
-        if layer == "bronze" and live.bronze(table).exists():
-            return live.bronze(table).read().drop(SOURCE_FILE, LOAD_RUN)
-        if layer == "prior" and live.gold(table).exists():
-            return live.gold(table).read()
-        return self.spark.read.parquet((live.root / f"{name}.parquet").pattern)
+        exported = live.root / f"{name}.parquet"
+        if exported.exists():
+            reader = self.spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else self.spark.read
+            return reader.parquet(exported.pattern)
+        table = live.tables().get(name.removeprefix("prior_"))
+        if table is None:
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return table.read().drop(SOURCE_FILE, LOAD_RUN)

@@ -74,6 +74,16 @@ def test_facts_wait_for_a_source_that_has_never_delivered(spark, tmp_path, deliv
     assert rows_of(lakehouse.gold("fact_bookings").read(), "dim_airport_key") == [(1,), (1,)]
 
 
+def test_published_views_show_each_tables_rows(spark, lakehouse, deliver):
+    for number, files in enumerate([{}, FIRST_DAY, SECOND_DAY], 1):
+        deliver(f"{number}.csv", files)
+        lakehouse.run(day(number))
+        lakehouse.publish("sales")
+        for name, table in lakehouse.tables().items():
+            view = spark.table(f"sales.{name}")
+            assert (view.dtypes, rows_of(view)) == (table.read().dtypes, rows_of(table.read()))
+
+
 def test_unknown_names_are_refused_before_any_work(lakehouse):
     with pytest.raises(ValueError, match="no source named hotels"):
         lakehouse.ingest(["hotels"])

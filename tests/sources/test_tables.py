@@ -66,7 +66,7 @@ def test_the_table_is_whole_without_its_unused_files(spark, table):
     assert len(table.unused_files()) == 3
     for file in table.unused_files():
         Path(file).unlink()
-    assert rows_of(table.read()) == [(2,), (10,), (11,)]
+    assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == [(2,), (10,), (11,)]
 
 
 def test_a_path_may_hold_spaces_commas_and_brackets(spark, folder):
