@@ -24,8 +24,8 @@ def connected_components(links: DataFrame, scratch: StoragePath) -> DataFrame:
         if measured["moved"] == 0:
             return links.select("node", F.col("lesser").alias("least"))
         least = links.groupBy("node").agg(F.min("lesser").alias("least"))
-        ends = look_up(links, least, ["node"], ["least"], sample=links)
-        ends = look_up(ends, least, {"lesser": "node"}, {"onward": "least"}, sample=links)
+        ends = look_up(links, least, ["node"], ["least"], origin=links)
+        ends = look_up(ends, least, {"lesser": "node"}, {"onward": "least"}, origin=links)
         handed_over = F.col("lesser") != F.col("least")
         moved = ends.select(
             F.when(handed_over, F.col("least")).otherwise(F.col("node")).alias("a"),

@@ -20,7 +20,7 @@ def look_up(
     on: ColumnPairs,
     take: ColumnPairs,
     how: str = "left",
-    sample: DataFrame | None = None,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``take`` columns of the member that matches each row in all ``on`` columns.
 
@@ -29,8 +29,9 @@ def look_up(
     the join shuffles, and the rows of hot ids are divided among tasks.
 
     Args:
-        sample: A table that is cheap to scan and has about the same ids as the rows, such as the
-            one they come from. If the join has to shuffle, the hot ids in it are salted.
+        origin: The stored table that the rows come from, with all their ids. It is read if the
+            join has to shuffle. If it is small, only the members that it names are shuffled; if
+            it is large, its hot ids are salted.
     """
     on, take = _pairs(on), _pairs(take)
     members = members.select(*map(named, dict.fromkeys([*on.values(), *take.values()])))
@@ -41,12 +42,16 @@ def look_up(
         return [named(name, side).cast(field.dataType) for name, field in zip(names, common)]
 
     row_ids, member_ids = ids(on, "rows"), ids(on.values(), "members")
-    if sample is not None and not sample.isStreaming and not skew.fits_broadcast(members):
-        hot = skew.hot_hashes(sample, ids(on))
-        rows = skew.with_one_salt(rows, F.xxhash64(*ids(on)).isin(hot))
-        members = skew.with_every_salt(members, F.xxhash64(*ids(on.values())).isin(hot))
-        row_ids.append(named("_salt", "rows"))
-        member_ids.append(named("_salt", "members"))
+    if origin is not None and not origin.isStreaming and not skew.fits_broadcast(members):
+        row_hash, member_hash = F.xxhash64(*ids(on)), F.xxhash64(*ids(on.values()))
+        hashes = origin.select(row_hash.alias("_hash"))
+        if skew.fits_broadcast(origin):
+            members = members.join(hashes, member_hash == F.col("_hash"), "left_semi")
+        elif hot := skew.hot_values(hashes, "_hash"):
+            rows = skew.with_one_salt(rows, row_hash.isin(hot))
+            members = skew.with_every_salt(members, member_hash.isin(hot))
+            row_ids.append(named("_salt", "rows"))
+            member_ids.append(named("_salt", "members"))
 
     condition = skew.splittable_match(row_ids, member_ids)
     joined = rows.alias("rows").join(members.alias("members"), condition, how)

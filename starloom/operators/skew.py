@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.sketches import frequent_values
+
 HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.01
 _SALTS = 1024
@@ -38,10 +40,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_hashes(rows: DataFrame, ids: Sequence[Column]) -> list[int]:
-    """The ``xxhash64`` of the ids that fill ``HOT_SHARE`` of a sample: a hundred at the most."""
-    sample = rows.select(F.xxhash64(*ids).alias("hash")).sample(_SAMPLED_SHARE, seed=0)
-    return sample.freqItems(["hash"], HOT_SHARE).first()[0]
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The values that fill ``HOT_SHARE`` of a sample of the rows: about a hundred at the most."""
+    frequent = frequent_values(rows.sample(_SAMPLED_SHARE, seed=0), [column], HOT_SHARE)
+    return [row.key_value for row in frequent.collect()]
 
 
 def with_one_salt(rows: DataFrame, is_hot: Column) -> DataFrame:

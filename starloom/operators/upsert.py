@@ -1,40 +1,30 @@
 """Conditional upsert: replace the stored rows that a source row beats, insert the unknown keys.
 
 The source is computed once, into a draft. A join of key and sequence columns then finds the
-matches, and only files with a row to replace are rewritten, without those rows. Every further
-join is against the matches, which are few in an ordinary load. If all source rows go in as they
-are, the draft itself becomes part of the table.
+matches, and only files with a row to replace are rewritten, without those rows. If all source rows
+go in as they are, the draft itself becomes part of the table.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named
 from starloom.operators.latest import latest
-from starloom.operators.layout import clustered, repeated
+from starloom.operators.matches import find_matches
 from starloom.operators.merge_rule import MergeRule
-from starloom.sources.paths import StoragePath
-from starloom.sources.scratch import scratch_folder, stage_and_measure
+from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import Contents, MergeTable
 
-# More matches than this are too many for Spark to broadcast, so the rows that remain of the
-# rewritten files get shuffled. They are then clustered again, or old rows would never settle.
-RECLUSTER_ABOVE_MATCHES = 1_000_000
-
-Completion = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class MergeResult:
-    """What became of the source's keys. It is true if the table has changed."""
+    """What became of the source's keys. It is true if the table's rows have changed."""
 
     inserted: int = 0
     updated: int = 0
@@ -44,28 +34,13 @@ class MergeResult:
         return self.inserted + self.updated > 0
 
 
-@dataclass(frozen=True)
-class _Matches:
-    """The source keys that are stored already.
-
-    ``rows`` has their key and sequence columns, the number of stored ``_copies`` that each
-    replaces, and the rule's ``on_update`` values as ``_update``. ``files`` hold those copies.
-    """
-
-    rows: DataFrame
-    files: list[str]
-    updated: int
-    ignored: int
-    most_copies: int
-
-
 def upsert(
     table: MergeTable,
     source: DataFrame,
     rule: MergeRule,
     *,
     unique: bool = False,
-    on_insert: Completion | None = None,
+    on_insert: Callable[[DataFrame], DataFrame] | None = None,
 ) -> MergeResult:
     """Merge source rows into a table, creating it if need be. A key stored twice stays twice.
 
@@ -82,34 +57,35 @@ def upsert(
     if base is None or not base.parts:
         return insert(table, source if on_insert is None else on_insert(source))
 
-    seen = Observation()
-    draft = table.draft(source.observe(seen, *_size_and_key_range(rule)))
-    if seen.get["rows"] == 0:
+    seen, first_key = Observation(), named(rule.keys[0])
+    bounds = F.min(first_key).alias("least"), F.max(first_key).alias("greatest")
+    draft = table.draft(source.observe(seen, F.count("*").alias("keys"), *bounds))
+    keys, least, greatest = (seen.get[name] for name in ("keys", "least", "greatest"))
+    if keys == 0:
         draft.discard()
         return MergeResult()
 
     with scratch_folder(table.path.spark) as scratch:
-        offered = draft.read()
-        matches = _find_matches(base, offered, rule, _within(seen.get, rule), scratch)
-        inserted = seen.get["rows"] - matches.updated - matches.ignored
-        result = MergeResult(inserted, matches.updated, matches.ignored)
-
-        pieces = [_remaining_rows(base, matches, rule)] if matches.files else []
-        goes_in_whole = on_insert is None and not rule.on_update and not matches.ignored
-        if matches.most_copies > goes_in_whole:
-            pieces.append(_updated_rows(offered, matches, rule, copies_written=int(goes_in_whole)))
-        if inserted and not goes_in_whole:
-            new_rows = _join_matches(offered, matches.rows, rule, "left_anti")
+        matches = find_matches(base, draft.read(), rule, _within(least, greatest, rule), scratch)
+        inserted = keys - matches.updated - matches.ignored
+        draft_is_final = on_insert is None and not rule.on_update and matches.ignored == 0
+        copies_in_draft = 1 if draft_is_final else 0
+
+        pieces = [matches.remaining_rows()] if matches.files else []
+        if matches.most_copies > copies_in_draft:
+            pieces.append(matches.updated_rows(less=copies_in_draft))
+        if inserted and not draft_is_final:
+            new_rows = matches.new_rows()
             pieces.append(new_rows if on_insert is None else on_insert(new_rows))
-
         drafts = [table.draft(_together(pieces, base))] if pieces else []
-        if goes_in_whole:
-            drafts.append(draft)
-        else:
-            draft.discard()
+
+    if draft_is_final:
+        drafts.append(draft)
+    else:
+        draft.discard()
     if drafts:
         table.swap(base, matches.files, *drafts)
-    return result
+    return MergeResult(inserted, matches.updated, matches.ignored)
 
 
 def insert(table: MergeTable, rows: DataFrame) -> MergeResult:
@@ -137,88 +113,13 @@ def _in_stored_types(source: DataFrame, base: Contents) -> DataFrame:
     return source.withColumns(differing) if differing else source
 
 
-def _size_and_key_range(rule: MergeRule) -> list[Column]:
-    key = named(rule.keys[0])
-    return [F.count("*").alias("rows"), F.min(key).alias("least"), F.max(key).alias("greatest")]
-
-
-def _within(seen: Mapping[str, Any], rule: MergeRule) -> Column:
+def _within(least: object, greatest: object, rule: MergeRule) -> Column:
     """A filter that lets the scan skip stored files whose first keys lie outside the source's."""
-    bounds = seen["least"], seen["greatest"]
     # Other values might not come back from Python exactly as Spark holds them.
-    if not all(isinstance(bound, int | str) and str(bound).isascii() for bound in bounds):
+    if not all(isinstance(end, int | str) and str(end).isascii() for end in (least, greatest)):
         return F.lit(True)
     key = named(rule.keys[0])
-    return key.between(*bounds) | key.isNull() if rule.nulls_match else key.between(*bounds)
-
-
-def _with_file(stored: DataFrame) -> DataFrame:
-    """A checksum stands for the file in joins. Two equal ones only cost a needless rewrite."""
-    return stored.withColumn("_file", F.crc32(F.col("_metadata.file_name")))
-
-
-def _find_matches(
-    base: Contents, offered: DataFrame, rule: MergeRule, candidates: Column, scratch: StoragePath
-) -> _Matches:
-    stored = _with_file(base.read()).where(candidates)
-    identity = list(dict.fromkeys([*rule.keys, *rule.sequence]))
-    outcomes = {"_file": F.col("_file")}
-    totals = [F.count("_file").alias("_copies")]
-    if rule.on_update:
-        outcomes["_update"] = F.struct([F.expr(sql).alias(n) for n, sql in rule.on_update.items()])
-        totals.append(F.max("_update").alias("_update"))
-
-    touched = Observation()
-    per_key = (
-        stored.alias("stored")
-        .join(offered.alias("source"), rule.matches())
-        .select(
-            *[named(name, "source") for name in identity],
-            *[F.when(rule.replaces(), value).alias(name) for name, value in outcomes.items()],
-        )
-        .observe(touched, F.collect_set("_file").alias("files"))
-        .groupBy(*map(named, identity))
-        .agg(*totals)
-    )
-    rows, counts = stage_and_measure(
-        per_key,
-        scratch,
-        updated=F.count_if(F.col("_copies") > 0),
-        ignored=F.count_if(F.col("_copies") == 0),
-        most_copies=F.zeroifnull(F.max("_copies")),
-    )
-    if rule.on_update and counts["most_copies"] > 1:
-        raise ValueError(f"{base.path} holds a key twice, so it is unclear which values to keep")
-    checksums = set(touched.get["files"]) if counts["updated"] else set()
-    names = {file: file.rpartition("/")[2].encode() for file in base.files()} if checksums else {}
-    files = [file for file, name in names.items() if zlib.crc32(name) in checksums]
-    return _Matches(rows, files, **counts)
-
-
-def _remaining_rows(base: Contents, matches: _Matches, rule: MergeRule) -> DataFrame:
-    stored = _with_file(base.read(matches.files)).alias("stored")
-    winners = matches.rows.where("_copies > 0").alias("source")
-    rows = stored.join(winners, rule.matches() & rule.replaces(), "left_anti")
-    if matches.updated + matches.ignored > RECLUSTER_ABOVE_MATCHES:
-        return clustered(rows, [*rule.sequence, *rule.keys], "_file", len(matches.files))
-    return rows
-
-
-def _updated_rows(
-    offered: DataFrame, matches: _Matches, rule: MergeRule, copies_written: int
-) -> DataFrame:
-    """Each source row once for every stored copy that it replaces, less those written already."""
-    lacking = F.col("_copies") - copies_written
-    rows = _join_matches(offered, matches.rows.where(lacking > 0), rule, "inner").select(
-        *[named(name, "source") for name in offered.columns if name not in rule.on_update],
-        *[named(name, "_update") for name in rule.on_update],
-        "_copies",
-    )
-    return repeated(rows, lacking, most=matches.most_copies - copies_written)
-
-
-def _join_matches(offered: DataFrame, matches: DataFrame, rule: MergeRule, how: str) -> DataFrame:
-    return offered.alias("source").join(matches.alias("stored"), rule.matches(), how)
+    return key.between(least, greatest) | (key.isNull() & rule.nulls_match)
 
 
 def _together(pieces: list[DataFrame], base: Contents) -> DataFrame:

@@ -46,7 +46,7 @@ def business_rows(silver: Mapping[str, DataFrame], spec: BusinessSpec) -> DataFr
     rows = events.withColumnsRenamed({name: output_name(spec.events, name) for name in own_columns})
     for table, keys in spec.members.items():
         take = {output_name(table, name): name for name in attributes[table]}
-        rows = look_up(rows, silver[table], keys, take, how="inner", sample=events)
+        rows = look_up(rows, silver[table], keys, take, how="inner", origin=events)
     return rows
 
 

@@ -79,7 +79,7 @@ class FactSpec:
 
 def fact_rows(source: DataFrame, dimensions: Dimensions, spec: FactSpec) -> DataFrame:
     """Every source row once, with a surrogate key per link; null where the member is unknown."""
-    return _with_keys(source, dimensions, spec, sample=source)
+    return _with_keys(source, dimensions, spec, origin=source)
 
 
 def with_attributes(
@@ -92,7 +92,7 @@ def with_attributes(
         take = [name for name in attributes if name in members.columns]
         if take:
             on = {link.key: link.dimension.surrogate_key, **link.on}
-            rows = look_up(rows, members, on, take, sample=facts)
+            rows = look_up(rows, members, on, take, origin=facts)
     return rows
 
 
@@ -114,7 +114,7 @@ def merge_facts(
     """
     order = (spec.stamp, *spec.tie_break)
     needed = changes.select(*map(named, dict.fromkeys([*spec.columns, *order])))
-    rows = _with_keys(latest(needed, spec.keys, order), dimensions, spec, sample=changes)
+    rows = _with_keys(latest(needed, spec.keys, order), dimensions, spec, origin=changes)
     rule = MergeRule(spec.keys, tuple(name for name in order if name in spec.columns))
     return upsert(target, rows, rule, unique=True)
 
@@ -142,10 +142,10 @@ def stream_into_fact(
 
 
 def _with_keys(
-    rows: DataFrame, dimensions: Dimensions, spec: FactSpec, sample: DataFrame
+    rows: DataFrame, dimensions: Dimensions, spec: FactSpec, origin: DataFrame
 ) -> DataFrame:
     rows = rows.select(*map(named, spec.columns))
     for link in spec.links:
         key = {link.key: link.dimension.surrogate_key}
-        rows = look_up(rows, dimensions[link.dimension.name], link.on, key, sample=sample)
+        rows = look_up(rows, dimensions[link.dimension.name], link.on, key, origin=origin)
     return rows

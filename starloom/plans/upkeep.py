@@ -28,7 +28,7 @@ def judge_keys(facts: DataFrame, members: DataFrame, link: Link) -> DataFrame:
     surrogate_key = link.dimension.surrogate_key
     judged = facts
     for found, on in {"_right_key": link.on, "_found_key": {link.key: surrogate_key}}.items():
-        judged = look_up(judged, members, on, {found: surrogate_key}, sample=facts)
+        judged = look_up(judged, members, on, {found: surrogate_key}, origin=facts)
     key = named(link.key)
     lacks_id = reduce(operator.or_, [named(name).isNull() for name in link.on])
     verdict = (
@@ -64,7 +64,7 @@ def repair_keys(target: MergeTable, dimensions: Dimensions, spec: FactSpec) -> D
     rows = facts.withColumn("repaired_keys", F.lit(0))
     for link in spec.links:
         right_key = {"_right_key": link.dimension.surrogate_key}
-        rows = look_up(rows, dimensions[link.dimension.name], link.on, right_key, sample=facts)
+        rows = look_up(rows, dimensions[link.dimension.name], link.on, right_key, origin=facts)
         differs = ~F.col("_right_key").eqNullSafe(named(link.key))
         repaired_keys = F.col("repaired_keys") + differs.cast("int")
         rows = rows.withColumns({link.key: F.col("_right_key"), "repaired_keys": repaired_keys})

@@ -17,6 +17,8 @@ MAX_CONCURRENT_JOBS = 8
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every batch of a load repeats more plans than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression dominates planning time.

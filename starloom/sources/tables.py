@@ -19,13 +19,18 @@ from starloom.sources.paths import OwnFolder, StoragePath
 FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
+@dataclass(frozen=True)
 class Draft:
     """Rows that are written, but not yet part of a table."""
 
-    def __init__(self, rows: DataFrame, parent: StoragePath) -> None:
-        self.folder = OwnFolder(parent, "rows")
-        self.schema = rows.schema
-        rows.write.parquet(str(self.folder))
+    folder: OwnFolder
+    schema: StructType
+
+    @classmethod
+    def write(cls, rows: DataFrame, parent: StoragePath) -> Draft:
+        folder = OwnFolder(parent, "rows")
+        rows.write.parquet(str(folder))
+        return cls(folder, rows.schema)
 
     def read(self) -> DataFrame:
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.pattern)
@@ -72,7 +77,7 @@ class AppendTable:
         return True
 
     def draft(self, rows: DataFrame) -> Draft:
-        return Draft(rows, self.path / "_drafts")
+        return Draft.write(rows, self.path / "_drafts")
 
     def publish(self, draft: Draft, batch: int) -> None:
         self.create(draft.schema)
@@ -173,7 +178,7 @@ class MergeTable:
             self._write_list(1, schema, [])
 
     def draft(self, rows: DataFrame) -> Draft:
-        return Draft(rows, self.path)
+        return Draft.write(rows, self.path)
 
     def replace(self, rows: DataFrame, note: str | None = None) -> None:
         """Make these rows the whole table, creating it if need be."""

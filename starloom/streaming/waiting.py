@@ -97,7 +97,7 @@ def _judge(rows: DataFrame, arrivals: DataFrame, now: datetime, spec: WaitSpec)
         .otherwise(EXPIRED)
     )
     released_at = F.when(arrival <= deadline, F.greatest(time, arrival))
-    with_arrival = look_up(rows, arrivals, [spec.member_id], ["arrived_at"], sample=rows)
+    with_arrival = look_up(rows, arrivals, [spec.member_id], ["arrived_at"], origin=rows)
     return with_arrival.select(
         *rows.columns, outcome.alias("outcome"), released_at.alias("released_at")
     )

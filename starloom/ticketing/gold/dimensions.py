@@ -104,7 +104,7 @@ def dim_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
     bookings = snapshot.valid("bookings")
     found = {"on_record": "passenger_id"}
     waiting = (
-        look_up(bookings, on_record, ["passenger_id"], found, sample=bookings)
+        look_up(bookings, on_record, ["passenger_id"], found, origin=bookings)
         .where(F.isnull("on_record"))
         .groupBy("passenger_id")
         .agg(

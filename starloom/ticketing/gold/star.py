@@ -18,6 +18,7 @@ from starloom.plans.dimension import DimensionSpec, load_dimension
 from starloom.plans.fact import FactSpec, Link, with_attributes
 from starloom.plans.lakehouse import Model
 from starloom.plans.silver import AS_LANDED, stamped
+from starloom.sources.scratch import scratch_folder, stage
 from starloom.ticketing.model import (
     DIM_PASSENGERS,
     DIMENSIONS,
@@ -168,6 +169,7 @@ def route_dim_composite_lookup(spark: SparkSession, folder: str) -> DataFrame:
     route = F.struct(DIM_ROUTES.surrogate_key, *ROUTE, route_run)
     routes = target.read().withColumn("route", route)
     flights = look_up(snapshot.current("flights", *ROUTE), routes, ROUTE, ["route"])
+    flights = stage(flights.select("flight_id", "route"), scratch_folder(spark))
     bookings, sent = snapshot.current("bookings", "flight_id"), snapshot.bronze("bookings")
-    bookings = look_up(bookings, flights, ["flight_id"], ["route"], sample=sent)
+    bookings = look_up(bookings, flights, ["flight_id"], ["route"], origin=sent)
     return bookings.select("booking_id", "flight_id", "route.*")

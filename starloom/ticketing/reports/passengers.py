@@ -73,7 +73,7 @@ def passenger_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     scratch = scratch_folder(spark)
     linked = connected_components(_links(accounts, scratch), scratch)
     sizes = linked.groupBy("least").agg((F.count("*") + 1).alias("size"))
-    members = look_up(linked, sizes, ["least"], ["size"], sample=linked)
+    members = look_up(linked, sizes, ["least"], ["size"], origin=linked)
     members = members.unionByName(sizes.withColumn("node", F.col("least")))
     everyone = accounts.select(F.col("passenger_id").alias("node")).distinct()
     return everyone.join(members, "node", "left").select(
@@ -98,8 +98,8 @@ def _links(accounts: DataFrame, scratch: StoragePath) -> DataFrame:
         .agg(F.min("passenger_id").alias("least"), F.max("passenger_id").alias("greatest"))
         .where(F.col("least") != F.col("greatest"))
     )
-    holders = look_up(held, stage(shared, scratch), contact, ["least"], how="inner", sample=held)
+    holders = look_up(held, stage(shared, scratch), contact, ["least"], how="inner", origin=held)
     holders = stage(holders.distinct(), scratch)
     personal = holders.groupBy(*contact).count().where(F.col("count") <= PLACEHOLDER_ACCOUNTS)
-    links = look_up(holders, personal, contact, [], how="inner", sample=holders)
+    links = look_up(holders, personal, contact, [], how="inner", origin=holders)
     return links.select(F.col("passenger_id").alias("a"), F.col("least").alias("b"))

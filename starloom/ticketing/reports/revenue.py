@@ -84,7 +84,7 @@ def booking_lead_time_curve(spark: SparkSession, folder: str) -> DataFrame:
         band = band.when(lead >= first_day, name)
     key = DIM_FLIGHTS.surrogate_key
     per_band = (
-        look_up(facts, flights, [key], ["airline", "flight_date"], how="inner", sample=facts)
+        look_up(facts, flights, [key], ["airline", "flight_date"], how="inner", origin=facts)
         .groupBy("airline", band.otherwise("after").alias("lead_band"))
         .agg(F.count("*").alias("fact_rows"), F.avg("amount").alias("average_amount"))
     )

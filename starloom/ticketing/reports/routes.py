@@ -19,7 +19,7 @@ def top_routes_per_airline(spark: SparkSession, folder: str, top: int = 5) -> Da
     flights = snapshot.stored(DIM_FLIGHTS).dropna(subset=route)
     facts = snapshot.stored(FACT_BOOKINGS)
     per_route = (
-        look_up(facts, flights, [key], route, how="inner", sample=facts)
+        look_up(facts, flights, [key], route, how="inner", origin=facts)
         .groupBy(*route)
         .agg(
             F.count_distinct("booking_id").alias("bookings"),

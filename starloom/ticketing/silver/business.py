@@ -38,7 +38,7 @@ def business_join_losses(spark: SparkSession, folder: str) -> DataFrame:
     for source in MEMBER_SOURCES:
         key = IDS[source]
         known_ids = snapshot.bronze(source).select(key).distinct()
-        bookings = look_up(bookings, known_ids, [key], {f"known_{key}": key}, sample=silver)
+        bookings = look_up(bookings, known_ids, [key], {f"known_{key}": key}, origin=silver)
         status = (
             F.when(F.col(key).isNull(), "null")
             .when(F.col(f"known_{key}").isNull(), "unknown")
@@ -68,7 +68,7 @@ def business_table_refresh_changes(spark: SparkSession, folder: str) -> DataFram
         versions = snapshot.valid(spec.source).select(*spec.keys, *ARRIVAL_ORDER, label)
         members = latest(versions, spec.keys, ARRIVAL_ORDER, first_landed_at=F.min(LANDED_AT))
         take = {label: label, first: "first_landed_at", last: LANDED_AT}
-        lines = look_up(lines, members, spec.keys, take, how="inner", sample=valid)
+        lines = look_up(lines, members, spec.keys, take, how="inner", origin=valid)
         unblocked |= F.col(first) >= last_refresh
         restamped |= F.col(last) >= last_refresh
     change_type = (

@@ -62,7 +62,7 @@ def booking_rejection_impact(spark: SparkSession, folder: str) -> DataFrame:
 
     valid = snapshot.valid("bookings").select("booking_id", "passenger_id", *ARRIVAL_ORDER)
     affected = lines.select("booking_id").distinct()
-    versions = look_up(valid, affected, ["booking_id"], [], how="inner", sample=valid)
+    versions = look_up(valid, affected, ["booking_id"], [], how="inner", origin=valid)
     arrival = F.struct(*ARRIVAL_ORDER)
     current = latest(versions, ["booking_id"], ARRIVAL_ORDER).withColumn("arrival", arrival)
     impact = (

@@ -93,7 +93,7 @@ class Snapshot:
     def with_flight(self, bookings: DataFrame, *columns: str, how: str = "left") -> DataFrame:
         """Add columns of each booking's current flight."""
         flights, sent = self.current("flights", *columns), self.bronze("bookings")
-        return look_up(bookings, flights, ["flight_id"], columns, how, sample=sent)
+        return look_up(bookings, flights, ["flight_id"], columns, how, origin=sent)
 
     def stored(self, spec: DimensionSpec | FactSpec) -> DataFrame:
         return self.table(f"prior_{spec.name}")

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,22 +32,31 @@ def test_rows_are_neither_dropped_nor_multiplied(spark, configure, settings):
     rows = spark.createDataFrame(ids, "number int, letter string")
     known = spark.createDataFrame([(1, "a", 10), (None, "a", 20)], "n bigint, l string, key int")
     on = {"number": "n", "letter": "l"}
-    found = look_up(rows, known, on, {"member_key": "key"}, sample=rows)
+    found = look_up(rows, known, on, {"member_key": "key"}, origin=rows)
     assert found.columns == ["number", "letter", "member_key"]
     assert rows_of(found, "member_key") == [(10,), (10,), (None,), (None,), (None,)]
-    assert rows_of(look_up(rows, known, on, [], how="inner", sample=rows)) == [(1, "a"), (1, "a")]
+    assert rows_of(look_up(rows, known, on, [], how="inner", origin=rows)) == [(1, "a"), (1, "a")]
 
 
 def test_small_members_are_broadcast_and_rows_stay_where_they_are(skewed, members, folder):
-    plan = plan_of(look_up(skewed, stage(members, folder), ["member"], ["label"], sample=skewed))
+    plan = plan_of(look_up(skewed, stage(members, folder), ["member"], ["label"], origin=skewed))
     assert "BroadcastHashJoin" in plan
     assert "hashpartitioning" not in plan
     assert "_salt" not in plan
 
 
+def test_a_few_rows_do_not_shuffle_all_of_many_members(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    rows = stage(spark.createDataFrame([(7,), (7,), (-1,), (None,)], "member int"), folder)
+    members = spark.range(100_000).selectExpr("id AS member", "id * 2 AS label")
+    found = look_up(rows, members, ["member"], ["label"], origin=rows)
+    assert re.search("BroadcastHashJoin .* LeftSemi", plan_of(found))
+    assert rows_of(found) == [(-1, None), (7, 14), (7, 14), (None, None)]
+
+
 def test_hot_and_null_ids_are_spread_without_adaptive_execution(skewed, members, configure):
     configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"})
-    found = look_up(skewed, members, ["member"], ["label"], sample=skewed)
+    found = look_up(skewed, members, ["member"], ["label"], origin=skewed)
     task_sizes = found.groupBy(F.spark_partition_id()).count()
     assert task_sizes.agg(F.max("count")).first()[0] < ROWS / 8
 

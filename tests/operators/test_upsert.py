@@ -89,7 +89,7 @@ def test_a_key_stored_very_often_keeps_every_copy(spark, frame, table):
 
 def test_after_many_matches_the_remaining_rows_are_clustered(spark, table, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("starloom.operators.upsert.RECLUSTER_ABOVE_MATCHES", 10)
+    monkeypatch.setattr("starloom.operators.matches.RECLUSTER_ABOVE_MATCHES", 10)
     table.replace(spark.range(0, 400, numPartitions=4).selectExpr("id AS key", "id AS version"))
     upsert(table, spark.range(0, 400, 10).selectExpr("id AS key", "999 AS version"), BY_VERSION)
 
