@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from starloom.columns import LANDED_AT, LINE_ID, RESCUED_DATA
 from starloom.functions.json_members import members_of
 from starloom.functions.times import hours_between
+from starloom.operators.lookup import look_up
+from starloom.sources.paths import StoragePath
+from starloom.sources.scratch import stage
 
 
 def rescued_fields(bronze: DataFrame) -> DataFrame:
@@ -31,23 +34,28 @@ def rescued_fields(bronze: DataFrame) -> DataFrame:
     )
 
 
-def tie_conflicts(bronze: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
-    """The keys that one delivery brings in versions that differ in ``columns``."""
-    per_version = (
-        bronze.where(F.col(key).isNotNull())
-        .groupBy(key, LANDED_AT, *[name for name in columns if name != key])
-        .agg(F.count("*").alias("_copies"), F.max(LINE_ID).alias(LINE_ID))
-    )
-    per_delivery = per_version.groupBy(key, LANDED_AT).agg(
-        F.count("*").alias("versions"),
-        F.sum("_copies").alias("tied_rows"),
-        F.max(LINE_ID).alias("winning_line_id"),
-    )
-    last_delivery = F.max(LANDED_AT).over(Window.partitionBy(key))
+def tie_conflicts(
+    bronze: DataFrame, keys: Sequence[str], columns: Sequence[str], scratch: StoragePath
+) -> DataFrame:
+    """The keys that one delivery brings in versions that differ in ``columns``.
+
+    Few keys come twice in a delivery. They are found first, and only their values are compared.
+    """
+    keyed = bronze.dropna(subset=list(keys))
+    tied = keyed.groupBy(*keys, LANDED_AT).count().where("count > 1").select(*keys).distinct()
+    last_delivery = F.max(LANDED_AT).over(Window.partitionBy(*keys))
     return (
-        per_delivery.withColumn("is_current", F.col(LANDED_AT) == last_delivery)
+        look_up(keyed, stage(tied, scratch), keys, [], how="inner", origin=keyed)
+        .groupBy(*keys, LANDED_AT, *columns)
+        .agg(F.count("*").alias("_copies"), F.max(LINE_ID).alias(LINE_ID))
+        .groupBy(*keys, LANDED_AT)
+        .agg(
+            F.count("*").alias("versions"),
+            F.sum("_copies").alias("tied_rows"),
+            F.max(LINE_ID).alias("winning_line_id"),
+        )
+        .withColumn("is_current", F.col(LANDED_AT) == last_delivery)
         .where(F.col("versions") > 1)
-        .withColumnRenamed(key, "natural_id")
     )
 
 

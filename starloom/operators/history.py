@@ -8,12 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.columns import ARRIVAL_ORDER, LANDED_AT, LINE_ID
 from starloom.operators.latest import latest
 from starloom.operators.lookup import look_up
+from starloom.sources.paths import StoragePath
+from starloom.sources.scratch import stage
+
+# So many versions of a member are searched as they are.
+_SHORT_HISTORY = 16
 
 
 def version_history(bronze: DataFrame, keys: Sequence[str], tracked: Sequence[str]) -> DataFrame:
@@ -38,30 +43,46 @@ def version_history(bronze: DataFrame, keys: Sequence[str], tracked: Sequence[st
 
 
 def with_member_as_of(
-    rows: DataFrame, bronze: DataFrame, keys: Sequence[str], attributes: Sequence[str]
+    rows: DataFrame,
+    bronze: DataFrame,
+    keys: Sequence[str],
+    attributes: Sequence[str],
+    scratch: StoragePath,
+    origin: DataFrame | None = None,
 ) -> DataFrame:
     """Add each row's member as ``known`` when the row landed, and as ``current`` now.
 
-    Both are structs of ``landed_at`` and the attributes, null if there is no such version. The
-    distinct times asked for are sorted in among the versions, so rows never pair with every
-    version of their member.
+    Both are structs of ``landed_at`` and the attributes, null if there is no such version. A long
+    history is cut into runs as long as the square root of its length. A row picks its run by the
+    runs' first versions and then searches that run alone, so it never meets all versions.
+    ``origin`` is as for ``look_up``.
     """
-    versions = _last_of_each_delivery(bronze, keys, attributes).select(
-        *keys, LANDED_AT, F.struct(LANDED_AT, *attributes).alias("_version")
+    member = Window.partitionBy(*keys)
+    count = F.count("*").over(member)
+    run_length = F.when(count > _SHORT_HISTORY, F.ceil(F.sqrt(count))).otherwise(1)
+    runs = (
+        _last_of_each_delivery(bronze, keys, attributes)
+        .withColumn("_run_no", F.ceil(F.row_number().over(member.orderBy(LANDED_AT)) / run_length))
+        .groupBy(*keys, "_run_no")
+        .agg(F.collect_list(F.struct(LANDED_AT, *attributes)).alias("_run"))
     )
-    asked = rows.select(*keys, LANDED_AT).distinct()
-    is_question = F.col("_version").isNull()
-    timeline = Window.partitionBy(*keys).orderBy(LANDED_AT, "_is_question")
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    overall = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_version = F.last("_version", ignorenulls=True)
-    answers = (
-        versions.unionByName(asked, allowMissingColumns=True)
-        .withColumn("_is_question", is_question)
-        .withColumns({"known": last_version.over(so_far), "current": last_version.over(overall)})
-        .where("_is_question")
+    runs = stage(runs, scratch)
+    members = runs.groupBy(*keys).agg(
+        F.collect_list(F.array_min("_run")).alias("_firsts"),
+        F.max(F.array_max("_run")).alias("current"),
     )
-    return look_up(rows, answers, [*keys, LANDED_AT], ["known", "current"])
+    long_runs = runs.where(F.size("_run") > 1).withColumn("_start", F.array_min("_run")[LANDED_AT])
+
+    rows = look_up(rows, members, keys, ["_firsts", "current"], origin=origin)
+    rows = rows.withColumn("known", _last_that_had_landed("_firsts"))
+    rows = rows.withColumn("_start", F.col("known")[LANDED_AT])
+    rows = look_up(rows, stage(long_runs, scratch), [*keys, "_start"], ["_run"])
+    rows = rows.withColumn("known", F.coalesce(_last_that_had_landed("_run"), "known"))
+    return rows.drop("_firsts", "_start", "_run")
+
+
+def _last_that_had_landed(versions: str) -> Column:
+    return F.array_max(F.filter(versions, lambda version: version[LANDED_AT] <= F.col(LANDED_AT)))
 
 
 def _last_of_each_delivery(

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.names import named
 from starloom.operators import skew
@@ -36,14 +37,11 @@ def look_up(
     on, take = _pairs(on), _pairs(take)
     members = members.select(*map(named, dict.fromkeys([*on.values(), *take.values()])))
     # Equal ids hash alike only if they have the same type.
-    common = rows.select(*map(named, on)).union(members.select(*map(named, on.values()))).schema
+    types = rows.select(*map(named, on)).union(members.select(*map(named, on.values()))).schema
+    row_ids, member_ids = _ids(on, types, "rows"), _ids(on.values(), types, "members")
 
-    def ids(names: Iterable[str], side: str | None = None) -> list[Column]:
-        return [named(name, side).cast(field.dataType) for name, field in zip(names, common)]
-
-    row_ids, member_ids = ids(on, "rows"), ids(on.values(), "members")
     if origin is not None and not origin.isStreaming and not skew.fits_broadcast(members):
-        row_hash, member_hash = F.xxhash64(*ids(on)), F.xxhash64(*ids(on.values()))
+        row_hash, member_hash = F.xxhash64(*_ids(on, types)), F.xxhash64(*_ids(on.values(), types))
         hashes = origin.select(row_hash.alias("_hash"))
         if skew.fits_broadcast(origin):
             members = members.join(hashes, member_hash == F.col("_hash"), "left_semi")
@@ -61,3 +59,7 @@ def look_up(
 
 def _pairs(columns: ColumnPairs) -> dict[str, str]:
     return dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
+
+
+def _ids(names: Iterable[str], types: StructType, side: str | None = None) -> list[Column]:
+    return [named(name, side).cast(field.dataType) for name, field in zip(names, types)]

@@ -11,18 +11,14 @@ from starloom.operators.deliveries import delivery_statistics, rescued_fields, t
 from starloom.operators.latest import earliest
 from starloom.operators.quality import passes_all
 from starloom.operators.stack import stack
-from starloom.ticketing.model import COLUMNS, IDS, SILVER
+from starloom.sources.scratch import scratch_folder
+from starloom.ticketing.model import ATTRIBUTES, COLUMNS, IDS, SILVER
 from starloom.ticketing.snapshot import Snapshot
 
 
 def delivery_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Watch every source's deliveries for gaps, odd volumes and files that were loaded twice."""
-    snapshot = Snapshot(spark, folder)
-    rows = {
-        source: snapshot.bronze(source).select(F.col(key).alias("natural_id"), *ARRIVAL_ORDER)
-        for source, key in IDS.items()
-    }
-    return delivery_statistics(stack("source_name", rows), "source_name", "natural_id")
+    return delivery_statistics(_all_sources(Snapshot(spark, folder)), "source_name", "natural_id")
 
 
 def bronze_drift_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +29,8 @@ def bronze_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def cdc_tie_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Find ids with differing versions in one delivery, which a stamp alone cannot put in order."""
-    snapshot = Snapshot(spark, folder)
-    conflicts = {
-        source: tie_conflicts(snapshot.bronze(source), IDS[source], columns)
-        for source, columns in COLUMNS.items()
-    }
-    return stack("source_name", conflicts)
+    rows = _all_sources(Snapshot(spark, folder))
+    return tie_conflicts(rows, ["source_name", "natural_id"], ["values"], scratch_folder(spark))
 
 
 def booking_arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +85,12 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         "silver_amount",
         "fact_amount",
     )
+
+
+def _all_sources(snapshot: Snapshot) -> DataFrame:
+    def rows(source: str) -> DataFrame:
+        natural_id = F.col(IDS[source]).alias("natural_id")
+        values = F.array(*ATTRIBUTES[source]).alias("values")
+        return snapshot.bronze(source).select(natural_id, *ARRIVAL_ORDER, values)
+
+    return stack("source_name", {source: rows(source) for source in COLUMNS})

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import look_up
+from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import scratch_folder, stage, stage_and_measure
 from starloom.ticketing.model import ATTRIBUTES
 from starloom.ticketing.snapshot import Snapshot
@@ -51,17 +52,8 @@ def fare_estimate_model(
     if learnt["least"] == learnt["greatest"]:
         future = future.withColumn("prediction", F.lit(learnt["least"]).cast("double"))
     else:
-        # Sales with equal features count as one weighted example, which gives the same fit.
-        examples = (
-            sales.where(log_fare.isNotNull())
-            .groupBy(*_CATEGORIES, "origin", "destination")
-            .agg(F.avg(log_fare).alias("label"), F.count("*").alias("sales"))
-        )
-        examples = _with_city_pair(stage(examples, scratch))
-        levels = stage(_price_levels(examples, learnt["mean"]), scratch)
-        regression = LinearRegression(weightCol="sales", solver="normal", regParam=1e-3)
-        model = regression.fit(_with_fare_features(examples, levels))
-        future = model.transform(_with_fare_features(_with_city_pair(future), levels))
+        paid = sales.withColumn("label", log_fare).dropna(subset=["label"])
+        future = _with_predictions(future, paid, learnt["mean"], scratch)
     bounded = F.least(F.greatest("prediction", F.lit(learnt["least"])), F.lit(learnt["greatest"]))
     return future.select("booking_id", "amount", F.exp(bounded).alias("predicted_amount"))
 
@@ -105,6 +97,20 @@ def repeat_booking_model(
     return scored.select("passenger_id", "history_bookings", "booked_again", "score")
 
 
+def _with_predictions(
+    sales: DataFrame, paid: DataFrame, mean_log_fare: float, scratch: StoragePath
+) -> DataFrame:
+    # Sales with equal features become one weighted example, so the fit reads few rows.
+    examples = paid.groupBy(*_CATEGORIES, "origin", "destination").agg(
+        F.avg("label").alias("label"), F.count("*").alias("sales")
+    )
+    examples = _with_city_pair(stage(examples, scratch))
+    levels = stage(_price_levels(examples, mean_log_fare), scratch)
+    regression = LinearRegression(weightCol="sales", solver="normal", regParam=1e-3)
+    model = regression.fit(_with_fare_features(examples, levels))
+    return model.transform(_with_fare_features(_with_city_pair(sales), levels))
+
+
 def _with_categories(sales: DataFrame) -> DataFrame:
     return sales.withColumns(
         {

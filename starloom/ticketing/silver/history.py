@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.columns import ARRIVAL_ORDER, LANDED_AT
 from starloom.operators.history import version_history, with_member_as_of
 from starloom.operators.latest import latest
+from starloom.sources.scratch import scratch_folder
 from starloom.ticketing.model import ATTRIBUTES
 from starloom.ticketing.snapshot import Snapshot
 
@@ -22,8 +23,15 @@ def booking_flight_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each booking's flight as known at the time with today's, to find reschedulings."""
     snapshot = Snapshot(spark, folder)
     bookings = snapshot.current("bookings", "flight_id", LANDED_AT)
-    flights = snapshot.silver("flights")
-    return with_member_as_of(bookings, flights, ["flight_id"], ["airline", "flight_date"]).select(
+    with_flights = with_member_as_of(
+        bookings,
+        snapshot.silver("flights"),
+        keys=["flight_id"],
+        attributes=["airline", "flight_date"],
+        scratch=scratch_folder(spark),
+        origin=snapshot.bronze("bookings"),
+    )
+    return with_flights.select(
         "booking_id",
         "flight_id",
         F.col("known.airline").alias("known_airline"),

@@ -27,10 +27,10 @@ def test_resending_starts_no_version_but_returning_to_old_values_does(bronze):
     ]
 
 
-def test_a_version_is_known_from_the_moment_it_lands(spark, bronze):
+def test_a_version_is_known_from_the_moment_it_lands(spark, bronze, folder):
     asked = [("a", day(1)), ("a", day(4)), ("a", day(5)), ("a", day(5)), (None, day(9))]
     rows = spark.createDataFrame(asked, "id string, landed_at timestamp_ntz")
-    answers = with_member_as_of(rows, bronze, ["id"], ["name"])
+    answers = with_member_as_of(rows, bronze, ["id"], ["name"], folder)
     assert rows_of(answers, "landed_at", "known.landed_at", "current.landed_at") == [
         (day(1), None, day(6)),
         (day(4), day(4), day(6)),
@@ -38,3 +38,12 @@ def test_a_version_is_known_from_the_moment_it_lands(spark, bronze):
         (day(5), day(4), day(6)),
         (day(9), None, None),
     ]
+
+
+def test_every_moment_of_a_long_history_finds_its_version(spark, folder):
+    at_minute = "TIMESTAMP_NTZ '2024-01-01' + id * INTERVAL 1 MINUTE AS landed_at"
+    bronze = spark.range(0, 3000, 3).selectExpr("'a' AS key", "id line_id", "id minute", at_minute)
+    rows = spark.range(-1, 3005).selectExpr("'a' AS key", "id", at_minute)
+    answers = with_member_as_of(rows, bronze, ["key"], ["minute"], folder)
+    expected = [(-1, None)] + [(minute, min(minute // 3 * 3, 2997)) for minute in range(3005)]
+    assert rows_of(answers, "id", "known.minute") == expected
