@@ -44,7 +44,7 @@ class Model:
     def __post_init__(self) -> None:
         joined = [name for spec in self.business for name in spec.inputs]
         linked = [link.dimension.name for spec in self.facts for link in spec.links]
-        _require_known("source", [spec.name for spec in self.silver], self.sources)
+        _require_known("source", [spec.bronze for spec in self.silver], self.sources)
         _require_known("silver table", joined, self.silver)
         _require_known("dimension", linked, self.dimensions)
 
@@ -141,12 +141,12 @@ class Lakehouse:
         def update(spec: SilverSpec) -> tuple[str, dict[str, int]]:
             job = upsert_into_silver if spec.keys else append_to_silver
             rejected = self.rejected(spec.name) if spec.name in set_aside else None
-            stream = self.bronze(spec.name).read_stream(spec.max_batch_bytes)
+            stream = self.bronze(spec.bronze).read_stream(spec.max_batch_bytes)
             failures = job(stream, self.silver(spec.name), spec, clock, rejected)
             log.info("silver %s is up to date; rows that broke a rule: %s", spec.name, failures)
             return spec.name, failures
 
-        fed = [spec for spec in self.model.silver if self.bronze(spec.name).exists()]
+        fed = [spec for spec in self.model.silver if self.bronze(spec.bronze).exists()]
         report = dict(side_by_side(self.spark, update, fed))
         for spec in self.model.business:
             inputs = {name: self.silver(name) for name in spec.inputs}

@@ -30,15 +30,18 @@ SilverClock = datetime | Literal["as landed"] | None
 
 @dataclass(frozen=True)
 class SilverSpec:
-    """A silver table, fed by the bronze table of the same name.
+    """A silver table. Its rules are named SQL conditions on the bronze row as it was sent.
 
     Attributes:
-        keys: With keys, the table holds the current row per key, and a row that breaks a rule
-            fails the update. Without, every row is appended, and such a row is dropped.
+        keys: With keys, the table holds the current row per key. Without, every row is appended.
         types: The SQL types of the columns that do not stay text.
-        rules: Named SQL conditions on the bronze row as it was sent.
+        drop_unless: Rules that a row must keep to be loaded.
+        fail_unless: Rules that all rows must keep. A batch that breaks one raises
+            ``RuleViolation`` before any of it is applied, and blocks all later ones until the
+            update is run with a table to set such rows aside in.
         strict_types: Whether unreadable text fails the update instead of becoming null.
         recovered: Columns, old or new, each with the rescued field that fills its nulls.
+        source: The bronze table that feeds it, if that is named differently.
         max_batch_bytes: How much of bronze a lakehouse takes in one batch. The default is all
             that is waiting, which suits keyed tables best, as each batch rewrites files.
     """
@@ -46,11 +49,21 @@ class SilverSpec:
     name: str
     keys: tuple[str, ...] = ()
     types: Mapping[str, str] = field(default_factory=dict)
-    rules: quality.Rules = field(default_factory=dict)
+    drop_unless: quality.Rules = field(default_factory=dict)
+    fail_unless: quality.Rules = field(default_factory=dict)
     strict_types: bool = False
     recovered: Mapping[str, str] = field(default_factory=dict)
+    source: str | None = None
     max_batch_bytes: int | None = None
 
+    @property
+    def bronze(self) -> str:
+        return self.source or self.name
+
+    @property
+    def rules(self) -> quality.Rules:
+        return dict(**self.drop_unless, **self.fail_unless)
+
 
 def stamped(rows: DataFrame, clock: SilverClock = None) -> DataFrame:
     """Add ``ingested_at_silver``."""
@@ -73,20 +86,22 @@ def append_to_silver(
 ) -> dict[str, int]:
     """Append the new rows of a bronze stream, and return how many broke each rule.
 
-    The rules are counted while the rows are written. Dropped rows are kept in ``set_aside``, raw
-    and with their reasons, if it is given.
+    Such rows are kept in ``set_aside``, raw and with their reasons, if it is given.
     """
     clock = clock or utc_now()
     failures = Counter(dict.fromkeys(spec.rules, 0))
+    only_counts = spec.drop_unless and not spec.fail_unless and set_aside is None
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        if set_aside is not None:
-            set_aside.append(quality.rejected(batch, spec.rules), number)
-        counts = Observation()
-        if spec.rules:
-            batch = batch.observe(counts, *quality.failure_counts(spec.rules))
-        if target.append(silver_rows(batch, spec, clock), number) and spec.rules:
+        if only_counts and not target.has_batch(number):
+            # Nothing depends on the counts, so they are taken while the rows are written.
+            counts = Observation()
+            counted = batch.observe(counts, *quality.failure_counts(spec.rules))
+            target.append(silver_rows(counted, spec, clock), number)
             failures.update(counts.get)
+        else:
+            failures.update(_check(batch, number, spec, set_aside))
+            target.append(silver_rows(batch, spec, clock), number)
 
     target.create(silver_rows(bronze, spec, clock).schema)
     drain(bronze, target.checkpoint, apply_batch)
@@ -102,23 +117,28 @@ def upsert_into_silver(
 ) -> dict[str, int]:
     """Keep each key's newest row from a bronze stream, and return how many broke each rule.
 
-    A batch with a row that breaks a rule raises ``RuleViolation`` before any of it is applied,
-    and blocks all later ones. Run again with ``set_aside`` to move such rows there and go on.
-    Rows of one update share their stamp, so their order of arrival decides between them.
+    Such rows are kept in ``set_aside``, if it is given. Rows of one update share their stamp, so
+    their order of arrival decides between them.
     """
     clock = clock or utc_now()
-    rule = MergeRule(spec.keys, (STAMP, *ARRIVAL_ORDER))
+    rule = MergeRule(spec.keys, (STAMP, *ARRIVAL_ORDER), nulls_match=True)
     failures = Counter(dict.fromkeys(spec.rules, 0))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        counts = quality.count_failures(batch, spec.rules)
-        if set_aside is None:
-            quality.require_no_failures(counts)
-        elif any(counts.values()):
-            set_aside.append(quality.rejected(batch, spec.rules), number)
+        failures.update(_check(batch, number, spec, set_aside))
         upsert(target, silver_rows(batch, spec, clock), rule)
-        failures.update(counts)
 
     target.create(silver_rows(bronze, spec, clock).schema)
     drain(bronze, target.checkpoint, apply_batch)
     return dict(failures)
+
+
+def _check(
+    batch: DataFrame, number: int, spec: SilverSpec, set_aside: AppendTable | None
+) -> dict[str, int]:
+    counts = quality.count_failures(batch, spec.rules)
+    if set_aside is None:
+        quality.require_no_failures({rule: counts[rule] for rule in spec.fail_unless})
+    elif any(counts.values()):
+        set_aside.append(quality.rejected(batch, spec.rules), number)
+    return counts

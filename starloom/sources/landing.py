@@ -19,17 +19,15 @@ BLOCK = ["file", "block"]
 def new_lines(folder: StoragePath, max_batch_files: int | None = None) -> DataFrame:
     """A stream of the lines of newly landed files, at any depth and compressed or not.
 
-    Beside ``line_text`` stand its ``file``, that file's ``modified_at`` in UTC, and its ``block``.
+    Beside ``line_text`` stand its ``file``, when that was ``modified``, and its ``block``.
     """
     reader = folder.spark.readStream.options(**FILE_STREAM_OPTIONS)
     if max_batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_batch_files)
-    since_epoch = F.unix_micros("_metadata.file_modification_time")
-    modified_at = F.timestamp_add("MICROSECOND", since_epoch, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
     return reader.text(folder.pattern).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        modified_at.alias("modified_at"),
+        F.unix_micros("_metadata.file_modification_time").alias("modified"),
         F.col("value").alias("line_text"),
     )
 
@@ -43,8 +41,9 @@ def summarise_blocks(lines: DataFrame) -> DataFrame:
     """For each block: its ``lines``, its file's ``header_text``, and its ``header_row``, if any.
 
     A line's ``row`` plus the block's ``shift`` numbers the batch's lines from 0, file by file.
+    ``modified_at`` is the file's time in UTC.
     """
-    blocks = lines.groupBy(*BLOCK, "modified_at").agg(
+    blocks = lines.groupBy(*BLOCK, "modified").agg(
         F.count("*").alias("lines"),
         F.min("row").alias("first_row"),
         F.min_by("line_text", "row").alias("first_line"),
@@ -54,9 +53,10 @@ def summarise_blocks(lines: DataFrame) -> DataFrame:
     starts_file = F.col("block") == 0
     header = F.last(F.when(starts_file, F.col("first_line")), ignorenulls=True)
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     return blocks.select(
         *BLOCK,
-        "modified_at",
+        F.timestamp_add("MICROSECOND", "modified", epoch).alias("modified_at"),
         "lines",
         header.over(so_far).alias("header_text"),
         F.when(starts_file, F.col("first_row")).alias("header_row"),

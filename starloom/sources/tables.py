@@ -62,7 +62,7 @@ class AppendTable:
     def create(self, schema: StructType) -> None:
         """Create the empty table, or check the columns of the one that is there."""
         if self.exists():
-            _require_columns(self.schema(), schema, self.path)
+            _require_same_columns(self.schema(), schema, self.path)
         else:
             self._schema_file.create_json(schema.jsonValue())
 
@@ -173,7 +173,7 @@ class MergeTable:
     def create(self, schema: StructType) -> None:
         """Create the empty table, or check the columns of the one that is there."""
         if self.exists():
-            _require_columns(self.contents().schema, schema, self.path)
+            _require_same_columns(self.contents().schema, schema, self.path)
         else:
             self._write_list(1, schema, [])
 
@@ -226,7 +226,16 @@ def _query_over(table: StoragePath, parts: Collection[str], schema: StructType)
 
 
 def _require_columns(stored: StructType, given: StructType, path: StoragePath) -> None:
-    offered = {field.simpleString() for field in given}
-    lacking = [field.simpleString() for field in stored if field.simpleString() not in offered]
-    if lacking:
-        raise ValueError(f"rows for {path} lack the columns {', '.join(lacking)}")
+    if lacking := _columns_not_in(given, stored):
+        raise ValueError(f"rows for {path} lack the columns {lacking}")
+
+
+def _require_same_columns(stored: StructType, given: StructType, path: StoragePath) -> None:
+    _require_columns(stored, given, path)
+    if surplus := _columns_not_in(stored, given):
+        raise ValueError(f"the table at {path} has no room for the columns {surplus}")
+
+
+def _columns_not_in(schema: StructType, wanted: StructType) -> str:
+    present = {field.simpleString() for field in schema}
+    return ", ".join(sorted({field.simpleString() for field in wanted} - present))

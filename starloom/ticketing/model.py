@@ -26,7 +26,7 @@ MEMBER_SOURCES = ("flights", "passengers", "airports")
 
 def _members(source: str, **types: str) -> SilverSpec:
     key = IDS[source]
-    return SilverSpec(source, (key,), types, rules={f"valid_{key}": f"{key} IS NOT NULL"})
+    return SilverSpec(source, (key,), types, fail_unless={f"valid_{key}": f"{key} IS NOT NULL"})
 
 
 def _dimension(source: str, key: str) -> DimensionSpec:
@@ -37,7 +37,7 @@ SILVER = {
     "bookings": SilverSpec(
         "bookings",
         types={"amount": "double", "booking_date": "date"},
-        rules={"rule1": "booking_id IS NOT NULL", "rule2": "passenger_id IS NOT NULL"},
+        drop_unless={"rule1": "booking_id IS NOT NULL", "rule2": "passenger_id IS NOT NULL"},
     ),
     "flights": _members("flights", flight_date="date"),
     "passengers": _members("passengers"),

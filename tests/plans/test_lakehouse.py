@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from starloom import Lakehouse, MergeResult, Model
+from starloom import Lakehouse, MergeResult, Model, SilverSpec
 from starloom.cli import main
 from starloom.ticketing.__main__ import main as run_job
 from starloom.ticketing.model import TICKETING
@@ -74,6 +74,15 @@ def test_facts_wait_for_a_source_that_has_never_delivered(spark, tmp_path, deliv
     assert rows_of(lakehouse.gold("fact_bookings").read(), "dim_airport_key") == [(1,), (1,)]
 
 
+def test_a_silver_table_added_later_is_filled_from_all_of_bronze(spark, lakehouse, deliver):
+    deliver("1.csv", {"bookings": "booking_id,channel\nB1,web\n"})
+    lakehouse.ingest(["bookings"])
+    added = SilverSpec("sales", source="bookings", recovered={"channel": "channel"})
+    widened = Lakehouse(spark, lakehouse.root, Model(TICKETING.sources, (added,)))
+    widened.update_silver()
+    assert rows_of(widened.silver("sales").read(), "booking_id", "channel") == [("B1", "web")]
+
+
 def test_published_views_show_each_tables_rows(spark, lakehouse, deliver):
     for number, files in enumerate([{}, FIRST_DAY, SECOND_DAY], 1):
         deliver(f"{number}.csv", files)

@@ -9,8 +9,9 @@ from tests.compare import rows_of
 from tests.support import Feed, day, stopped_after
 
 BRONZE = "line_id bigint, id string, amount string, rescued_data string, landed_at timestamp_ntz"
-APPENDED = SilverSpec("sales", types={"amount": "double"}, rules={"has_id": "id IS NOT NULL"})
-KEYED = replace(APPENDED, keys=("id",))
+HAS_ID = {"has_id": "id IS NOT NULL"}
+APPENDED = SilverSpec("sales", types={"amount": "double"}, drop_unless=HAS_ID)
+KEYED = SilverSpec("sales", keys=("id",), types={"amount": "double"}, fail_unless=HAS_ID)
 
 
 @pytest.fixture
@@ -58,6 +59,31 @@ def test_a_broken_rule_blocks_a_keyed_table_until_the_rows_are_set_aside(feed, f
     assert rows_of(rejected.read(), "line_id") == [(3,)]
 
 
+def test_both_kinds_of_table_take_both_kinds_of_rule(feed, folder, table):
+    stream = feed.send([line(1, "a", "1"), line(2, None, "2")])
+    lenient = replace(APPENDED, keys=("id",))
+    assert upsert_into_silver(stream, table, lenient) == {"has_id": 1}
+    assert rows_of(table.read(), "id") == [("a",)]
+
+    target = AppendTable(folder / "silver")
+    with pytest.raises(RuleViolation, match="has_id"):
+        append_to_silver(stream, target, replace(KEYED, keys=()))
+    assert target.read().isEmpty()
+
+
+def test_a_null_key_that_no_rule_forbids_has_one_row(feed, table):
+    for number in (1, 2):
+        upsert_into_silver(feed.send([line(number, None, "1")]), table, SilverSpec("s", ("id",)))
+    assert rows_of(table.read(), "line_id") == [(2,)]
+
+
+def test_a_new_column_is_refused_instead_of_being_lost(feed, table):
+    stream = feed.send([line(1, "a", "1")])
+    upsert_into_silver(stream, table, KEYED)
+    with pytest.raises(ValueError, match="no room for the columns channel:string"):
+        upsert_into_silver(stream, table, replace(KEYED, recovered={"channel": "channel"}))
+
+
 def test_rows_with_one_stamp_are_ordered_by_arrival_across_batches(feed, table):
     for row in (line(1, "a", "1", 2), line(2, "a", None, 2), line(3, "a", "3", 1)):
         feed.send([row])
