@@ -1,24 +1,23 @@
 """Text to number and date.
 
 Spark's own casts accept much that no sender means as a value (``NaN``, ``1.5d``, a bare year), so
-the text is matched against the accepted form first.
+the text's form is checked as well.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_NUMBER = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_NO_PART_OF_A_NUMBER = r"[^0-9.eE+ -]"
 _YEAR_MONTH_DAY = r"\A *+((?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2})(?:[ T]|\z)"
 
 
 def to_number(text: Column) -> Column:
     """The finite decimal number in the text (``12``, `` -3.50 ``, ``1.2E+02``), else null."""
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < math.inf), number)
+    is_finite = number - number == 0
+    return F.when(is_finite & ~text.rlike(_NO_PART_OF_A_NUMBER), number)
 
 
 def to_day(text: Column) -> Column:

@@ -12,16 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named
-from starloom.operators.layout import clustered, repeated
 from starloom.operators.merge_rule import MergeRule
+from starloom.operators.skew import fits_broadcast, repeated
 from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import stage_and_measure
 from starloom.sources.tables import Contents
 
-# More matches than this are too many for Spark to broadcast, so the rows that remain of the
-# rewritten files get shuffled. They are then clustered again, or old rows would never settle.
-RECLUSTER_ABOVE_MATCHES = 1_000_000
-
 
 @dataclass(frozen=True)
 class Matches:
@@ -45,13 +41,22 @@ class Matches:
     most_copies: int
 
     def remaining_rows(self) -> DataFrame:
-        """The rows of ``files`` that are not replaced."""
-        stored = _with_file(self.stored.read(self.files)).alias("stored")
+        """The rows of ``files`` that are not replaced.
+
+        If the join has to shuffle them, they return to the partitions they were read in. Otherwise
+        old rows would mix with recent ones, and be rewritten with those in every later load.
+        """
+        stored = self.stored.read(self.files)
         winners = self.per_key.where("_copies > 0").alias("source")
-        rows = stored.join(winners, self.rule.matches() & self.rule.replaces(), "left_anti")
-        if self.updated + self.ignored <= RECLUSTER_ABOVE_MATCHES:
-            return rows
-        return clustered(rows, [*self.rule.sequence, *self.rule.keys], "_file", len(self.files))
+        is_replaced = self.rule.matches() & self.rule.replaces()
+        if fits_broadcast(winners):
+            return stored.alias("stored").join(winners, is_replaced, "left_anti")
+        return (
+            stored.withColumn("_home", F.spark_partition_id())
+            .alias("stored")
+            .join(winners, is_replaced, "left_anti")
+            .repartitionById(stored.rdd.getNumPartitions(), "_home")
+        )
 
     def updated_rows(self, less: int) -> DataFrame:
         """Each source row as often as it replaces a stored one, but ``less`` times fewer."""
@@ -85,7 +90,9 @@ def find_matches(
 
     touched = Observation()
     per_key = (
-        _with_file(stored.read())
+        stored.read()
+        # A checksum stands for the file in the join. Two equal ones only cost a needless rewrite.
+        .withColumn("_file", F.crc32(F.col("_metadata.file_name")))
         .where(candidates)
         .alias("stored")
         .join(source.alias("source"), rule.matches())
@@ -110,11 +117,6 @@ def find_matches(
     return Matches(stored, source, rule, per_key, files, **counts)
 
 
-def _with_file(stored: DataFrame) -> DataFrame:
-    """A checksum stands for the file in joins. Two equal ones only cost a needless rewrite."""
-    return stored.withColumn("_file", F.crc32(F.col("_metadata.file_name")))
-
-
 def _files_with(checksums: set[int], stored: Contents) -> list[str]:
     names = {file: file.rpartition("/")[2] for file in stored.files()}
     return [file for file, name in names.items() if zlib.crc32(name.encode()) in checksums]

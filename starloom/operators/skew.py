@@ -1,4 +1,4 @@
-"""Keeping shuffled joins even when one id holds much of a table.
+"""Keeping tasks even when one id holds much of a table.
 
 Ids that a sample shows to be hot are salted. Whatever the sample misses is left to adaptive
 execution, under a join condition that lets it split partitions.
@@ -11,11 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.names import named
 from starloom.operators.sketches import frequent_values
 
 HOT_SHARE = 0.01
 _SAMPLED_SHARE = 0.01
 _SALTS = 1024
+_COPIES_PER_CHUNK = 10_000
 
 
 def splittable_match(
@@ -25,12 +27,16 @@ def splittable_match(
 
     Spark splits a skewed partition only if both sides come straight from the join's own shuffle
     and no later step relies on it. That is not so next to an aggregate on the join key, the usual
-    case here. Matching on the keys' hash as well gives the join a partitioning of its own, and
-    lets its sort compare numbers instead of ids with a long common prefix.
+    case here. Joining on the keys' hash gives the join a partitioning of its own, and lets it sort
+    or probe by one number, which is nearly twice as fast as by text. The keys are then compared
+    exactly, inside a ``coalesce`` that keeps Spark from sorting by them as well.
     """
     condition = F.xxhash64(*left) == F.xxhash64(*right)
     for one, other in zip(left, right, strict=True):
-        condition &= one.eqNullSafe(other) if nulls_match else one == other
+        if nulls_match:
+            condition &= F.coalesce(one == other, one.isNull() & other.isNull())
+        else:
+            condition &= F.coalesce(one == other, F.lit(False)) & other.isNotNull()
     return condition
 
 
@@ -56,3 +62,20 @@ def with_every_salt(members: DataFrame, is_hot: Column) -> DataFrame:
     """Add ``_salt``, repeating hot members for every number that ``with_one_salt`` may give."""
     last_salt = F.when(is_hot, _SALTS - 1).otherwise(0)
     return members.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+
+
+def repeated(rows: DataFrame, times: Column, most: int) -> DataFrame:
+    """Each row as often as ``times`` says, which is ``most`` at the most.
+
+    A row with very many copies is first cut into chunks that go to different tasks.
+    """
+    counted = rows.withColumn("_times", times.cast("bigint")).where("_times > 0")
+    if most > _COPIES_PER_CHUNK:
+        chunks = F.explode(F.sequence("_times", F.lit(1), F.lit(-_COPIES_PER_CHUNK)))
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        counted = counted.withColumn("_times", chunks)
+        counted = counted.repartition(tasks, *map(named, counted.columns))
+    if most > 1:
+        copies = F.sequence(F.lit(1), F.least("_times", F.lit(_COPIES_PER_CHUNK)))
+        counted = counted.withColumn("_times", F.explode(copies))
+    return counted.drop("_times")

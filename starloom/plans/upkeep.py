@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from starloom.functions.names import named
 from starloom.functions.times import moment
 from starloom.operators.latest import latest
-from starloom.operators.layout import clustered
 from starloom.operators.lookup import look_up
 from starloom.operators.watermark import resume_point
 from starloom.plans.fact import Dimensions, FactSpec, Link
@@ -85,12 +84,15 @@ def remove_duplicates(target: MergeTable, spec: FactSpec) -> DataFrame:
 def compact(target: MergeTable, cluster_by: Sequence[str], files: int | None = None) -> None:
     """Rewrite a table into evenly sized files that each hold one range of ``cluster_by``.
 
-    Clustered by time, old rows lie in files that later upserts have no reason to touch.
+    Clustered by time, old rows lie in files that later upserts have no reason to touch. Unless a
+    number of ``files`` is given, Spark sizes them itself.
     """
     base = target.contents()
-    place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    rows = clustered(base.read().withColumn("_place", place), cluster_by, "_place", files)
-    _rewrite(target, base, rows)
+    # A row's old place divides the rows of a very frequent value among several ranges.
+    rows = base.read().withColumn("_place", F.hash("_metadata.file_name", "_metadata.row_index"))
+    order = [*map(named, cluster_by), "_place"]
+    ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
+    _rewrite(target, base, ranges.drop("_place").sortWithinPartitions(*map(named, cluster_by)))
 
 
 def preview_merge(source: DataFrame, stored: DataFrame, spec: FactSpec) -> DataFrame:

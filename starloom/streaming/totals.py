@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.exact_sums import exponent_of, from_units, to_units
 from starloom.operators.latest import latest
+from starloom.operators.lookup import look_up
 from starloom.sources.tables import AppendTable, MergeTable
 from starloom.streaming.runner import drain
 
@@ -67,10 +68,9 @@ def _losers(new: DataFrame, earlier: DataFrame, spec: TotalsSpec) -> DataFrame:
     """For each key that came before: the lesser of its new row and the row that counted so far."""
     version = F.struct(*[name for name in new.columns if name not in spec.keys])
     return (
-        earlier.select(*spec.keys, version.alias("_earlier"))
-        .join(new.select(*spec.keys, version.alias("_new")), list(spec.keys))
+        look_up(earlier, new.withColumn("_new", version), spec.keys, ["_new"], how="inner")
         .groupBy(*spec.keys)
-        .agg(F.least(F.max("_earlier"), F.max("_new")).alias("_loser"))
+        .agg(F.least(F.max(version), F.max("_new")).alias("_loser"))
         .select(*spec.keys, "_loser.*")
     )
 

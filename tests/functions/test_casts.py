@@ -1,4 +1,6 @@
+import re
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -25,6 +27,13 @@ def test_other_texts_are_no_numbers_even_if_spark_could_cast_them(spark):
     assert evaluate(spark, to_number(F.col("value")), texts) == [None] * len(texts)
 
 
+def test_every_short_text_is_a_number_exactly_if_it_has_the_decimal_form(spark):
+    texts = ["".join(chars) for length in range(6) for chars in product("1.eE+- ", repeat=length)]
+    form = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *")
+    expected = [float(text) if form.fullmatch(text) else None for text in texts]
+    assert evaluate(spark, to_number(F.col("value")), texts) == expected
+
+
 def test_a_day_may_be_short_padded_or_followed_by_anything(spark):
     texts = ["2024-01-05", "2024-1-5", "  2024-01-05", "2024-01-05 noon", "2024-01-05T99:99"]
     assert evaluate(spark, to_day(F.col("value")), texts) == [date(2024, 1, 5)] * len(texts)

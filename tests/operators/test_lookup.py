@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import look_up
+from starloom.operators.skew import splittable_match
 from starloom.sources.scratch import stage
 from tests.compare import rows_of
 from tests.support import plan_of
@@ -38,6 +39,16 @@ def test_rows_are_neither_dropped_nor_multiplied(spark, configure, settings):
     assert rows_of(look_up(rows, known, on, [], how="inner", origin=rows)) == [(1, "a"), (1, "a")]
 
 
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_keys_with_equal_hashes_match_only_if_they_are_equal(spark, nulls_match):
+    # Spark's hash skips nulls, so these two keys collide.
+    keys = spark.createDataFrame([(["a", None],), ([None, "a"],), (None,)], "key array<string>")
+    condition = splittable_match([F.col("one.key")], [F.col("other.key")], nulls_match)
+    pairs = keys.alias("one").join(keys.alias("other"), condition).collect()
+    assert len(pairs) == (3 if nulls_match else 2)
+    assert all(one == other for one, other in pairs)
+
+
 def test_small_members_are_broadcast_and_rows_stay_where_they_are(skewed, members, folder):
     plan = plan_of(look_up(skewed, stage(members, folder), ["member"], ["label"], origin=skewed))
     assert "BroadcastHashJoin" in plan

@@ -87,9 +87,9 @@ def test_a_key_stored_very_often_keeps_every_copy(spark, frame, table):
     assert rows_of(table.read().groupBy("value").count()) == [("new", 25_001), ("old", 2)]
 
 
-def test_after_many_matches_the_remaining_rows_are_clustered(spark, table, configure, monkeypatch):
+def test_remaining_rows_stay_together_even_if_they_are_shuffled(spark, table, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr("starloom.operators.matches.RECLUSTER_ABOVE_MATCHES", 10)
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
     table.replace(spark.range(0, 400, numPartitions=4).selectExpr("id AS key", "id AS version"))
     upsert(table, spark.range(0, 400, 10).selectExpr("id AS key", "999 AS version"), BY_VERSION)
 
