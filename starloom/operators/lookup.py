@@ -44,7 +44,7 @@ def look_up(
         row_hash, member_hash = F.xxhash64(*_ids(on, types)), F.xxhash64(*_ids(on.values(), types))
         hashes = origin.select(row_hash.alias("_hash"))
         if skew.fits_broadcast(origin):
-            members = members.join(hashes, member_hash == F.col("_hash"), "left_semi")
+            members = members.join(hashes.distinct(), member_hash == F.col("_hash"), "left_semi")
         elif hot := skew.hot_values(hashes, "_hash"):
             rows = skew.with_one_salt(rows, row_hash.isin(hot))
             members = skew.with_every_salt(members, member_hash.isin(hot))

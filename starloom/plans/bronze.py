@@ -77,7 +77,7 @@ def frozen_schema(bronze: AppendTable) -> FrozenSchema | None:
 
 def file_account(spark: SparkSession, tables: Mapping[str, AppendTable]) -> DataFrame:
     """For each loaded file of each source: its run, rows, loaded values and rows with rescues."""
-    rows = spark.createDataFrame([], _ACCOUNT_ROW).limit(0)
+    rows = spark.createDataFrame([], _ACCOUNT_ROW).where(F.lit(False))
     for source, bronze in tables.items():
         if bronze.exists():
             values = [named(column) for column in frozen_schema(bronze).values()]

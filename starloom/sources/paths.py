@@ -37,6 +37,10 @@ class StoragePath:
         """The path for Spark's readers, which would expand brackets and stars in it."""
         return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in self._text)
 
+    def absolute(self) -> StoragePath:
+        """The path with its file system, as another application would need it."""
+        return StoragePath(self.spark, self._file_system.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -51,8 +55,7 @@ class StoragePath:
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         # One text for all entries, "{folder/a,folder/b}", saves several JVM calls for each.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        folder = self._file_system.makeQualified(self._path).toString()
-        names = f",{listing[1:-1]}".split(f",{folder}/")[1:]
+        names = f",{listing[1:-1]}".split(f",{self.absolute()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def rename_to(self, target: StoragePath) -> None:

@@ -221,7 +221,7 @@ def _files_of(table: StoragePath, part: str) -> list[str]:
 def _query_over(table: StoragePath, parts: Collection[str], schema: StructType) -> str:
     if not parts:
         return f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema.toNullable().toDDL()}>>))"
-    files = table.pattern + "/{" + ",".join(parts) + "}"
+    files = table.absolute().pattern + "/{" + ",".join(parts) + "}"
     return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(files)}"
 
 
