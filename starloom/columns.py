@@ -10,6 +10,9 @@ RESCUED_DATA = "rescued_data"
 # Silver: the stamp that gold loads use as their watermark.
 STAMP = "ingested_at_silver"
 
+# Stored silver tables repeat the stamp as a number, by which readers can skip files.
+STAMP_MICROS = "ingested_micros"
+
 # Gold dimensions: the clocks of the runs that inserted and last wrote a member.
 CREATED_AT = "created_at"
 UPDATED_AT = "updated_at"
@@ -18,7 +21,7 @@ UPDATED_AT = "updated_at"
 ARRIVAL_ORDER = (LANDED_AT, LINE_ID)
 
 # Kept in silver for tracing and ordering, but no attributes of a member.
-LINEAGE = (LINE_ID, LANDED_AT, LOAD_RUN)
+LINEAGE = (LINE_ID, LANDED_AT, LOAD_RUN, STAMP_MICROS)
 
 # Kept in bronze only.
 BRONZE_ONLY = (SOURCE_FILE, RESCUED_DATA)

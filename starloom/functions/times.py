@@ -7,6 +7,8 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def utc_now() -> datetime:
     """The default clock of a run: the time in UTC, without a zone."""
@@ -21,6 +23,17 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ltz" if value.tzinfo else "timestamp_ntz")
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970 on the same clock as a time without a zone."""
+    seconds = (time.cast("timestamp_ntz") - moment(_EPOCH)).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    """The time without a zone that ``epoch_micros`` gives this number for."""
+    return F.timestamp_add("MICROSECOND", micros, moment(_EPOCH))
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Hours from one timestamp to another, with their fraction."""
     return (end - start).cast("decimal(20,6)").cast("double") / 3600

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from starloom.columns import STAMP
-from starloom.functions.times import moment
+from starloom.columns import STAMP, STAMP_MICROS
+from starloom.functions.times import epoch_micros, moment
 
 # The watermark of a table that is empty or does not exist yet.
 BEFORE_ANY_LOAD = datetime(1900, 1, 1)
@@ -41,8 +41,19 @@ def resume_point(
     return ResumePoint(watermark or BEFORE_ANY_LOAD, highest_key or 0, rows)
 
 
+def with_stamp_micros(rows: DataFrame) -> DataFrame:
+    """Prepare stamped rows for storage, so that ``newer_than`` can skip their files.
+
+    Spark shows a filter on ``timestamp_ntz`` as pushed, but does not apply it to the statistics of
+    Parquet files. It does so for a number.
+    """
+    return rows.withColumn(STAMP_MICROS, epoch_micros(F.col(STAMP)))
+
+
 def newer_than(rows: DataFrame, watermark: datetime, stamp: str = STAMP) -> DataFrame:
     """The rows stamped strictly after the watermark. As a literal, it reaches the scan."""
+    if stamp == STAMP and STAMP_MICROS in rows.columns:
+        return rows.where(F.col(STAMP_MICROS) > epoch_micros(moment(watermark)))
     return rows.where(F.col(stamp) > moment(watermark))
 
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from starloom.columns import LANDED_AT, LINEAGE, LOAD_RUN
+from starloom.columns import LINE_ID, LINEAGE
 from starloom.operators.lookup import look_up
 from starloom.sources.tables import AppendTable, MergeTable
 
@@ -31,7 +31,7 @@ def business_rows(silver: Mapping[str, DataFrame], spec: BusinessSpec) -> DataFr
 
     A column that several tables have, such as the stamp, gets its table's name as a prefix.
     """
-    events = silver[spec.events].drop(LANDED_AT, LOAD_RUN)
+    events = silver[spec.events].drop(*[name for name in LINEAGE if name != LINE_ID])
     attributes = {
         table: [name for name in silver[table].columns if name not in (*keys, *LINEAGE)]
         for table, keys in spec.members.items()

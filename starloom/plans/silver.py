@@ -11,13 +11,14 @@ from typing import Literal
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.columns import ARRIVAL_ORDER, BRONZE_ONLY, LANDED_AT, STAMP
+from starloom.columns import ARRIVAL_ORDER, BRONZE_ONLY, LANDED_AT, STAMP, STAMP_MICROS
 from starloom.functions.times import moment, utc_now
 from starloom.operators import quality
 from starloom.operators.casting import typed
 from starloom.operators.merge_rule import MergeRule
 from starloom.operators.records import with_recovered
 from starloom.operators.upsert import upsert
+from starloom.operators.watermark import with_stamp_micros
 from starloom.sources.tables import AppendTable, MergeTable
 from starloom.streaming.runner import drain
 
@@ -66,9 +67,9 @@ class SilverSpec:
 
 
 def stamped(rows: DataFrame, clock: SilverClock = None) -> DataFrame:
-    """Add ``ingested_at_silver``."""
+    """Set ``ingested_at_silver``."""
     stamp = F.col(LANDED_AT) if clock == AS_LANDED else moment(clock or utc_now())
-    return rows.withColumn(STAMP, stamp)
+    return rows.drop(STAMP_MICROS).withColumn(STAMP, stamp)
 
 
 def silver_rows(bronze: DataFrame, spec: SilverSpec, clock: SilverClock = None) -> DataFrame:
@@ -97,13 +98,13 @@ def append_to_silver(
             # Nothing depends on the counts, so they are taken while the rows are written.
             counts = Observation()
             counted = batch.observe(counts, *quality.failure_counts(spec.rules))
-            target.append(silver_rows(counted, spec, clock), number)
+            target.append(_stored_rows(counted, spec, clock), number)
             failures.update(counts.get)
         else:
             failures.update(_check(batch, number, spec, set_aside))
-            target.append(silver_rows(batch, spec, clock), number)
+            target.append(_stored_rows(batch, spec, clock), number)
 
-    target.create(silver_rows(bronze, spec, clock).schema)
+    target.create(_stored_rows(bronze, spec, clock).schema)
     drain(bronze, target.checkpoint, apply_batch)
     return dict(failures)
 
@@ -126,13 +127,17 @@ def upsert_into_silver(
 
     def apply_batch(batch: DataFrame, number: int) -> None:
         failures.update(_check(batch, number, spec, set_aside))
-        upsert(target, silver_rows(batch, spec, clock), rule)
+        upsert(target, _stored_rows(batch, spec, clock), rule)
 
-    target.create(silver_rows(bronze, spec, clock).schema)
+    target.create(_stored_rows(bronze, spec, clock).schema)
     drain(bronze, target.checkpoint, apply_batch)
     return dict(failures)
 
 
+def _stored_rows(bronze: DataFrame, spec: SilverSpec, clock: SilverClock) -> DataFrame:
+    return with_stamp_micros(silver_rows(bronze, spec, clock))
+
+
 def _check(
     batch: DataFrame, number: int, spec: SilverSpec, set_aside: AppendTable | None
 ) -> dict[str, int]:

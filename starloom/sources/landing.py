@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.times import from_epoch_micros
 from starloom.sources.paths import StoragePath
 from starloom.sources.tables import FILE_STREAM_OPTIONS
 
@@ -53,10 +54,9 @@ def summarise_blocks(lines: DataFrame) -> DataFrame:
     starts_file = F.col("block") == 0
     header = F.last(F.when(starts_file, F.col("first_line")), ignorenulls=True)
     lines_before = F.sum("lines").over(so_far) - F.col("lines")
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     return blocks.select(
         *BLOCK,
-        F.timestamp_add("MICROSECOND", "modified", epoch).alias("modified_at"),
+        from_epoch_micros(F.col("modified")).alias("modified_at"),
         "lines",
         header.over(so_far).alias("header_text"),
         F.when(starts_file, F.col("first_row")).alias("header_row"),

@@ -4,8 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import DimensionSpec, FactSpec, Link, MergeResult, load_fact
-from starloom.plans.fact import stream_into_fact
-from starloom.plans.upkeep import compact, judge_keys, remove_duplicates, repair_keys
+from starloom.plans.fact import fact_rows, stream_into_fact
+from starloom.plans.upkeep import (
+    compact,
+    control_totals,
+    judge_keys,
+    remove_duplicates,
+    repair_keys,
+)
 from tests.compare import rows_of
 from tests.support import Feed, day
 
@@ -72,6 +78,13 @@ def test_removing_duplicates_twice_removes_nothing_more(trips, table):
     assert rows_of(remove_duplicates(table, SPEC), "stamp", "removed_rows") == [(day(2), 0)]
 
 
+def test_control_totals_count_rows_keys_and_complete_facts_per_day(trips, places):
+    source = trips((1, "a", "b", day(1), 5), (1, "a", "z", day(1), 6), (2, "a", "a", day(2), None))
+    spec = replace(SPEC, columns=(*SPEC.columns, "line"))
+    totals = control_totals(fact_rows(source, places("ab"), spec), spec, "line")
+    assert rows_of(totals) == [(day(1).date(), 2, 1, 11, 1), (day(2).date(), 1, 1, None, 1)]
+
+
 def test_compaction_keeps_the_rows_and_divides_even_a_hot_value(spark, table):
     rows = spark.range(0, 6000, numPartitions=20).selectExpr("if(id % 2 = 0, 0, id) AS value")
     table.replace(rows)

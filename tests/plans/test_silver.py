@@ -4,9 +4,10 @@ import pytest
 
 from starloom import AS_LANDED, AppendTable, RuleViolation, SilverSpec
 from starloom.functions.times import utc_now
+from starloom.operators.watermark import newer_than
 from starloom.plans.silver import append_to_silver, silver_rows, upsert_into_silver
 from tests.compare import rows_of
-from tests.support import Feed, day, stopped_after
+from tests.support import Feed, day, rows_scanned, stopped_after
 
 BRONZE = "line_id bigint, id string, amount string, rescued_data string, landed_at timestamp_ntz"
 HAS_ID = {"has_id": "id IS NOT NULL"}
@@ -91,6 +92,17 @@ def test_rows_with_one_stamp_are_ordered_by_arrival_across_batches(feed, table):
     assert rows_of(table.read(), "line_id", "amount") == [(2, None)]
 
 
+@pytest.mark.parametrize("keyed", [False, True])
+def test_an_incremental_reader_skips_the_files_of_earlier_runs(feed, folder, table, keyed):
+    load, spec = (upsert_into_silver, KEYED) if keyed else (append_to_silver, APPENDED)
+    target = table if keyed else AppendTable(folder / "silver")
+    for number in (1, 2, 3):
+        load(feed.send([line(number, str(number), "1")]), target, spec, day(number))
+    pending = newer_than(target.read(), day(2))
+    assert rows_of(pending, "id") == [("3",)]
+    assert rows_scanned(pending) == 1
+
+
 def test_the_clock_defaults_to_now_in_utc(spark):
     before = utc_now()
     row = silver_rows(spark.createDataFrame([line(1, "a", "1")], BRONZE), APPENDED).first()
