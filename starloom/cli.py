@@ -12,6 +12,7 @@ from pkgutil import resolve_name
 
 from starloom.operators.quality import RuleViolation
 from starloom.plans import upkeep
+from starloom.plans.bronze import file_account
 from starloom.plans.lakehouse import Lakehouse
 from starloom.plans.silver import AS_LANDED, SilverClock
 from starloom.session import get_session
@@ -48,6 +49,22 @@ def gold(lakehouse: Lakehouse, options: argparse.Namespace) -> object:
     return lakehouse.load_gold(options.clock, options.since)
 
 
+def files(lakehouse: Lakehouse, _: argparse.Namespace) -> None:
+    """Show the loaded files that had the most rows with rescued fields."""
+    bronze = {spec.name: lakehouse.bronze(spec.name) for spec in lakehouse.model.sources}
+    account = file_account(lakehouse.spark, bronze)
+    account.orderBy("rescued_rows", ascending=False).show(truncate=False)
+
+
+def totals(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
+    """Show the control totals of the latest days, for each fact table with the measure."""
+    for spec in lakehouse.model.facts:
+        if options.measure in spec.columns:
+            days = upkeep.control_totals(lakehouse.gold(spec.name).read(), spec, options.measure)
+            print(spec.name)
+            days.orderBy("stamp_day", ascending=False).show()
+
+
 def repair(lakehouse: Lakehouse, _: argparse.Namespace) -> object:
     """Look the facts' surrogate keys up afresh, and count the rows that changed."""
     dimensions = lakehouse.dimensions()
@@ -83,6 +100,7 @@ def sql(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
 _ARGUMENTS = {
     "table": {"help": "the name of a gold table"},
+    "measure": {"help": "the column to sum"},
     "schema": {"help": "the catalog's schema for the views"},
     "query": {"help": "Spark SQL over bronze_*, silver_*, rejected_* and the gold tables"},
     "--sources": {"nargs": "+", "metavar": "NAME", "help": "only these sources"},
@@ -105,6 +123,8 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     ingest: ("--sources", "--run"),
     silver: ("--clock", "--as-landed", "--set-aside"),
     gold: ("--clock", "--since"),
+    files: (),
+    totals: ("measure",),
     repair: (),
     compact: ("table", "--by", "--files"),
     unused: (),

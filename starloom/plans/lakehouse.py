@@ -9,7 +9,9 @@ from datetime import datetime
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.columns import LOAD_RUN
 from starloom.functions.names import named, quoted
 from starloom.functions.times import utc_now
 from starloom.operators.upsert import MergeResult
@@ -114,7 +116,7 @@ class Lakehouse:
         """Carry everything that has landed through bronze and silver into gold."""
         clock = clock or utc_now()
         self.ingest(run=run)
-        rule_failures = self.update_silver(clock, set_aside)
+        rule_failures = self.update_silver(clock, set_aside, run)
         return RunReport(rule_failures, self.load_gold(None if clock == AS_LANDED else clock))
 
     def ingest(self, sources: Collection[str] | None = None, run: int | None = None) -> None:
@@ -128,12 +130,13 @@ class Lakehouse:
         side_by_side(self.spark, load, chosen)
 
     def update_silver(
-        self, clock: SilverClock = None, set_aside: Collection[str] = ()
+        self, clock: SilverClock = None, set_aside: Collection[str] = (), run: int | None = None
     ) -> dict[str, dict[str, int]]:
         """Stream new bronze rows into the silver tables, then refresh the business tables.
 
         Rows that break a rule of a table named in ``set_aside`` go to its ``rejected`` table.
-        Returns how many rows broke each rule of each table.
+        With ``run``, the new rows get that number as their ``load_run``. Returns how many rows
+        broke each rule of each table.
         """
         _require_known("silver table", set_aside, self.model.silver)
         clock = clock or utc_now()
@@ -142,6 +145,8 @@ class Lakehouse:
             job = upsert_into_silver if spec.keys else append_to_silver
             rejected = self.rejected(spec.name) if spec.name in set_aside else None
             stream = self.bronze(spec.bronze).read_stream(spec.max_batch_bytes)
+            if run is not None:
+                stream = stream.withColumn(LOAD_RUN, F.lit(run))
             failures = job(stream, self.silver(spec.name), spec, clock, rejected)
             log.info("silver %s is up to date; rows that broke a rule: %s", spec.name, failures)
             return spec.name, failures

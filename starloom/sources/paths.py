@@ -49,13 +49,13 @@ class StoragePath:
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
-        if not self.exists():
+        statuses = self._file_system.listStatus(self._path) if self.exists() else []
+        if len(statuses) == 0:
             return []
-        statuses = self._file_system.listStatus(self._path)
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
         # One text for all entries, "{folder/a,folder/b}", saves several JVM calls for each.
         listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = f",{listing[1:-1]}".split(f",{self.absolute()}/")[1:]
+        names = f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def rename_to(self, target: StoragePath) -> None:

@@ -104,7 +104,7 @@ def bronze_to_star_scheduled_runs(spark: SparkSession, folder: str) -> DataFrame
     spec = replace(FACT_BOOKINGS, columns=(*FACT_BOOKINGS.columns, LOAD_RUN))
     lakehouse = snapshot.lakehouse(model=replace(TICKETING, business=(), facts=(spec,)))
     for run in snapshot.backfill(lakehouse, list(SILVER), [MID_YEAR, DECEMBER]):
-        lakehouse.update_silver(AS_LANDED, set_aside=MEMBER_SOURCES)
+        lakehouse.update_silver(AS_LANDED, set_aside=MEMBER_SOURCES, run=run)
         lakehouse.load_gold(RUN_CLOCKS[run - 1])
     facts = lakehouse.gold(spec.name).read()
     facts = facts.select(*facts.drop(LOAD_RUN).columns, LOAD_RUN)

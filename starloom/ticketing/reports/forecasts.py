@@ -138,9 +138,10 @@ def _price_levels(examples: DataFrame, mean_log_fare: float) -> DataFrame:
 
 
 def _with_fare_features(sales: DataFrame, levels: DataFrame) -> DataFrame:
+    origin = sales
     for kind in _PLACES:
         of_kind = levels.where(F.col("kind") == kind)
-        sales = look_up(sales, of_kind, {kind: "place"}, {f"{kind}_level": "level"})
+        sales = look_up(sales, of_kind, {kind: "place"}, {f"{kind}_level": "level"}, origin=origin)
 
     sales = sales.fillna(0.0, ["origin_level", "destination_level"])
     airports_level = (F.col("origin_level") + F.col("destination_level")) / 2

@@ -71,7 +71,8 @@ def booking_rejection_impact(spark: SparkSession, folder: str) -> DataFrame:
         .when(arrival > F.col("arrival"), "amendment_lost")
         .otherwise("superseded")
     )
-    return look_up(lines, current, ["booking_id"], ["arrival", "passenger_id"]).select(
+    compared = look_up(lines, current, ["booking_id"], ["arrival", "passenger_id"], origin=lines)
+    return compared.select(
         *lines.columns,
         impact.alias("impact"),
         F.col("passenger_id").alias("suggested_passenger_id"),

@@ -6,7 +6,6 @@ from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.columns import ARRIVAL_ORDER, LANDED_AT, LOAD_RUN, SOURCE_FILE
 from starloom.operators.casting import typed
@@ -116,7 +115,7 @@ class Snapshot:
     ) -> Iterator[int]:
         """Restore bronze tables one period at a time, yielding the run's number after each."""
         periods = {
-            (source, run): rows.withColumn(LOAD_RUN, F.lit(run))
+            (source, run): rows
             for source in sources
             for run, rows in enumerate(time_slices(self.bronze(source), LANDED_AT, cuts), 1)
         }

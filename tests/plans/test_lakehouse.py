@@ -108,6 +108,8 @@ def test_an_operator_can_load_unblock_repair_and_report_by_commands(deliver, tmp
     assert json.loads(command("setup"))["flights"] == f"{tmp_path}/landing/flights"
     deliver("1.csv", FIRST_DAY)
     assert json.loads(command("run"))["gold"]["fact_bookings"]["inserted"] == 2
+    assert "landing/bookings/1.csv" in command("files")
+    assert " 30.0|" in command("totals", "amount")
 
     deliver("2.csv", {"passengers": SECOND_DAY["passengers"] + "No Id,\n"})
     command("ingest", "--sources", "passengers")
