@@ -16,7 +16,6 @@ from starloom.plans.bronze import file_account
 from starloom.plans.lakehouse import Lakehouse
 from starloom.plans.silver import AS_LANDED, SilverClock
 from starloom.session import get_session
-from starloom.sources.tables import MergeTable
 
 DEFAULT_MODEL = "starloom.ticketing.model:TICKETING"
 
@@ -46,7 +45,7 @@ def silver(lakehouse: Lakehouse, options: argparse.Namespace) -> object:
 
 def gold(lakehouse: Lakehouse, options: argparse.Namespace) -> object:
     """Load the dimensions, then the facts."""
-    return lakehouse.load_gold(options.clock, options.since)
+    return lakehouse.load_gold(options.clock, options.since, options.tables)
 
 
 def files(lakehouse: Lakehouse, _: argparse.Namespace) -> None:
@@ -82,8 +81,7 @@ def compact(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
 
 def unused(lakehouse: Lakehouse, _: argparse.Namespace) -> object:
     """List the files that no table needs any more."""
-    tables = [table for table in lakehouse.tables().values() if isinstance(table, MergeTable)]
-    return [file for table in tables for file in table.unused_files()]
+    return [file for table in lakehouse.tables().values() for file in table.unused_files()]
 
 
 def publish(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
@@ -104,6 +102,7 @@ _ARGUMENTS = {
     "schema": {"help": "the catalog's schema for the views"},
     "query": {"help": "Spark SQL over bronze_*, silver_*, rejected_* and the gold tables"},
     "--sources": {"nargs": "+", "metavar": "NAME", "help": "only these sources"},
+    "--tables": {"nargs": "+", "metavar": "NAME", "help": "only these gold tables"},
     "--run": {"type": int, "help": "a number for this run, stored with its rows"},
     "--clock": {**_TIME, "help": "the time of this run in UTC, instead of now"},
     "--as-landed": {"action": "store_true", "help": "stamp rows with their landing time"},
@@ -122,7 +121,7 @@ _COMMANDS: dict[Command, tuple[str, ...]] = {
     run: ("--clock", "--as-landed", "--set-aside", "--run"),
     ingest: ("--sources", "--run"),
     silver: ("--clock", "--as-landed", "--set-aside"),
-    gold: ("--clock", "--since"),
+    gold: ("--clock", "--since", "--tables"),
     files: (),
     totals: ("measure",),
     repair: (),

@@ -160,15 +160,23 @@ class Lakehouse:
         return report
 
     def load_gold(
-        self, clock: datetime | None = None, since: datetime | None = None
+        self,
+        clock: datetime | None = None,
+        since: datetime | None = None,
+        tables: Collection[str] | None = None,
     ) -> dict[str, MergeResult]:
-        """Load the dimensions, then the facts, each from its own watermark or from ``since``."""
-        sources = {spec.source for spec in (*self.model.dimensions, *self.model.facts)}
-        _require_known("silver table", sources, self.model.silver)
-        tables = {name: self.silver(name) for name in sources}
-        silver = {name: table.read() for name, table in tables.items() if table.exists()}
+        """Load the named gold tables, or all, each from its own watermark or from ``since``.
+
+        Dimensions go before facts. A table waits until its source and its dimensions exist.
+        """
+        specs = (*self.model.dimensions, *self.model.facts)
+        _require_known("gold table", tables or (), specs)
+        chosen = [spec for spec in specs if tables is None or spec.name in tables]
+        _require_known("silver table", [spec.source for spec in chosen], self.model.silver)
+        sources = {spec.name: self.silver(spec.source) for spec in chosen}
+        rows = {name: source.read() for name, source in sources.items() if source.exists()}
         unique_by = {spec.name: spec.keys for spec in self.model.silver}
-        return self.load_gold_from(silver, clock, since, unique_by)
+        return self._load_gold(rows, clock or utc_now(), since, unique_by)
 
     def load_gold_from(
         self,
@@ -179,47 +187,55 @@ class Lakehouse:
     ) -> dict[str, MergeResult]:
         """Like ``load_gold``, from silver rows that are kept elsewhere.
 
-        A table waits until its source and its dimensions exist. ``unique_by`` gives the keys by
-        which sources are known to have one row each.
+        ``unique_by`` gives the keys by which sources are known to have one row each.
         """
-        clock = clock or utc_now()
+        specs = (*self.model.dimensions, *self.model.facts)
+        rows = {spec.name: silver[spec.source] for spec in specs if spec.source in silver}
+        return self._load_gold(rows, clock or utc_now(), since, unique_by or {})
+
+    def register_views(self) -> None:
+        """Offer the ``tables`` as they are now to ``spark.sql``."""
+        for name, table in self.tables().items():
+            table.read().createOrReplaceTempView(name)
+
+    def publish(self, schema: str) -> None:
+        """Offer the ``tables`` to all users of the catalog, as views. Repeat it after each load."""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
+        for name, table in self.tables().items():
+            view = f"{quoted(schema)}.{quoted(name)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {table.as_sql()}")
 
+    def _load_gold(
+        self,
+        rows_for: Mapping[str, DataFrame],
+        clock: datetime,
+        since: datetime | None,
+        unique_by: Mapping[str, tuple[str, ...]],
+    ) -> dict[str, MergeResult]:
         def dimension(spec: DimensionSpec) -> tuple[str, MergeResult]:
-            source, target = silver[spec.source], self.gold(spec.name)
-            unique = (unique_by or {}).get(spec.source) == spec.keys
+            source, target = rows_for[spec.name], self.gold(spec.name)
+            unique = unique_by.get(spec.source) == spec.keys
             return spec.name, load_dimension(source, target, spec, clock, since, unique)
 
         def fact(spec: FactSpec) -> tuple[str, MergeResult]:
-            source, target = silver[spec.source], self.gold(spec.name)
+            source, target = rows_for[spec.name], self.gold(spec.name)
             return spec.name, load_fact(source, self.dimensions(), target, spec, since)
 
-        dimensions = [spec for spec in self.model.dimensions if spec.source in silver]
+        dimensions = [spec for spec in self.model.dimensions if spec.name in rows_for]
         results = dict(side_by_side(self.spark, dimension, dimensions))
         facts = [
             spec
             for spec in self.model.facts
-            if spec.source in silver
+            if spec.name in rows_for
             and all(self.gold(link.dimension.name).exists() for link in spec.links)
         ]
         # One after the other, since several facts or roles can share a dimension.
         for spec in facts:
-            self._infer_members(silver[spec.source], spec, clock, since)
+            self._infer_members(rows_for[spec.name], spec, clock, since)
         results.update(side_by_side(self.spark, fact, facts))
         log.info("gold is up to date: %s", results)
         return results
 
-    def register_views(self) -> None:
-        """Offer the ``tables`` as they are now to ``spark.sql``."""
-        for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
-
-    def publish(self, schema: str) -> None:
-        """Offer the ``tables`` to all users of the catalog, as views. Repeat it after each load."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
-        for name, table in self.tables().items():
-            view = f"{quoted(schema)}.{quoted(name)}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {table.as_sql()}")
-
     def _infer_members(
         self, source: DataFrame, spec: FactSpec, clock: datetime, since: datetime | None
     ) -> None:

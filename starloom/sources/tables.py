@@ -45,6 +45,7 @@ class AppendTable:
     def __init__(self, path: StoragePath) -> None:
         self.path = path
         self.checkpoint = path / "_checkpoint"
+        self._drafts = path / "_drafts"
         self._schema_file = path / "_schema.json"
 
     def exists(self) -> bool:
@@ -77,7 +78,7 @@ class AppendTable:
         return True
 
     def draft(self, rows: DataFrame) -> Draft:
-        return Draft.write(rows, self.path / "_drafts")
+        return Draft.write(rows, self._drafts)
 
     def publish(self, draft: Draft, batch: int) -> None:
         self.create(draft.schema)
@@ -103,6 +104,11 @@ class AppendTable:
         """A query that reads the table, later batches included, without this library."""
         return _query_over(self.path, ["batch-*"] if self.version() else [], self.schema())
 
+    def unused_files(self) -> list[str]:
+        """Files of stopped runs, for the site's retention job. Ask while no load is running."""
+        drafts = self._drafts
+        return [str(drafts / file) for name in drafts.names() for file in _files_of(drafts, name)]
+
     def _folder_of(self, batch: int) -> StoragePath:
         return self.path / f"batch-{batch:010d}"
 

@@ -1,16 +1,17 @@
 """The ticketing model from files to star. All people and places are made up for the tests."""
 
 import json
+from contextlib import suppress
 from dataclasses import replace
 
 import pytest
 
-from starloom import Lakehouse, MergeResult, Model, SilverSpec
+from starloom import Lakehouse, MergeResult, Model, SilverSpec, StoragePath
 from starloom.cli import main
 from starloom.ticketing.__main__ import main as run_job
 from starloom.ticketing.model import TICKETING
 from tests.compare import rows_of
-from tests.support import day
+from tests.support import Stopped, day, stopping_after
 
 BOOKINGS = "booking_id,passenger_id,flight_id,airport_id,amount,booking_date\n"
 FIRST_DAY = {
@@ -24,6 +25,7 @@ SECOND_DAY = {
     "passengers": "full_name,passenger_id\nBo Example,P2\nAnn Sample,P1\n",
 }
 FACT = ("booking_id", "amount", "dim_passenger_key")
+FACTS_AFTER_TWO_DAYS = [("B1", 0.0, 1), ("B2", 20.0, None), ("B4", 40.0, 2)]
 
 
 @pytest.fixture
@@ -54,7 +56,7 @@ def test_daily_runs_carry_new_files_to_the_star_and_an_idle_run_changes_nothing(
     report = lakehouse.run(day(3))
     assert report.gold["fact_bookings"] == report.gold["dim_passengers"] == MergeResult(1, 1)
     facts = lakehouse.gold("fact_bookings").read()
-    assert rows_of(facts, *FACT) == [("B1", 0.0, 1), ("B2", 20.0, None), ("B4", 40.0, 2)]
+    assert rows_of(facts, *FACT) == FACTS_AFTER_TWO_DAYS
     business = lakehouse.silver("business").read().where("booking_id = 'B1'")
     stamps = ("bookings_ingested_at_silver", "passengers_ingested_at_silver", "full_name")
     assert rows_of(business, *stamps) == [(day(n), day(3), "Ann Sample") for n in (2, 3)]
@@ -64,6 +66,25 @@ def test_daily_runs_carry_new_files_to_the_star_and_an_idle_run_changes_nothing(
     assert versions(lakehouse) == before
 
 
+def test_a_run_that_is_stopped_after_every_step_ends_with_the_same_tables(lakehouse, deliver):
+    deliver("1.csv", FIRST_DAY)
+    lakehouse.run(day(2))
+    deliver("2.csv", SECOND_DAY)
+
+    def finishes() -> bool:
+        with stopping_after(StoragePath, "rename_to"), suppress(Stopped):
+            lakehouse.run(day(3))
+            return True
+        return False
+
+    assert not finishes()
+    assert any(finishes() for _ in range(20))
+    assert rows_of(lakehouse.gold("fact_bookings").read(), *FACT) == FACTS_AFTER_TWO_DAYS
+    sizes = {name: table.read().count() for name, table in lakehouse.tables().items()}
+    expected = {"bronze_bookings": 5, "silver_bookings": 4, "silver_business": 4}
+    assert sizes.items() >= expected.items()
+
+
 def test_facts_wait_for_a_source_that_has_never_delivered(spark, tmp_path, deliver):
     sources = tuple(replace(source, columns=None) for source in TICKETING.sources)
     lakehouse = Lakehouse(spark, tmp_path, replace(TICKETING, sources=sources))
@@ -74,6 +95,17 @@ def test_facts_wait_for_a_source_that_has_never_delivered(spark, tmp_path, deliv
     assert rows_of(lakehouse.gold("fact_bookings").read(), "dim_airport_key") == [(1,), (1,)]
 
 
+def test_gold_tables_can_be_loaded_one_at_a_time(lakehouse, deliver):
+    deliver("1.csv", FIRST_DAY)
+    lakehouse.ingest()
+    lakehouse.update_silver(day(2))
+    assert lakehouse.load_gold(tables=["dim_flights"]) == {"dim_flights": MergeResult(inserted=1)}
+    assert lakehouse.load_gold(tables=["fact_bookings"]) == {}
+    backdated = lakehouse.load_gold(since=day(1), tables=["dim_flights"])
+    assert backdated == {"dim_flights": MergeResult(ignored=1)}
+    assert lakehouse.dimensions().keys() == {"dim_flights"}
+
+
 def test_a_silver_table_added_later_is_filled_from_all_of_bronze(spark, lakehouse, deliver):
     deliver("1.csv", {"bookings": "booking_id,channel\nB1,web\n"})
     lakehouse.ingest(["bookings"])

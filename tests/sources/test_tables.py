@@ -24,11 +24,12 @@ def test_a_batch_without_the_tables_columns_is_refused(spark, folder):
 
 
 @pytest.mark.parametrize("kind", [AppendTable, MergeTable])
-def test_readers_do_not_see_a_draft(spark, folder, kind):
+def test_a_draft_is_hidden_from_readers_and_listed_as_unused(spark, folder, kind):
     table = kind(folder)
     table.create(spark.range(0).schema)
     table.draft(spark.range(3))
     assert rows_of(table.read()) == []
+    assert spark.read.parquet(*table.unused_files()).count() == 3
 
 
 @pytest.mark.parametrize("kind", [AppendTable, MergeTable])

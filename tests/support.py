@@ -54,13 +54,20 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_after(owner: object, method: str) -> Iterator[None]:
-    """Stop the code in the block as soon as it has completed a call of the method."""
+def stopping_after(owner: object, method: str) -> Iterator[None]:
+    """Make every completed call of the method raise ``Stopped``."""
     original = getattr(owner, method)
 
     def call_and_stop(*arguments: object, **options: object) -> None:
         original(*arguments, **options)
         raise Stopped
 
-    with patch.object(owner, method, call_and_stop), pytest.raises(Stopped):
+    with patch.object(owner, method, call_and_stop):
+        yield
+
+
+@contextmanager
+def stopped_after(owner: object, method: str) -> Iterator[None]:
+    """Stop the code in the block as soon as it has completed a call of the method."""
+    with stopping_after(owner, method), pytest.raises(Stopped):
         yield
