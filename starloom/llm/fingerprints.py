@@ -163,7 +163,9 @@ def _compare(texts: pa.Array, others: pa.Array) -> pa.Array:
     )
 
 
-def _extend(texts: pa.Array, starts: pa.Array, others: pa.Array, other_starts: pa.Array) -> pa.Array:
+def _extend(
+    texts: pa.Array, starts: pa.Array, others: pa.Array, other_starts: pa.Array
+) -> pa.Array:
     def places(hashes: PrefixHashes, given: pa.Array) -> np.ndarray:
         given, lengths = given.to_numpy(), hashes.texts.lengths
         return hashes.texts.starts + np.where(given < 0, lengths, np.minimum(given, lengths))

@@ -112,7 +112,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's SentencePiece ids, a digest of their decoding, and whether that is the text."""
+    """Each document's SentencePiece ids, a digest of their decoding, and whether it is exact."""
     model = PieceModel(tokenizer_file(PIECE_VOCABULARY))
     rows = _texts(spark, folder).select(
         "doc_id",

@@ -1,9 +1,9 @@
 """Language identification by kernel ridge regression with a string kernel.
 
 The kernel counts the character n-grams, of all lengths up to a limit, that are present in both of
-two texts, and is normalised to 1 for equal texts (Ionescu, Popescu and Cahill, 2014). One regression
-per language sets it against the rest. They are solved in the span of a few landmark texts (the
-Nyström method), so neither the model nor the cost of a prediction grows with the corpus.
+two texts, and is normalised to 1 for equal texts (Ionescu, Popescu and Cahill, 2014). One
+regression per language sets it against the rest. They are solved in the span of a few landmark
+texts (the Nyström method), so neither the model nor the cost of a prediction grows with the corpus.
 
 Presence says nothing about proportions: to it, one quotation weighs as much as the long text around
 it. A text is therefore scored passage by passage, and gets the mean over all its characters.
@@ -51,7 +51,7 @@ class LanguageModel:
         self._weights = np.vstack([weights, np.zeros(len(languages))]).astype(np.float32)
 
     def outputs(self, texts: pa.Array) -> np.ndarray:
-        """Per text and language, the regression's estimate: near 1 for its language, else near 0."""
+        """Per text and language, an estimate that is near 1 for its language, else near 0."""
         letters, numbers = _letters(texts), _numbers_of(self._grams)
         passages, firsts = _passages(letters)
         groups = _presence(passages, self._longest_gram)
@@ -198,7 +198,7 @@ def _passages(texts: Ragged) -> tuple[Ragged, np.ndarray]:
 
 
 def _letters(texts: pa.Array) -> Ragged:
-    """The texts in lower case, with one space at both ends and for each run of ASCII non-letters."""
+    """Lower-case texts, with one space at both ends and for each run of ASCII non-letters."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     texts = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
     texts = Ragged.of_code_points(texts)

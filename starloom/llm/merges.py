@@ -49,7 +49,8 @@ class Merges:
         rules = self._rules_at(places, symbols, rows)
         while len(symbols):
             ranks, starts = self._ranks[rules], np.flatnonzero(changes(rows))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(rows)))
+            lengths = np.append(starts[1:], len(rows)) - starts
+            lowest = np.minimum.reduceat(ranks, starts).repeat(lengths)
             goes_on = lowest != _NO_RANK
             lefts = self._without_conflicts(np.flatnonzero(goes_on & (ranks == lowest)), rows)
             survivors[places[lefts]] = symbols[lefts] = self._merged[rules[lefts]]

@@ -159,7 +159,7 @@ def _length() -> Column:
 def _search(
     vectors: DataFrame, visits: DataFrame, projection: Projection, k: int, block_rows: int
 ) -> DataFrame:
-    """The best of each visited shard. A shard with many visitors is copied for each block of them."""
+    """The best of each visited shard. A shard is copied for each block of its visitors."""
     blocks = visits.groupBy("shard").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
     block = F.pmod(F.xxhash64("vec_id", "shard"), F.col("blocks")).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
@@ -168,9 +168,8 @@ def _search(
 
     def answer(held: pa.Table, asked: pa.Table) -> pa.Table:
         held, query_ids = held.sort_by("vec_id"), asked["vec_id"].to_numpy()
-        matrix, queries = (
-            _matrix(rows["vector"].combine_chunks(), projection.dimensions) for rows in (held, asked)
-        )
+        matrix = _matrix(held["vector"].combine_chunks(), projection.dimensions)
+        queries = _matrix(asked["vector"].combine_chunks(), projection.dimensions)
         index = ProjectedIndex(held["vec_id"].to_numpy(), matrix, projection)
         found = [
             index.search(query_id, query, k, floor)

@@ -62,7 +62,7 @@ def cut_into_pieces(
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every piece a ``sequence_id`` from 0 and its ``offset`` there, without gaps.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Its other columns
+    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns
     are kept, unless they have one of the two new names. Pieces of equal length are placed in the
     order of their ids, nulls first, and repeated rows each get a place. No pieces give no rows.
     """
@@ -97,7 +97,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its joined ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """Per ``sequence_id``: its joined ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return (

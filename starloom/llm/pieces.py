@@ -161,7 +161,7 @@ class _Junctions:
         self._asked = self._answers = None
 
     def scores(self) -> np.ndarray:
-        """0 for the pieces that merging their own characters gives, and minus infinity for others."""
+        """0 for a piece that merging its own characters gives, else minus infinity."""
         return np.where(self._merges.apply(self._spellings).lengths == 1, 0, -np.inf)
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:

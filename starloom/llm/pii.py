@@ -7,10 +7,10 @@ Python on the executors.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.batches import valid_text
@@ -26,38 +26,24 @@ _ROW = ["id_hash", "text_hash"]
 
 
 class Rule(NamedTuple):
-    """Matches of ``pattern`` that are ``valid``. Only texts that match the quick ``hint`` have any."""
+    """The matches of ``pattern`` whose ``value`` and ``digits`` meet the SQL condition ``valid``.
+
+    Only texts in which the quicker pattern ``hint`` is found can have any.
+    """
 
     kind: str
     hint: str
     pattern: str
-    valid: Callable[[Column], Column]
-
-
-def _digits(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]", "")
-
-
-def _is_address(value: Column) -> Column:
-    return value.rlike(r"\A(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.|\z)){4}\z")
-
+    valid: str = "true"
 
-def _is_card(value: Column) -> Column:
-    def weighted(digit: Column, place: Column) -> Column:
-        product = digit.cast("int") * (place % 2 + 1)
-        return F.when(product > 9, product - 9).otherwise(product)
-
-    def passes_luhn(digits: Column) -> Column:
-        terms = F.transform(F.split(F.reverse(digits), ""), weighted)
-        total = F.aggregate(terms, F.lit(0), lambda total, term: total + term)
-        return F.when(F.length(digits).between(12, 19), total % 10 == 0).otherwise(False)
-
-    return let(_digits(value), passes_luhn)
-
-
-def _is_phone(value: Column) -> Column:
-    return F.length(_digits(value)).between(9, 15)
 
+_IS_ADDRESS = r"value RLIKE r'\A(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.|\z)){4}\z'"
+_LUHN_SUM = """aggregate(
+    transform(split(reverse(digits), ''), (digit, place) -> CAST(digit AS INT) * (place % 2 + 1)),
+    0,
+    (total, term) -> total + if(term > 9, term - 9, term))"""
+_IS_CARD = f"if(length(digits) < 12 OR length(digits) > 19, false, {_LUHN_SUM} % 10 = 0)"
+_IS_PHONE = "length(digits) >= 9 AND length(digits) <= 15"
 
 # The look-behinds and possessive repeats do not change what matches. They keep the search linear,
 # and the stack flat, on very long words and numbers.
@@ -66,11 +52,10 @@ RULES = (
         "email",
         "@",
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        F.isnotnull,
     ),
-    Rule("ip", r"\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _is_address),
-    Rule("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", _is_card),
-    Rule("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
+    Rule("ip", r"\.[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _IS_ADDRESS),
+    Rule("card", "[0-9]", r"[0-9](?:[ -]?[0-9])++", _IS_CARD),
+    Rule("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", _IS_PHONE),
 )
 
 # A word with a digit or an at sign in it, and any groups after it that start with a digit.
@@ -79,7 +64,7 @@ _CANDIDATE = Rule(
     "[0-9@]",
     r"(?<![\p{L}0-9._%+@/-])(?=[\p{L}._%+/-]*+[0-9@])[\p{L}0-9._%+@/-]*[\p{L}0-9]"
     r"(?:\)? \(?[0-9](?:[A-Z0-9-]*[A-Z0-9])?)*+",
-    lambda value: F.length(value) >= 5,
+    "length(value) >= 5",
 )
 KINDS = tuple(rule.kind for rule in (*RULES, _CANDIDATE))
 
@@ -89,8 +74,8 @@ def find_pii(
 ) -> DataFrame:
     """Every row with its spans of personal data as ``pii``, in place of any column of that name.
 
-    A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Spans are ordered by
-    start and then as in ``KINDS``. Those of different rules may overlap; a discovered identifier
+    A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Spans are ordered
+    by start and then as in ``KINDS``. Those of different rules may overlap; a discovered identifier
     overlaps none, and is marked wherever it occurs. A null or empty text has no spans. Rows with a
     null id are searched like any other, and repeated rows each get the same spans.
 
@@ -109,11 +94,8 @@ def redact_pii(
 
     A text without spans stays exactly as it is, even if null.
     """
-
-    def tag(span: Column, _: Column) -> Column:
-        return F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-
-    redacted = replace_spans(valid_text("given.text"), F.col("spans"), tag)
+    tag = "concat('<', upper(span.kind), '>')"
+    redacted = F.expr(replace_spans("make_valid_utf8(given.text)", "spans", tag))
     text = F.when(F.size("spans") > 0, redacted).otherwise(F.col("given.text"))
     return unfolded(_with_spans(documents, known, settings), text=text)
 
@@ -139,20 +121,19 @@ def _with_spans(documents: DataFrame, known: Sequence[str], settings: Bootstrap)
 
 def _mentions(texts: DataFrame, known: Sequence[str]) -> DataFrame:
     """One row for each span of a rule, and for each candidate in the text outside those."""
-    by_rule = F.sort_array(F.concat(*[_spans(F.col("text"), rule) for rule in RULES]))
-    rest = replace_spans(F.col("text"), F.col("by_rule"), lambda _, size: F.repeat(F.lit("*"), size))
+    by_rule = f"sort_array(concat({', '.join(_spans('text', rule) for rule in RULES)}))"
+    rest = replace_spans("text", "by_rule", "repeat('*', further)")
+    spans = let(f"concat(by_rule, {_spans('rest', _CANDIDATE)})", by_rule=by_rule, rest=rest)
     is_seed = (F.col("kind") != DISCOVERED) | F.col("value").isin(list(known))
     return (
         texts.where(F.col("text").rlike(_CANDIDATE.hint))
-        .withColumn("by_rule", by_rule)
-        .withColumn("rest", rest)
-        .select(*_ROW, F.inline(F.concat("by_rule", _spans(F.col("rest"), _CANDIDATE))))
+        .selectExpr(*_ROW, f"inline({spans})")
         .withColumns({"instance": F.xxhash64("value"), "is_seed": is_seed})
         .drop("value")
     )
 
 
-def _spans(text: Column, rule: Rule) -> Column:
-    valid = F.filter(matches(text, rule.pattern), lambda match: rule.valid(match["value"]))
-    spans = F.transform(valid, lambda match: match.withField("kind", F.lit(rule.kind)))
-    return F.when(text.rlike(rule.hint), spans).otherwise(F.array())
+def _spans(text: str, rule: Rule) -> str:
+    valid = let(rule.valid, value="span.value", digits="regexp_replace(value, '[^0-9]', '')")
+    spans = f"filter({matches(text, rule.pattern, rule.kind)}, span -> {valid})"
+    return f"if({text} RLIKE r'{rule.hint}', {spans}, array())"

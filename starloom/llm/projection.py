@@ -2,8 +2,8 @@
 
 With one more coordinate, all vectors get the same length, and the largest inner product becomes the
 least distance (Bachrach and others, 2014). Projected on ``m`` Gaussian directions, a squared
-distance is multiplied by a chi-square variable with ``m`` degrees of freedom. That bounds the chance
-that a point which looks far is in truth near (Sun, Wang, Qin, Zhang and Lin, 2014).
+distance is multiplied by a chi-square variable with ``m`` degrees of freedom. That bounds the
+chance that a point which looks far is in truth near (Sun, Wang, Qin, Zhang and Lin, 2014).
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class Projection:
         return queries / np.linalg.norm(queries, axis=1, keepdims=True) @ self._matrix[:-1]
 
     def reach(self, score: np.ndarray | float, query_length: np.ndarray | float) -> np.ndarray:
-        """The squared distance within which a vector of that score is projected, at the confidence."""
+        """The squared distance within which a vector of that score is most likely projected."""
         return self._stretch * (2 - 2 * score / self._longest / query_length + _SLACK)
 
 

@@ -65,18 +65,18 @@ def cut_repeats(
     """
     if not 3 <= min_length <= shard_bytes // 2:
         raise ValueError("min_length must be between 3 and half of shard_bytes")
-    data = F.coalesce("text", F.lit("")).cast("binary")
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    rows = folded(documents, doc_id=doc_id, version=F.xxhash64(data), bytes=data)
-    texts = rows.select(*_DOCUMENT, F.lit(0).cast("long").alias("start"), "bytes")
+    rows = folded(documents, doc_id=doc_id, version=F.xxhash64("text"))
+    data = F.coalesce("given.text", F.lit("")).cast("binary")
+    texts = rows.select(*_DOCUMENT, F.lit(0).cast("long").alias("start"), data.alias("bytes"))
 
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
     repeats = _find_repeats(texts, min_length, shard_bytes)
     repeats = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("spans"))
     cut = batched(partial(_cut, whole_characters), f"kept binary, removed {_SPANS}")
     rows = look_up(rows, repeats, _DOCUMENT, ["spans"])
-    rows = rows.withColumn("cut", cut(F.when(F.isnotnull("spans"), F.col("bytes")), "spans"))
-    kept = F.when(F.isnull("spans"), F.col("bytes")).otherwise(F.col("cut.kept"))
+    rows = rows.withColumn("cut", cut(F.when(F.isnotnull("spans"), data), "spans"))
+    kept = F.when(F.isnull("spans"), data).otherwise(F.col("cut.kept"))
     return unfolded(rows, kept=kept, removed=F.col("cut.removed"))
 
 
@@ -117,7 +117,7 @@ def _find_repeats(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
 def _suspect_passages(
     texts: DataFrame, window: int, anchor: int, block: int, folder: StoragePath
 ) -> tuple[DataFrame, int]:
-    """The stretches of text whose anchors occur again, with their ``home``, and their total size."""
+    """The passages whose anchors occur again, with their ``home``, and their total size."""
     texts = texts.withColumn("text_key", F.xxhash64(*_DOCUMENT, "start"))
     find_anchors = partial(_anchor_rows, window, anchor, block)
     with OwnFolder(folder, "anchors") as anchors_folder:

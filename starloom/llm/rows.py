@@ -9,7 +9,7 @@ _GIVEN = "given"
 
 
 def folded(rows: DataFrame, **working: Column) -> DataFrame:
-    """The ``working`` columns, beside one struct that keeps all given columns out of their way."""
+    """The ``working`` columns, beside the struct ``given`` that keeps all others out of the way."""
     columns = [column.alias(name) for name, column in working.items()]
     return rows.select(F.struct("*").alias(_GIVEN), *columns)
 

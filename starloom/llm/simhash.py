@@ -1,4 +1,4 @@
-"""Near duplicates by SimHash (Charikar, 2002): similar texts get fingerprints with few unequal bits."""
+"""Near duplicates by SimHash (Charikar, 2002): similar texts differ in few bits of it."""
 
 from __future__ import annotations
 

@@ -1,91 +1,70 @@
-"""Finding and replacing spans of a text with built-in functions, in about linear time."""
+"""SQL that finds and replaces spans of a text with built-in functions, in about linear time."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 CONTEXT_LENGTH = 80
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+def let(body: str, **values: str) -> str:
+    """The body with names for values, each computed once and known to those that follow it."""
+    for name, value in reversed(values.items()):
+        body = f"transform(array({value}), {name} -> {body})[0]"
+    return body
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: str, pattern: str, kind: str) -> str:
     """The leftmost matches that do not overlap, as an array of structs.
 
-    Each has its ``value``, its ``start`` and ``end`` in code points, its ``byte_start`` and
-    ``byte_end``, and some text ``before`` and ``after`` it. Places are running totals over the
-    matches and the gaps between them; searching for each would take quadratic time.
+    Each has the ``kind``, its ``value``, its ``start`` and ``end`` in code points, its
+    ``byte_start`` and ``byte_end``, and some text ``before`` and ``after`` it. Places are running
+    totals over the matches and the gaps between them; searching for each would take quadratic time.
     """
 
-    def described(values: Column, gaps: Column, ends: Column) -> Column:
-        return F.transform(
-            values,
-            lambda value, number: F.struct(
-                (ends["characters"][number] - F.length(value)).alias("start"),
-                ends["characters"][number].alias("end"),
-                (ends["bytes"][number] - F.octet_length(value)).alias("byte_start"),
-                ends["bytes"][number].alias("byte_end"),
-                value.alias("value"),
-                F.right(gaps[number], F.lit(CONTEXT_LENGTH)).alias("before"),
-                F.left(gaps[number + 1], F.lit(CONTEXT_LENGTH)).alias("after"),
-            ),
-        )
-
-    def located(values: Column, gaps: Column) -> Column:
-        def ends(size: Callable[[Column], Column]) -> Column:
-            steps = F.transform(values, lambda value, number: size(gaps[number]) + size(value))
-            return _running(steps, lambda one, other: one + other)
-
-        both = F.struct(ends(F.length).alias("characters"), ends(F.octet_length).alias("bytes"))
-        return let(both, lambda ends: described(values, gaps, ends))
-
-    def if_any(values: Column) -> Column:
-        found = let(F.split(text, pattern), lambda gaps: located(values, gaps))
-        return F.when(F.size(values) > 0, found).otherwise(F.array())
-
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
-
-
-def replace_spans(
-    text: Column, spans: Column, replacement: Callable[[Column, Column], Column]
-) -> Column:
+    def ends(size: str) -> str:
+        return _running(f"transform(hits, (hit, i) -> {size}(gaps[i]) + {size}(hit))", "{} + {}")
+
+    described = f"""transform(hits, (hit, i) -> named_struct(
+        'start', ends[i] - length(hit),
+        'end', ends[i],
+        'byte_start', byte_ends[i] - octet_length(hit),
+        'byte_end', byte_ends[i],
+        'kind', '{kind}',
+        'value', hit,
+        'before', right(gaps[i], {CONTEXT_LENGTH}),
+        'after', left(gaps[i + 1], {CONTEXT_LENGTH})))"""
+    gaps = f"split({text}, r'{pattern}')"
+    located = let(described, gaps=gaps, ends=ends("length"), byte_ends=ends("octet_length"))
+    hits = f"regexp_extract_all({text}, r'{pattern}', 0)"
+    return let(f"if(size(hits) > 0, {located}, array())", hits=hits)
+
+
+def replace_spans(text: str, spans: str, replacement: str) -> str:
     """The text with spans replaced, which are sorted by ``byte_start`` and may overlap.
 
-    ``replacement`` gets each span that covers further bytes, and how many those are.
+    ``replacement`` is SQL over each ``span`` that covers new bytes, and their number ``further``.
     """
-
-    def rebuilt(data: Column, covered: Column) -> Column:
-        def up_to(span: Column, number: Column) -> Column:
-            done = F.zeroifnull(F.get(covered, number - 1))
-            gap = F.substring(data, done + 1, F.greatest(span["byte_start"] - done, F.lit(0)))
-            further = span["byte_end"] - F.greatest(span["byte_start"], done)
-            return F.concat_ws("", gap.cast("string"), F.when(further > 0, replacement(span, further)))
-
-        rest = F.substr(data, F.element_at(covered, -1) + 1).cast("string")
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
-
-    covered = _running(F.transform(spans, lambda span: span["byte_end"]), F.greatest)
-    replaced = let(text.cast("binary"), lambda data: let(covered, lambda ends: rebuilt(data, ends)))
-    return F.when(F.size(spans) > 0, replaced).otherwise(text)
-
-
-def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    up_to_span_end = let(
+        f"""concat(
+            CAST(substring(data, done + 1, span.byte_start - done) AS STRING),
+            if(further > 0, {replacement}, ''))""",
+        done="coalesce(get(covered, i - 1), 0)",
+        further="span.byte_end - greatest(span.byte_start, done)",
+    )
+    rebuilt = let(
+        f"""concat(
+            array_join(transform({spans}, (span, i) -> {up_to_span_end}), ''),
+            CAST(substring(data, element_at(covered, -1) + 1) AS STRING))""",
+        data=f"CAST({text} AS BINARY)",
+        covered=_running(f"{spans}.byte_end", "greatest({}, {})"),
+    )
+    return f"if(size({spans}) > 0, {rebuilt}, {text})"
+
+
+def _running(numbers: str, combine: str) -> str:
     """Running sums or maxima of one or more numbers, by combining at doubling distances."""
-
-    def widen(totals: Column, level: Column) -> Column:
-        distance = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(
-            totals, lambda total, at: combine(total, F.zeroifnull(F.get(totals, at - distance)))
-        )
-
-    def scan(values: Column) -> Column:
-        levels = F.sequence(F.lit(0), F.log2(F.size(values)).cast("int"))
-        return F.aggregate(levels, values.cast("array<int>"), widen)
-
-    return let(numbers, scan)
+    wider = combine.format("total", "coalesce(get(totals, j - shiftleft(1, level)), 0)")
+    scan = f"""aggregate(
+        sequence(0, CAST(log2(size(numbers)) AS INT)),
+        CAST(numbers AS ARRAY<INT>),
+        (totals, level) -> transform(totals, (total, j) -> {wider}))"""
+    return let(scan, numbers=numbers)

@@ -118,7 +118,7 @@ class _Adam:
     """Gradient steps that change the parameters in place (Kingma and Ba, 2015)."""
 
     def __init__(self, parameters: list[np.ndarray], rate: float) -> None:
-        self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+        self._state = [(values, *np.zeros((2, *values.shape))) for values in parameters]
         self._rate = rate
         self._steps = 0
 
@@ -203,4 +203,5 @@ def _shares(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
         cells = np.sort(subwords.rows() << _BUCKET_BITS | subwords.values)
         firsts = np.flatnonzero(changes(cells))
         rows, buckets = np.divmod(cells[firsts], 2**_BUCKET_BITS)
-        yield part.start + rows, buckets, np.diff(firsts, append=len(cells)) / subwords.lengths[rows]
+        counts = np.diff(firsts, append=len(cells))
+        yield part.start + rows, buckets, counts / subwords.lengths[rows]

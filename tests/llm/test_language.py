@@ -48,7 +48,8 @@ def test_the_whole_text_decides_and_not_its_start(spark, model):
 
 
 def test_texts_without_letters_are_undetermined(spark, model):
-    for text, found in zip(ODD_TEXTS, evaluate(spark, identify_language("value", model), ODD_TEXTS)):
+    results = evaluate(spark, identify_language("value", model), ODD_TEXTS)
+    for text, found in zip(ODD_TEXTS, results):
         assert (found == ("und", 0)) != any(map(str.isalpha, text or ""))
         assert 0 <= found.score <= 1
 

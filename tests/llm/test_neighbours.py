@@ -21,7 +21,7 @@ def recall(found, vectors, query_ids, k):
     """The share of the true neighbours that were found, after checking ranks and scores."""
     hits = 0
     for query in query_ids:
-        scores = {other: float(np.sum(vector * vectors[query])) for other, vector in vectors.items()}
+        scores = {other: np.sum(vector * vectors[query]) for other, vector in vectors.items()}
         best = sorted(vectors.keys() - {query}, key=lambda other: (-scores[other], other))[:k]
         own = [row[1:] for row in found if row[0] == query]
         assert own == [(n + 1, own[n][1], pytest.approx(scores[own[n][1]])) for n in range(k)]

@@ -29,7 +29,8 @@ def by_brute_force(rows, length):
 
 
 def cuts(result):
-    return in_order((r.doc_id, bytes(r.kept), list(map(tuple, r.removed))) for r in result.collect())
+    rows = result.collect()
+    return in_order((row.doc_id, bytes(row.kept), list(map(tuple, row.removed))) for row in rows)
 
 
 @settings(deadline=None, database=None, max_examples=200)
@@ -52,7 +53,7 @@ def test_suffixes_are_sorted_when_ranks_leave_no_room_for_positions():
 
 def test_planted_and_odd_texts_lose_exactly_their_repeats(spark):
     shared, long = prose(1, 60), prose(2, 20_000)
-    just_enough, too_short = "<" + "0123456789" * 9 + "abcdefgh>", "(" + "9876543210" * 9 + "ijklmno)"
+    just_enough, too_short = f"<{prose(6, 40, 'ABCDEF')[:98]}>", f"({prose(7, 40, 'GHIJKL')[:97]})"
     texts = [
         *ODD_TEXTS,
         f"{prose(3, 30)} {shared} {prose(4, 30)}",

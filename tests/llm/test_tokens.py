@@ -31,7 +31,7 @@ def test_ids_equal_the_librarys_on_any_text(tokenizer, true_ids, texts):
 
 
 def test_odd_and_very_long_texts_are_counted_whole(spark, tokenizer, true_ids):
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 50_000), prose(2, 3000).replace(" ", ""), "=" * 99_999]
+    texts = [*ODD_TEXTS * 2, prose(1, 50_000), prose(2, 3000).replace(" ", ""), "=" * 99_999]
     expected = list(map(true_ids, texts))
     assert evaluate(spark, token_ids("value", tokenizer), texts) == expected
     assert evaluate(spark, token_count("value", tokenizer), texts) == list(map(len, expected))
