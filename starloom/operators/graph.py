@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import look_up
-from starloom.sources.paths import StoragePath
+from starloom.sources.paths import OwnFolder, StoragePath
 from starloom.sources.scratch import stage_and_measure
 
+# A stop with more connections than this is shared among tasks.
+_CONNECTIONS_PER_SALT = 10_000
+
 
 def connected_components(links: DataFrame, scratch: StoragePath) -> DataFrame:
     """Each ``node`` of the links ``(a, b)`` with the ``least`` that it reaches, unless it is that.
@@ -19,8 +22,13 @@ def connected_components(links: DataFrame, scratch: StoragePath) -> DataFrame:
     never become more, and no node's neighbours are ever gathered.
     """
     links = _pointing_down(links.withColumn("moved", F.lit(True)))
+    previous = None
     while True:
-        links, measured = stage_and_measure(links, scratch, moved=F.count_if("moved"))
+        step = OwnFolder(scratch, "links")
+        links, measured = stage_and_measure(links, step, moved=F.count_if("moved"))
+        if previous is not None:
+            previous.remove()
+        previous = step
         if measured["moved"] == 0:
             return links.select("node", F.col("lesser").alias("least"))
         least = links.groupBy("node").agg(F.min("lesser").alias("least"))
@@ -59,6 +67,33 @@ def shortest_trips(legs: DataFrame, scratch: StoragePath) -> DataFrame:
     return known
 
 
+def connections(trips: DataFrame, onward: DataFrame) -> DataFrame:
+    """Each trip beside each onward trip from its end, ``via``, in even tasks.
+
+    A hub's arrivals times its departures can be most of the result, from so few rows that adaptive
+    execution sees no skew. Its arrivals are therefore salted by their origin, and its departures
+    repeated for each salt.
+    """
+    arrivals = trips.withColumnRenamed("destination", "via")
+    departures = onward.selectExpr("origin AS via", "destination", "legs AS more_legs")
+    ends = arrivals.selectExpr("via", "true AS arrives")
+    ends = ends.union(departures.selectExpr("via", "false"))
+    arriving, leaving = F.count_if("arrives"), F.count_if(~F.col("arrives"))
+    salts = F.least(F.ceil(arriving / _CONNECTIONS_PER_SALT * leaving), arriving).alias("salts")
+    hubs = ends.groupBy("via").agg(salts).where("salts > 1")
+
+    salts = F.coalesce("salts", F.lit(1))
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    arrivals, departures = (
+        look_up(side, hubs, ["via"], ["salts"]).withColumn("salt", salt).drop("salts")
+        for side, salt in [
+            (arrivals, F.pmod(F.xxhash64("origin"), salts)),
+            (departures, F.explode(F.sequence(F.lit(0), salts - 1))),
+        ]
+    )
+    return arrivals.repartition(tasks, "via", "salt").join(departures, ["via", "salt"])
+
+
 def _pointing_down(links: DataFrame) -> DataFrame:
     return (
         links.where(F.col("a") != F.col("b"))
@@ -68,13 +103,9 @@ def _pointing_down(links: DataFrame) -> DataFrame:
 
 
 def _extend(trips: DataFrame, onward: DataFrame) -> DataFrame:
-    second_part = onward.select(
-        F.col("origin").alias("via"), "destination", F.col("legs").alias("more_legs")
-    )
     option = F.struct((F.col("legs") + F.col("more_legs")).alias("legs"), "first_stop")
     return (
-        trips.withColumnRenamed("destination", "via")
-        .join(second_part, "via")
+        connections(trips, onward)
         .where(F.col("origin") != F.col("destination"))
         .groupBy("origin", "destination")
         .agg(F.min(option).alias("best"))

@@ -76,7 +76,7 @@ def with_member_as_of(
     rows = look_up(rows, members, keys, ["_firsts", "current"], origin=origin)
     rows = rows.withColumn("known", _last_that_had_landed("_firsts"))
     rows = rows.withColumn("_start", F.col("known")[LANDED_AT])
-    rows = look_up(rows, stage(long_runs, scratch), [*keys, "_start"], ["_run"])
+    rows = look_up(rows, stage(long_runs, scratch), [*keys, "_start"], ["_run"], origin=origin)
     rows = rows.withColumn("known", F.coalesce(_last_that_had_landed("_run"), "known"))
     return rows.drop("_firsts", "_start", "_run")
 

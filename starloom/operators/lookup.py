@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.functions.names import named
 from starloom.operators import skew
@@ -15,6 +15,15 @@ from starloom.operators import skew
 ColumnPairs = Mapping[str, str] | Sequence[str]
 
 
+class Lookup(NamedTuple):
+    """The terms of one ``look_up``."""
+
+    members: DataFrame
+    on: ColumnPairs
+    take: ColumnPairs
+    how: str = "left"
+
+
 def look_up(
     rows: DataFrame,
     members: DataFrame,
@@ -30,36 +39,79 @@ def look_up(
     the join shuffles, and the rows of hot ids are divided among tasks.
 
     Args:
-        origin: The stored table that the rows come from, with all their ids. It is read if the
-            join has to shuffle. If it is small, only the members that it names are shuffled; if
-            it is large, its hot ids are salted.
+        origin: The stored table that the rows come from, with their ids or some columns of them.
+            It is read if the join has to shuffle. If it is small, only the members that it names
+            are shuffled; if it is large, its hot ids are salted.
     """
-    on, take = _pairs(on), _pairs(take)
-    members = members.select(*map(named, dict.fromkeys([*on.values(), *take.values()])))
-    # Equal ids hash alike only if they have the same type.
-    types = rows.select(*map(named, on)).union(members.select(*map(named, on.values()))).schema
-    row_ids, member_ids = _ids(on, types, "rows"), _ids(on.values(), types, "members")
-
-    if origin is not None and not origin.isStreaming and not skew.fits_broadcast(members):
-        row_hash, member_hash = F.xxhash64(*_ids(on, types)), F.xxhash64(*_ids(on.values(), types))
-        hashes = origin.select(row_hash.alias("_hash"))
-        if skew.fits_broadcast(origin):
-            members = members.join(hashes.distinct(), member_hash == F.col("_hash"), "left_semi")
-        elif hot := skew.hot_values(hashes, "_hash"):
-            rows = skew.with_one_salt(rows, row_hash.isin(hot))
-            members = skew.with_every_salt(members, member_hash.isin(hot))
-            row_ids.append(named("_salt", "rows"))
-            member_ids.append(named("_salt", "members"))
-
-    condition = skew.splittable_match(row_ids, member_ids)
-    joined = rows.alias("rows").join(members.alias("members"), condition, how)
-    taken = [named(source, "members").alias(name) for name, source in take.items()]
-    return joined.select("rows.*", *taken).drop("_salt")
+    return look_up_each(rows, [Lookup(members, on, take, how)], origin)
 
 
-def _pairs(columns: ColumnPairs) -> dict[str, str]:
-    return dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
+def look_up_each(
+    rows: DataFrame, lookups: Iterable[Lookup], origin: DataFrame | None = None
+) -> DataFrame:
+    """Several lookups by ids that the rows already have. One scan finds the hot ids of all."""
+    joins = {f"_hash_{number}": _Join(rows, lookup) for number, lookup in enumerate(lookups)}
+    if origin is not None and not origin.isStreaming:
+        large = {name: join for name, join in joins.items() if join.must_shuffle()}
+        if large and not skew.fits_broadcast(origin):
+            hashes = [join.hashes(origin)[0].alias(name) for name, join in large.items()]
+            for name, hot in skew.hot_values(origin.select(*hashes)).items():
+                joins[name].salt(origin, hot)
+        else:
+            for join in large.values():
+                join.narrow_to(origin)
+    for join in joins.values():
+        rows = join.apply(rows)
+    return rows
+
+
+class _Join:
+    """A lookup that can be prepared for a shuffle."""
+
+    def __init__(self, rows: DataFrame, lookup: Lookup) -> None:
+        self._on, self._take, self._how = _pairs(lookup.on), _pairs(lookup.take), lookup.how
+        needed = dict.fromkeys([*self._on.values(), *self._take.values()])
+        self.members = lookup.members.select(*map(named, needed))
+        # Equal ids hash alike only if they have the same type.
+        member_ids = self.members.select(*map(named, self._on.values()))
+        self._types = rows.select(*map(named, self._on)).union(member_ids).schema
+        self._is_hot: list[Column] = []
 
+    def must_shuffle(self) -> bool:
+        return not skew.fits_broadcast(self.members)
 
-def _ids(names: Iterable[str], types: StructType, side: str | None = None) -> list[Column]:
-    return [named(name, side).cast(field.dataType) for name, field in zip(names, types)]
+    def hashes(self, origin: DataFrame) -> list[Column]:
+        """For rows and for members, the hash of as much of the id as the origin has."""
+        known = {name.lower() for name in origin.columns}
+        pairs = [pair for name, pair in zip(self._on, self._ids()) if name.lower() in known]
+        return [F.xxhash64(*side) for side in zip(*pairs)]
+
+    def narrow_to(self, origin: DataFrame) -> None:
+        row_hash, member_hash = self.hashes(origin)
+        wanted = origin.select(row_hash.alias("_hash")).distinct()
+        self.members = self.members.join(wanted, member_hash == F.col("_hash"), "left_semi")
+
+    def salt(self, origin: DataFrame, hot: list) -> None:
+        if hot:
+            self._is_hot = [side.isin(hot) for side in self.hashes(origin)]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        members, ids = self.members, self._ids("rows", "members")
+        if self._is_hot:
+            rows = skew.with_one_salt(rows, self._is_hot[0])
+            members = skew.with_every_salt(members, self._is_hot[1])
+            ids.append((named("_salt", "rows"), named("_salt", "members")))
+        condition = skew.splittable_match(*zip(*ids))
+        joined = rows.alias("rows").join(members.alias("members"), condition, self._how)
+        taken = [named(source, "members").alias(name) for name, source in self._take.items()]
+        return joined.select("rows.*", *taken).drop("_salt")
+
+    def _ids(self, rows: str | None = None, members: str | None = None) -> list[tuple]:
+        return [
+            (named(name, rows).cast(field.dataType), named(key, members).cast(field.dataType))
+            for (name, key), field in zip(self._on.items(), self._types)
+        ]
+
+
+def _pairs(columns: ColumnPairs) -> dict[str, str]:
+    return dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}

@@ -46,10 +46,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def hot_values(rows: DataFrame, column: str) -> list:
-    """The values that fill ``HOT_SHARE`` of a sample of the rows: about a hundred at the most."""
-    frequent = frequent_values(rows.sample(_SAMPLED_SHARE, seed=0), [column], HOT_SHARE)
-    return [row.key_value for row in frequent.collect()]
+def hot_values(rows: DataFrame) -> dict[str, list]:
+    """Per column, the values that fill ``HOT_SHARE`` of a sample: about a hundred at the most."""
+    hot = {name: [] for name in rows.columns}
+    sample = rows.sample(_SAMPLED_SHARE, seed=0)
+    for row in frequent_values(sample, rows.columns, HOT_SHARE).collect():
+        hot[row.key_column].append(row.key_value)
+    return hot
 
 
 def with_one_salt(rows: DataFrame, is_hot: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from starloom.columns import LINE_ID, LINEAGE
-from starloom.operators.lookup import look_up
+from starloom.operators.lookup import Lookup, look_up_each
 from starloom.sources.tables import AppendTable, MergeTable
 
 
@@ -44,10 +44,11 @@ def business_rows(silver: Mapping[str, DataFrame], spec: BusinessSpec) -> DataFr
 
     own_columns = [name for name in events.columns if name not in join_columns]
     rows = events.withColumnsRenamed({name: output_name(spec.events, name) for name in own_columns})
+    lookups = []
     for table, keys in spec.members.items():
         take = {output_name(table, name): name for name in attributes[table]}
-        rows = look_up(rows, silver[table], keys, take, how="inner", origin=events)
-    return rows
+        lookups.append(Lookup(silver[table], keys, take, how="inner"))
+    return look_up_each(rows, lookups, origin=events)
 
 
 def refresh_business(

@@ -1,8 +1,9 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.operators.graph import connected_components, shortest_trips
+from starloom.operators.graph import connected_components, connections, shortest_trips
 from tests.compare import rows_of
 
 CHAIN = Random(5).sample(range(40), 40)
@@ -39,6 +40,7 @@ def test_every_node_finds_the_least_that_it_reaches(spark, folder, shape):
             least.setdefault(node, other)
     components = connected_components(spark.createDataFrame(links, "a int, b int"), folder)
     assert rows_of(components) == sorted(least.items())
+    assert len(folder.names()) == 1
 
 
 @pytest.mark.parametrize("shape", GRAPHS)
@@ -46,3 +48,15 @@ def test_trips_are_the_shortest_with_the_least_first_stop(spark, folder, shape):
     legs = spark.createDataFrame(GRAPHS[shape] + [(None, 1)], "origin int, destination int")
     expected = [(*ends, *trip) for ends, trip in trips_by_hand(GRAPHS[shape]).items()]
     assert rows_of(shortest_trips(legs, folder)) == sorted(expected)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_connections_at_a_large_hub_are_made_in_even_tasks(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    configure({"spark.sql.shuffle.partitions": "8"})
+    spokes = spark.range(1, 2001).selectExpr("id AS origin", "0L AS destination", "1 AS legs")
+    legs = spokes.union(spokes.select("destination", "origin", "legs"))
+    tasks = connections(legs, legs).groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 2000 * 2001
+    assert len(sizes) == 8 and max(sizes) < 1.5 * sum(sizes) / 8

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from unittest.mock import patch
@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom import AppendTable, StoragePath
 
+# Settings under which even a small table is written as sixteen files.
+SIXTEEN_FILES = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
 
 def day(number: int) -> datetime:
     return datetime(2024, 1, number)
@@ -35,6 +41,25 @@ def rows_scanned(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of a small piece of work take from files."""
+    last_stage = max(_rows_read_lately(spark), default=-1)
+    work()
+    stages = _rows_read_lately(spark)
+    assert min(stages) <= last_stage + 1, "the work has more stages than are looked at"
+    return sum(rows for stage, rows in stages.items() if stage > last_stage)
+
+
+def _rows_read_lately(spark: SparkSession) -> dict[int, int]:
+    """For each recent stage of the session, how many rows it has taken from files."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(120)
+    stages = [stages.apply(number) for number in range(stages.size())]
+    return {stage.stageId(): stage.inputRecords() for stage in stages}
+
+
 class Feed:
     """A table that a test fills batch by batch, and that a job reads as a stream."""
 
