@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named
+from starloom.operators.ranges import by_key_range, sizes_before
 from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import stage
 
@@ -23,17 +22,26 @@ def with_dense_keys(
     """Number members ``after + 1``, ``after + 2`` ... in ascending order of their distinct ids.
 
     The ids are cut into ranges that are numbered independently, and each range is then shifted by
-    the sizes of those before it. One count per range is collected. The ranges come from a sample,
-    so they are written to ``scratch`` first: a retried task cannot move a member to another.
+    the sizes of those before it. One count per range is collected.
     """
-    order = [named(name) for name in ids]
-    ranges = members.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = stage(ranges.withColumn("_place", F.monotonically_increasing_id()), scratch)
-    range_no = F.shiftright("_place", _ROW_BITS).cast("int")
-    row_no = F.col("_place").bitwiseAND(2**_ROW_BITS - 1)
-
-    sizes = dict(ranges.groupBy(range_no).count().collect())
-    sizes_before_last = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
-    first_keys = list(accumulate(sizes_before_last, initial=after + 1))
-    first_key = F.from_json(F.lit(json.dumps(first_keys)), "array<bigint>")[range_no]
-    return ranges.select((first_key + row_no).alias(key), *map(named, members.columns))
+    ranges = stage_ranges(by_key_range(members, ids), scratch)
+    sizes = dict(ranges.groupBy(range_number()).count().collect())
+    return ranges.select(dense_key(sizes, after).alias(key), *map(named, members.columns))
+
+
+def stage_ranges(ranges: DataFrame, scratch: StoragePath) -> DataFrame:
+    """Fix each row's range and its place there.
+
+    Ranges come from a sample, so they are written down: a retried task cannot move a row.
+    """
+    return stage(ranges.withColumn("_place", F.monotonically_increasing_id()), scratch)
+
+
+def range_number() -> Column:
+    """The range of a row of ``stage_ranges``."""
+    return F.shiftright("_place", _ROW_BITS).cast("int")
+
+
+def dense_key(sizes: Mapping[int, int], after: int) -> Column:
+    """Consecutive keys for the first ``sizes`` rows of each range of ``stage_ranges``."""
+    return sizes_before(range_number(), sizes) + F.col("_place") % 2**_ROW_BITS + (after + 1)

@@ -6,6 +6,7 @@ All of these rows come from joins against the matches, which are few in an ordin
 from __future__ import annotations
 
 import zlib
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -41,24 +42,16 @@ class Matches:
     most_copies: int
 
     def remaining_rows(self) -> DataFrame:
-        """The rows of ``files`` that are not replaced.
+        """The rows of ``files`` that are not replaced."""
+        return not_replaced(self.stored.read(self.files), self._winners(), self.rule)
 
-        If the join has to shuffle them, they return to the partitions they were read in. Otherwise
-        old rows would mix with recent ones, and be rewritten with those in every later load.
-        """
-        stored = self.stored.read(self.files)
-        winners = self.per_key.where("_copies > 0").alias("source")
+    def replaced_rows(self) -> DataFrame:
+        """The rows of ``files`` that are."""
+        stored, winners = self.stored.read(self.files), self._winners().alias("source")
         is_replaced = self.rule.matches() & self.rule.replaces()
-        if fits_broadcast(winners):
-            return stored.alias("stored").join(winners, is_replaced, "left_anti")
-        return (
-            stored.withColumn("_home", F.spark_partition_id())
-            .alias("stored")
-            .join(winners, is_replaced, "left_anti")
-            .repartitionById(stored.rdd.getNumPartitions(), "_home")
-        )
+        return stored.alias("stored").join(winners, is_replaced, "left_semi")
 
-    def updated_rows(self, less: int) -> DataFrame:
+    def updated_rows(self, less: int = 0) -> DataFrame:
         """Each source row as often as it replaces a stored one, but ``less`` times fewer."""
         times, kept = F.col("_copies") - less, self.rule.on_update
         rows = self._join_source(self.per_key.where(times > 0), "inner").select(
@@ -72,6 +65,9 @@ class Matches:
         """The source rows whose keys are not stored."""
         return self._join_source(self.per_key, "left_anti")
 
+    def _winners(self) -> DataFrame:
+        return self.per_key.where("_copies > 0")
+
     def _join_source(self, keys: DataFrame, how: str) -> DataFrame:
         return self.source.alias("source").join(keys.alias("stored"), self.rule.matches(), how)
 
@@ -91,8 +87,7 @@ def find_matches(
     touched = Observation()
     per_key = (
         stored.read()
-        # A checksum stands for the file in the join. Two equal ones only cost a needless rewrite.
-        .withColumn("_file", F.crc32(F.col("_metadata.file_name")))
+        .withColumn("_file", file_checksum())
         .where(candidates)
         .alias("stored")
         .join(source.alias("source"), rule.matches())
@@ -104,6 +99,8 @@ def find_matches(
         .groupBy(*map(named, identity))
         .agg(*totals)
     )
+    if not stored.parts:
+        return Matches(stored, source, rule, per_key.limit(0), [], 0, 0, 0)
     per_key, counts = stage_and_measure(
         per_key,
         scratch,
@@ -113,10 +110,33 @@ def find_matches(
     )
     if rule.on_update and counts["most_copies"] > 1:
         raise ValueError(f"{stored.path} holds a key twice, so it is unclear which values to keep")
-    files = _files_with(set(touched.get["files"]), stored) if counts["updated"] else []
+    files = files_with(set(touched.get["files"]), stored) if counts["updated"] else []
     return Matches(stored, source, rule, per_key, files, **counts)
 
 
-def _files_with(checksums: set[int], stored: Contents) -> list[str]:
+def not_replaced(stored: DataFrame, winners: DataFrame, rule: MergeRule) -> DataFrame:
+    """The stored rows that none of the ``winners`` replaces.
+
+    If the join has to shuffle them, they return to the partitions they were read in. Otherwise
+    the key ranges of their files would mix, and later loads would rewrite all of them.
+    """
+    winners, is_replaced = winners.alias("source"), rule.matches() & rule.replaces()
+    if fits_broadcast(winners):
+        return stored.alias("stored").join(winners, is_replaced, "left_anti")
+    return (
+        stored.withColumn("_home", F.spark_partition_id())
+        .alias("stored")
+        .join(winners, is_replaced, "left_anti")
+        .repartitionById(stored.rdd.getNumPartitions(), "_home")
+        .sortWithinPartitions(*map(named, rule.keys))
+    )
+
+
+def file_checksum() -> Column:
+    """A number that stands for a stored row's file. Two equal ones only cost a needless rewrite."""
+    return F.crc32(F.col("_metadata.file_name"))
+
+
+def files_with(checksums: Collection[int], stored: Contents) -> list[str]:
     names = {file: file.rpartition("/")[2] for file in stored.files()}
     return [file for file, name in names.items() if zlib.crc32(name.encode()) in checksums]

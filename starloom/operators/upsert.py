@@ -2,7 +2,8 @@
 
 The source is computed once, into a draft. A join of key and sequence columns then finds the
 matches, and only files with a row to replace are rewritten, without those rows. If all source rows
-go in as they are, the draft itself becomes part of the table.
+go in as they are, the draft itself becomes part of the table. Rows are written in ranges of their
+keys, so changes to neighbouring keys touch few files.
 """
 
 from __future__ import annotations
@@ -11,13 +12,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named
 from starloom.operators.latest import latest
-from starloom.operators.matches import find_matches
+from starloom.operators.matches import Matches, find_matches
 from starloom.operators.merge_rule import MergeRule
+from starloom.operators.ranges import by_key_range, key_bounds, within
 from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import Contents, MergeTable
 
@@ -41,6 +43,7 @@ def upsert(
     *,
     unique: bool = False,
     on_insert: Callable[[DataFrame], DataFrame] | None = None,
+    on_matches: Callable[[Matches], None] | None = None,
 ) -> MergeResult:
     """Merge source rows into a table, creating it if need be. A key stored twice stays twice.
 
@@ -48,36 +51,46 @@ def upsert(
         unique: The caller's promise that the source has one row per key, which saves a shuffle.
             Otherwise each key's greatest row by the rule's sequence counts.
         on_insert: Completes the rows that are about to be inserted, for instance with new keys.
+        on_matches: Sees what is about to change in a table that exists, before it does.
     """
     base = table.contents() if table.exists() else None
     if base is not None:
-        source = _in_stored_types(source, base)
+        source = in_stored_types(source, base)
     if not unique:
         source = latest(source, rule.keys, rule.sequence)
-    if base is None or not base.parts:
-        return insert(table, source if on_insert is None else on_insert(source))
-
-    seen, first_key = Observation(), named(rule.keys[0])
-    bounds = F.min(first_key).alias("least"), F.max(first_key).alias("greatest")
+    may_be_final = on_insert is None and not rule.on_update
+    if base is None or not (base.parts or on_matches):
+        completed = source if on_insert is None else on_insert(source)
+        return insert(table, by_key_range(completed, rule.keys))
+
+    seen, first_key = Observation(), rule.keys[0]
+    bounds = [bound.alias(name) for name, bound in key_bounds(first_key).items()]
+    source = by_key_range(source, rule.keys) if may_be_final else source
     draft = table.draft(source.observe(seen, F.count("*").alias("keys"), *bounds))
-    keys, least, greatest = (seen.get[name] for name in ("keys", "least", "greatest"))
+    keys = seen.get["keys"]
     if keys == 0:
         draft.discard()
         return MergeResult()
 
     with scratch_folder(table.path.spark) as scratch:
-        matches = find_matches(base, draft.read(), rule, _within(least, greatest, rule), scratch)
+        candidates = within(first_key, seen.get, or_null=rule.nulls_match)
+        matches = find_matches(base, draft.read(), rule, candidates, scratch)
+        if on_matches is not None and matches.ignored < keys:
+            on_matches(matches)
         inserted = keys - matches.updated - matches.ignored
-        draft_is_final = on_insert is None and not rule.on_update and matches.ignored == 0
+        draft_is_final = may_be_final and matches.ignored == 0
         copies_in_draft = 1 if draft_is_final else 0
 
-        pieces = [matches.remaining_rows()] if matches.files else []
+        changed = []
         if matches.most_copies > copies_in_draft:
-            pieces.append(matches.updated_rows(less=copies_in_draft))
+            changed.append(matches.updated_rows(less=copies_in_draft))
         if inserted and not draft_is_final:
             new_rows = matches.new_rows()
-            pieces.append(new_rows if on_insert is None else on_insert(new_rows))
-        drafts = [table.draft(_together(pieces, base))] if pieces else []
+            changed.append(new_rows if on_insert is None else on_insert(new_rows))
+        pieces = [by_key_range(together(changed, base), rule.keys)] if changed else []
+        if matches.files:
+            pieces.append(matches.remaining_rows())
+        drafts = [table.draft(together(pieces, base))] if pieces else []
 
     if draft_is_final:
         drafts.append(draft)
@@ -103,7 +116,8 @@ def insert(table: MergeTable, rows: DataFrame) -> MergeResult:
     return MergeResult(inserted=seen.get["rows"])
 
 
-def _in_stored_types(source: DataFrame, base: Contents) -> DataFrame:
+def in_stored_types(source: DataFrame, base: Contents) -> DataFrame:
+    """The source with its columns cast to the types that the table has."""
     given = dict(source.dtypes)
     differing = {
         column.name: named(column.name).cast(column.dataType)
@@ -113,15 +127,7 @@ def _in_stored_types(source: DataFrame, base: Contents) -> DataFrame:
     return source.withColumns(differing) if differing else source
 
 
-def _within(least: object, greatest: object, rule: MergeRule) -> Column:
-    """A filter that lets the scan skip stored files whose first keys lie outside the source's."""
-    # Other values might not come back from Python exactly as Spark holds them.
-    if not all(isinstance(end, int | str) and str(end).isascii() for end in (least, greatest)):
-        return F.lit(True)
-    key = named(rule.keys[0])
-    return key.between(least, greatest) | (key.isNull() & rule.nulls_match)
-
-
-def _together(pieces: list[DataFrame], base: Contents) -> DataFrame:
+def together(pieces: list[DataFrame], base: Contents) -> DataFrame:
+    """All rows of the pieces, in the table's columns."""
     columns = [named(name) for name in base.schema.names]
     return reduce(DataFrame.union, [piece.select(*columns) for piece in pieces])

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.columns import CREATED_AT, LINEAGE, STAMP, UPDATED_AT
-from starloom.functions.names import named, quoted
+from starloom.functions.names import named
 from starloom.functions.times import moment, utc_now
-from starloom.operators.keys import with_dense_keys
 from starloom.operators.latest import latest
 from starloom.operators.lookup import look_up
+from starloom.operators.members import merge_members
 from starloom.operators.merge_rule import MergeRule, Replace
-from starloom.operators.upsert import MergeResult, upsert
+from starloom.operators.ranges import by_key_range
+from starloom.operators.upsert import MergeResult
 from starloom.operators.watermark import BEFORE_ANY_LOAD, ResumePoint, newer_than, resume_point
-from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import MergeTable
 
 
@@ -27,10 +27,14 @@ class DimensionSpec:
     """A dimension with all columns of its source, apart from the lineage columns.
 
     Attributes:
-        source: The silver table that feeds it.
+        name: Its name in the gold layer, or ``schema.table`` in the session's catalog.
+        source: The silver table that feeds it, or any ``schema.table`` of the catalog.
         keys: The natural key. Source rows with a null in it are no members.
         stamp: The column that says when a source row changed.
         tie_break: Columns that order a member's source rows with equal stamps.
+        created_at: The audit column for the clock of the run that inserted a member.
+        updated_at: The one for the run that last wrote it. A source that has a column of either
+            name, or of the surrogate key's, is refused.
     """
 
     name: str
@@ -39,12 +43,24 @@ class DimensionSpec:
     surrogate_key: str
     stamp: str = STAMP
     tie_break: tuple[str, ...] = ()
+    created_at: str = CREATED_AT
+    updated_at: str = UPDATED_AT
+
+    @property
+    def added_columns(self) -> tuple[str, ...]:
+        return (self.surrogate_key, self.created_at, self.updated_at)
 
 
 def changed_members(
     source: DataFrame, spec: DimensionSpec, since: datetime, unique: bool = False
 ) -> DataFrame:
     """The latest row of each member that changed after ``since``."""
+    given = {name.lower() for name in source.columns}
+    if clashing := [name for name in spec.added_columns if name.lower() in given]:
+        raise ValueError(
+            f"{spec.name} would overwrite its source's {', '.join(clashing)};"
+            " give its surrogate key and audit columns other names"
+        )
     rows = newer_than(source, since, spec.stamp).dropna(subset=list(spec.keys))
     if not unique:
         rows = latest(rows, spec.keys, (spec.stamp, *spec.tie_break))
@@ -73,9 +89,30 @@ def load_dimension(
     if target.exists():
         point = resume_point(target.read(), spec.stamp, spec.surrogate_key)
     members = changed_members(source, spec, since or point.watermark, unique)
-    kept = {name: f"stored.{quoted(name)}" for name in (spec.surrogate_key, CREATED_AT)}
-    rule = MergeRule(spec.keys, (spec.stamp,), on_update=kept)
-    return _merge_members(members, target, spec, rule, point, clock)
+    if target.exists() and (lacking := _lacking_columns(members, target)):
+        raise ValueError(f"{spec.name} lacks its source's {', '.join(lacking)}; widen it first")
+    return _merge(members, target, spec, MergeRule(spec.keys, (spec.stamp,)), point, clock)
+
+
+def widen_dimension(
+    source: DataFrame, target: MergeTable, spec: DimensionSpec, clock: datetime | None = None
+) -> list[str]:
+    """Add the source's columns that the stored dimension lacks, and return their names.
+
+    A member gets the values of its latest source row if it was loaded from that row, and otherwise
+    nulls until its next load. A filled member is marked as written now; keys and stamps stay.
+    """
+    stored, members = target.read(), changed_members(source, spec, datetime.min)
+    added = _lacking_columns(members, target)
+    if added:
+        rows = look_up(stored, members, [*spec.keys, spec.stamp], added)
+        is_filled = F.array_contains(F.array(*[named(name).isNotNull() for name in added]), True)
+        written = F.when(is_filled, moment(clock or utc_now())).otherwise(named(spec.updated_at))
+        rows = rows.withColumn(spec.updated_at, written)
+        last = [spec.stamp, spec.created_at, spec.updated_at]
+        rows = rows.select(*map(named, [*rows.drop(*last).columns, *last]))
+        target.replace(by_key_range(rows, spec.keys))
+    return added
 
 
 def add_placeholders(
@@ -88,11 +125,11 @@ def add_placeholders(
     """
     stored = target.read()
     point = resume_point(stored, spec.stamp, spec.surrogate_key)
-    filled = (*spec.keys, spec.surrogate_key, CREATED_AT, UPDATED_AT)
+    filled = (*spec.keys, *spec.added_columns)
     blanks = {name: F.lit(None).cast(kind) for name, kind in stored.dtypes if name not in filled}
     members = ids.select(*spec.keys).dropna().distinct()
     members = members.withColumns({**blanks, spec.stamp: moment(BEFORE_ANY_LOAD)})
-    _merge_members(members, target, spec, MergeRule(spec.keys, replace=Replace.NEVER), point, clock)
+    _merge(members, target, spec, MergeRule(spec.keys, replace=Replace.NEVER), point, clock)
     return target.read().where(F.col(spec.surrogate_key) > point.highest_key)
 
 
@@ -105,7 +142,7 @@ def preview_changes(
     """
     members = changed_members(source, spec, resume_point(stored, spec.stamp).watermark)
     before = stored.withColumn("_before", F.struct(*compared))
-    both = look_up(members, before, spec.keys, [spec.surrogate_key, CREATED_AT, "_before"])
+    both = look_up(members, before, spec.keys, [spec.surrogate_key, spec.created_at, "_before"])
     differing = [F.when(~named(name).eqNullSafe(named(name, "_before")), name) for name in compared]
     changed = F.when(F.col("_before").isNotNull(), F.concat_ws(",", *differing))
     kind = F.when(changed.isNull(), "new").when(changed == "", "unchanged").otherwise("changed")
@@ -114,12 +151,17 @@ def preview_changes(
         kind.alias("change_type"),
         changed.alias("changed_columns"),
         spec.surrogate_key,
-        CREATED_AT,
+        spec.created_at,
         spec.stamp,
     )
 
 
-def _merge_members(
+def _lacking_columns(members: DataFrame, target: MergeTable) -> list[str]:
+    stored = {name.lower() for name in target.contents().schema.names}
+    return [name for name in members.columns if name.lower() not in stored]
+
+
+def _merge(
     members: DataFrame,
     target: MergeTable,
     spec: DimensionSpec,
@@ -128,11 +170,6 @@ def _merge_members(
     clock: datetime | None,
 ) -> MergeResult:
     now = moment(clock or utc_now())
-    audited = members.withColumns({CREATED_AT: now, UPDATED_AT: now})
-    with scratch_folder(target.path.spark) as scratch:
-
-        def with_keys(new_members: DataFrame) -> DataFrame:
-            after = max(point.highest_key, 0)
-            return with_dense_keys(new_members, spec.keys, spec.surrogate_key, after, scratch)
-
-        return upsert(target, audited, rule, unique=True, on_insert=with_keys)
+    audited = members.withColumns({spec.created_at: now, spec.updated_at: now})
+    after = max(point.highest_key, 0)
+    return merge_members(target, audited, rule, spec.surrogate_key, after, [spec.created_at])

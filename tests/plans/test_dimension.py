@@ -1,9 +1,11 @@
+from dataclasses import replace
+
 import pytest
 
-from starloom import DimensionSpec, MergeResult, load_dimension
+from starloom import DimensionSpec, MergeResult, load_dimension, widen_dimension
 from starloom.plans.dimension import add_placeholders, preview_changes
 from tests.compare import rows_of
-from tests.support import day
+from tests.support import SIXTEEN_FILES, day
 
 SPEC = DimensionSpec("dim_shops", "shops", ("id",), "shop_key")
 SHOPS = "id string, name string, ingested_at_silver timestamp_ntz"
@@ -71,3 +73,50 @@ def test_a_preview_tells_changed_from_resent_members(shops, loaded):
     preview = preview_changes(changes, loaded.read(), SPEC, ["name"])
     expected = [("m", "unchanged", ""), ("n", "changed", "name"), ("o", "new", None)]
     assert rows_of(preview, "id", "change_type", "changed_columns") == expected
+
+
+def test_a_source_keeps_its_own_audit_columns_or_is_refused(spark, table):
+    def source(name: str, changed: int):
+        schema = "id string, name string, created_at timestamp_ntz, Updated_At timestamp_ntz"
+        return spark.createDataFrame([("m", name, day(1), day(changed))], schema)
+
+    spec = replace(SPEC, stamp="Updated_At")
+    with pytest.raises(ValueError, match="overwrite its source's created_at, updated_at"):
+        load_dimension(source("M", 2), table, spec)
+    spec = replace(spec, created_at="inserted_at", updated_at="written_at")
+    with pytest.raises(ValueError, match="overwrite its source's name"):
+        load_dimension(source("M", 2), table, replace(spec, surrogate_key="name"))
+
+    load_dimension(source("M", 2), table, spec, day(10))
+    assert load_dimension(source("M2", 3), table, spec, day(20)) == MergeResult(updated=1)
+    assert rows_of(table.read()) == [(1, "m", "M2", day(1), day(3), day(10), day(20))]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "8k", "-1"])
+def test_a_load_over_many_ranges_numbers_without_gaps_and_spares_other_files(
+    shops, table, configure, broadcast_limit
+):
+    configure({**SIXTEEN_FILES, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    load_dimension(shops(*[(f"{n:04}", "old", 1) for n in range(0, 8000, 2)]), table, SPEC)
+    before = set(table.contents().files())
+    changes = shops(*[(f"{n:04}", "new", 2) for n in range(3000, 3200)])
+    assert load_dimension(changes, table, SPEC) == MergeResult(inserted=100, updated=100)
+    ids = [f"{n:04}" for n in (*range(0, 8000, 2), *range(3001, 3200, 2))]
+    assert rows_of(table.read(), "shop_key", "id") == list(enumerate(ids, 1))
+    assert table.read().where("name = 'new'").count() == 200
+    assert before & set(table.contents().files())
+
+
+def test_widening_fills_members_from_the_row_they_were_loaded_from(spark, loaded):
+    rows = [("m", "M", day(1), "gold"), ("n", "N", day(3), "old"), ("n", "N2", day(4), "blue")]
+    wider = spark.createDataFrame(rows, f"{SHOPS}, tier string")
+    with pytest.raises(ValueError, match="lacks its source's tier"):
+        load_dimension(wider, loaded, SPEC)
+    assert widen_dimension(wider, loaded, SPEC, day(20)) == ["tier"]
+    assert widen_dimension(wider, loaded, SPEC, day(21)) == []
+    assert rows_of(loaded.read()) == [
+        (1, "m", "M", "gold", day(1), day(10), day(20)),
+        (2, "n", "N", None, day(3), day(10), day(10)),
+    ]
+    load_dimension(wider, loaded, SPEC, day(22))
+    assert rows_of(loaded.read(), "shop_key", "tier") == [(1, "gold"), (2, "blue")]
