@@ -1,7 +1,7 @@
 """Parquet tables that a stopped job cannot leave half written.
 
-Spark writes rows to a new folder, and one rename makes them visible. No stored file is ever
-deleted or overwritten. A table has one writer at a time.
+Spark writes rows to a new folder, and one rename makes them visible. No file of an earlier run is
+ever deleted or overwritten. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from starloom.functions.names import quoted
+from starloom.sources.catalog import query_over, renew_views
 from starloom.sources.paths import OwnFolder, StoragePath
 
 # Left to its default, a file stream silently skips files a week older than the newest one.
@@ -83,6 +83,7 @@ class AppendTable:
     def publish(self, draft: Draft, batch: int) -> None:
         self.create(draft.schema)
         draft.folder.rename_to(self._folder_of(batch))
+        renew_views(self.path, self.as_sql)
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later batches do not affect the result."""
@@ -102,7 +103,7 @@ class AppendTable:
 
     def as_sql(self) -> str:
         """A query that reads the table, later batches included, without this library."""
-        return _query_over(self.path, ["batch-*"] if self.version() else [], self.schema())
+        return query_over(self.path, ["batch-*"] if self.version() else [], self.schema())
 
     def unused_files(self) -> list[str]:
         """Files of stopped runs, for the site's retention job. Ask while no load is running."""
@@ -150,6 +151,7 @@ class MergeTable:
         self.path = path
         self.checkpoint = path / "_checkpoint"
         self._lists = path / "_contents"
+        self._own_drafts: list[Draft] = []
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -174,7 +176,7 @@ class MergeTable:
     def as_sql(self) -> str:
         """A query that reads the rows as they are now, without this library."""
         contents = self.contents()
-        return _query_over(self.path, contents.parts, contents.schema)
+        return query_over(self.path, contents.parts, contents.schema)
 
     def create(self, schema: StructType) -> None:
         """Create the empty table, or check the columns of the one that is there."""
@@ -184,7 +186,8 @@ class MergeTable:
             self._write_list(1, schema, [])
 
     def draft(self, rows: DataFrame) -> Draft:
-        return Draft.write(rows, self.path)
+        self._own_drafts.append(Draft.write(rows, self.path))
+        return self._own_drafts[-1]
 
     def replace(self, rows: DataFrame, note: str | None = None) -> None:
         """Make these rows the whole table, creating it if need be."""
@@ -210,6 +213,13 @@ class MergeTable:
         unused = stored.difference(self.contents().files())
         return [str(self.path / file) for file in sorted(unused)]
 
+    def discard_superseded(self) -> None:
+        """Remove the folders that this very object has written and no longer needs."""
+        in_use = {part.partition("/")[0] for part in self.contents().parts}
+        for draft in self._own_drafts:
+            if draft.folder.name not in in_use:
+                draft.discard()
+
     def _list_file(self, version: int) -> StoragePath:
         return self._lists / f"{version:010d}.json"
 
@@ -218,19 +228,13 @@ class MergeTable:
     ) -> None:
         listed = {"schema": schema.jsonValue(), "parts": parts, "note": note}
         self._list_file(version).create_json(listed)
+        renew_views(self.path, self.as_sql)
 
 
 def _files_of(table: StoragePath, part: str) -> list[str]:
     return [part] if "/" in part else [f"{part}/{name}" for name in (table / part).names()]
 
 
-def _query_over(table: StoragePath, parts: Collection[str], schema: StructType) -> str:
-    if not parts:
-        return f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema.toNullable().toDDL()}>>))"
-    files = table.absolute().pattern + "/{" + ",".join(parts) + "}"
-    return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{quoted(files)}"
-
-
 def _require_columns(stored: StructType, given: StructType, path: StoragePath) -> None:
     if lacking := _columns_not_in(given, stored):
         raise ValueError(f"rows for {path} lack the columns {lacking}")

@@ -75,3 +75,13 @@ def test_a_path_may_hold_spaces_commas_and_brackets(spark, folder):
     table.replace(spark.range(0, 2, numPartitions=2))
     contents = table.contents()
     assert rows_of(contents.read(contents.files())) == [(0,), (1,)]
+
+
+def test_a_table_discards_only_superseded_folders_that_it_wrote_itself(spark, table):
+    MergeTable(table.path).replace(spark.range(1))
+    of_earlier_run = [str(table.path / file) for file in table.contents().files()]
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    table.discard_superseded()
+    assert table.unused_files() == of_earlier_run
+    assert table.read().count() == 3
