@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from starloom.columns import STAMP
 from starloom.functions.names import named
 from starloom.operators.latest import latest
-from starloom.operators.lookup import look_up
+from starloom.operators.lookup import Lookup, look_up_each
 from starloom.operators.merge_rule import MergeRule
 from starloom.operators.upsert import MergeResult, upsert
 from starloom.operators.watermark import BEFORE_ANY_LOAD, newer_than, resume_point
 from starloom.plans.dimension import DimensionSpec
 from starloom.sources.tables import MergeTable
-from starloom.streaming.runner import drain
+from starloom.streaming.runner import drain_into
 
 # The rows of each dimension, by its name.
 Dimensions = Mapping[str, DataFrame]
@@ -48,13 +48,19 @@ class Link:
     def key(self) -> str:
         return self.role or self.dimension.surrogate_key
 
+    def lookup(self, dimensions: Dimensions, as_column: str) -> Lookup:
+        """How to find the surrogate key of a fact's member."""
+        key = {as_column: self.dimension.surrogate_key}
+        return Lookup(dimensions[self.dimension.name], self.on, key)
+
 
 @dataclass(frozen=True)
 class FactSpec:
     """A fact table.
 
     Attributes:
-        source: The silver table that feeds it.
+        name: Its name in the gold layer, or ``schema.table`` in the session's catalog.
+        source: The silver table that feeds it, or any ``schema.table`` of the catalog.
         keys: The merge key. A null in it matches no stored row.
         columns: The source's columns to keep, the keys and the stamp among them.
         links: The dimensions to look surrogate keys up in.
@@ -86,14 +92,14 @@ def with_attributes(
     facts: DataFrame, dimensions: Dimensions, spec: FactSpec, attributes: Collection[str]
 ) -> DataFrame:
     """Add the named columns of the facts' members, null unless key and id both fit a member."""
-    rows = facts
+    lookups = []
     for link in spec.links:
         members = dimensions[link.dimension.name]
         take = [name for name in attributes if name in members.columns]
         if take:
             on = {link.key: link.dimension.surrogate_key, **link.on}
-            rows = look_up(rows, members, on, take, origin=facts)
-    return rows
+            lookups.append(Lookup(members, on, take))
+    return look_up_each(facts, lookups, origin=facts)
 
 
 def pending_rows(
@@ -138,14 +144,11 @@ def stream_into_fact(
 ) -> None:
     """Merge every new batch of a stream. There is no watermark, so late deliveries count too."""
     target.create(fact_rows(changes, dimensions, spec).schema)
-    drain(changes, target.checkpoint, lambda batch, _: merge_facts(batch, dimensions, target, spec))
+    drain_into(changes, target, lambda batch, _: merge_facts(batch, dimensions, target, spec))
 
 
 def _with_keys(
     rows: DataFrame, dimensions: Dimensions, spec: FactSpec, origin: DataFrame
 ) -> DataFrame:
-    rows = rows.select(*map(named, spec.columns))
-    for link in spec.links:
-        key = {link.key: link.dimension.surrogate_key}
-        rows = look_up(rows, dimensions[link.dimension.name], link.on, key, origin=origin)
-    return rows
+    lookups = [link.lookup(dimensions, link.key) for link in spec.links]
+    return look_up_each(rows.select(*map(named, spec.columns)), lookups, origin)

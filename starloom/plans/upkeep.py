@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starloom.functions.names import named
 from starloom.functions.times import moment
 from starloom.operators.latest import latest
-from starloom.operators.lookup import look_up
+from starloom.operators.lookup import look_up, look_up_each
+from starloom.operators.ranges import by_key_range
 from starloom.operators.watermark import resume_point
 from starloom.plans.fact import Dimensions, FactSpec, Link
 from starloom.sources.tables import Contents, MergeTable
@@ -41,10 +42,12 @@ def judge_keys(facts: DataFrame, members: DataFrame, link: Link) -> DataFrame:
     return judged.select(*map(named, facts.columns), verdict.alias("verdict"))
 
 
-def control_totals(facts: DataFrame, spec: FactSpec, measure: str) -> DataFrame:
-    """Per day of the stamp: rows, distinct keys, a measure's sum, and rows with all their keys."""
+def control_totals(
+    facts: DataFrame, spec: FactSpec, measure: str, by: str | None = None
+) -> DataFrame:
+    """Rows, distinct keys, a measure's sum and fully keyed rows, ``by`` a column or stamp day."""
     has_keys = [named(link.key).isNotNull() for link in spec.links]
-    return facts.groupBy(F.to_date(spec.stamp).alias("stamp_day")).agg(
+    return facts.groupBy(by or F.to_date(spec.stamp).alias("stamp_day")).agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct(*spec.keys).alias("distinct_keys"),
         F.sum(measure).alias(f"total_{measure}"),
@@ -60,15 +63,16 @@ def repair_keys(target: MergeTable, dimensions: Dimensions, spec: FactSpec) -> D
     """
     base = target.contents()
     facts = base.read()
-    rows = facts.withColumn("repaired_keys", F.lit(0))
-    for link in spec.links:
-        right_key = {"_right_key": link.dimension.surrogate_key}
-        rows = look_up(rows, dimensions[link.dimension.name], link.on, right_key, origin=facts)
-        differs = ~F.col("_right_key").eqNullSafe(named(link.key))
-        repaired_keys = F.col("repaired_keys") + differs.cast("int")
-        rows = rows.withColumns({link.key: F.col("_right_key"), "repaired_keys": repaired_keys})
-        rows = rows.drop("_right_key")
-    return _rewrite(target, base, rows)
+    right = {link.key: f"_right_{link.key}" for link in spec.links}
+    lookups = [link.lookup(dimensions, right[link.key]) for link in spec.links]
+    differing = [(~named(new).eqNullSafe(named(key))).cast("int") for key, new in right.items()]
+    rows = (
+        look_up_each(facts, lookups, origin=facts)
+        .withColumn("repaired_keys", sum(differing, F.lit(0)))
+        .withColumns({key: named(new) for key, new in right.items()})
+        .drop(*right.values())
+    )
+    return _rewrite(target, base, by_key_range(rows, spec.keys))
 
 
 def remove_duplicates(target: MergeTable, spec: FactSpec) -> DataFrame:
@@ -78,7 +82,7 @@ def remove_duplicates(target: MergeTable, spec: FactSpec) -> DataFrame:
     """
     base = target.contents()
     kept = latest(base.read(), spec.keys, [spec.stamp], removed_rows=F.count("*") - 1)
-    return _rewrite(target, base, kept)
+    return _rewrite(target, base, by_key_range(kept, spec.keys))
 
 
 def compact(target: MergeTable, cluster_by: Sequence[str], files: int | None = None) -> None:

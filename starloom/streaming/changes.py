@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.operators.merge_rule import MergeRule
 from starloom.operators.upsert import upsert
 from starloom.sources.tables import MergeTable
-from starloom.streaming.runner import drain
+from starloom.streaming.runner import drain_into
 
 _WRITE_AUDIT = {"inserted_by": "stored.inserted_by", "times_written": "stored.times_written + 1"}
 
@@ -32,4 +32,4 @@ def apply_changes(
         changes = changes.withColumns(audit).drop(audit_by)
     rule = MergeRule(tuple(keys), tuple(sequence), on_update=_WRITE_AUDIT if audit_by else {})
     target.create(changes.schema)
-    drain(changes, target.checkpoint, lambda batch, _: upsert(target, batch, rule))
+    drain_into(changes, target, lambda batch, _: upsert(target, batch, rule))

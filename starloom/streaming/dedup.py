@@ -6,39 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named
-from starloom.operators.skew import splittable_match
+from starloom.operators.matches import file_checksum, files_with
+from starloom.operators.merge_rule import MergeRule, Replace
+from starloom.operators.ranges import by_key_range, key_bounds, within
 from starloom.operators.upsert import insert
 from starloom.sources.paths import StoragePath
-from starloom.sources.scratch import scratch_folder, stage
-from starloom.sources.tables import MergeTable
-from starloom.streaming.runner import drain
+from starloom.sources.scratch import scratch_folder, stage_and_measure
+from starloom.sources.tables import Contents, MergeTable
+from starloom.streaming.runner import drain_into
+
+RECORD_HASH = "record_hash"
 
 
 def append_unseen(records: DataFrame, target: MergeTable) -> None:
     """Append each distinct record once, however far apart its copies arrive. Nulls are equal.
 
-    The target is its own memory, so nothing expires; no stored file is ever rewritten.
+    The target is its own memory, so nothing expires; no stored file is ever rewritten. It holds a
+    ``record_hash`` beside each record, and lies in ranges of the first column, best an id.
     """
+    columns = records.columns
+    records = records.withColumn(RECORD_HASH, F.xxhash64(*map(named, columns)))
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        stored = target.contents()
+        stored, unseen = target.contents(), batch.distinct()
         with scratch_folder(target.path.spark) as scratch:
-            unseen = _without_seen(batch, stored.read(), scratch) if stored.parts else batch
-            insert(target, unseen.distinct())
+            if stored.parts:
+                unseen = _without_seen(unseen, stored, columns, scratch)
+            insert(target, by_key_range(unseen, [columns[0], RECORD_HASH]))
 
     target.create(records.schema)
-    drain(records, target.checkpoint, apply_batch)
-
-
-def _without_seen(batch: DataFrame, stored: DataFrame, scratch: StoragePath) -> DataFrame:
-    """Hashes of eight bytes find the few suspects, which are then compared value by value."""
-    new_values = [named(name, "batch") for name in batch.columns]
-    old_values = [named(name, "stored") for name in batch.columns]
-    batch, stored = batch.alias("batch"), stored.alias("stored")
-    new_hashes = batch.select(F.xxhash64(*new_values).alias("_hash")).distinct()
-    old_hashes = stored.select(F.xxhash64(*old_values).alias("_hash"))
-    shared = stage(old_hashes.join(new_hashes, "_hash", "left_semi"), scratch)
-
-    suspects = stored.join(shared, F.xxhash64(*old_values) == F.col("_hash"), "left_semi")
-    same_record = splittable_match(new_values, old_values, nulls_match=True)
-    return batch.join(stage(suspects, scratch).alias("stored"), same_record, "left_anti")
+    drain_into(records, target, apply_batch)
+
+
+def _without_seen(
+    batch: DataFrame, stored: Contents, columns: list[str], scratch: StoragePath
+) -> DataFrame:
+    """The stored hashes alone find the suspects, and only their files are read in full."""
+    batch, bounds = stage_and_measure(batch, scratch, **key_bounds(columns[0]))
+    nearby = stored.read().where(within(columns[0], bounds, or_null=True))
+    shared = nearby.select(RECORD_HASH, file_checksum().alias("_file"))
+    shared = shared.join(batch.select(RECORD_HASH), RECORD_HASH, "left_semi")
+    shared, found = stage_and_measure(shared, scratch, files=F.collect_set("_file"))
+    if not found["files"]:
+        return batch
+    suspects = stored.read(files_with(set(found["files"]), stored))
+    suspects = suspects.join(shared, RECORD_HASH, "left_semi")
+    same_record = MergeRule(tuple(columns), replace=Replace.NEVER, nulls_match=True).matches()
+    return batch.alias("source").join(suspects.alias("stored"), same_record, "left_anti")

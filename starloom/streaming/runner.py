@@ -9,11 +9,47 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from starloom.sources.paths import StoragePath
+from starloom.sources.tables import AppendTable, MergeTable
 
 # PySpark sets foreachBatch up when it is first used, and not safely for several threads at once.
 _FIRST_USE = Lock()
 
 
+class ProgressLost(Exception):
+    """A table's checkpoint is not the one under which the table was filled."""
+
+
+def drain_into(
+    stream: DataFrame,
+    table: AppendTable | MergeTable,
+    apply_batch: Callable[[DataFrame, int], object],
+) -> None:
+    """Like ``drain``, under the table's checkpoint, if that is the one it was filled under.
+
+    Batch numbers start from 0 again with every new checkpoint, so the table would take new batches
+    for ones that it has. It therefore keeps the stream's id, and raises ``ProgressLost`` for
+    another one before anything is written.
+    """
+    own, filled_by = table.checkpoint / "metadata", table.path / "_stream.json"
+    has_progress = own.exists() and bool((table.checkpoint / "offsets").names())
+    if filled_by.exists():
+        is_lost = not has_progress or own.read_json()["id"] != filled_by.read_json()["id"]
+    else:
+        is_lost = not has_progress and isinstance(table, AppendTable) and table.version() > 0
+    if is_lost:
+        raise ProgressLost(
+            f"{table.checkpoint} does not hold the progress of the table at {table.path};"
+            " restore it, or rebuild the table with a full refresh"
+        )
+
+    def claim_and_apply(batch: DataFrame, number: int) -> None:
+        if not filled_by.exists():
+            filled_by.create_json(own.read_json())
+        apply_batch(batch, number)
+
+    drain(stream, table.checkpoint, claim_and_apply)
+
+
 def drain(
     stream: DataFrame, checkpoint: StoragePath, apply_batch: Callable[[DataFrame, int], object]
 ) -> None:

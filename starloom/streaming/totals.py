@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.exact_sums import exponent_of, from_units, to_units
-from starloom.operators.latest import latest
-from starloom.operators.lookup import look_up
-from starloom.sources.tables import AppendTable, MergeTable
-from starloom.streaming.runner import drain
+from starloom.operators.matches import Matches
+from starloom.operators.merge_rule import MergeRule
+from starloom.operators.upsert import upsert
+from starloom.sources.tables import MergeTable
+from starloom.streaming.runner import drain_into
 
 
 @dataclass(frozen=True)
@@ -36,43 +37,34 @@ class TotalsSpec:
 
 
 def maintain_totals(
-    changes: DataFrame, versions: AppendTable, totals: MergeTable, spec: TotalsSpec
+    changes: DataFrame, current: MergeTable, totals: MergeTable, spec: TotalsSpec
 ) -> None:
-    """After each batch, add its rows to the totals and take out the rows that have lost to others.
+    """After each batch, add its rows to the totals and take out the rows that they replace.
 
-    ``versions`` keeps one row per key and batch and is never rewritten. The totals note the last
-    batch they hold, so a batch that comes again is not counted twice. Rows without a key do not
-    count.
+    ``current`` keeps one row per key, in key ranges, and only files with a replaced row are read in
+    full. The totals change first and note their batch, so one that comes again after a stop is not
+    counted twice. Rows without a key do not count.
     """
     needed = dict.fromkeys([*spec.keys, *spec.sequence, *spec.groups, spec.amount])
     changes = changes.select(*needed).dropna(subset=list(spec.keys))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        stored = totals.contents()
-        if stored.note == f"batch {number}":
-            return
-        versions.append(latest(batch, spec.keys, spec.sequence), number)
-        new = versions.read_batches([number])
-        moves = _moves(new, spec, sign=1)
-        if number > 0:
-            losers = _losers(new, versions.read_batches(range(number)), spec)
-            so_far = stored.read().select(*spec.groups, F.inline("_exact"))
-            moves = moves.unionByName(_moves(losers, spec, sign=-1)).unionByName(so_far)
-        totals.replace(_add_up(moves, spec), note=f"batch {number}")
-
+        def move_totals(matches: Matches) -> None:
+            stored = totals.contents()
+            if stored.note == f"batch {number}":
+                return
+            moves = stored.read().select(*spec.groups, F.inline("_exact"))
+            added = matches.new_rows().unionByName(matches.updated_rows().drop("_copies"))
+            moves = moves.unionByName(_moves(added if matches.ignored else matches.source, spec, 1))
+            if matches.files:
+                moves = moves.unionByName(_moves(matches.replaced_rows(), spec, sign=-1))
+            totals.replace(_add_up(moves, spec), note=f"batch {number}")
+
+        upsert(current, batch, MergeRule(spec.keys, spec.sequence), on_matches=move_totals)
+
+    current.create(changes.schema)
     totals.create(_add_up(_moves(changes, spec, sign=1), spec).schema)
-    drain(changes, totals.checkpoint, apply_batch)
-
-
-def _losers(new: DataFrame, earlier: DataFrame, spec: TotalsSpec) -> DataFrame:
-    """For each key that came before: the lesser of its new row and the row that counted so far."""
-    version = F.struct(*[name for name in new.columns if name not in spec.keys])
-    return (
-        look_up(earlier, new.withColumn("_new", version), spec.keys, ["_new"], how="inner")
-        .groupBy(*spec.keys)
-        .agg(F.least(F.max(version), F.max("_new")).alias("_loser"))
-        .select(*spec.keys, "_loser.*")
-    )
+    drain_into(changes, totals, apply_batch)
 
 
 def _moves(rows: DataFrame, spec: TotalsSpec, sign: int) -> DataFrame:

@@ -8,24 +8,27 @@ arrival turns up later, so the order in which the two streams are read does not
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.times import moment
+from starloom.functions.times import epoch_micros
 from starloom.operators.lookup import look_up
 from starloom.operators.merge_rule import MergeRule, Replace
 from starloom.operators.upsert import upsert
-from starloom.operators.watermark import resume_point
+from starloom.sources.scratch import scratch_folder, stage_and_measure
 from starloom.sources.tables import MergeTable
-from starloom.streaming.runner import drain
+from starloom.streaming.runner import drain_into
 
 READY = "ready"
 WAITED = "waited"
 WAITING = "waiting"
 EXPIRED = "expired"
 
+# Outcomes keep their deadline as a number, by which a revision skips the files of old rows.
+DEADLINE = "deadline_micros"
+
 _VERDICT = ("outcome", "released_at")
 
 
@@ -45,29 +48,34 @@ def wait_for_members(
     """Store every row with its ``outcome`` and the time it was ``released_at``.
 
     A row is ready if its member was there first, has waited if the member came in time, and has
-    expired once other members have arrived after its deadline. Until then it is waiting.
+    expired once other members have arrived after its deadline. Until then it is waiting. A batch
+    judges again only the waiting rows, and those whose member's first arrival it has changed.
     """
     member_events = members.select(spec.member_id, F.col(spec.time).alias("arrived_at")).dropna()
     first_arrival = MergeRule((spec.member_id,), ("arrived_at",), Replace.IF_LESS)
+    rows = rows.withColumn(DEADLINE, epoch_micros(F.col(spec.time) + F.lit(spec.patience)))
 
-    def apply_batch(batch: DataFrame, _: int) -> None:
+    def apply_batch(batch: DataFrame, number: int) -> None:
         is_member = F.col("arrived_at").isNotNull()
         arrived = batch.where(is_member).groupBy(spec.member_id)
-        arrived = arrived.agg(F.min("arrived_at").alias("arrived_at"))
+        arrived = arrived.agg(F.min("arrived_at").alias("arrived_at"), F.lit(number).alias("batch"))
         upsert(arrivals, arrived, first_arrival, unique=True)
         known = arrivals.read()
-        now = resume_point(known, "arrived_at").watermark
-
-        judged = _judge(batch.where(~is_member).select(*rows.columns), known, now, spec)
-        held = judged.where(F.col("outcome") != READY)
-        if outcomes.exists():
-            held = held.unionByName(_revised(outcomes.read(), known, now, spec))
-        # Ready rows are final and by far the most. In files of their own, no revision moves them.
-        for part in (held, judged.where(F.col("outcome") == READY)):
-            upsert(outcomes, part.distinct(), _revision(spec), unique=True)
+        now = F.lit(known.agg(F.max(_arrival())).first()[0]).cast("bigint")
+
+        new = batch.where(~is_member).select(*rows.columns)
+        new = look_up(new, known, [spec.member_id], ["arrived_at"], origin=new)
+        judged = _judge(new, now, spec)
+        with scratch_folder(outcomes.path.spark) as scratch:
+            if outcomes.exists():
+                changed = known.where(F.col("batch") == number)
+                changed, measured = stage_and_measure(changed, scratch, earliest=F.min(_arrival()))
+                revised = _revised(outcomes.read(), changed, measured["earliest"], now, spec)
+                judged = judged.unionByName(revised)
+            upsert(outcomes, judged.distinct(), _revision(spec), unique=True)
 
     events = rows.unionByName(member_events, allowMissingColumns=True)
-    drain(events, outcomes.checkpoint, apply_batch)
+    drain_into(events, outcomes, apply_batch)
 
 
 def expire_waiting(outcomes: MergeTable, spec: WaitSpec) -> None:
@@ -80,24 +88,31 @@ def _revision(spec: WaitSpec) -> MergeRule:
     return MergeRule((spec.row_id,), _VERDICT, Replace.IF_DIFFERENT)
 
 
-def _revised(outcomes: DataFrame, arrivals: DataFrame, now: datetime, spec: WaitSpec) -> DataFrame:
-    """The stored rows whose outcome or release time is no longer what it was."""
-    verdict = F.struct(*_VERDICT)
-    held = outcomes.where(F.col("outcome") != READY).withColumn("_before", verdict).drop(*_VERDICT)
-    return _judge(held, arrivals, now, spec).where(verdict != F.col("_before")).drop("_before")
+def _revised(
+    outcomes: DataFrame, changed: DataFrame, earliest: int | None, now: Column, spec: WaitSpec
+) -> DataFrame:
+    """The stored rows that get another verdict, by the time or by the ``changed`` arrivals."""
+    is_waiting, verdict = F.col("outcome") == WAITING, F.struct(*_VERDICT)
+    in_reach = (F.col("outcome") != READY) & (F.col(DEADLINE) >= F.lit(earliest).cast("bigint"))
+    held = outcomes.where(is_waiting | in_reach).withColumn("_before", verdict).drop(*_VERDICT)
+    affected = look_up(held, changed, [spec.member_id], ["arrived_at"], origin=held)
+    affected = affected.where((F.col("_before.outcome") == WAITING) | F.isnotnull("arrived_at"))
+    return _judge(affected, now, spec).where(verdict != F.col("_before")).drop("_before")
 
 
-def _judge(rows: DataFrame, arrivals: DataFrame, now: datetime, spec: WaitSpec) -> DataFrame:
+def _judge(rows: DataFrame, now: Column, spec: WaitSpec) -> DataFrame:
+    """Put the verdict in place of the member's ``arrived_at``."""
     time, arrival = F.col(spec.time), F.col("arrived_at")
-    deadline = time + F.lit(spec.patience)
+    came_in_time = _arrival() <= F.col(DEADLINE)
     outcome = (
         F.when(arrival <= time, READY)
-        .when(arrival <= deadline, WAITED)
-        .when(arrival.isNull() & (moment(now) <= deadline), WAITING)
-        .otherwise(EXPIRED)
-    )
-    released_at = F.when(arrival <= deadline, F.greatest(time, arrival))
-    with_arrival = look_up(rows, arrivals, [spec.member_id], ["arrived_at"], origin=rows)
-    return with_arrival.select(
-        *rows.columns, outcome.alias("outcome"), released_at.alias("released_at")
+        .when(came_in_time, WAITED)
+        .when(arrival.isNotNull() | (now > F.col(DEADLINE)), EXPIRED)
+        .otherwise(WAITING)
     )
+    released_at = F.when(came_in_time, F.greatest(time, arrival))
+    return rows.withColumns({"outcome": outcome, "released_at": released_at}).drop("arrived_at")
+
+
+def _arrival() -> Column:
+    return epoch_micros(F.col("arrived_at"))

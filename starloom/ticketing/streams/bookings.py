@@ -15,10 +15,9 @@ from starloom.operators.quality import accepted
 from starloom.plans.fact import stream_into_fact
 from starloom.plans.lakehouse import Lakehouse
 from starloom.plans.silver import AS_LANDED, silver_rows
-from starloom.sources.tables import AppendTable
-from starloom.streaming.dedup import append_unseen
+from starloom.streaming.dedup import RECORD_HASH, append_unseen
 from starloom.streaming.totals import TotalsSpec, maintain_totals
-from starloom.streaming.waiting import WaitSpec, expire_waiting, wait_for_members
+from starloom.streaming.waiting import DEADLINE, WaitSpec, expire_waiting, wait_for_members
 from starloom.ticketing.model import COLUMNS, FACT_BOOKINGS, SILVER
 from starloom.ticketing.snapshot import DECEMBER, MID_YEAR, Snapshot
 
@@ -54,10 +53,9 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Keep revenue per airport and sales day current, moving it when a booking is amended."""
     snapshot = Snapshot(spark, folder)
     lakehouse = snapshot.lakehouse()
-    versions = AppendTable(lakehouse.root / "silver" / "booking_versions")
-    totals = lakehouse.gold("daily_revenue")
+    current, totals = lakehouse.silver("current_bookings"), lakehouse.gold("daily_revenue")
     for _ in snapshot.backfill(lakehouse, ["bookings"], BATCH_CUTS):
-        maintain_totals(_typed_bookings(lakehouse), versions, totals, DAILY_REVENUE)
+        maintain_totals(_typed_bookings(lakehouse), current, totals, DAILY_REVENUE)
     return totals.read().select(*DAILY_REVENUE.columns)
 
 
@@ -68,7 +66,7 @@ def stream_booking_dedup(spark: SparkSession, folder: str) -> DataFrame:
     target = lakehouse.silver("distinct_bookings")
     for _ in snapshot.backfill(lakehouse, ["bookings"], BATCH_CUTS):
         append_unseen(_valid_bookings(lakehouse).select(*COLUMNS["bookings"]), target)
-    return target.read()
+    return target.read().drop(RECORD_HASH)
 
 
 def stream_booking_passenger_wait(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +79,7 @@ def stream_booking_passenger_wait(spark: SparkSession, folder: str) -> DataFrame
         passengers = lakehouse.bronze("passengers").read_stream()
         wait_for_members(lines, passengers, arrivals, outcomes, WAIT_FOR_PASSENGER)
     expire_waiting(outcomes, WAIT_FOR_PASSENGER)
-    return outcomes.read().drop(LANDED_AT)
+    return outcomes.read().drop(LANDED_AT, DEADLINE)
 
 
 def _valid_bookings(lakehouse: Lakehouse) -> DataFrame:

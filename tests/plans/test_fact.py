@@ -1,4 +1,5 @@
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from starloom.plans.upkeep import (
     remove_duplicates,
     repair_keys,
 )
+from starloom.sources.scratch import stage
 from tests.compare import rows_of
-from tests.support import Feed, day
+from tests.support import SIXTEEN_FILES, Feed, day, rows_read_by, rows_scanned
 
 PLACES = DimensionSpec("dim_places", "places", ("place",), "place_key")
 SPEC = FactSpec(
@@ -95,6 +97,40 @@ def test_compaction_keeps_the_rows_and_divides_even_a_hot_value(spark, table):
     assert sizes[-1][0] < 1600
 
 
+def test_compacted_files_overlap_only_at_their_edges_and_can_be_skipped(spark, table):
+    table.replace(spark.range(0, 6000, numPartitions=6).selectExpr("id % 60 AS day"))
+    assert rows_scanned(table.read().where("day = 25")) == 6000
+    compact(table, ["day"], files=6)
+    per_file = table.read().groupBy("_metadata.file_name").agg(F.min("day"), F.max("day"))
+    spans = rows_of(per_file.drop("file_name"))
+    assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
+    assert rows_scanned(table.read().where("day = 25")) < 2500
+
+
+@pytest.mark.parametrize("also_resent", [[], [5]])
+def test_amending_neighbouring_keys_rewrites_at_most_two_files(
+    trips, places, table, configure, also_resent
+):
+    def files_after(numbers, stamp):
+        rows = [(n, "a", "b", day(1 if n in also_resent else stamp), 1) for n in numbers]
+        load_fact(trips(*rows), places("ab"), table, SPEC, since=datetime.min)
+        return set(table.contents().files())
+
+    configure(SIXTEEN_FILES)
+    files_after([5], stamp=1)
+    before = files_after(range(4000), stamp=2)
+    assert len(before) >= 16 and 1 <= len(before - files_after(range(1700, 1800), stamp=3)) <= 2
+    assert rows_of(table.read().groupBy("stamp").count())[-1] == (day(3), 100)
+
+
+def test_one_scan_finds_the_hot_ids_of_all_links(spark, folder, places, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    columns = ["id AS trip", "'a' AS start", "string(id) AS end", "localtimestamp() AS stamp"]
+    source = stage(spark.range(5000).selectExpr(*columns), folder)
+    spec = replace(SPEC, links=(*SPEC.links, Link(PLACES, ("start",), "home_key")))
+    assert rows_read_by(spark, lambda: fact_rows(source, places("ab"), spec)) == 5000
+
+
 def test_a_fact_must_keep_its_keys_stamp_and_ids():
     with pytest.raises(ValueError, match="must include end, stamp"):
         replace(SPEC, columns=("trip", "start"))

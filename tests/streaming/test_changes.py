@@ -24,5 +24,6 @@ def test_each_record_is_stored_once_across_a_stop(folder, table):
 
     # Spark's hash skips nulls, so (None, "a") hashes like the stored ("a", None).
     append_unseen(feed.send([("a", None), (None, "a"), ("A", None), (None, None)]), table)
-    assert rows_of(table.read()) == [("A", None), ("a", None), (None, "a"), (None, None)]
+    records = rows_of(table.read(), "one", "other")
+    assert records == [("A", None), ("a", None), (None, "a"), (None, None)]
     assert files < set(table.contents().files())

@@ -3,7 +3,7 @@ from random import Random
 
 import pytest
 
-from starloom import AppendTable, MergeTable
+from starloom import MergeTable
 from starloom.streaming.totals import TotalsSpec, maintain_totals
 from tests.compare import rows_of
 from tests.support import Feed, stopped_after
@@ -19,7 +19,7 @@ def feed(folder):
 @pytest.fixture
 def follow(folder, table):
     def totals_after(stream) -> list[tuple]:
-        maintain_totals(stream, AppendTable(folder / "versions"), table, SPEC)
+        maintain_totals(stream, MergeTable(folder / "current"), table, SPEC)
         return rows_of(table.read(), *SPEC.columns)
 
     return totals_after
@@ -54,10 +54,10 @@ def test_an_amendment_takes_its_money_along_without_a_remainder(feed, follow):
     assert follow(feed.send(amended)) == [("a", 1, 0.1), ("c", 1, None), ("d", 4, 4.0)]
 
 
-@pytest.mark.parametrize("step", [(AppendTable, "append"), (MergeTable, "replace")])
+@pytest.mark.parametrize("step", ["draft", "replace", "swap"])
 def test_a_batch_that_was_stopped_counts_once(feed, follow, step):
     follow(feed.send([(1, 1, "a", 1.0), (2, 1, "a", 2.0)]))
     stream = feed.send([(1, 2, "b", 4.0)])
-    with stopped_after(*step):
+    with stopped_after(MergeTable, step):
         follow(stream)
     assert follow(stream) == [("a", 1, 2.0), ("b", 1, 4.0)]
