@@ -23,9 +23,9 @@ from starloom.functions.names import named
 from starloom.operators.records import FrozenSchema, to_records, with_layout
 from starloom.sources import landing
 from starloom.sources.paths import StoragePath
-from starloom.sources.scratch import scratch_folder, stage_and_measure
+from starloom.sources.scratch import scratch_folder
 from starloom.sources.tables import AppendTable
-from starloom.streaming.runner import drain
+from starloom.streaming.runner import drain_into
 
 _FROZEN_SCHEMA_FILE = "_frozen_schema.json"
 _ORIGIN = {LINE_ID: "long", SOURCE_FILE: "string", LANDED_AT: "timestamp_ntz", LOAD_RUN: "integer"}
@@ -37,11 +37,11 @@ class SourceSpec:
     """A sender of CSV files.
 
     Attributes:
-        columns: The header names to load. If None, they are all names in the first batch of
-            files. Either way they are stored with the table, and never change.
+        columns: The header names to load. If None, they are all names in the files of the
+            first run that finds any. Either way they are stored with the table, and never change.
         landed_at: SQL for the time a file arrived, over its URI ``file`` and its ``modified_at``.
         max_batch_files: The most files in one batch, which is the work that a stop can cost.
-            With None, one batch takes all files that are waiting.
+            With None, one batch takes all files that are waiting. The values loaded are the same.
     """
 
     name: str
@@ -64,9 +64,19 @@ def ingest(
 
     def load(batch: DataFrame, number: int) -> None:
         if not bronze.has_batch(number):
-            _load_batch(landing.with_rows(batch), number, bronze, source, run)
+            _load_batch(landing.with_rows(batch), number, folder, bronze, source, run)
 
-    drain(landing.new_lines(folder, source.max_batch_files), bronze.checkpoint, load)
+    drain_into(landing.new_lines(folder, source.max_batch_files), bronze, load)
+
+
+def freeze_from_headers(bronze: AppendTable, headers: DataFrame) -> FrozenSchema | None:
+    """Freeze a table that is not frozen yet at all names in the headers, if there are any headers.
+
+    ``headers`` has each ``file`` with its ``header_text``. Returns the table's schema.
+    """
+    if frozen_schema(bronze) is None and (names := _names_in_headers(headers)):
+        _freeze(bronze, [name for name in names if name])
+    return frozen_schema(bronze)
 
 
 def frozen_schema(bronze: AppendTable) -> FrozenSchema | None:
@@ -92,20 +102,22 @@ def file_account(spark: SparkSession, tables: Mapping[str, AppendTable]) -> Data
 
 
 def _load_batch(
-    lines: DataFrame, number: int, bronze: AppendTable, source: SourceSpec, run: int | None
+    lines: DataFrame,
+    number: int,
+    folder: StoragePath,
+    bronze: AppendTable,
+    source: SourceSpec,
+    run: int | None,
 ) -> None:
     """The blocks are staged, so Spark knows their size and broadcasts them only if they fit."""
     with scratch_folder(bronze.path.spark) as scratch:
-        blocks = landing.summarise_blocks(lines)
-        blocks = blocks.withColumn(LANDED_AT, F.expr(source.landed_at).cast("timestamp_ntz"))
-        blocks, counted = stage_and_measure(blocks, scratch, lines=F.zeroifnull(F.sum("lines")))
-        first_id = _reserve_line_ids(bronze, number, counted["lines"])
-        if counted["lines"] == 0:
+        blocks, line_count = landing.summarise_blocks(lines, scratch)
+        first_id = _reserve_line_ids(bronze, number, line_count)
+        if line_count == 0:
             return
-        if frozen_schema(bronze) is None:
-            _freeze(bronze, _names_in_headers(blocks))
-
-        schema = frozen_schema(bronze)
+        # All waiting files have a say, so the size of batches cannot decide which columns exist.
+        schema = frozen_schema(bronze) or freeze_from_headers(bronze, landing.headers(folder))
+        blocks = blocks.withColumn(LANDED_AT, F.expr(source.landed_at).cast("timestamp_ntz"))
         body = lines.join(with_layout(blocks, schema), landing.BLOCK)
         body = body.where(~F.col("row").eqNullSafe(F.col("header_row")))
         origin = [
@@ -136,12 +148,11 @@ def _freeze(bronze: AppendTable, names: Iterable[str]) -> None:
     bronze.create(table_schema)
 
 
-def _names_in_headers(blocks: DataFrame) -> list[str]:
+def _names_in_headers(headers: DataFrame) -> list[str]:
     """The distinct names in the headers, in the order they first appear."""
     names = F.posexplode(header_names(F.col("header_text"))).alias("position", "name")
     first_seen = (
-        blocks.select("file", names)
-        .where(F.col("name") != "")
+        headers.select("file", names)
         .groupBy("name")
         .agg(F.min(F.struct("file", "position")).alias("place"))
     )

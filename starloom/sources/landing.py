@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.times import from_epoch_micros
+from starloom.operators.ranges import sizes_before
 from starloom.sources.paths import StoragePath
+from starloom.sources.scratch import stage_and_measure
 from starloom.sources.tables import FILE_STREAM_OPTIONS
 
 BLOCK = ["file", "block"]
@@ -25,12 +27,14 @@ def new_lines(folder: StoragePath, max_batch_files: int | None = None) -> DataFr
     reader = folder.spark.readStream.options(**FILE_STREAM_OPTIONS)
     if max_batch_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_batch_files)
-    return reader.text(folder.pattern).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.unix_micros("_metadata.file_modification_time").alias("modified"),
-        F.col("value").alias("line_text"),
-    )
+    return _with_origin(reader.text(folder.pattern))
+
+
+def headers(folder: StoragePath) -> DataFrame:
+    """The ``header_text`` of every ``file`` that is there now and has one."""
+    lines = _with_origin(folder.spark.read.text(folder.pattern, recursiveFileLookup=True))
+    first_blocks = with_rows(lines.where(F.col("block") == 0))
+    return first_blocks.groupBy("file").agg(F.min_by("line_text", "row").alias("header_text"))
 
 
 def with_rows(batch: DataFrame) -> DataFrame:
@@ -38,27 +42,47 @@ def with_rows(batch: DataFrame) -> DataFrame:
     return batch.withColumn("row", F.monotonically_increasing_id())
 
 
-def summarise_blocks(lines: DataFrame) -> DataFrame:
-    """For each block: its ``lines``, its file's ``header_text``, and its ``header_row``, if any.
+def summarise_blocks(lines: DataFrame, scratch: StoragePath) -> tuple[DataFrame, int]:
+    """A row for each block, and the number of all lines.
 
-    A line's ``row`` plus the block's ``shift`` numbers the batch's lines from 0, file by file.
-    ``modified_at`` is the file's time in UTC.
+    A block has its file's ``header_text`` and ``modified_at`` in UTC, and its ``header_row``, if
+    any. A line's ``row`` plus the block's ``shift`` numbers the batch's lines from 0, file by file.
+    Ranges of files are numbered apart, and then shifted by the lines of the ranges before them.
     """
-    blocks = lines.groupBy(*BLOCK, "modified").agg(
-        F.count("*").alias("lines"),
-        F.min("row").alias("first_row"),
-        F.min_by("line_text", "row").alias("first_line"),
+    blocks = (
+        lines.groupBy(*BLOCK, "modified")
+        .agg(
+            F.count("*").alias("lines"),
+            F.min("row").alias("first_row"),
+            F.min_by("line_text", "row").alias("first_line"),
+        )
+        .repartitionByRange("file")
+        .withColumn("range", F.spark_partition_id())
     )
-    # The window sees one row per block, which is about a hundred megabytes of a large file.
-    so_far = Window.orderBy(*BLOCK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_range = Window.partitionBy("range").orderBy(*BLOCK)
     starts_file = F.col("block") == 0
     header = F.last(F.when(starts_file, F.col("first_line")), ignorenulls=True)
-    lines_before = F.sum("lines").over(so_far) - F.col("lines")
-    return blocks.select(
+    lines_so_far = F.sum("lines").over(in_range)
+    blocks = blocks.select(
         *BLOCK,
+        "range",
         from_epoch_micros(F.col("modified")).alias("modified_at"),
-        "lines",
-        header.over(so_far).alias("header_text"),
+        header.over(in_range).alias("header_text"),
         F.when(starts_file, F.col("first_row")).alias("header_row"),
-        (lines_before - F.col("first_row")).alias("shift"),
+        (lines_so_far - F.col("lines") - F.col("first_row")).alias("shift"),
+        F.when(F.lead("file").over(in_range).isNull(), lines_so_far).alias("range_lines"),
+    )
+    total = F.when(F.isnotnull("range_lines"), F.concat_ws(":", "range", "range_lines"))
+    blocks, measured = stage_and_measure(blocks, scratch, totals=F.collect_list(total))
+    sizes = dict(map(int, total.split(":")) for total in measured["totals"])
+    blocks = blocks.withColumn("shift", F.col("shift") + sizes_before(F.col("range"), sizes))
+    return blocks.drop("range", "range_lines"), sum(sizes.values())
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.unix_micros("_metadata.file_modification_time").alias("modified"),
+        F.col("value").alias("line_text"),
     )
