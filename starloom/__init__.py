@@ -5,18 +5,21 @@ from starloom.operators.quality import RuleViolation
 from starloom.operators.upsert import MergeResult, upsert
 from starloom.plans.bronze import SourceSpec, ingest
 from starloom.plans.business import BusinessSpec
-from starloom.plans.dimension import DimensionSpec, load_dimension
+from starloom.plans.dimension import DimensionSpec, load_dimension, widen_dimension
 from starloom.plans.fact import FactSpec, Link, load_fact
 from starloom.plans.lakehouse import Lakehouse, Model
+from starloom.plans.quarantine import Corrections
 from starloom.plans.silver import AS_LANDED, SilverSpec, append_to_silver, upsert_into_silver
 from starloom.session import get_session
 from starloom.sources.paths import StoragePath
 from starloom.sources.tables import AppendTable, MergeTable
+from starloom.streaming.runner import ProgressLost
 
 __all__ = [
     "AS_LANDED",
     "AppendTable",
     "BusinessSpec",
+    "Corrections",
     "DimensionSpec",
     "FactSpec",
     "Lakehouse",
@@ -25,6 +28,7 @@ __all__ = [
     "MergeRule",
     "MergeTable",
     "Model",
+    "ProgressLost",
     "Replace",
     "RuleViolation",
     "SilverSpec",
@@ -37,4 +41,5 @@ __all__ = [
     "load_fact",
     "upsert",
     "upsert_into_silver",
+    "widen_dimension",
 ]

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
 from pkgutil import resolve_name
 
+from pyspark.sql import DataFrame
+
 from starloom.operators.quality import RuleViolation
+from starloom.operators.stack import stack
 from starloom.plans import upkeep
 from starloom.plans.bronze import file_account
 from starloom.plans.lakehouse import Lakehouse
+from starloom.plans.quarantine import Corrections
 from starloom.plans.silver import AS_LANDED, SilverClock
 from starloom.session import get_session
+from starloom.streaming.runner import ProgressLost
 
 DEFAULT_MODEL = "starloom.ticketing.model:TICKETING"
+_SHOWN_CHARACTERS = 200
 
 Command = Callable[[Lakehouse, argparse.Namespace], object]
 
@@ -33,6 +40,11 @@ def run(lakehouse: Lakehouse, options: argparse.Namespace) -> object:
     return lakehouse.run(_silver_clock(options), options.set_aside, options.run)
 
 
+def refresh(lakehouse: Lakehouse, options: argparse.Namespace) -> object:
+    """Rebuild bronze and silver from all files, and merge them into gold under the same keys."""
+    return lakehouse.full_refresh(_silver_clock(options), options.set_aside, options.run)
+
+
 def ingest(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
     """Load new files into bronze."""
     lakehouse.ingest(options.sources, options.run)
@@ -48,20 +60,33 @@ def gold(lakehouse: Lakehouse, options: argparse.Namespace) -> object:
     return lakehouse.load_gold(options.clock, options.since, options.tables)
 
 
-def files(lakehouse: Lakehouse, _: argparse.Namespace) -> None:
-    """Show the loaded files that had the most rows with rescued fields."""
+def replay(lakehouse: Lakehouse, options: argparse.Namespace) -> object:
+    """Correct a silver table's rejected rows, and load those that now keep its rules."""
+    corrections = Corrections(dict(options.recover), dict(options.rewrite))
+    return {"released": lakehouse.replay(options.table, corrections, options.clock)}
+
+
+def widen(lakehouse: Lakehouse, options: argparse.Namespace) -> object:
+    """Give a dimension the columns that its source has gained, and fill them."""
+    return {"added": lakehouse.widen(options.table, options.clock)}
+
+
+def files(lakehouse: Lakehouse, _: argparse.Namespace) -> DataFrame:
+    """Account for the loaded files, starting with those that had the most rescued rows."""
     bronze = {spec.name: lakehouse.bronze(spec.name) for spec in lakehouse.model.sources}
-    account = file_account(lakehouse.spark, bronze)
-    account.orderBy("rescued_rows", ascending=False).show(truncate=False)
+    return file_account(lakehouse.spark, bronze).orderBy("rescued_rows", ascending=False)
 
 
-def totals(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
-    """Show the control totals of the latest days, for each fact table with the measure."""
-    for spec in lakehouse.model.facts:
-        if options.measure in spec.columns:
-            days = upkeep.control_totals(lakehouse.gold(spec.name).read(), spec, options.measure)
-            print(spec.name)
-            days.orderBy("stamp_day", ascending=False).show()
+def totals(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
+    """Give the control totals of each fact table with the measure, latest days first."""
+    days = {
+        spec.name: upkeep.control_totals(lakehouse.gold(spec.name).read(), spec, options.measure)
+        for spec in lakehouse.model.facts
+        if options.measure in spec.columns
+    }
+    if not days:
+        raise ValueError(f"no fact table has a column {options.measure}")
+    return stack("table_name", days).orderBy("stamp_day", ascending=False)
 
 
 def repair(lakehouse: Lakehouse, _: argparse.Namespace) -> object:
@@ -80,24 +105,25 @@ def compact(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
 
 
 def unused(lakehouse: Lakehouse, _: argparse.Namespace) -> object:
-    """List the files that no table needs any more."""
-    return [file for table in lakehouse.tables().values() for file in table.unused_files()]
+    """List the files and folders that no table needs any more."""
+    return lakehouse.unused_paths()
 
 
 def publish(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
-    """Create or refresh a view of every table in the session's catalog."""
+    """Give every table a name in the session's catalog, which later commands keep current."""
     lakehouse.publish(options.schema)
 
 
-def sql(lakehouse: Lakehouse, options: argparse.Namespace) -> None:
-    """Show the first rows of a query over the tables."""
+def sql(lakehouse: Lakehouse, options: argparse.Namespace) -> DataFrame:
+    """Run a query over the tables."""
     lakehouse.register_views()
-    lakehouse.spark.sql(options.query).show(truncate=False)
+    return lakehouse.spark.sql(options.query)
 
 
 _TIME = {"type": datetime.fromisoformat, "metavar": "TIME"}
+_PAIRS = {"nargs": 2, "action": "append", "default": []}
 _ARGUMENTS = {
-    "table": {"help": "the name of a gold table"},
+    "table": {"help": "the table's name in the model"},
     "measure": {"help": "the column to sum"},
     "schema": {"help": "the catalog's schema for the views"},
     "query": {"help": "Spark SQL over bronze_*, silver_*, rejected_* and the gold tables"},
@@ -115,20 +141,26 @@ _ARGUMENTS = {
     "--since": {**_TIME, "help": "reload rows stamped after this time, whatever the watermark"},
     "--by": {"nargs": "+", "required": True, "metavar": "COLUMN", "help": "columns to sort by"},
     "--files": {"type": int, "help": "how many files to write"},
+    "--recover": {**_PAIRS, "metavar": ("COLUMN", "FIELD"), "help": "fill nulls from this field"},
+    "--rewrite": {**_PAIRS, "metavar": ("COLUMN", "SQL"), "help": "give a column this new text"},
+    "--output": {"help": "a new folder for the whole result as Parquet, instead of 20 rows shown"},
 }
 _COMMANDS: dict[Command, tuple[str, ...]] = {
     setup: (),
     run: ("--clock", "--as-landed", "--set-aside", "--run"),
+    refresh: ("--clock", "--as-landed", "--set-aside", "--run"),
     ingest: ("--sources", "--run"),
     silver: ("--clock", "--as-landed", "--set-aside"),
     gold: ("--clock", "--since", "--tables"),
-    files: (),
-    totals: ("measure",),
+    replay: ("table", "--recover", "--rewrite", "--clock"),
+    widen: ("table", "--clock"),
+    files: ("--output",),
+    totals: ("measure", "--output"),
     repair: (),
     compact: ("table", "--by", "--files"),
     unused: (),
     publish: ("schema",),
-    sql: ("query",),
+    sql: ("query", "--output"),
 }
 
 
@@ -141,11 +173,38 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except RuleViolation as violation:
         print(f"{violation}; run again with --set-aside to go on without them", file=sys.stderr)
         return 1
-    if outcome is not None:
+    except ProgressLost as loss:
+        print(loss, file=sys.stderr)
+        return 1
+    if isinstance(outcome, DataFrame):
+        deliver(outcome, options.output)
+    elif outcome is not None:
         print(json.dumps(outcome, default=asdict, indent=2))
     return 0
 
 
+def deliver(result: DataFrame, output: str | None) -> None:
+    """Write the whole result to a new folder, or else show its first rows."""
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=_SHOWN_CHARACTERS)
+
+
+def run_job(program: str, jobs: Mapping[str, Callable], arguments: Sequence[str] | None) -> None:
+    """A command line for jobs that each take a session and a folder, and return rows."""
+    parser = argparse.ArgumentParser(prog=program, description="Run one of these jobs.")
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in jobs.items():
+        purpose = inspect.getdoc(job)
+        usage = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
+        usage.set_defaults(job=job)
+        usage.add_argument("folder", help="the folder that holds the job's tables")
+        usage.add_argument("--output", **_ARGUMENTS["--output"])
+    options = parser.parse_args(arguments)
+    deliver(options.job(get_session(), options.folder), options.output)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description="Load and maintain a lakehouse.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")

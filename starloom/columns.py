@@ -13,6 +13,10 @@ STAMP = "ingested_at_silver"
 # Stored silver tables repeat the stamp as a number, by which readers can skip files.
 STAMP_MICROS = "ingested_micros"
 
+# Rejected rows: the rules that they broke, and the stamp that they would have got.
+FAILED_RULES = "failed_rules"
+REJECTED_AT = "rejected_at"
+
 # Gold dimensions: the clocks of the runs that inserted and last wrote a member.
 CREATED_AT = "created_at"
 UPDATED_AT = "updated_at"

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.columns import FAILED_RULES
+
 Rules = Mapping[str, str]
 
 
@@ -37,7 +39,7 @@ def accepted(rows: DataFrame, rules: Rules) -> DataFrame:
 def rejected(rows: DataFrame, rules: Rules) -> DataFrame:
     """All other rows, with the names of the rules they break in ``failed_rules``."""
     names = [F.when(_breaks(condition), name) for name, condition in rules.items()]
-    return rows.where(~passes_all(rules)).withColumn("failed_rules", F.concat_ws(",", *names))
+    return rows.where(~passes_all(rules)).withColumn(FAILED_RULES, F.concat_ws(",", *names))
 
 
 def failure_counts(rules: Rules) -> list[Column]:

@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.columns import LOAD_RUN
-from starloom.functions.names import named, quoted
+from starloom.functions.names import named
 from starloom.functions.times import utc_now
 from starloom.operators.upsert import MergeResult
 from starloom.plans.bronze import SourceSpec, ingest
 from starloom.plans.business import BusinessSpec, refresh_business
-from starloom.plans.dimension import DimensionSpec, add_placeholders, load_dimension
+from starloom.plans.dimension import (
+    DimensionSpec,
+    add_placeholders,
+    load_dimension,
+    widen_dimension,
+)
 from starloom.plans.fact import Dimensions, FactSpec, load_fact, pending_rows
+from starloom.plans.quarantine import Corrections, Quarantine, replay
 from starloom.plans.silver import (
     AS_LANDED,
     SilverClock,
@@ -27,11 +33,15 @@ from starloom.plans.silver import (
     upsert_into_silver,
 )
 from starloom.session import side_by_side
+from starloom.sources import catalog
 from starloom.sources.paths import StoragePath
 from starloom.sources.tables import AppendTable, MergeTable
 
 log = logging.getLogger(__name__)
 
+_REFRESHES = "refreshes"
+_REBUILT_LAYERS = ("bronze", "silver", "rejected")
+
 
 @dataclass(frozen=True)
 class Model:
@@ -50,6 +60,10 @@ class Model:
         _require_known("silver table", joined, self.silver)
         _require_known("dimension", linked, self.dimensions)
 
+    @property
+    def gold(self) -> tuple[DimensionSpec | FactSpec, ...]:
+        return (*self.dimensions, *self.facts)
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -63,7 +77,8 @@ class Lakehouse:
     """The folders ``landing``, ``bronze``, ``silver``, ``rejected`` and ``gold`` of a model.
 
     All progress is stored with the tables. Any step can be stopped and run again, and a step
-    that finds nothing new changes nothing.
+    that finds nothing new changes nothing. A gold table or its source can also be named as
+    ``schema.table``, and then lives in the session's catalog.
     """
 
     def __init__(
@@ -77,17 +92,21 @@ class Lakehouse:
         return self.root / "landing" / source
 
     def bronze(self, source: str) -> AppendTable:
-        return AppendTable(self.root / "bronze" / source)
+        return AppendTable(self._rebuilt_root() / "bronze" / source)
 
     def silver(self, name: str) -> AppendTable | MergeTable:
         appended = any(spec.name == name and not spec.keys for spec in self.model.silver)
-        return (AppendTable if appended else MergeTable)(self.root / "silver" / name)
+        return (AppendTable if appended else MergeTable)(self._rebuilt_root() / "silver" / name)
 
-    def rejected(self, name: str) -> AppendTable:
-        return AppendTable(self.root / "rejected" / name)
+    def rejected(self, name: str) -> Quarantine:
+        return Quarantine(self._rebuilt_root() / "rejected" / name)
 
     def gold(self, name: str) -> MergeTable:
-        return MergeTable(self.root / "gold" / name)
+        if not catalog.is_catalog_name(name):
+            return MergeTable(self.root / "gold" / name)
+        path = catalog.table_folder(self.spark, name)
+        catalog.record_name(path, name)
+        return MergeTable(path)
 
     def dimensions(self) -> Dimensions:
         """The rows of every dimension that exists."""
@@ -101,7 +120,7 @@ class Lakehouse:
         for spec in (*model.silver, *model.business):
             tables[f"silver_{spec.name}"] = self.silver(spec.name)
             tables[f"rejected_{spec.name}"] = self.rejected(spec.name)
-        for spec in (*model.dimensions, *model.facts):
+        for spec in model.gold:
             tables[spec.name] = self.gold(spec.name)
         return {name: table for name, table in tables.items() if table.exists()}
 
@@ -119,6 +138,17 @@ class Lakehouse:
         rule_failures = self.update_silver(clock, set_aside, run)
         return RunReport(rule_failures, self.load_gold(None if clock == AS_LANDED else clock))
 
+    def full_refresh(
+        self, clock: SilverClock = None, set_aside: Collection[str] = (), run: int | None = None
+    ) -> RunReport:
+        """Rebuild bronze and silver from all landing files, and merge them into the gold tables.
+
+        This is the way out once progress is lost. Members keep their surrogate keys. The rebuilt
+        layers start in a new folder, and ordinary runs go on there, also after a stop.
+        """
+        (self.root / _REFRESHES / f"{len(self._roots()):06d}" / "_begun.json").create_json(True)
+        return self.run(clock, set_aside, run)
+
     def ingest(self, sources: Collection[str] | None = None, run: int | None = None) -> None:
         """Load the new files of the named sources, or of all, creating their folders."""
         _require_known("source", sources or (), self.model.sources)
@@ -128,6 +158,7 @@ class Lakehouse:
 
         chosen = [spec for spec in self.model.sources if sources is None or spec.name in sources]
         side_by_side(self.spark, load, chosen)
+        self.renew_names()
 
     def update_silver(
         self, clock: SilverClock = None, set_aside: Collection[str] = (), run: int | None = None
@@ -157,8 +188,27 @@ class Lakehouse:
             inputs = {name: self.silver(name) for name in spec.inputs}
             if all(table.exists() for table in inputs.values()):
                 refresh_business(inputs, self.silver(spec.name), spec)
+        self.renew_names()
         return report
 
+    def replay(self, name: str, corrections: Corrections, clock: datetime | None = None) -> int:
+        """Correct a silver table's rejected rows, and carry those that now pass into gold.
+
+        Returns how many rows were released. The others stay in quarantine as they were sent.
+        """
+        _require_known("silver table", [name], self.model.silver)
+        if not self.rejected(name).exists():
+            return 0
+        (spec,) = (spec for spec in self.model.silver if spec.name == name)
+        fed = [gold.name for gold in self.model.gold if gold.source == name]
+
+        def carry_on(rows: DataFrame) -> None:
+            # Released rows may move a watermark, so all that waits behind it has to load first.
+            self.load_gold(clock, tables=fed)
+            self.load_gold_from({name: rows}, clock, since=datetime.min)
+
+        return replay(self.rejected(name), self.silver(name), spec, corrections, carry_on)
+
     def load_gold(
         self,
         clock: datetime | None = None,
@@ -169,12 +219,10 @@ class Lakehouse:
 
         Dimensions go before facts. A table waits until its source and its dimensions exist.
         """
-        specs = (*self.model.dimensions, *self.model.facts)
-        _require_known("gold table", tables or (), specs)
-        chosen = [spec for spec in specs if tables is None or spec.name in tables]
-        _require_known("silver table", [spec.source for spec in chosen], self.model.silver)
-        sources = {spec.name: self.silver(spec.source) for spec in chosen}
-        rows = {name: source.read() for name, source in sources.items() if source.exists()}
+        _require_known("gold table", tables or (), self.model.gold)
+        chosen = [spec for spec in self.model.gold if tables is None or spec.name in tables]
+        sources = {spec.name: self._source_rows(spec.source) for spec in chosen}
+        rows = {name: source for name, source in sources.items() if source is not None}
         unique_by = {spec.name: spec.keys for spec in self.model.silver}
         return self._load_gold(rows, clock or utc_now(), since, unique_by)
 
@@ -189,21 +237,65 @@ class Lakehouse:
 
         ``unique_by`` gives the keys by which sources are known to have one row each.
         """
-        specs = (*self.model.dimensions, *self.model.facts)
-        rows = {spec.name: silver[spec.source] for spec in specs if spec.source in silver}
+        rows = {spec.name: silver[spec.source] for spec in self.model.gold if spec.source in silver}
         return self._load_gold(rows, clock or utc_now(), since, unique_by or {})
 
+    def widen(self, name: str, clock: datetime | None = None) -> list[str]:
+        """Give a stored dimension the columns that its source has gained; return their names."""
+        _require_known("dimension", [name], self.model.dimensions)
+        (spec,) = (spec for spec in self.model.dimensions if spec.name == name)
+        source = self._source_rows(spec.source)
+        return [] if source is None else widen_dimension(source, self.gold(name), spec, clock)
+
     def register_views(self) -> None:
         """Offer the ``tables`` as they are now to ``spark.sql``."""
+        self.renew_names()
         for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+            if not catalog.is_catalog_name(name):
+                table.read().createOrReplaceTempView(name)
 
     def publish(self, schema: str) -> None:
-        """Offer the ``tables`` to all users of the catalog, as views. Repeat it after each load."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)}")
-        for name, table in self.tables().items():
-            view = f"{quoted(schema)}.{quoted(name)}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {table.as_sql()}")
+        """Offer the ``tables``, present and future, to all users of the catalog.
+
+        Every load, repair and compaction keeps their names current from now on.
+        """
+        catalog.record_name(self.root, schema)
+        self.renew_names()
+
+    def renew_names(self) -> None:
+        """Publish tables that are new, and mend names that a stopped job has left behind."""
+        schemas = catalog.recorded_names(self.root)
+        if schemas or any(catalog.is_catalog_name(spec.name) for spec in self.model.gold):
+            for name, table in self.tables().items():
+                for schema in () if catalog.is_catalog_name(name) else schemas:
+                    catalog.record_name(table.path, f"{schema}.{name}")
+                catalog.renew_views(table.path, table.as_sql)
+
+    def unused_paths(self) -> list[str]:
+        """What no table and no name needs: superseded files, and layers from before a refresh.
+
+        The list is for the site's retention job. Ask while no load is running.
+        """
+        self.renew_names()
+        layers = [root / layer for root in self._roots()[:-1] for layer in _REBUILT_LAYERS]
+        files = [file for table in self.tables().values() for file in table.unused_files()]
+        return [*[str(layer) for layer in layers if layer.exists()], *files]
+
+    def _roots(self) -> list[StoragePath]:
+        """The folders that have held bronze and silver, from the first to the current one."""
+        refreshes = self.root / _REFRESHES
+        return [self.root, *[refreshes / name for name in refreshes.names()]]
+
+    def _rebuilt_root(self) -> StoragePath:
+        return self._roots()[-1]
+
+    def _source_rows(self, name: str) -> DataFrame | None:
+        """The rows that feed a gold table, or None if they are silver's and not there yet."""
+        if catalog.is_catalog_name(name):
+            self.spark.catalog.refreshTable(catalog.identifier(name))
+            return self.spark.table(catalog.identifier(name))
+        _require_known("silver table", [name], self.model.silver)
+        return self.silver(name).read() if self.silver(name).exists() else None
 
     def _load_gold(
         self,
@@ -233,6 +325,7 @@ class Lakehouse:
         for spec in facts:
             self._infer_members(rows_for[spec.name], spec, clock, since)
         results.update(side_by_side(self.spark, fact, facts))
+        self.renew_names()
         log.info("gold is up to date: %s", results)
         return results
 

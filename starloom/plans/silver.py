@@ -11,7 +11,15 @@ from typing import Literal
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starloom.columns import ARRIVAL_ORDER, BRONZE_ONLY, LANDED_AT, STAMP, STAMP_MICROS
+from starloom.columns import (
+    ARRIVAL_ORDER,
+    BRONZE_ONLY,
+    FAILED_RULES,
+    LANDED_AT,
+    REJECTED_AT,
+    STAMP,
+    STAMP_MICROS,
+)
 from starloom.functions.times import moment, utc_now
 from starloom.operators import quality
 from starloom.operators.casting import typed
@@ -20,7 +28,7 @@ from starloom.operators.records import with_recovered
 from starloom.operators.upsert import upsert
 from starloom.operators.watermark import with_stamp_micros
 from starloom.sources.tables import AppendTable, MergeTable
-from starloom.streaming.runner import drain
+from starloom.streaming.runner import drain_into
 
 # As a clock, this stamps each row with its own landing time, which makes a backfill reproducible.
 AS_LANDED = "as landed"
@@ -31,7 +39,7 @@ SilverClock = datetime | Literal["as landed"] | None
 
 @dataclass(frozen=True)
 class SilverSpec:
-    """A silver table. Its rules are named SQL conditions on the bronze row as it was sent.
+    """A silver table. Its rules are named SQL conditions on the recovered and typed row.
 
     Attributes:
         keys: With keys, the table holds the current row per key. Without, every row is appended.
@@ -65,6 +73,10 @@ class SilverSpec:
     def rules(self) -> quality.Rules:
         return dict(**self.drop_unless, **self.fail_unless)
 
+    @property
+    def merge_rule(self) -> MergeRule:
+        return MergeRule(self.keys, (STAMP, *ARRIVAL_ORDER), nulls_match=True)
+
 
 def stamped(rows: DataFrame, clock: SilverClock = None) -> DataFrame:
     """Set ``ingested_at_silver``."""
@@ -73,9 +85,19 @@ def stamped(rows: DataFrame, clock: SilverClock = None) -> DataFrame:
 
 
 def silver_rows(bronze: DataFrame, spec: SilverSpec, clock: SilverClock = None) -> DataFrame:
-    """The bronze rows that keep the rules, typed and stamped. Works on tables and on streams."""
-    checked = with_recovered(quality.accepted(bronze, spec.rules), spec.recovered)
-    return stamped(typed(checked.drop(*BRONZE_ONLY), spec.types, spec.strict_types), clock)
+    """The typed bronze rows that keep the rules, stamped. Works on tables and on streams."""
+    return _admitted(typed_rows(bronze, spec), spec, clock)
+
+
+def typed_rows(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
+    """All bronze rows as the rules see them: with rescued fields recovered, and typed."""
+    return typed(with_recovered(bronze, spec.recovered), spec.types, spec.strict_types)
+
+
+def rejected_rows(bronze: DataFrame, spec: SilverSpec) -> DataFrame:
+    """The bronze rows that break a rule once typed, as they were sent, with ``failed_rules``."""
+    judged = typed_rows(bronze.withColumn("_as_sent", F.struct("*")), spec)
+    return quality.rejected(judged, spec.rules).select("_as_sent.*", FAILED_RULES)
 
 
 def append_to_silver(
@@ -97,15 +119,14 @@ def append_to_silver(
         if only_counts and not target.has_batch(number):
             # Nothing depends on the counts, so they are taken while the rows are written.
             counts = Observation()
-            counted = batch.observe(counts, *quality.failure_counts(spec.rules))
-            target.append(_stored_rows(counted, spec, clock), number)
+            target.append(_stored_rows(batch, spec, clock, counts), number)
             failures.update(counts.get)
         else:
-            failures.update(_check(batch, number, spec, set_aside))
+            failures.update(_check(batch, number, spec, clock, set_aside))
             target.append(_stored_rows(batch, spec, clock), number)
 
     target.create(_stored_rows(bronze, spec, clock).schema)
-    drain(bronze, target.checkpoint, apply_batch)
+    drain_into(bronze, target, apply_batch)
     return dict(failures)
 
 
@@ -122,28 +143,41 @@ def upsert_into_silver(
     their order of arrival decides between them.
     """
     clock = clock or utc_now()
-    rule = MergeRule(spec.keys, (STAMP, *ARRIVAL_ORDER), nulls_match=True)
     failures = Counter(dict.fromkeys(spec.rules, 0))
 
     def apply_batch(batch: DataFrame, number: int) -> None:
-        failures.update(_check(batch, number, spec, set_aside))
-        upsert(target, _stored_rows(batch, spec, clock), rule)
+        failures.update(_check(batch, number, spec, clock, set_aside))
+        upsert(target, _stored_rows(batch, spec, clock), spec.merge_rule)
 
     target.create(_stored_rows(bronze, spec, clock).schema)
-    drain(bronze, target.checkpoint, apply_batch)
+    drain_into(bronze, target, apply_batch)
     return dict(failures)
 
 
-def _stored_rows(bronze: DataFrame, spec: SilverSpec, clock: SilverClock) -> DataFrame:
-    return with_stamp_micros(silver_rows(bronze, spec, clock))
+def _stored_rows(
+    bronze: DataFrame, spec: SilverSpec, clock: SilverClock, counts: Observation | None = None
+) -> DataFrame:
+    rows = typed_rows(bronze, spec)
+    if counts is not None:
+        rows = rows.observe(counts, *quality.failure_counts(spec.rules))
+    return with_stamp_micros(_admitted(rows, spec, clock))
+
+
+def _admitted(rows: DataFrame, spec: SilverSpec, clock: SilverClock) -> DataFrame:
+    return stamped(quality.accepted(rows, spec.rules).drop(*BRONZE_ONLY), clock)
 
 
 def _check(
-    batch: DataFrame, number: int, spec: SilverSpec, set_aside: AppendTable | None
+    batch: DataFrame,
+    number: int,
+    spec: SilverSpec,
+    clock: SilverClock,
+    set_aside: AppendTable | None,
 ) -> dict[str, int]:
-    counts = quality.count_failures(batch, spec.rules)
+    counts = quality.count_failures(typed_rows(batch, spec), spec.rules)
     if set_aside is None:
         quality.require_no_failures({rule: counts[rule] for rule in spec.fail_unless})
     elif any(counts.values()):
-        set_aside.append(quality.rejected(batch, spec.rules), number)
+        rejected = stamped(rejected_rows(batch, spec), clock)
+        set_aside.append(rejected.withColumnRenamed(STAMP, REJECTED_AT), number)
     return counts

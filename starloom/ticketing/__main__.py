@@ -2,30 +2,14 @@
 
 from __future__ import annotations
 
-import argparse
-import inspect
 from collections.abc import Sequence
 
-from starloom.session import get_session
+from starloom.cli import run_job
 from starloom.ticketing.jobs import all_jobs
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="python -m starloom.ticketing", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        purpose = inspect.getdoc(job)
-        usage = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
-        usage.set_defaults(job=job)
-        usage.add_argument("folder", help="a snapshot, or the root of a ticketing lakehouse")
-        usage.add_argument("--output", help="a new folder for the whole result, as Parquet")
-    options = parser.parse_args(arguments)
-
-    result = options.job(get_session(), options.folder)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    run_job("python -m starloom.ticketing", all_jobs(), arguments)
 
 
 if __name__ == "__main__":

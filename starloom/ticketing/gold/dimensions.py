@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +11,17 @@ from pyspark.sql import functions as F
 
 from starloom.columns import CREATED_AT, LANDED_AT, STAMP, UPDATED_AT
 from starloom.operators.keys import with_dense_keys
-from starloom.operators.lookup import look_up
+from starloom.operators.lookup import Lookup, look_up, look_up_each
 from starloom.operators.stack import stack
-from starloom.operators.watermark import resume_point
+from starloom.operators.watermark import resume_point, time_slices
 from starloom.plans.dimension import (
     DimensionSpec,
     add_placeholders,
     load_dimension,
     preview_changes,
+    widen_dimension,
 )
+from starloom.plans.silver import AS_LANDED, silver_rows
 from starloom.sources.scratch import scratch_folder, stage
 from starloom.ticketing.model import (
     ATTRIBUTES,
@@ -27,8 +31,9 @@ from starloom.ticketing.model import (
     DIMENSIONS,
     LABELS,
     MEMBER_SOURCES,
+    SILVER,
 )
-from starloom.ticketing.snapshot import CLOSING_CLOCK, MISSED_SINCE, Snapshot
+from starloom.ticketing.snapshot import CLOSING_CLOCK, DECEMBER, MISSED_SINCE, YEAR_END, Snapshot
 
 
 def gold_dims_first_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,6 +79,25 @@ def gold_dim_backdated_refresh(
     return _load_stored(Snapshot(spark, folder), DIM_PASSENGERS, since)
 
 
+def gold_dim_column_backfill(
+    spark: SparkSession, folder: str, promoted: Sequence[str] = ("loyalty_tier",)
+) -> DataFrame:
+    """Load the passengers twice, and the second time make rescued fields into columns.
+
+    Members that are loaded already get the new values too, and keep their keys and stamps.
+    """
+    snapshot = Snapshot(spark, folder)
+    target = snapshot.lakehouse(DIM_PASSENGERS).gold(DIM_PASSENGERS.name)
+    before_december, _ = time_slices(snapshot.silver("passengers"), STAMP, [DECEMBER])
+    load_dimension(before_december, target, DIM_PASSENGERS, DECEMBER)
+
+    wider = replace(SILVER["passengers"], recovered={name: name for name in promoted})
+    passengers = silver_rows(snapshot.bronze("passengers"), wider, AS_LANDED)
+    widen_dimension(passengers, target, DIM_PASSENGERS, YEAR_END)
+    load_dimension(passengers, target, DIM_PASSENGERS, YEAR_END)
+    return target.read()
+
+
 def dim_change_split(spark: SparkSession, folder: str) -> DataFrame:
     """Tell the new, the changed and the merely resent passengers of the next load apart."""
     snapshot = Snapshot(spark, folder)
@@ -120,10 +144,13 @@ def dim_inferred_members(spark: SparkSession, folder: str) -> DataFrame:
 def flight_airport_role_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Look the airport dimension up twice for every flight, as origin and as destination."""
     snapshot = Snapshot(spark, folder)
-    flights = snapshot.current("flights", "origin", "destination")
-    for role in ("origin", "destination"):
+
+    def airport_as(role: str) -> Lookup:
         take = {f"{role}_airport_key": DIM_AIRPORTS.surrogate_key, f"{role}_country": "country"}
-        flights = look_up(flights, snapshot.stored(DIM_AIRPORTS), {role: "airport_id"}, take)
+        return Lookup(snapshot.stored(DIM_AIRPORTS), {role: "airport_id"}, take)
+
+    roles, sent = ("origin", "destination"), snapshot.bronze("flights")
+    flights = look_up_each(snapshot.current("flights", *roles), map(airport_as, roles), sent)
     return flights.select(
         "flight_id",
         "origin",

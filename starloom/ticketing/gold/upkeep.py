@@ -10,15 +10,17 @@ from starloom.functions.times import moment
 from starloom.operators.stack import stack
 from starloom.operators.watermark import resume_point
 from starloom.plans.dimension import DimensionSpec
-from starloom.plans.fact import FactSpec, Link
+from starloom.plans.fact import FactSpec, Link, load_fact
 from starloom.plans.upkeep import (
     compact,
+    control_totals,
     judge_keys,
     preview_merge,
     remove_duplicates,
     repair_keys,
 )
 from starloom.session import side_by_side
+from starloom.sources.scratch import scratch_folder, stage
 from starloom.ticketing.model import DIMENSIONS, FACT_BOOKINGS, IDS
 from starloom.ticketing.snapshot import Snapshot
 
@@ -86,8 +88,35 @@ def fact_dedup_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     return remove_duplicates(target, FACT_BOOKINGS)
 
 
-def fact_compaction(spark: SparkSession, folder: str) -> DataFrame:
+def fact_compaction(spark: SparkSession, folder: str, files: int | None = None) -> DataFrame:
     """Rewrite the stored fact table in order of sales days, so that reports skip other days."""
     target = Snapshot(spark, folder).lakehouse(FACT_BOOKINGS).gold(FACT_BOOKINGS.name)
-    compact(target, cluster_by=["booking_date"])
+    compact(target, ["booking_date"], files)
     return target.read()
+
+
+def catalog_fact_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the facts under a name, and total them by that name after each step of upkeep.
+
+    The load, the key repair and the compaction each keep the name current by themselves.
+    """
+    snapshot, scratch = Snapshot(spark, folder), scratch_folder(spark)
+    name, dimensions = f"{snapshot.schema('gold')}.{FACT_BOOKINGS.name}", snapshot.dimensions()
+    target = snapshot.lakehouse().gold(name)
+
+    def totals_by_name() -> DataFrame:
+        totals = control_totals(spark.table(name), FACT_BOOKINGS, "amount", by="booking_date")
+        return stage(totals, scratch)
+
+    target.replace(snapshot.stored(FACT_BOOKINGS))
+    totals = {"published": totals_by_name()}
+    load_fact(snapshot.silver("bookings"), dimensions, target, FACT_BOOKINGS)
+    totals["loaded"] = totals_by_name()
+    repair_keys(target, dimensions, FACT_BOOKINGS)
+    totals["repaired"] = totals_by_name()
+    compact(target, FACT_BOOKINGS.keys)
+    target.discard_superseded()
+    totals["compacted"] = totals_by_name()
+
+    counts = ["fact_rows", F.col("distinct_keys").alias("bookings"), "fully_keyed_rows"]
+    return stack("stage", totals).select("stage", "booking_date", *counts, "total_amount")

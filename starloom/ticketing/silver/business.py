@@ -9,7 +9,8 @@ from starloom.columns import ARRIVAL_ORDER, LANDED_AT, LINE_ID
 from starloom.functions.times import moment
 from starloom.operators.latest import latest
 from starloom.operators.lookup import look_up
-from starloom.plans.business import business_rows
+from starloom.plans.business import refresh_business
+from starloom.session import side_by_side
 from starloom.ticketing.model import BUSINESS, DIMENSIONS, IDS, LABELS, MEMBER_SOURCES
 from starloom.ticketing.snapshot import DECEMBER, Snapshot
 
@@ -17,13 +18,18 @@ from starloom.ticketing.snapshot import DECEMBER, Snapshot
 def silver_business_materialized(spark: SparkSession, folder: str) -> DataFrame:
     """Store every booking row beside the current version of its three members."""
     snapshot = Snapshot(spark, folder)
-    silver = {
-        source: latest(snapshot.silver(source), keys, ARRIVAL_ORDER)
-        for source, keys in BUSINESS.members.items()
-    }
-    silver["bookings"] = snapshot.silver("bookings")
-    target = snapshot.lakehouse().silver(BUSINESS.name)
-    target.replace(business_rows(silver, BUSINESS))
+    lakehouse = snapshot.lakehouse()
+    silver = {name: lakehouse.silver(name) for name in BUSINESS.inputs}
+
+    def store(name: str) -> None:
+        if name == BUSINESS.events:
+            silver[name].append(snapshot.silver(name), batch=0)
+        else:
+            silver[name].replace(latest(snapshot.silver(name), [IDS[name]], ARRIVAL_ORDER))
+
+    side_by_side(spark, store, silver)
+    target = lakehouse.silver(BUSINESS.name)
+    refresh_business(silver, target, BUSINESS)
 
     stored = target.read()
     ids = [LINE_ID, "airport_id", "passenger_id", "flight_id"]

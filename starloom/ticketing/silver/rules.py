@@ -3,49 +3,89 @@
 from __future__ import annotations
 
 import logging
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.columns import ARRIVAL_ORDER, LANDED_AT, LINE_ID
+from starloom.columns import ARRIVAL_ORDER, FAILED_RULES, LANDED_AT, LINE_ID
 from starloom.operators import quality
 from starloom.operators.casting import unreadable_values
 from starloom.operators.latest import latest
-from starloom.operators.lookup import look_up
+from starloom.operators.lookup import Lookup, look_up, look_up_each
 from starloom.operators.stack import stack
-from starloom.plans.silver import SilverSpec
+from starloom.plans.lakehouse import Lakehouse, Model
+from starloom.plans.quarantine import Corrections
+from starloom.plans.silver import AS_LANDED, SilverSpec, rejected_rows, typed_rows
 from starloom.session import side_by_side
 from starloom.sources.paths import StoragePath
 from starloom.sources.scratch import scratch_folder, stage
-from starloom.sources.tables import AppendTable
-from starloom.ticketing.model import MEMBER_SOURCES, SILVER
+from starloom.ticketing.model import FACT_BOOKINGS, MEMBER_SOURCES, SILVER, TICKETING
 from starloom.ticketing.snapshot import Snapshot
 
 log = logging.getLogger(__name__)
 
 BOOKING_RULES = SILVER["bookings"].rules
+PRICED_BOOKING_RULES = {**BOOKING_RULES, "rule3": "amount IS NOT NULL"}
+
+# Some senders name the field differently, and some write a decimal comma.
+AMOUNT_CORRECTIONS = Corrections({"amount": "Amount"}, {"amount": "replace(amount, ',', '.')"})
+
+# With line_id, the table can order a released row against a stored one of the same delivery.
+_FACT_LINES = replace(FACT_BOOKINGS, columns=(*FACT_BOOKINGS.columns, LINE_ID), links=())
 
 
 def booking_rule_metrics(
     spark: SparkSession, folder: str, rules: quality.Rules = BOOKING_RULES
 ) -> DataFrame:
     """Count, for each delivery and rule, the booking rows that pass, fail and are dropped."""
-    return quality.rule_metrics(Snapshot(spark, folder).bronze("bookings"), rules, [LANDED_AT])
+    bookings = typed_rows(Snapshot(spark, folder).bronze("bookings"), SILVER["bookings"])
+    return quality.rule_metrics(bookings, rules, [LANDED_AT])
 
 
 def booking_quarantine(
     spark: SparkSession, folder: str, rules: quality.Rules = BOOKING_RULES
 ) -> DataFrame:
     """Store accepted and rejected booking rows apart; return the rejected, raw, with reasons."""
-    bronze, tables = Snapshot(spark, folder).bronze("bookings"), scratch_folder(spark)
-    verdicts = {"accepted": quality.accepted, "rejected": quality.rejected}
+    return _quarantined(with_quarantine(Snapshot(spark, folder), rules))
 
-    def store(verdict: str) -> None:
-        AppendTable(tables / verdict).append(verdicts[verdict](bronze, rules), batch=0)
 
-    side_by_side(spark, store, verdicts)
-    return AppendTable(tables / "rejected").read()
+def quarantine_replay_to_fact(
+    spark: SparkSession,
+    folder: str,
+    rules: quality.Rules = PRICED_BOOKING_RULES,
+    corrections: Corrections = AMOUNT_CORRECTIONS,
+) -> DataFrame:
+    """Correct quarantined bookings, and carry those that now pass through silver to the facts.
+
+    Returns each line that was quarantined, whether it was released, and its booking's final fact.
+    """
+    lakehouse = with_quarantine(Snapshot(spark, folder), rules)
+    lakehouse.load_gold(since=datetime.min)
+    lakehouse.replay("bookings", corrections)
+
+    lines = _quarantined(lakehouse).withColumn("raw_amount", F.col("amount"))
+    lines = typed_rows(corrections.apply(lines), SILVER["bookings"])
+    described = [LINE_ID, "booking_id", "raw_amount", FAILED_RULES]
+    lines = stage(lines.select(*described, "amount").distinct(), scratch_folder(spark))
+    quarantine = lakehouse.rejected("bookings")
+    held = (quarantine.held() if quarantine.exists() else lines).select(LINE_ID).distinct()
+    fact = {"fact_line_id": LINE_ID, "fact_amount": "amount"}
+    facts = lakehouse.gold(_FACT_LINES.name).read()
+    lookups = [Lookup(held, [LINE_ID], {"held": LINE_ID}), Lookup(facts, ["booking_id"], fact)]
+    lines = look_up_each(lines, lookups, origin=lines)
+    return lines.select(*described, F.isnull("held").alias("released"), "amount", *fact)
+
+
+def with_quarantine(snapshot: Snapshot, rules: quality.Rules) -> Lakehouse:
+    """A new lakehouse with all bookings in silver, but for those that the rules set aside."""
+    bookings = replace(SILVER["bookings"], drop_unless=rules)
+    model = Model(TICKETING.sources, (bookings,), facts=(_FACT_LINES,))
+    lakehouse = snapshot.lakehouse(model=model)
+    for _ in snapshot.backfill(lakehouse, ["bookings"], cuts=[]):
+        lakehouse.update_silver(AS_LANDED, set_aside=["bookings"])
+    return lakehouse
 
 
 def booking_rejection_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +147,13 @@ def dimension_key_gate(spark: SparkSession, folder: str) -> DataFrame:
     return report.drop("new_members")
 
 
+def _quarantined(lakehouse: Lakehouse) -> DataFrame:
+    """The stored rejected bookings. Their table exists only once there is one."""
+    quarantine = lakehouse.rejected("bookings")
+    nothing = rejected_rows(lakehouse.bronze("bookings").read().limit(0), SILVER["bookings"])
+    return quarantine.read().select(*nothing.columns) if quarantine.exists() else nothing
+
+
 def _monthly_updates(bronze: DataFrame, spec: SilverSpec, scratch: StoragePath) -> DataFrame:
     (rule,) = spec.rules
     month = F.col("update_month")

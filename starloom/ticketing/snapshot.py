@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -110,6 +111,13 @@ class Snapshot:
         side_by_side(self.spark, copy, stored)
         return lakehouse
 
+    def schema(self, purpose: str) -> str:
+        """The name of a new schema in the session's catalog, whose folder is in the scratch one."""
+        name = f"{purpose}_{uuid4().hex}"
+        folder = str(scratch_folder(self.spark).absolute())
+        self.spark.sql(f"CREATE SCHEMA {name} LOCATION {{folder}}", folder=folder)
+        return name
+
     def backfill(
         self, lakehouse: Lakehouse, sources: Sequence[str], cuts: Sequence[datetime]
     ) -> Iterator[int]:

@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from starloom import AppendTable, SourceSpec
+from starloom import AppendTable, ProgressLost, SourceSpec
 from starloom.plans.bronze import file_account, frozen_schema, ingest
 from tests.compare import rows_of
 from tests.support import stopped_after
@@ -120,3 +120,36 @@ def test_a_stopped_run_loses_and_doubles_nothing(land, load, bronze, step):
     land("b.csv", "id\n2\n")
     load()
     assert rows_of(bronze.read(), "line_id", "id") == [(1, "1"), (3, "2")]
+
+
+@pytest.mark.parametrize("max_batch_files", [1, None])
+def test_the_size_of_batches_decides_no_column_or_value(land, load, bronze, max_batch_files):
+    os.utime(land("a.csv", "id\n1\n"), (0, 1))
+    os.utime(land("b.csv", "id,amount\n2,5\n"), (0, 2))
+    load(SourceSpec("sales", max_batch_files=max_batch_files))
+    assert frozen_schema(bronze) == {"id": "id", "amount": "amount"}
+    assert records(bronze) == [("1", None, {}), ("2", "5", {})]
+
+
+def test_many_files_are_numbered_in_order_by_several_tasks(land, load, bronze, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    for number in range(40):
+        land(f"{number:02}.csv", f"id\n{number}\n{number}\n")
+    load()
+    expected = [(3 * number + line, str(number)) for number in range(40) for line in (1, 2)]
+    assert rows_of(bronze.read(), "line_id", "id") == expected
+
+
+def test_a_lost_or_foreign_checkpoint_is_refused(land, load, bronze, folder):
+    land("a.csv", "id\n1\n")
+    other, own = AppendTable(folder / "other"), bronze.checkpoint
+    ingest(folder / "landing", other, DECLARED)
+    load()
+    land("b.csv", "id\n2\n")
+    for checkpoint in (folder / "fresh", other.checkpoint):
+        bronze.checkpoint = checkpoint
+        with pytest.raises(ProgressLost, match="full refresh"):
+            load()
+    bronze.checkpoint = own
+    load()
+    assert rows_of(bronze.read(), "id") == [("1",), ("2",)]

@@ -4,14 +4,25 @@ import json
 from contextlib import suppress
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
-from starloom import Lakehouse, MergeResult, Model, SilverSpec, StoragePath
+from starloom import (
+    AppendTable,
+    Corrections,
+    DimensionSpec,
+    Lakehouse,
+    MergeResult,
+    Model,
+    SilverSpec,
+    StoragePath,
+)
 from starloom.cli import main
+from starloom.plans.upkeep import compact, repair_keys
 from starloom.ticketing.__main__ import main as run_job
-from starloom.ticketing.model import TICKETING
+from starloom.ticketing.model import FACT_BOOKINGS, SILVER, TICKETING
 from tests.compare import rows_of
-from tests.support import Stopped, day, stopping_after
+from tests.support import Stopped, day, stopped_after, stopping_after
 
 BOOKINGS = "booking_id,passenger_id,flight_id,airport_id,amount,booking_date\n"
 FIRST_DAY = {
@@ -115,14 +126,71 @@ def test_a_silver_table_added_later_is_filled_from_all_of_bronze(spark, lakehous
     assert rows_of(widened.silver("sales").read(), "booking_id", "channel") == [("B1", "web")]
 
 
-def test_published_views_show_each_tables_rows(spark, lakehouse, deliver):
+def test_names_published_once_stay_current_through_loads_and_upkeep(spark, lakehouse, deliver):
+    def assert_current(*names: str) -> None:
+        for name in names:
+            view, stored = spark.table(f"sales.{name}"), lakehouse.tables()[name].read()
+            assert (view.dtypes, rows_of(view)) == (stored.dtypes, rows_of(stored))
+            assert sorted(view.inputFiles()) == sorted(stored.inputFiles())
+
+    lakehouse.publish("sales")
     for number, files in enumerate([{}, FIRST_DAY, SECOND_DAY], 1):
         deliver(f"{number}.csv", files)
         lakehouse.run(day(number))
-        lakehouse.publish("sales")
-        for name, table in lakehouse.tables().items():
-            view = spark.table(f"sales.{name}")
-            assert (view.dtypes, rows_of(view)) == (table.read().dtypes, rows_of(table.read()))
+        assert_current(*lakehouse.tables())
+    repair_keys(lakehouse.gold("fact_bookings"), lakehouse.dimensions(), FACT_BOOKINGS)
+    assert_current("fact_bookings")
+    compact(lakehouse.gold("fact_bookings"), ["booking_id"])
+    assert_current("fact_bookings")
+
+
+def test_gold_tables_load_from_and_into_names_of_the_catalog(spark, tmp_path):
+    spec = DimensionSpec("marts.dim_shops", "crm.shops", ("id",), "shop_key", stamp="changed")
+    lakehouse = Lakehouse(spark, tmp_path, Model(dimensions=(spec,)))
+    spark.sql("CREATE SCHEMA crm")
+    for rows in ([("b", "B", day(1))], [("a", "A", day(2)), ("b", "B2", day(2))]):
+        shops = spark.createDataFrame(rows, "id string, name string, changed timestamp_ntz")
+        shops.write.saveAsTable("crm.shops", mode="append")
+        lakehouse.load_gold()
+    assert rows_of(spark.table("marts.dim_shops"), "shop_key", "name") == [(1, "B2"), (2, "A")]
+
+
+def test_a_full_refresh_gets_past_lost_progress_and_keeps_the_keys(lakehouse, deliver, capsys):
+    deliver("1.csv", {**FIRST_DAY, "passengers": "passenger_id\nP2\n"})
+    lakehouse.run(day(2))
+    checkpoint = lakehouse.bronze("bookings").checkpoint
+    checkpoint.rename_to(lakehouse.root / "misplaced")
+    deliver("2.csv", SECOND_DAY)
+    assert main(["run", str(lakehouse.root)]) == 1
+    assert "full refresh" in capsys.readouterr().err
+
+    assert main(["refresh", str(lakehouse.root)]) == 0
+    expected = [("B1", 0.0, 2), ("B2", 20.0, 1), ("B4", 40.0, 1)]
+    assert rows_of(lakehouse.gold("fact_bookings").read(), *FACT) == expected
+    assert lakehouse.bronze("bookings").read().count() == 5
+    assert str(lakehouse.root / "bronze") in lakehouse.unused_paths()
+
+
+def test_a_replay_releases_corrected_rows_once_and_spares_later_ones(spark, tmp_path, deliver):
+    bookings = replace(SILVER["bookings"], drop_unless={"priced": "amount IS NOT NULL"})
+    model = Model(TICKETING.sources[:1], (bookings,), facts=(replace(FACT_BOOKINGS, links=()),))
+    lakehouse = Lakehouse(spark, tmp_path, model)
+    days = ['B1,1\nB2,"2,5"\nB3,none\n', 'B1,"1,5"\nB2,3\n', "B4,4\n"]
+    for number, lines in enumerate(days, 1):
+        deliver(f"{number}.csv", {"bookings": "booking_id,amount\n" + lines})
+        lakehouse.run(day(number), set_aside=["bookings"])
+
+    commas = Corrections(rewritten={"amount": "replace(amount, ',', '.')"})
+    with stopped_after(AppendTable, "append"):
+        lakehouse.replay("bookings", commas)
+    lakehouse.replay("bookings", commas)
+    facts = lakehouse.gold("fact_bookings").read()
+    assert rows_of(facts, "booking_id", "amount") == [("B1", 1.5), ("B2", 3.0), ("B4", 4.0)]
+    assert lakehouse.silver("bookings").read().count() == 5
+    assert rows_of(lakehouse.rejected("bookings").held(), "amount") == [("none",)]
+
+    before = versions(lakehouse)
+    assert lakehouse.replay("bookings", commas) == 0 and versions(lakehouse) == before
 
 
 def test_unknown_names_are_refused_before_any_work(lakehouse):
@@ -154,6 +222,14 @@ def test_an_operator_can_load_unblock_repair_and_report_by_commands(deliver, tmp
     assert any("/gold/fact_bookings/" in file for file in json.loads(command("unused")))
     query = "SELECT full_name FROM fact_bookings JOIN dim_passengers USING (dim_passenger_key)"
     assert "Bo Example" in command("sql", query)
+    whole = {"files": [], "totals": ["amount"], "sql": ["SELECT * FROM range(50)"]}
+    for name, options in whole.items():
+        command(name, *options, "--output", str(tmp_path / name))
+    assert [len(pq.read_table(tmp_path / name)) for name in whole] == [5, 1, 50]
+    assert json.loads(command("widen", "dim_passengers")) == {"added": []}
+    released = command("replay", "passengers", "--rewrite", "passenger_id", "'P9'")
+    assert json.loads(released) == {"released": 1}
+    assert "No Id" in command("sql", "SELECT * FROM dim_passengers WHERE passenger_id = 'P9'")
 
     for job in ("revenue_by_airline_month", "booking_lead_time_curve"):
         run_job([job, str(tmp_path)])

@@ -2,12 +2,12 @@ from dataclasses import replace
 
 import pytest
 
-from starloom import AS_LANDED, AppendTable, RuleViolation, SilverSpec
+from starloom import AS_LANDED, AppendTable, ProgressLost, RuleViolation, SilverSpec
 from starloom.functions.times import utc_now
 from starloom.operators.watermark import newer_than
 from starloom.plans.silver import append_to_silver, silver_rows, upsert_into_silver
 from tests.compare import rows_of
-from tests.support import Feed, day, rows_scanned, stopped_after
+from tests.support import SIXTEEN_FILES, Feed, day, rows_scanned, stopped_after
 
 BRONZE = "line_id bigint, id string, amount string, rescued_data string, landed_at timestamp_ntz"
 HAS_ID = {"has_id": "id IS NOT NULL"}
@@ -115,3 +115,42 @@ def test_rescued_fields_fill_nulls_and_new_columns(spark):
     spec = replace(APPENDED, recovered={"amount": "Amount", "channel": "Channel"})
     silver = silver_rows(spark.createDataFrame(rows, BRONZE), spec, AS_LANDED)
     assert rows_of(silver, "amount", "channel") == [(1.0, "web"), (2.0, "web"), (None, None)]
+
+
+@pytest.mark.parametrize("keys", [(), ("id",)])
+@pytest.mark.parametrize("sets_aside", [False, True])
+def test_rules_judge_typed_values_and_rejected_rows_stay_raw(feed, folder, table, keys, sets_aside):
+    rules = {"positive": "amount > 0", "priced": "amount IS NOT NULL"}
+    spec = replace(APPENDED, keys=keys, drop_unless=rules, recovered={"amount": "Amount"})
+    load = upsert_into_silver if keys else append_to_silver
+    target = table if keys else AppendTable(folder / "silver")
+    rejected = AppendTable(folder / "rejected") if sets_aside else None
+    rows = [line(1, "a", "12.50"), line(2, "b", "abc"), line(3, "c", "-1")]
+    stream = feed.send([*rows, (4, "d", None, '{"Amount":"7"}', day(1))])
+
+    assert load(stream, target, spec, set_aside=rejected) == {"positive": 2, "priced": 1}
+    assert rows_of(target.read(), "id", "amount") == [("a", 12.5), ("d", 7.0)]
+    if sets_aside:
+        reasons = [("-1", "positive"), ("abc", "positive,priced")]
+        assert rows_of(rejected.read(), "amount", "failed_rules") == reasons
+
+
+@pytest.mark.parametrize("keyed", [False, True])
+def test_a_filled_table_refuses_a_fresh_checkpoint(feed, folder, table, keyed):
+    load, spec = (upsert_into_silver, KEYED) if keyed else (append_to_silver, APPENDED)
+    target = table if keyed else AppendTable(folder / "silver")
+    load(feed.send([line(1, "a", "1")]), target, spec)
+    target.checkpoint = folder / "fresh"
+    with pytest.raises(ProgressLost):
+        load(feed.send([line(2, "b", "2")]), target, spec)
+    assert rows_of(target.read(), "id") == [("a",)]
+
+
+def test_changes_to_neighbouring_keys_rewrite_at_most_two_files(feed, table, configure):
+    configure(SIXTEEN_FILES)
+    upsert_into_silver(feed.send([line(n, f"{n:04}", "1") for n in range(4000)]), table, KEYED)
+    before = set(table.contents().files())
+    amended = [line(n, f"{n:04}", "2", landed=2) for n in range(1700, 1800)]
+    upsert_into_silver(feed.send(amended), table, KEYED)
+    assert len(before) == 16 and 1 <= len(before - set(table.contents().files())) <= 2
+    assert rows_of(table.read().groupBy("amount").count()) == [(1.0, 3900), (2.0, 100)]

@@ -16,7 +16,7 @@ def test_the_example_model_loads_its_files(spark, tmp_path):
     for source, text in FILES.items():
         (tmp_path / "landing" / source).mkdir(parents=True)
         (tmp_path / "landing" / source / "first.csv").write_text(text, "utf-8")
-    (example,) = re.findall(r"```python\n(.*?)```", README.read_text("utf-8"), re.DOTALL)
+    example, *_ = re.findall(r"```python\n(.*?)```", README.read_text("utf-8"), re.DOTALL)
     names = {"spark": spark, "root": tmp_path}
     exec(example, names)
     expected = [("1", 5.0, 1), ("2", 7.0, None)]

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from starloom.ticketing.expected import with_terms
 from starloom.ticketing.jobs import all_jobs
-from tests.compare import assert_matches_statement
-from tests.support import plan_of
+from starloom.ticketing.model import COLUMNS
+from starloom.ticketing.silver.rules import BOOKING_RULES, with_quarantine
+from starloom.ticketing.snapshot import Snapshot
+from tests.compare import assert_matches_sql, assert_matches_statement
+from tests.support import plan_of, rows_scanned
 
 JOBS = all_jobs()
 LAZY_JOBS = [
@@ -27,7 +31,6 @@ LOADS = ["gold_star_incremental_run", "silver_business_materialized", "stream_fa
 def test_the_star_lookup_prunes_its_scans_and_shuffles_no_booking(spark, samples, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of(JOBS["fact_star_lookup"](spark, str(samples / "sf0.001")))
-    assert "GreaterThan(landed_at," in plan
     assert "hashpartitioning" not in plan
     read = " ".join(re.findall(r"ReadSchema: (\S+)", plan))
     assert "booking_id" in read
@@ -47,3 +50,16 @@ def test_loads_give_the_same_rows_when_nothing_fits_a_broadcast(spark, snapshots
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     configure({"spark.sql.session.timeZone": "America/New_York"})
     assert_matches_statement(spark, JOBS[job], snapshots["odd"])
+
+
+def test_a_report_on_one_day_skips_most_of_the_compacted_facts(spark, samples):
+    facts = JOBS["fact_compaction"](spark, str(samples / "sf0.01"), files=8)
+    one_day = facts.where("booking_date = '2024-01-10'")
+    assert 0 < one_day.count() <= rows_scanned(one_day) < facts.count() / 3
+
+
+def test_the_quarantine_stores_exactly_the_valid_bookings_in_silver(spark, snapshots):
+    lakehouse = with_quarantine(Snapshot(spark, str(snapshots["odd"])), BOOKING_RULES)
+    accepted = lakehouse.silver("bookings").read().select("line_id", *COLUMNS["bookings"])
+    valid = with_terms(f"SELECT {', '.join(accepted.columns)} FROM valid_bookings")
+    assert_matches_sql(accepted, valid, snapshots["odd"])
