@@ -27,6 +27,9 @@ _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(
 # A telling subword is about a hundredth of its text, so its vector must grow that much faster.
 _GREATEST_PACE = 100.0
 
+# Bounds the memory and time of training: the pairs of a sample text and a subword with a vector.
+_MOST_SHARES = 2**22
+
 
 class ToxicityModel:
     """The ``vectors`` of the subword ``buckets``, and the softmax's ``weights`` and ``bias``.
@@ -158,6 +161,7 @@ def _telling_subwords(
     statistic = deviance(holders, sizes * rate) + deviance(sizes - holders, sizes * (1 - rate))
     evidence = statistic * np.abs(_log_odds(np.log((holders + rate) / (sizes + 1)).T))
     best = np.argsort(-evidence, kind="stable")[: min(most, np.count_nonzero(evidence > 0))]
+    best = best[np.cumsum(holders.sum(axis=0)[best]) <= _MOST_SHARES]
     return seen[best], evidence[best]
 
 
