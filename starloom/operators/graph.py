@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookup import look_up
@@ -82,16 +82,15 @@ def connections(trips: DataFrame, onward: DataFrame) -> DataFrame:
     salts = F.least(F.ceil(arriving / _CONNECTIONS_PER_SALT * leaving), arriving).alias("salts")
     hubs = ends.groupBy("via").agg(salts).where("salts > 1")
 
-    salts = F.coalesce("salts", F.lit(1))
-    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    arrivals, departures = (
-        look_up(side, hubs, ["via"], ["salts"]).withColumn("salt", salt).drop("salts")
-        for side, salt in [
-            (arrivals, F.pmod(F.xxhash64("origin"), salts)),
-            (departures, F.explode(F.sequence(F.lit(0), salts - 1))),
-        ]
-    )
-    return arrivals.repartition(tasks, "via", "salt").join(departures, ["via", "salt"])
+    def spread(side: DataFrame, salt: Column) -> DataFrame:
+        # A fixed number of tasks, since Spark would merge them by their small input.
+        tasks = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salted = look_up(side, hubs, ["via"], ["salts"]).withColumn("salt", salt).drop("salts")
+        return salted.repartition(tasks, "via", "salt")
+
+    count = F.coalesce("salts", F.lit(1))
+    one, every = F.pmod(F.xxhash64("origin"), count), F.explode(F.sequence(F.lit(0), count - 1))
+    return spread(arrivals, one).join(spread(departures, every), ["via", "salt"])
 
 
 def _pointing_down(links: DataFrame) -> DataFrame:

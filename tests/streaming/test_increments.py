@@ -1,5 +1,6 @@
-"""A batch of a stateful stream costs about its own size, however much came before it."""
+"""A batch of a stateful stream reads about as much after twenty batches as after five."""
 
+from collections import Counter
 from datetime import timedelta
 
 from starloom import MergeTable
@@ -9,55 +10,66 @@ from starloom.streaming.waiting import WaitSpec, wait_for_members
 from tests.compare import rows_of
 from tests.support import Feed, day, rows_read_by
 
-BATCHES, ROWS = 20, 300
-HISTORY = (BATCHES - 1) * ROWS
+EARLY, BATCHES, ROWS, REPEATED = 5, 20, 300, 10
 
 
-def rows_read_by_last_batch(spark, feed: Feed, row_for, follow) -> int:
-    """Send many batches of new keys, and then a small one that also repeats some recent keys."""
-    for batch in range(BATCHES - 1):
-        feed.send([row_for(key, batch) for key in range(batch * ROWS, (batch + 1) * ROWS)])
-    follow(feed.table.read_stream(max_batch_bytes=1))
-    stream = feed.send([row_for(key, BATCHES) for key in range(HISTORY - 10, HISTORY + 10)])
-    return rows_read_by(spark, lambda: follow(stream))
+def keys_of(batch: int) -> range:
+    """New keys, and the last few of the batch before."""
+    return range(max(batch * ROWS - REPEATED, 0), (batch + 1) * ROWS)
+
+
+def growth_in_rows_read(spark, feed: Feed, row_for, follow) -> int:
+    """How many more rows the last batch reads than an early one of the same size."""
+
+    def rows_read_by_last_of(batches: range) -> int:
+        for batch in batches[:-1]:
+            feed.send([row_for(key, batch) for key in keys_of(batch)])
+        follow(feed.table.read_stream(max_batch_bytes=1))
+        stream = feed.send([row_for(key, batches[-1]) for key in keys_of(batches[-1])])
+        return rows_read_by(spark, lambda: follow(stream))
+
+    early, late = map(rows_read_by_last_of, [range(EARLY), range(EARLY, BATCHES)])
+    assert early >= ROWS
+    return late - early
 
 
 def test_running_totals_do_not_read_their_history_again(spark, folder, table):
     spec = TotalsSpec(("key",), ("version",), ("shop",), "amount", "sales", "revenue")
-    read = rows_read_by_last_batch(
+    growth = growth_in_rows_read(
         spark,
         Feed(folder / "feed", "key int, version int, shop int, amount double"),
-        lambda key, batch: (key, batch, batch // BATCHES, 1.0),
+        lambda key, batch: (key, batch, batch % 3, 1.0),
         lambda stream: maintain_totals(stream, MergeTable(folder / "current"), table, spec),
     )
-    assert read < HISTORY / 3
-    assert rows_of(table.read(), "shop", "sales") == [(0, HISTORY - 10), (1, 20)]
+    assert growth < ROWS
+    shops = {key: batch % 3 for batch in range(BATCHES) for key in keys_of(batch)}
+    assert dict(rows_of(table.read(), "shop", "sales")) == Counter(shops.values())
 
 
 def test_deduplication_does_not_read_its_history_again(spark, folder, table):
-    read = rows_read_by_last_batch(
+    growth = growth_in_rows_read(
         spark,
         Feed(folder / "feed", "key int, value string"),
         lambda key, _: (key, "value"),
         lambda stream: append_unseen(stream, table),
     )
-    assert read < HISTORY / 3
-    assert table.read().count() == HISTORY + 10
+    assert growth < ROWS
+    assert table.read().count() == BATCHES * ROWS
 
 
 def test_waiting_does_not_judge_long_expired_rows_again(spark, folder, table):
     spec = WaitSpec("line", "member", "time", patience=timedelta(hours=1))
 
     def follow(stream):
-        members = stream.where("line % 10 = 0")
+        members = stream.where("member >= 0")
         wait_for_members(stream, members, MergeTable(folder / "arrivals"), table, spec)
 
-    read = rows_read_by_last_batch(
+    growth = growth_in_rows_read(
         spark,
         Feed(folder / "feed", "line int, member int, time timestamp_ntz"),
-        lambda key, _: (key, -1 if key % 10 else key // ROWS, day(key // ROWS + 1)),
+        lambda key, _: (key, -1 if key % ROWS else key, day(key // ROWS + 1)),
         follow,
     )
-    assert read < HISTORY / 3
-    expected = [("expired", HISTORY * 9 // 10), ("ready", HISTORY // 10 + 1), ("waiting", 9)]
-    assert rows_of(table.read().groupBy("outcome").count()) == expected
+    assert growth < ROWS
+    expected = {"expired": (BATCHES - 1) * (ROWS - 1), "ready": BATCHES, "waiting": ROWS - 1}
+    assert dict(rows_of(table.read().groupBy("outcome").count())) == expected
