@@ -43,7 +43,12 @@ def splittable_match(
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows' estimated size is within the session's limit for broadcast joins."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(rows) <= limit
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The rows' size as Spark's planner sees it, which for a plain scan is that of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
 def hot_values(rows: DataFrame) -> dict[str, list]:
