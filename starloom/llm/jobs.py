@@ -18,15 +18,24 @@ from starloom.llm.repeats import cut_repeats
 from starloom.llm.simhash import near_duplicate_groups
 from starloom.llm.tokens import ByteTokenizer, token_count, tokenizer_file
 from starloom.llm.toxicity import toxicity_score, train_toxicity_model
+from starloom.operators.skew import estimated_bytes
 from starloom.sources.paths import StoragePath
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 TOKEN_LIMIT = 1024
 
+_LEAST_BYTES_PER_TASK = 2**20
+_ROW_GROUP_BYTES = 2**27
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet((StoragePath(spark, folder) / f"{name}.parquet").pattern)
+    """A table of the folder. One modest file is dealt out, as it is often a single row group."""
+    rows = spark.read.parquet((StoragePath(spark, folder) / f"{name}.parquet").pattern)
+    shares = estimated_bytes(rows) // _LEAST_BYTES_PER_TASK
+    if 1 < shares <= _ROW_GROUP_BYTES // _LEAST_BYTES_PER_TASK and len(rows.inputFiles()) == 1:
+        return rows.repartition(min(shares, spark.sparkContext.defaultParallelism))
+    return rows
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
