@@ -124,11 +124,12 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
 
 
 def keep_known_languages(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.25
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.15
 ) -> DataFrame:
     """The rows whose text has letters and scores at least ``min_score``, unchanged.
 
-    A model that had nothing to learn from cannot judge, and rejects only texts without letters.
+    The default lets single words of a known language pass, but no text in an unknown script. A
+    model that had nothing to learn from cannot judge, and rejects only texts without letters.
     """
     if not model.languages:
         return documents.where(F.col("text").rlike(_LETTER))
