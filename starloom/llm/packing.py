@@ -16,6 +16,7 @@ from starloom.llm.batches import batched, valid_text
 from starloom.llm.best_fit import Placement, best_fit_decreasing
 from starloom.llm.ragged import Ragged, ranges
 from starloom.llm.rows import folded, unfolded
+from starloom.llm.staging import to_the_texts
 from starloom.llm.tokens import BATCH_BYTES, ByteTokenizer
 from starloom.operators.keys import with_dense_keys
 from starloom.sources.scratch import scratch_folder, stage_and_measure
@@ -79,7 +80,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     if measured["misfits"]:
         raise ValueError(f"{measured['misfits']} piece(s) have no length from 1 to {capacity}")
 
-    plan = list(best_fit_decreasing(dict(rows.groupBy("length").count().collect()), capacity))
+    counts = dict(rows.groupBy("length").count().collect())
+    plan = list(best_fit_decreasing(counts, capacity))
     columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
     plan = spark.createDataFrame(pa.table(list(columns), Placement._fields))
     places = (
@@ -92,7 +94,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
             "filled + (item - first_item) % per_bin * length AS offset",
         )
     )
-    placed = rows.join(places, "row")
+    placed = rows.join(to_the_texts(places, sum(counts.values())), "row")
     return unfolded(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 

@@ -17,9 +17,9 @@ from starloom.llm.batches import valid_text
 from starloom.llm.bootstrap import Bootstrap, discover
 from starloom.llm.rows import folded, unfolded
 from starloom.llm.spans import let, matches, replace_spans
-from starloom.llm.staging import working_folder
+from starloom.llm.staging import to_the_texts, working_folder
 from starloom.operators.lookup import look_up
-from starloom.sources.scratch import scratch_folder, stage
+from starloom.sources.scratch import scratch_folder, stage, stage_and_measure
 
 DISCOVERED = "identifier"
 _ROW = ["id_hash", "text_hash"]
@@ -115,7 +115,9 @@ def _with_spans(documents: DataFrame, known: Sequence[str], settings: Bootstrap)
             .groupBy(*_ROW)
             .agg(F.sort_array(F.collect_set(span)).alias("spans"))
         )
-        spans = stage(spans, scratch_folder(spark))
+        count = F.zeroifnull(F.sum(F.size("spans")))
+        spans, measured = stage_and_measure(spans, scratch_folder(spark), count=count)
+    spans = to_the_texts(spans, measured["count"])
     return look_up(rows, spans, _ROW, ["spans"]).withColumn("spans", F.coalesce("spans", F.array()))
 
 

@@ -28,7 +28,7 @@ from starloom.llm.batches import batched, struct_of
 from starloom.llm.bwt import common_prefixes, suffix_array
 from starloom.llm.ragged import Ragged, changes, marked_runs, ranges, slices
 from starloom.llm.rows import folded, unfolded
-from starloom.llm.staging import working_folder
+from starloom.llm.staging import to_the_texts, working_folder
 from starloom.operators.lookup import look_up
 from starloom.sources.paths import OwnFolder, StoragePath
 from starloom.sources.scratch import scratch_folder, stage, stage_and_measure
@@ -71,10 +71,10 @@ def cut_repeats(
     texts = rows.select(*_DOCUMENT, F.lit(0).cast("long").alias("start"), data.alias("bytes"))
 
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    repeats = _find_repeats(texts, min_length, shard_bytes)
+    repeats, count = _find_repeats(texts, min_length, shard_bytes)
     repeats = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("spans"))
     cut = batched(partial(_cut, whole_characters), f"kept binary, removed {_SPANS}")
-    rows = look_up(rows, repeats, _DOCUMENT, ["spans"])
+    rows = look_up(rows, to_the_texts(repeats, count), _DOCUMENT, ["spans"])
     rows = rows.withColumn("cut", cut(F.when(F.isnotnull("spans"), data), "spans"))
     kept = F.when(F.isnull("spans"), data).otherwise(F.col("cut.kept"))
     return unfolded(rows, kept=kept, removed=F.col("cut.removed"))
@@ -92,13 +92,13 @@ def drop_repeats(documents: DataFrame, min_length: int = 100) -> DataFrame:
     return unfolded(rows.where(untouched | rest.rlike(r"\S")), text=text)
 
 
-def _find_repeats(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """Spans ``(start, length)`` of the documents that together cover exactly the repeats."""
+def _find_repeats(texts: DataFrame, window: int, shard_bytes: int) -> tuple[DataFrame, int]:
+    """Spans ``(start, length)`` that together cover exactly the repeats, and their number."""
     spark = texts.sparkSession
     # Once windows are their own anchors, a home has this many different ones at the most. What a
     # shard hands on is then no more than half of what it got, so there are few rounds.
     block = shard_bytes // (2 * window)
-    results, found, anchor = scratch_folder(spark), [], window // 3
+    results, found, count, anchor = scratch_folder(spark), [], 0, window // 3
     while True:
         with working_folder(spark) as folder:
             passages, total = _suspect_passages(texts, window, anchor, block, folder)
@@ -106,11 +106,13 @@ def _find_repeats(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
             verdicts, measured = stage_and_measure(
                 shards.applyInArrow(lambda shard: _judge(shard, window), f"{_TEXTS}, length long"),
                 results,
+                spans=F.count_if(F.isnull("bytes")),
                 undecided=F.count("bytes"),
             )
         found.append(verdicts.where(F.isnull("bytes")))
+        count += measured["spans"]
         if not measured["undecided"]:
-            return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, found), count
         texts, anchor = verdicts.where(F.isnotnull("bytes")).drop("length"), window
 
 

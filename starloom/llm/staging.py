@@ -5,13 +5,26 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.sources.paths import OwnFolder
 from starloom.sources.scratch import scratch_folder
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# So many records of a few numbers each take about a hundred megabytes.
+MAX_BROADCAST_RECORDS = 1_000_000
+
+
+def to_the_texts(findings: DataFrame, records: int) -> DataFrame:
+    """Prepare findings for a join back to the texts, which are far larger than they are.
+
+    If the findings hold few enough ``records`` they are broadcast, and no text has to move. Beyond
+    that, the join shuffles the texts once.
+    """
+    return F.broadcast(findings) if records <= MAX_BROADCAST_RECORDS else findings
+
 
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:

@@ -1,8 +1,9 @@
-"""The vocabularies, under this package's tokenizer and under the library that defines the truth."""
+"""The vocabularies under two tokenizers, and the plans that large corpora get."""
 
 import pytest
 from tokenizers import Tokenizer
 
+from starloom.llm import staging
 from starloom.llm.jobs import BYTE_VOCABULARY
 from starloom.llm.tokens import ByteTokenizer, tokenizer_file
 
@@ -17,3 +18,10 @@ def true_ids():
     """Gives a text's token ids by the tokenizers library."""
     library = Tokenizer.from_file(str(tokenizer_file(BYTE_VOCABULARY)))
     return lambda text: library.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.fixture
+def without_broadcasts(configure, monkeypatch):
+    """Makes every join that grows with the corpus shuffle."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(staging, "MAX_BROADCAST_RECORDS", -1)

@@ -56,6 +56,7 @@ def test_the_plan_stays_small_for_trillions_of_pieces():
     assert len(plan) < 2048 * 11
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_odd_null_and_repeated_documents_are_all_cut_and_placed(spark, tokenizer, true_ids):
     texts = [*ODD_TEXTS, prose(1, 2000), " a" * 31, " a" * 32, " a" * 63]
     rows = [*enumerate(texts), (None, "no id"), (99, "twice"), (99, "twice")]

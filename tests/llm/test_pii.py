@@ -105,6 +105,7 @@ def test_known_identifiers_seed_the_search_and_no_step_runs_python(spark, monkey
     assert not re.search("Python|Pandas|InArrow", "".join([*plans, plan_of(result)]))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_redaction_covers_overlaps_and_leaves_everything_else(spark):
     cases = [
         (1, "é a@example.org, 10.0.0.1 🙂", "é <EMAIL>, <IP> 🙂"),

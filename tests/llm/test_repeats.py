@@ -91,6 +91,7 @@ def test_a_passage_in_every_document_is_split_over_bounded_shards(spark, monkeyp
     assert max(map(max, sizes)) < 6 * 4000
 
 
+@pytest.mark.usefixtures("without_broadcasts")
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     one, other = prose(1, 40), prose(2, 40)
     rows = documents(spark, [(None, one), (5, one), (5, one), (None, other), (None, None)])
