@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_FIRST_BATCH, _LARGEST_BATCH = 64, 1024
+_FIRST_BATCH, _LARGEST_BATCH, _GROWTH = 128, 2048, 4
 
 
 class KdTree:
@@ -16,7 +16,7 @@ class KdTree:
     """
 
     def __init__(self, points: np.ndarray, depth: int) -> None:
-        self._points = points
+        self._points, self._squares = points, np.einsum("ij,ij->i", points, points)
         self._leaves = [np.arange(len(points))]
         self.boxes = Boxes(points.shape[1])
         for _ in range(min(depth, len(points).bit_length() - 1)):
@@ -30,9 +30,9 @@ class KdTree:
             self.boxes.halve(np.array(axes), np.array(cuts))
 
     def nearest_first(self, query: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All points' numbers and squared distances, ascending, in batches of growing size.
+        """All points' numbers and squared distances, each batch further than those before.
 
-        Leaves are opened nearest first, twice as many each time. A point is handed out once no
+        Leaves are opened nearest first, more of them each time. A point is handed out once no
         closed leaf could hold a nearer one, so a search that stops early leaves the rest untouched.
         """
         bounds = self.boxes.distances(query[None])[0]
@@ -40,20 +40,22 @@ class KdTree:
         bounds = np.append(bounds[order], np.inf)
         waiting, distances, opened, size = np.zeros(0, int), np.zeros(0), 0, _FIRST_BATCH
         while opened < len(order):
-            leaves = order[opened : 2 * opened + 1]
+            leaves = order[opened : _GROWTH * (opened + 1)]
             opened += len(leaves)
             members = np.concatenate([self._leaves[leaf] for leaf in leaves])
-            gaps = self._points.take(members, axis=0) - query
-            waiting = np.append(waiting, members)
-            distances = np.append(distances, np.einsum("ij,ij->i", gaps, gaps))
+            products = self._points.take(members, axis=0) @ query
+            waiting = np.concatenate([waiting, members])
+            new_distances = self._squares[members] - 2 * products + query @ query
+            distances = np.concatenate([distances, new_distances])
 
             is_due = distances <= bounds[opened]
-            due = np.flatnonzero(is_due)
-            due = due[np.argsort(distances[due])]
+            due, later = is_due.nonzero()[0], (~is_due).nonzero()[0]
             while len(due):
+                if len(due) > size:
+                    due = due[distances[due].argpartition(size)]
                 yield waiting[due[:size]], distances[due[:size]]
-                due, size = due[size:], min(2 * size, _LARGEST_BATCH)
-            waiting, distances = waiting[~is_due], distances[~is_due]
+                due, size = due[size:], min(_GROWTH * size, _LARGEST_BATCH)
+            waiting, distances = waiting[later], distances[later]
 
 
 class Boxes:

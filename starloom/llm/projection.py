@@ -23,12 +23,12 @@ class Projection:
 
     def __init__(self, dimensions: int, longest: float, directions: int, confidence: float) -> None:
         self.dimensions, self.directions = dimensions, directions
-        self._longest = longest
+        self.longest = longest
         self._matrix = np.random.default_rng(0).standard_normal((dimensions + 1, directions))
         self._stretch = chi_square_quantile(directions, confidence)
 
     def of_vectors(self, vectors: np.ndarray) -> np.ndarray:
-        scaled = vectors / self._longest
+        scaled = vectors / self.longest
         rest = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))
         return np.column_stack([scaled, rest]) @ self._matrix
 
@@ -37,7 +37,7 @@ class Projection:
 
     def reach(self, score: np.ndarray | float, query_length: np.ndarray | float) -> np.ndarray:
         """The squared distance within which a vector of that score is most likely projected."""
-        return self._stretch * (2 - 2 * score / self._longest / query_length + _SLACK)
+        return self._stretch * (2 - 2 * score / self.longest / query_length + _SLACK)
 
 
 class ProjectedIndex:
@@ -45,6 +45,7 @@ class ProjectedIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projection: Projection) -> None:
         self._ids, self._vectors, self._projection = ids, vectors, projection
+        self._rough = (vectors / projection.longest).astype(np.float32)
         self._tree = KdTree(projection.of_vectors(vectors), (len(ids) // 128).bit_length())
 
     def search(
@@ -57,16 +58,24 @@ class ProjectedIndex:
         """
         (point,), length = self._projection.of_queries(query[None]), np.linalg.norm(query)
         best, scores = np.zeros(0, int), np.zeros(0)
+        # Single precision rules most vectors out; what it cannot is computed exactly.
+        direction, unit = (query / length).astype(np.float32), length * self._projection.longest
+        rounding = (len(query) + 2) * np.finfo(np.float32).eps
+        reach = self._projection.reach(floor, length)
         for members, distances in self._tree.nearest_first(point):
-            members = members[distances <= self._projection.reach(floor, length)]
-            exact = np.einsum("ij,j->i", self._vectors.take(members, axis=0), query)
-            better = np.flatnonzero((exact >= floor) & (self._ids[members] != query_id))
-            if len(better):
-                best, scores = np.append(best, members[better]), np.append(scores, exact[better])
+            members = members.compress(distances <= reach)
+            rough = self._rough.take(members, axis=0) @ direction
+            members = members.compress(rough >= floor / unit - rounding)
+            exact = np.einsum("ij,j->i", self._vectors[members], query)
+            is_better = (exact >= floor) & (self._ids[members] != query_id)
+            if is_better.any():
+                best = np.concatenate([best, members[is_better]])
+                scores = np.concatenate([scores, exact[is_better]])
                 order = np.lexsort((best, -scores))[:k]
                 best, scores = best[order], scores[order]
                 floor = scores[-1] if len(scores) == k else floor
-            if distances[-1] > self._projection.reach(floor, length):
+                reach = self._projection.reach(floor, length)
+            if distances.max() > reach:
                 break
         return self._ids[best], scores
 

@@ -38,9 +38,11 @@ def test_chi_square_quantiles_are_those_of_the_tables(degrees, share, value):
 @pytest.mark.parametrize("count", [1, 2, 3, 3000])
 def test_the_tree_hands_out_all_points_in_order_of_distance(count):
     points = np.round(clustered(count, dimensions=4), 1)
-    members, distances = map(np.concatenate, zip(*KdTree(points, 5).nearest_first(np.ones(4))))
+    members, distances = zip(*KdTree(points, 5).nearest_first(np.ones(4)))
+    members, expected = np.concatenate(members), ((points - 1) ** 2).sum(axis=1)
     assert sorted(members) == list(range(count))
-    assert np.allclose(distances, np.sort(((points - 1) ** 2).sum(axis=1)))
+    assert np.allclose(np.concatenate(distances), expected[members])
+    assert np.allclose(np.concatenate([np.sort(batch) for batch in distances]), np.sort(expected))
 
 
 def test_the_stopping_test_spares_most_of_clustered_vectors(monkeypatch):
