@@ -31,7 +31,9 @@ def batched(
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(sum(map(_sizes, columns), _ROW_SIZE), batch_size)
-        return pa.concat_arrays([compute(*[column[part] for column in columns]) for part in parts])
+        result = pa.concat_arrays([compute(*[given[part] for given in columns]) for part in parts])
+        pa.default_memory_pool().release_unused()
+        return result
 
     # The results are repeatable. The mark only stops Spark from computing them again for a filter.
     return F.arrow_udf(apply, result_type).asNondeterministic()

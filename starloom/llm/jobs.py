@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starloom.llm.language import identify_language, train_language_model
 from starloom.llm.neighbours import nearest_neighbours
 from starloom.llm.packing import cut_into_pieces, pack
-from starloom.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from starloom.llm.pieces import PieceModel, encode_and_decode
 from starloom.llm.pii import DISCOVERED, RULES, find_pii
 from starloom.llm.repeats import cut_repeats
 from starloom.llm.simhash import near_duplicate_groups
@@ -126,12 +126,12 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
     rows = _texts(spark, folder).select(
         "doc_id",
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
-        encode_pieces("text", model).alias("ids"),
+        encode_and_decode("text", model).alias("pieces"),
     )
-    return rows.withColumn("decoded_sha256", F.sha2(decode_pieces("ids", model), 256)).select(
+    return rows.withColumn("decoded_sha256", F.sha2("pieces.decoded", 256)).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_pieces"),
-        "ids",
+        F.size("pieces.ids").cast("long").alias("n_pieces"),
+        "pieces.ids",
         "decoded_sha256",
         (F.col("decoded_sha256") == F.col("text_sha256")).alias("round_trip"),
     )

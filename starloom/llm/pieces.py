@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from starloom.llm.batches import batched, valid_text
+from starloom.llm.batches import batched, struct_of, valid_text
 from starloom.llm.hashing import MISSING, top_bits
 from starloom.llm.merges import Merges, pair_keys
 from starloom.llm.ragged import Ragged
@@ -30,6 +30,7 @@ _SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
 
 _TABLE_BITS = 20
+_BATCH_BYTES = 2**22
 _Kind = ModelProto.SentencePiece.Type
 
 
@@ -131,7 +132,8 @@ class PieceModel:
 
 def encode_pieces(text: Column | str, model: PieceModel) -> Column:
     """The ids of a whole text, without begin or end. A null or empty text gives none."""
-    return batched(model.encoder.encode, "array<int>", 2**22)(model.normalised(valid_text(text)))
+    encode = batched(model.encoder.encode, "array<int>", _BATCH_BYTES)
+    return encode(model.normalised(valid_text(text)))
 
 
 def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
@@ -143,6 +145,21 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     return F.make_valid_utf8(batched(model.decoder.decode, "binary", 2**18)(ids).cast("string"))
 
 
+def encode_and_decode(text: Column | str, model: PieceModel) -> Column:
+    """A struct with a text's ``ids`` and the UTF-8 bytes that they are ``decoded`` to.
+
+    It takes one Python worker per task, where the two functions in a row take two.
+    """
+    encoder, decoder = model.encoder, model.decoder
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return struct_of(ids=ids, decoded=decoder.decode(ids))
+
+    transcode = batched(both, "ids array<int>, decoded binary", _BATCH_BYTES)
+    return transcode(model.normalised(valid_text(text)))
+
+
 class _Junctions:
     """Which pieces of a BPE model can be neighbours. Recent answers are remembered."""
 
