@@ -120,7 +120,7 @@ def identify_language(text: Column | str, model: LanguageModel) -> Column:
     sorts first. A text that is null or has no letter gets ``und`` and 0, as does every text if the
     model had nothing to learn from.
     """
-    return batched(model.predict, "lang string, score double", 2**22)(valid_text(text))
+    return batched(model.predict, "lang string, score double")(valid_text(text))
 
 
 def keep_known_languages(
