@@ -3,7 +3,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.lookup import look_up
+from starloom.operators.lookup import Lookup, look_up, look_up_each
 from starloom.operators.skew import splittable_match
 from starloom.sources.scratch import stage
 from tests.compare import rows_of
@@ -84,3 +84,33 @@ def test_adaptive_execution_can_split_a_hot_id_that_was_not_sampled(skewed, memb
     found = look_up(skewed, members, ["member"], ["label"]).agg(F.sum("id"), F.sum("label"))
     found.collect()
     assert "skew=true" in plan_of(found)
+
+
+def test_buckets_spread_hot_and_null_ids_and_leave_the_session_as_it_was(
+    spark, skewed, members, folder, configure
+):
+    configure({**NO_BROADCAST, "spark.sql.files.maxPartitionBytes": "33m"})
+    rows, members = stage(skewed, folder), stage(members, folder)
+    tables = rows_of(spark.sql("SHOW TABLES"))
+    found = look_up_each(rows, [Lookup(members, ["member"], ["label"])], rows, folder)
+    assert "Exchange" not in plan_of(found)
+    assert found.where("member = 7").select(F.spark_partition_id()).distinct().count() > 1
+    assert found.count() == ROWS
+    assert found.exceptAll(rows.join(members, "member", "left").select(*found.columns)).isEmpty()
+    assert rows_of(spark.sql("SHOW TABLES")) == tables
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "33m"
+
+
+@pytest.mark.parametrize("scratch", ["with space", "with[bracket]"])
+def test_buckets_take_odd_names_and_leave_unequal_types_to_a_shuffle(
+    spark, folder, configure, scratch
+):
+    configure(NO_BROADCAST)
+    ids = [(1, "a"), (1, "a"), (2, "A"), (None, None)]
+    rows = stage(spark.createDataFrame(ids, "n int, `the.id` string"), folder)
+    known = [(1, "a", 10), (2, "b", 20), (None, None, 30)]
+    known = stage(spark.createDataFrame(known, "n bigint, id string, key int"), folder)
+    lookups = [Lookup(known, ["n"], {"by n": "key"}), Lookup(known, {"the.id": "id"}, ["key"])]
+    found = look_up_each(rows, lookups, rows, folder / scratch)
+    assert found.columns == ["n", "the.id", "by n", "key"]
+    assert rows_of(found) == [*[(1, "a", 10, 10)] * 2, (2, "A", 20, None), (None,) * 4]

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import DimensionSpec, FactSpec, Link, MergeResult, load_fact
-from starloom.plans.fact import fact_rows, stream_into_fact
+from starloom.plans.fact import fact_rows, stream_into_fact, with_attributes
 from starloom.plans.upkeep import (
     compact,
     control_totals,
@@ -15,7 +15,7 @@ from starloom.plans.upkeep import (
 )
 from starloom.sources.scratch import stage
 from tests.compare import rows_of
-from tests.support import SIXTEEN_FILES, Feed, day, rows_read_by, rows_scanned
+from tests.support import SIXTEEN_FILES, Feed, day, rows_read_by, rows_scanned, rows_shuffled_by
 
 PLACES = DimensionSpec("dim_places", "places", ("place",), "place_key")
 SPEC = FactSpec(
@@ -45,6 +45,14 @@ def trips(spark):
     return lambda *rows: spark.createDataFrame(list(rows), TRIPS)
 
 
+@pytest.fixture
+def many_trips(spark, folder):
+    """5000 stored trips from a to b, except for the first ten, which end at c."""
+    columns = ["id AS trip", "'a' AS start", "if(id < 10, 'c', 'b') AS end", "1 AS line"]
+    stamp = "TIMESTAMP_NTZ '2024-01-01' AS stamp"
+    return stage(spark.range(5000).selectExpr(*columns, stamp), folder)
+
+
 def test_each_keys_latest_row_gets_a_surrogate_key_per_role(trips, places, table):
     source = trips((1, "a", "a", day(1), 1), (1, "a", "b", day(1), 2), (2, None, "z", day(1), 3))
     assert load_fact(source, places("ab"), table, SPEC) == MergeResult(inserted=2)
@@ -131,6 +139,22 @@ def test_one_scan_finds_the_hot_ids_of_all_links(spark, folder, places, configur
     assert rows_read_by(spark, lambda: fact_rows(source, places("ab"), spec)) == 5000
 
 
+def test_large_dimensions_cost_no_further_shuffle_of_the_facts(
+    spark, folder, many_trips, places, table, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    members = places("ab")[PLACES.name].withColumn("label", F.upper("place"))
+    dimensions = {PLACES.name: stage(members, folder)}
+    # One shuffle finds each key's latest row, and one lays the rows out in ranges.
+    assert rows_shuffled_by(spark, lambda: load_fact(many_trips, dimensions, table, SPEC)) < 10_100
+    assert rows_of(table.read(), *KEYS) == [(n, 1, None if n < 10 else 2) for n in range(5000)]
+
+    by_end = replace(SPEC, links=SPEC.links[1:])
+    labelled = with_attributes(table.read(), dimensions, by_end, ["label"])
+    assert rows_shuffled_by(spark, labelled.collect) == 0
+    assert rows_of(labelled.groupBy("label").count()) == [("B", 4990), (None, 10)]
+
+
 def test_a_fact_must_keep_its_keys_stamp_and_ids():
     with pytest.raises(ValueError, match="must include end, stamp"):
         replace(SPEC, columns=("trip", "start"))

@@ -43,21 +43,30 @@ def rows_scanned(rows: DataFrame) -> int:
 
 def rows_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many rows the Spark jobs of a small piece of work take from files."""
-    last_stage = max(_rows_read_lately(spark), default=-1)
+    return _total_of(spark, work, "inputRecords")
+
+
+def rows_shuffled_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of a small piece of work write to shuffles."""
+    return _total_of(spark, work, "shuffleWriteRecords")
+
+
+def _total_of(spark: SparkSession, work: Callable[[], object], metric: str) -> int:
+    last_stage = max(_rows_lately(spark, metric), default=-1)
     work()
-    stages = _rows_read_lately(spark)
+    stages = _rows_lately(spark, metric)
     assert min(stages) <= last_stage + 1, "the work has more stages than are looked at"
     return sum(rows for stage, rows in stages.items() if stage > last_stage)
 
 
-def _rows_read_lately(spark: SparkSession) -> dict[int, int]:
-    """For each recent stage of the session, how many rows it has taken from files."""
+def _rows_lately(spark: SparkSession, metric: str) -> dict[int, int]:
+    """For each recent stage of the session, one of its counts of rows."""
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
     stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(120)
     stages = [stages.apply(number) for number in range(stages.size())]
-    return {stage.stageId(): stage.inputRecords() for stage in stages}
+    return {stage.stageId(): getattr(stage, metric)() for stage in stages}
 
 
 class Feed:
