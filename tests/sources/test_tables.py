@@ -85,3 +85,14 @@ def test_a_table_discards_only_superseded_folders_that_it_wrote_itself(spark, ta
     table.discard_superseded()
     assert table.unused_files() == of_earlier_run
     assert table.read().count() == 3
+
+
+def test_a_table_takes_less_disk_than_plain_parquet(spark, table, tmp_path):
+    def bytes_in(name: str) -> int:
+        return sum(file.stat().st_size for file in (tmp_path / name).rglob("*.parquet"))
+
+    rows = spark.range(50_000).selectExpr("format_string('B%09d', id) AS id", "id * 7 AS key")
+    rows.write.parquet(str(tmp_path / "plain"))
+    table.replace(rows)
+    assert rows_of(table.read()) == rows_of(rows)
+    assert 0 < bytes_in("table") < 0.7 * bytes_in("plain")
