@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.names import named
-from starloom.operators.matches import file_checksum, files_with
+from starloom.operators.addresses import file_checksum, files_with
 from starloom.operators.merge_rule import MergeRule, Replace
 from starloom.operators.ranges import by_key_range, key_bounds, within
 from starloom.operators.upsert import insert

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starloom import MergeResult, MergeRule, MergeTable, Replace, upsert
 from tests.compare import in_order, rows_of
-from tests.support import stopped_after
+from tests.support import rows_shuffled_by, stopped_after
 
 SCHEMA = "key string, version int, value string"
 BY_VERSION = MergeRule(("key",), ("version",))
@@ -101,6 +101,22 @@ def test_remaining_rows_stay_together_even_if_they_are_shuffled(spark, table, co
     assert all(earlier[1] < later[0] for earlier, later in zip(spans, spans[1:]))
 
 
+def test_many_updates_shuffle_the_stored_keys_but_no_remaining_row(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+    table.replace(spark.range(0, 20_000, numPartitions=4).selectExpr("id AS key", "1 AS version"))
+    source = spark.range(0, 20_000, 11).selectExpr("id AS key", "id % 5 AS version")
+    assert rows_shuffled_by(spark, lambda: upsert(table, source, BY_VERSION)) < 30_000
+    expected = [(key, 1 if key % 11 else max(key % 5, 1)) for key in range(20_000)]
+    assert rows_of(table.read()) == expected
+
+
+def test_many_updates_replace_every_copy_of_their_keys(spark, table, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    table.replace(spark.range(400).selectExpr("id % 200 AS key", "1 AS version"))
+    upsert(table, spark.range(0, 200, 2).selectExpr("id AS key", "2 AS version"), BY_VERSION)
+    assert rows_of(table.read()) == [(n // 2, 2 - n // 2 % 2) for n in range(400)]
+
+
 def test_updates_can_keep_stored_values_and_inserts_can_be_completed(frame, table):
     rule = MergeRule(("key",), ("version",), on_update={"value": "stored.value || source.value"})
     table.replace(frame(("a", 1, "x")))
