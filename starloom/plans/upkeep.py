@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.names import named
 from starloom.functions.times import moment
+from starloom.operators.addresses import can_mask, file_of, files_with, row_address, rows_except
 from starloom.operators.latest import latest
 from starloom.operators.lookup import look_up, look_up_each
 from starloom.operators.ranges import by_key_range
 from starloom.operators.watermark import resume_point
 from starloom.plans.fact import Dimensions, FactSpec, Link
+from starloom.sources.scratch import scratch_folder, stage_and_measure
 from starloom.sources.tables import Contents, MergeTable
 
 
@@ -58,21 +60,35 @@ def control_totals(
 def repair_keys(target: MergeTable, dimensions: Dimensions, spec: FactSpec) -> DataFrame:
     """Look every stored surrogate key up afresh, leaving the stamps and the watermark alone.
 
-    Loads never do this, as they skip facts that have not changed. Returns the table's new rows,
-    with the number of keys that changed in ``repaired_keys``.
+    Loads never do this, as they skip facts that have not changed. Only files with a wrong key are
+    rewritten. Returns the table's new rows, with the number of keys that changed in
+    ``repaired_keys``.
     """
     base = target.contents()
     facts = base.read()
     right = {link.key: f"_right_{link.key}" for link in spec.links}
     lookups = [link.lookup(dimensions, right[link.key]) for link in spec.links]
     differing = [(~named(new).eqNullSafe(named(key))).cast("int") for key, new in right.items()]
-    rows = (
-        look_up_each(facts, lookups, origin=facts)
-        .withColumn("repaired_keys", sum(differing, F.lit(0)))
-        .withColumns({key: named(new) for key, new in right.items()})
-        .drop(*right.values())
-    )
-    return _rewrite(target, base, by_key_range(rows, spec.keys))
+    with scratch_folder(target.path.spark) as scratch:
+        rows = (
+            look_up_each(facts.withColumn("_address", row_address()), lookups, facts, scratch)
+            .withColumn("repaired_keys", sum(differing, F.lit(0)))
+            .withColumns({key: named(new) for key, new in right.items()})
+            .drop(*right.values())
+        )
+        if not base.parts or not can_mask(base, base.files()):
+            return _rewrite(target, base, by_key_range(rows.drop("_address"), spec.keys))
+
+        touched = F.collect_set(file_of("_address"))
+        repaired, seen = stage_and_measure(rows.where("repaired_keys > 0"), scratch, files=touched)
+        files = files_with(set(seen["files"]), base)
+        if not files:
+            return facts.withColumn("repaired_keys", F.lit(0))
+        draft = target.draft(by_key_range(repaired.drop("_address"), spec.keys))
+        copies = [target.draft(piece) for piece in rows_except(base, files, repaired, scratch)]
+    target.swap(base, files, draft, *copies)
+    intact = base.read([*base.parts_without(files), *[copy.folder.name for copy in copies]])
+    return intact.withColumn("repaired_keys", F.lit(0)).unionByName(draft.read())
 
 
 def remove_duplicates(target: MergeTable, spec: FactSpec) -> DataFrame:
@@ -92,8 +108,10 @@ def compact(target: MergeTable, cluster_by: Sequence[str], files: int | None = N
     number of ``files`` is given, Spark sizes them itself.
     """
     base = target.contents()
-    # A row's old place divides the rows of a very frequent value among several ranges.
-    rows = base.read().withColumn("_place", F.hash("_metadata.file_name", "_metadata.row_index"))
+    # A row's old place divides the rows of a very frequent value among several ranges. Sixteen
+    # neighbours share a place, so that it compresses in the shuffle.
+    place = F.hash("_metadata.file_name", F.shiftright("_metadata.row_index", 4))
+    rows = base.read().withColumn("_place", place)
     order = [*map(named, cluster_by), "_place"]
     ranges = rows.repartitionByRange(files, *order) if files else rows.repartitionByRange(*order)
     _rewrite(target, base, ranges.drop("_place").sortWithinPartitions(*map(named, cluster_by)))

@@ -155,6 +155,22 @@ def test_large_dimensions_cost_no_further_shuffle_of_the_facts(
     assert rows_of(labelled.groupBy("label").count()) == [("B", 4990), (None, 10)]
 
 
+def test_a_repair_moves_only_wrong_rows_and_rewrites_only_their_files(
+    spark, folder, many_trips, places, table, configure
+):
+    configure(SIXTEEN_FILES)
+    load_fact(many_trips, places("ab"), table, SPEC)
+    before = set(table.contents().files())
+    dimensions = {PLACES.name: stage(places("abc")[PLACES.name], folder)}
+    assert rows_shuffled_by(spark, lambda: repair_keys(table, dimensions, SPEC)) < 100
+    assert len(before) == 16 and len(before - set(table.contents().files())) == 1
+    assert rows_of(table.read(), *KEYS) == [(n, 1, 3 if n < 10 else 2) for n in range(5000)]
+
+    repaired = table.contents()
+    assert rows_of(repair_keys(table, dimensions, SPEC), "repaired_keys") == [(0,)] * 5000
+    assert table.contents() == repaired
+
+
 def test_a_fact_must_keep_its_keys_stamp_and_ids():
     with pytest.raises(ValueError, match="must include end, stamp"):
         replace(SPEC, columns=("trip", "start"))
